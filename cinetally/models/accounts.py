@@ -22,8 +22,8 @@ NORMAL_SHARE = 0.95
 
 _SEGMENT_FEATURES = ("log_events", "complete_share", "pause_share", "evening_share")
 _SLOT = 10 * MINUTE
-# Added to a share's denominator, so that an account with two events cannot have extreme shares.
-_SHARE_DAMPING = 10
+# Added to small counts, so that one or two events make neither an extreme share nor a burst.
+_DAMPING = 10
 # Added to each feature's variance, so that one that normal accounts never vary in stays usable.
 _VARIANCE_FLOOR = 1e-3
 
@@ -39,16 +39,18 @@ def segments(events: DataFrame, count: int = SEGMENTS) -> DataFrame:
     )
     users = timed(events.where(has("user_id"))).groupBy("user_id").agg(*features).toDF("user_id", *_SEGMENT_FEATURES)
     users = materialize(users, "user-features")
-    if users.isEmpty():
+    axes = _standardised(users, _SEGMENT_FEATURES)
+    if not axes:
         return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", array_to_vector(F.array(*_standardised(users, _SEGMENT_FEATURES))))
+    points = users.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=count, predictionCol="segment", maxIter=40, tol=0.01, seed=1).fit(points)
     return model.transform(points).drop("features")
 
 
 def _standardised(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in names]).first()
-    return [(F.col(name) - mean) / spread if spread > 1e-12 else F.lit(0.0) for name, (mean, spread) in zip(names, moments)]
+    """Those of the features that vary at all, scaled to mean 0 and variance 1."""
+    moments = rows.agg(*[F.struct(F.avg(name), F.zeroifnull(F.stddev_pop(name))) for name in names]).first()
+    return [(F.col(name) - mean) / spread for name, (mean, spread) in zip(names, moments) if spread > 1e-12]
 
 
 def account_scores(events: DataFrame) -> DataFrame:
@@ -83,11 +85,11 @@ def _account_features(events: DataFrame) -> DataFrame:
     features = {
         "event_count": F.sum("events"),
         "volume": F.log(F.sum("events")),
-        "burst_size": F.log(F.max("events")),
+        "burst_size": F.log(F.max("events") + _DAMPING),
         "hours_per_day": F.log(F.count("*") / active_days),
-        "night_use": F.sum("at_night") / (F.sum("events") + _SHARE_DAMPING),
-        "finishing": F.sum("completes") / (F.sum("views") + _SHARE_DAMPING),
-        "parallel_movies": F.count_if(F.col("movies") > 1) / (F.count("*") + _SHARE_DAMPING),
+        "night_use": F.sum("at_night") / (F.sum("events") + _DAMPING),
+        "finishing": F.sum("completes") / (F.sum("views") + _DAMPING),
+        "parallel_movies": F.count_if(F.col("movies") > 1) / (F.count("*") + _DAMPING),
     }
     return slots.groupBy("user_id").agg(*[feature.alias(name) for name, feature in features.items()])
 

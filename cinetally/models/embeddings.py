@@ -1,8 +1,8 @@
 """A vector per movie, such that movies watched in the same company lie close together.
 
-Like word2vec, this factorises how often two movies occur near each other in a sequence. It does so with
-ALS on the added-up counts, because MLlib's Word2Vec would need each user's whole history as one row
-and the whole model on one machine.
+Like word2vec, this factorises the positive pointwise mutual information of movies that occur near each
+other in a sequence (Levy and Goldberg, 2014). It does so with ALS on the added-up counts, because
+MLlib's Word2Vec would need each user's whole history as one row and the whole model on one machine.
 """
 
 from pyspark.ml.feature import Normalizer
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.events import has
 from cinetally.operators.cooccurrence import both_ways
+from cinetally.operators.joins import join_lookup
 from cinetally.plans.movies import view_paths
 from cinetally.registry import dataset_job
 from cinetally.session import task_count
@@ -28,11 +29,8 @@ PAIRS_PER_BLOCK = 50_000
 
 def embeddings(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Every viewed movie with an `embedding` of length 1, so that a dot product is a cosine similarity."""
-    # A movie is part of its own company, which gives one that is only ever watched alone a vector too.
-    company = F.array("movie_id", *[f"next_{step}.movie_id" for step in range(1, CONTEXT_STEPS + 1)])
-    near = view_paths(events, CONTEXT_STEPS).select(F.col("movie_id").alias("movie_a"), F.explode(company).alias("movie_b"))
-    counts = materialize(both_ways(near.where(has("movie_b"))).groupBy("movie_a", "movie_b").count(), "movie-company")
-    pair_count = counts.count()
+    affinities = materialize(_affinities(events), "movie-affinities")
+    pair_count = affinities.count()
     if not pair_count:
         return events.sparkSession.createDataFrame([], "movie_id int, embedding array<float>")
 
@@ -49,13 +47,30 @@ def embeddings(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
         numItemBlocks=blocks,
         seed=1,
     )
-    # The logarithm keeps one looping account from outweighing everybody else.
-    factors = als.fit(counts.withColumn("strength", F.log1p("count"))).itemFactors
+    factors = als.fit(affinities).itemFactors
     vectors = factors.select(F.col("id").alias("movie_id"), array_to_vector(F.col("features")).alias("raw"))
     unit = Normalizer(inputCol="raw", outputCol="unit").transform(vectors)
     return materialize(unit.select("movie_id", vector_to_array(F.col("unit"), "float32").alias("embedding")), "embeddings")
 
 
+def _affinities(events: DataFrame) -> DataFrame:
+    """The pairs of movies that keep each other company more often than their popularity explains.
+
+    A movie is part of its own company, which gives one that is only ever watched alone a vector too.
+    """
+    company = F.array("movie_id", *[f"next_{step}.movie_id" for step in range(1, CONTEXT_STEPS + 1)])
+    near = view_paths(events, CONTEXT_STEPS).select("movie_id", F.explode(company)).toDF("movie_a", "movie_b")
+    counts = materialize(both_ways(near.where(has("movie_b"))).groupBy("movie_a", "movie_b").count(), "movie-company")
+    totals = counts.groupBy("movie_a").agg(F.sum("count").alias("total"))
+    movie_count, grand_total = totals.agg(F.count("*"), F.sum("total")).first()
+    for side in "ab":
+        movie = f"movie_{side}"
+        counts = join_lookup(counts, totals.toDF(movie, f"total_{side}"), [movie], lookup_rows=movie_count)
+    expected = F.col("total_a") / F.lit(grand_total) * F.col("total_b")
+    strength = F.when(F.col("movie_a") == F.col("movie_b"), 1.0).otherwise(F.log1p("count") - F.log1p(expected))
+    return counts.select("movie_a", "movie_b", strength.alias("strength")).where(F.col("strength") > 0)
+
+
 @dataset_job
 def movie_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unit vector per movie learned from viewing sequences, for similarity search and recommenders."""

@@ -49,13 +49,13 @@ class Database:
         return {name: value for name, value in options.items() if value is not None}
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
-        """Make `rows` the table's only rows."""
-        self._load(table, rows, replacing="1 = 1")
+        """Make `rows` the table's only rows. They differ in their keys, so copies come from retries."""
+        self._load(table, rows, replacing="1 = 1", select="SELECT DISTINCT")
 
     def append_batch(self, table: ServingTable, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's changed windows under its `batch_id`, replacing an earlier attempt.
 
-        A window's current value is its row with the highest `batch_id`.
+        A window's current value is the one with the highest `batch_id`, which copies cannot change.
         """
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._load(table, stamped, replacing=f"{self._quoted(rows.sparkSession, 'batch_id')} = {batch_id:d}")
@@ -89,7 +89,7 @@ class Database:
                     link.rollback()
                 raise
 
-    def _load(self, table: ServingTable, rows: DataFrame, replacing: str) -> None:
+    def _load(self, table: ServingTable, rows: DataFrame, replacing: str, select: str = "SELECT") -> None:
         spark = rows.sparkSession
         columns = self._quoted(spark, *rows.columns)
         self._save(table, rows.limit(0), table.name, mode="ignore")
@@ -97,17 +97,17 @@ class Database:
             self.execute(
                 spark,
                 f"DELETE FROM {table.name} WHERE {replacing}",
-                f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}",
+                f"INSERT INTO {table.name} ({columns}) {select} {columns} FROM {staging}",
             )
 
     @contextmanager
     def _staged(self, table: ServingTable, rows: DataFrame) -> Iterator[str]:
-        """A FROM clause for `rows`, which lie in a new table of the database during the block."""
+        """The name of a new table that holds `rows` for the duration of the block."""
         spark = rows.sparkSession
         staging = f"{table.name}_{uuid.uuid4().hex[:8]}"
         try:
             self._save(table, rows.repartition(self.connections, *table.row_key), staging, mode="error")
-            yield f"(SELECT DISTINCT * FROM {staging}) staged"
+            yield staging
         finally:
             # A write that failed early has created nothing, and its own error is the one to report.
             with suppress(Py4JJavaError):

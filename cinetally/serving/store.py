@@ -54,6 +54,11 @@ class ServingStore:
         if self.settings.database:
             self.settings.database.append_batch(table, rows, batch_id)
 
+    def compact(self) -> None:
+        """Bring each streaming table down to one row per window and key."""
+        for table in STREAM_TABLES:
+            self.log(table).compact()
+
     def log(self, table: ServingTable) -> UpdateLog:
         if table.name not in self._logs:
             folder = self.settings.table_folder(table.name)
