@@ -4,72 +4,36 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.config import Settings, load_settings
-from cinetally.models.recommendations import write_recommendations
+from cinetally.jobs import BATCH_JOBS, STREAM_JOBS
 from cinetally.periods import Period
-from cinetally.plans.batch import run_batch
 from cinetally.plans.dashboard import Dashboard
-from cinetally.plans.history import write_master_copy
-from cinetally.plans.ingest import convert_landed_events, publish_events
+from cinetally.plans.ingest import publish_events
 from cinetally.plans.installation import catch_up, describe, run_setup
-from cinetally.plans.layers import roll_up_ratings
-from cinetally.plans.quality import validate_lines
 from cinetally.registry import DatasetJob, dataset_jobs
 from cinetally.serving.store import ServingStore
 from cinetally.session import build_session
 from cinetally.sources.dataset import read_history, read_lines
-from cinetally.sources.landing import land_events, read_events, read_numbered_lines
-from cinetally.streaming import ingest, monitors, playback, windows
+from cinetally.sources.landing import land_events
 from cinetally.streaming.runner import wait_for
+from cinetally.workspace import temporary_scratch
 
 logger = logging.getLogger(__name__)
 
 
-def _landed_events(spark: SparkSession, settings: Settings) -> DataFrame:
-    return read_events(spark, settings.landing_folder)
-
-
-BATCH_JOBS = {
-    "statistics": run_batch,
-    "convert": convert_landed_events,
-    "validate": lambda spark, settings: validate_lines(read_numbered_lines(spark, settings.landing_folder), settings),
-    "dedupe": lambda spark, settings: write_master_copy(_landed_events(spark, settings), settings),
-    "recommend": lambda spark, settings: write_recommendations(_landed_events(spark, settings), settings),
-    "rollup": lambda spark, settings: roll_up_ratings(ServingStore(spark, settings)),
-    "compact": lambda spark, settings: ServingStore(spark, settings).compact(),
-}
-STREAM_JOBS = {
-    "windows": windows.start_window_tables,
-    "decode": ingest.start_decoding,
-    "archive": ingest.start_archiving,
-    "route": ingest.start_routing,
-    "dedupe": ingest.start_deduplication,
-    "files": ingest.start_file_loading,
-    "offsets": ingest.start_offset_accounting,
-    "sessions": playback.start_sessions,
-    "continue-watching": playback.start_continue_watching,
-    "completions": playback.start_view_completions,
-    "closed-windows": monitors.start_closed_windows,
-    "users": monitors.start_hourly_users,
-    "trending": monitors.start_trending_movies,
-    "alerts": lambda spark, settings: monitors.start_rating_alerts(spark, settings, _landed_events(spark, settings)),
-}
-
-
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("cinetally").setLevel(logging.INFO)
     if arguments.command == "list":
-        for name, job in dataset_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print(_explained({"run": dataset_jobs(), "batch": BATCH_JOBS, "stream": STREAM_JOBS}[arguments.kind]))
         return 0
 
     # Mistakes in the arguments or the settings are reported before a session is started.
@@ -80,11 +44,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (OSError, ValueError) as error:
         parser.error(str(error))
     spark = build_session(f"cinetally {arguments.command}", settings.spark_options() if settings else None)
-    result = arguments.action(spark, settings, arguments)
-    if result is not None and arguments.output:
-        result.write.parquet(arguments.output)
-    elif result is not None:
-        result.show(arguments.rows, truncate=100)
+    with temporary_scratch(spark):
+        result = arguments.action(spark, settings, arguments)
+        if result is not None and arguments.output:
+            result.write.parquet(arguments.output)
+        elif result is not None:
+            result.show(arguments.rows, truncate=100)
     return 0
 
 
@@ -149,6 +114,10 @@ def _delivered(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
     return read_lines(spark, arguments.deliver) if arguments.deliver else None
 
 
+def _explained(jobs: Mapping[str, Callable]) -> str:
+    return "\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cinetally", description="Analytics for movie viewing events.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -171,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     command("dashboard", _dashboard, has_result=True).add_argument("--as-of", type=instant, help="default: now")
     command("land", _land).add_argument("data_dir")
     command("publish", _publish).add_argument("data_dir")
-    commands.add_parser("list", help="Show the jobs that run over a recorded dataset.")
+    listing = commands.add_parser("list", help="Explain the jobs that `run`, `batch` or `stream` accepts.")
+    listing.add_argument("kind", nargs="?", choices=("run", "batch", "stream"), default="run")
     run = command("run", _run, has_result=True)
     run.add_argument("job", choices=dataset_jobs(), metavar="job")
     run.add_argument("data_dir")
@@ -193,8 +163,7 @@ def period(text: str) -> Period:
 
 def _job_options(job: DatasetJob, assignments: Sequence[str]) -> dict[str, object]:
     readers = {datetime: instant, date: date.fromisoformat, Period: period}
-    parameters = inspect.signature(job).parameters.values()
-    known = {parameter.name: readers[parameter.annotation] for parameter in parameters if parameter.annotation in readers}
+    known = {name: readers[kind] for name, kind in inspect.get_annotations(job).items() if kind in readers}
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in known:

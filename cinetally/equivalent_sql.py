@@ -22,10 +22,12 @@ def with_shared_relations(statement: str) -> str:
 
     These are the three tables with their events decoded, and with the event's time as `event_ts`.
     """
-    decoded = {name: _template("decode_events").replace("$texts", f"({_template(name)})") for name in ("message_events", "line_events")}
+    sources = {"history": "FROM viewing_events"}
+    for name in ("message_events", "line_events"):
+        sources[name] = _template("decode_events").replace("$texts", f"({_template(name)})")
     relations = [
         f"{name} AS ({_template('parse_times').replace('$events', f'({events})')})"
-        for name, events in {"history": "FROM viewing_events", **decoded}.items()
+        for name, events in sources.items()
         if re.search(rf"\b(FROM|JOIN) {name}\b", statement)
     ]
     return f"WITH {', '.join(relations)}\nSELECT * FROM (\n{statement}\n)" if relations else statement

@@ -12,24 +12,28 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# The parts of the ISO-8601 forms that players send.
-_DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_DATE_LENGTH = len("YYYY-MM-DD")
+_DATE_AND_CLOCK_LENGTH = len("YYYY-MM-DDThh:mm:ss")
+_ZONE_SUFFIX = r"(Z|[+-]\d\d:\d\d)$"
+_NAMES_OF_UTC = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
 
 
 def parse_time(text: Column) -> Column:
     """The instant that an ISO-8601 text names, or null if it names none.
 
     A time without a zone is UTC and a bare date is midnight. Spark's cast alone would also accept
-    fragments such as a bare year or clock time, and would read them in the session's zone.
+    fragments such as a bare year or clock time, and would read them in the session's zone. Naming the
+    zone costs more than the cast itself, so in a UTC session the optimizer folds that step away.
     """
+    length = F.octet_length(text)
+    is_bare_date = length == _DATE_LENGTH
+    is_whole = (F.instr(text, "-") == len("YYYY-")) & (is_bare_date | (length >= _DATE_AND_CLOCK_LENGTH))
     zoned = (
-        F.when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_DATE}{_CLOCK}{_ZONE}\z"), text)
-        .when(text.rlike(rf"^{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(F.current_timezone().isin(*_NAMES_OF_UTC) | text.rlike(_ZONE_SUFFIX), text)
+        .when(is_bare_date, F.concat(text, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(text, F.lit("Z")))
     )
-    return zoned.try_cast("timestamp")
+    return F.when(is_whole, zoned).try_cast("timestamp")
 
 
 def floor_div(number: Column, width: int) -> Column:

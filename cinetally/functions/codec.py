@@ -1,9 +1,13 @@
 """Events to JSON and back, always with the declared schema."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.events import evaluated_once
+from cinetally.functions.selections import Selection, may_contain
 from cinetally.schema import JSON_NAMES, JSON_SCHEMA
 
 
@@ -25,25 +29,28 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(_if_closed(text)).isNotNull()
 
 
-def decode_json(rows: DataFrame, text: Column) -> DataFrame:
-    """Add the seven event columns that `text` holds, parsing it once per row.
+def decode_json(rows: DataFrame, text: Column, *wanted: Selection) -> DataFrame:
+    """Add the seven event columns that `text` holds, parsing it at most once per row.
 
-    No row is lost and none raises. A missing or mistyped field is null by itself; a text that is no
-    JSON object gives seven nulls.
+    No row raises. A missing or mistyped field is null by itself; a text that is no JSON object gives
+    seven nulls. If any selections are `wanted`, only the events in at least one of them are kept.
     """
-    parsed = rows.withColumn("_event", evaluated_once(F.from_json(_if_closed(text), JSON_SCHEMA)))
-    return parsed.select(*rows.columns, *event_fields("_event."))
+    if wanted:
+        promising = rows.where(reduce(or_, [may_contain(text, selection.pattern) for selection in wanted]))
+        return decode_json(promising, text).where(" OR ".join(selection.condition for selection in wanted))
+    parsed = rows.withColumn("_event", F.from_json(_if_closed(text), JSON_SCHEMA))
+    return parsed.withColumn("_event", evaluated_once(F.col("_event"))).select(*rows.columns, *event_fields("_event."))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, *wanted: Selection) -> DataFrame:
     """Topic messages, bounded or streaming, with the event columns of their values added."""
-    return decode_json(messages, F.col("msg_value").cast("string"))
+    return decode_json(messages, F.col("msg_value").cast("string"), *wanted)
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, *wanted: Selection) -> DataFrame:
     """The non-blank lines of landed files, with their event columns added."""
     text = F.col("line_text")
-    return decode_json(lines.where(~is_blank(text)), text)
+    return decode_json(lines.where(~is_blank(text)), text, *wanted)
 
 
 def encode_messages(events: DataFrame) -> DataFrame:

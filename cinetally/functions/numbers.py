@@ -1,4 +1,4 @@
-"""Counting beyond what a bigint or an exact distinct count can hold."""
+"""Arithmetic beyond what a bigint holds, and aggregates of fixed size that stand for whole sets."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +20,8 @@ def distinct_sketch(column: str) -> Column:
 def distinct_estimate(sketch: Column, at_most: Column) -> Column:
     """The number of distinct values in a sketch, which cannot exceed the number of rows that went in."""
     return F.least(F.hll_sketch_estimate(sketch), at_most)
+
+
+def fingerprint(*columns: str) -> dict[str, Column]:
+    """Two aggregates that form a 128-bit hash of a group's distinct rows, whatever their order."""
+    return {half: F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in ("upper_half", "lower_half")}

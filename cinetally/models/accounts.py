@@ -110,7 +110,8 @@ def _scored(accounts: DataFrame, normal: DataFrame, names: Sequence[str]) -> Dat
         F.struct(F.abs(offset / spread).alias("deviations"), F.lit(name).alias("name"))
         for name, offset, spread in zip(names, offsets, spreads)
     ]
-    return accounts.withColumns({"score": F.sqrt(sum(axis**2 for axis in axes)), "main_reason": F.greatest(*reasons)["name"]})
+    score = F.sqrt(sum(axis**2 for axis in axes))
+    return accounts.withColumns({"score": score, "main_reason": F.greatest(*reasons)["name"]})
 
 
 @dataset_job

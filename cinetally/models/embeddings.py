@@ -50,7 +50,8 @@ def embeddings(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     factors = als.fit(affinities).itemFactors
     vectors = factors.select(F.col("id").alias("movie_id"), array_to_vector(F.col("features")).alias("raw"))
     unit = Normalizer(inputCol="raw", outputCol="unit").transform(vectors)
-    return materialize(unit.select("movie_id", vector_to_array(F.col("unit"), "float32").alias("embedding")), "embeddings")
+    embedding = vector_to_array(F.col("unit"), "float32").alias("embedding")
+    return materialize(unit.select("movie_id", embedding), "embeddings")
 
 
 def _affinities(events: DataFrame) -> DataFrame:

@@ -75,10 +75,11 @@ def _offers(audiences: Audiences) -> DataFrame:
     neighbours = top_per_group(related, ["movie_a"], highest_first("weight", "movie_b"), NEIGHBOURS_PER_MOVIE)
     popular = with_place(audiences.sizes, highest_first("viewers", "movie_id"))
     popularity = (F.col("viewers") / users * POPULARITY_WEIGHT).alias("weight")
+    itself = audiences.sizes.select(*_prompt(F.col("movie_id"), by_place=False), "movie_id")
     return (
         neighbours.select(*_prompt(F.col("movie_a"), by_place=False), F.col("movie_b").alias("movie_id"), "weight")
         .unionByName(popular.select(*_prompt(F.col("place"), by_place=True), "movie_id", popularity))
-        .unionByName(audiences.sizes.select(*_prompt(F.col("movie_id"), by_place=False), "movie_id"), allowMissingColumns=True)
+        .unionByName(itself, allowMissingColumns=True)
     )
 
 

@@ -21,9 +21,11 @@ from cinetally.operators.joins import join_lookup
 from cinetally.session import task_count
 from cinetally.workspace import materialize
 
-# A tile's counters take 32 MB, and so do the movie ids of a whole shard.
-MOVIES_PER_BLOCK = 2048
-VIEWS_PER_SHARD = 8_000_000
+# A tile's counters take 8 MB, and the movie ids on either side of it 16 MB.
+MOVIES_PER_BLOCK = 1024
+VIEWS_PER_TILE = 4_000_000
+# Tiles are dealt out by hash, which is more even over more partitions than there are cores.
+_PARTITIONS_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -35,24 +37,19 @@ class Audiences:
     view_count: int
     movie_count: int
     movies_per_block: int = MOVIES_PER_BLOCK
-    views_per_shard: int = VIEWS_PER_SHARD
+    views_per_tile: int = VIEWS_PER_TILE
 
     @classmethod
     def of(cls, views: DataFrame) -> "Audiences":
         """Store the distinct pairs of non-null `user_id` and `movie_id`."""
         views = materialize(views.select("user_id", "movie_id").distinct(), "audiences")
         sizes = materialize(views.groupBy("movie_id").agg(F.count("*").alias("viewers")), "audience-sizes")
-        view_count, movie_count = sizes.agg(F.zeroifnull(F.sum("viewers")), F.count("*")).first()
-        return cls(views, sizes, view_count, movie_count)
+        return cls(views, sizes, *_views_and_movies(sizes))
 
     @cached_property
     def user_count(self) -> int:
         return self.views.select("user_id").distinct().count()
 
-    def block_of(self, movie: str) -> Column:
-        blocks = max(1, math.ceil(self.movie_count / self.movies_per_block))
-        return F.pmod(F.hash(movie), F.lit(blocks))
-
     def with_sizes(self, rows: DataFrame, *sides: str) -> DataFrame:
         """For each side, such as "a", add the audience size of `movie_a` as `viewers_a`."""
         for side in sides:
@@ -62,42 +59,64 @@ class Audiences:
 
     def pairs(self, min_shared: int) -> DataFrame:
         """`movie_a` < `movie_b` and their `shared` viewers, wherever these reach `min_shared`."""
-        tasks = task_count(self.views.sparkSession)
-        shards = max(tasks, math.ceil(self.view_count / self.views_per_shard))
-        wanted = self.sizes.where(F.col("viewers") >= min_shared).select("movie_id")
-        lists = self._movie_lists(wanted).withColumns({"anchor": F.lit(0), "shards": F.lit(shards)})
-        return _count_pairs(lists, min_shared).drop("anchor").toDF("movie_a", "movie_b", "shared")
+        lists, shards = self._movie_lists(self.sizes.where(F.col("viewers") >= min_shared))
+        counted = _count_pairs(lists.withColumns({"anchor": F.lit(0), "shards": F.lit(shards)}), min_shared)
+        return counted.drop("anchor").toDF("movie_a", "movie_b", "shared")
 
     def triples(self, pairs: DataFrame, min_shared: int) -> DataFrame:
         """`movie_a` < `movie_b` < `movie_c` and their `shared` viewers, given the stored `pairs`.
 
-        A triple is a pair among the viewers of its first movie, the *anchor*. Only the anchor's
-        partners in `pairs` can take part, so each viewer's list is cut down to those first.
+        A triple is a pair among the viewers of its least viewed movie, the *anchor*. Only the anchor's
+        more popular partners in `pairs` can take part, so each viewer's list is cut down to those first,
+        and the huge audiences of blockbusters are hardly searched at all.
         """
-        partners = pairs.groupBy(F.col("movie_a").alias("anchor"), self.block_of("movie_b").alias("block")).agg(
-            F.collect_list("movie_b").alias("partners")
-        )
-        users_per_shard = max(1, self.views_per_shard * self.user_count // max(1, self.view_count))
-        anchors = self.sizes.join(partners.select(F.col("anchor").alias("movie_id")), "movie_id", "left_semi").select(
-            F.col("movie_id").alias("anchor"), F.ceil(F.col("viewers") / users_per_shard).alias("shards")
+        links = both_ways(self.with_sizes(pairs, "a", "b"))
+        links = links.where(F.array("viewers_a", "movie_a") < F.array("viewers_b", "movie_b"))
+        links = materialize(links.withColumnsRenamed({"movie_a": "anchor", "movie_b": "movie_id"}), "anchor-links")
+        wanted = links.select("movie_id", F.col("viewers_b").alias("viewers")).distinct()
+        whole_lists, shards = self._movie_lists(wanted)
+        own_shards = F.ceil(F.col("viewers_a") / max(self.user_count, 1) * shards).alias("shards")
+        partners = links.groupBy("anchor", own_shards, self._block(wanted.count())).agg(
+            F.collect_list("movie_id").alias("partners")
         )
-        viewers = join_lookup(
-            self.views.withColumnRenamed("movie_id", "anchor"), anchors, ["anchor"], lookup_rows=self.movie_count
-        ).repartition(task_count(pairs.sparkSession), "anchor", "user_id")
-        whole_lists = self._movie_lists(pairs.select(F.col("movie_b").alias("movie_id")).distinct())
+
+        anchors, views = links.select("anchor").distinct(), self.views.withColumnRenamed("movie_id", "anchor")
+        viewers = join_lookup(views, anchors, ["anchor"], "left_semi", self.movie_count)
+        viewers = viewers.repartition(task_count(pairs.sparkSession), "anchor", "user_id")
         lists = (
             join_lookup(join_lookup(viewers, whole_lists, ["user_id"]), partners, ["anchor", "block"])
             .select("anchor", "shards", "user_id", "block", F.array_intersect("movies", "partners").alias("movies"))
+            .where(F.size("movies") > 0)
         )
-        return _count_pairs(lists, min_shared).toDF("movie_a", "movie_b", "movie_c", "shared")
+        members = F.sort_array(F.array("anchor", "low", "high"))
+        ascending = [members[index].alias(f"movie_{side}") for index, side in enumerate("abc")]
+        return _count_pairs(lists, min_shared).select(*ascending, "shared")
 
-    def _movie_lists(self, wanted: DataFrame) -> DataFrame:
-        """Per user and block, the ascending `movies` that the user viewed among the wanted ones."""
-        return (
-            join_lookup(self.views, wanted, ["movie_id"], "left_semi", self.movie_count)
-            .groupBy("user_id", self.block_of("movie_id").alias("block"))
+    def _movie_lists(self, wanted: DataFrame) -> tuple[DataFrame, int]:
+        """Per user and block, the ascending `movies` viewed among the wanted; and the shards that they need."""
+        view_count, movie_count = _views_and_movies(wanted)
+        lists = (
+            join_lookup(self.views, wanted.select("movie_id"), ["movie_id"], "left_semi", movie_count)
+            .groupBy("user_id", self._block(movie_count))
             .agg(F.sort_array(F.collect_list("movie_id")).alias("movies"))
         )
+        return lists, _parts(view_count, _parts(movie_count, self.movies_per_block) * self.views_per_tile)
+
+    def _block(self, movie_count: int) -> Column:
+        return movie_block(movie_count, self.movies_per_block)
+
+
+def movie_block(movie_count: int, movies_per_block: int) -> Column:
+    """The `block` of a row's `movie_id` when that many movies are cut into blocks of about that size."""
+    return F.pmod(F.hash("movie_id"), F.lit(_parts(movie_count, movies_per_block))).alias("block")
+
+
+def _parts(total: int, part_size: int) -> int:
+    return max(1, math.ceil(total / part_size))
+
+
+def _views_and_movies(sizes: DataFrame) -> tuple[int, int]:
+    return tuple(sizes.agg(F.zeroifnull(F.sum("viewers")), F.count("*")).first())
 
 
 def _count_pairs(lists: DataFrame, min_shared: int) -> DataFrame:
@@ -106,11 +125,11 @@ def _count_pairs(lists: DataFrame, min_shared: int) -> DataFrame:
     right = lists.select("anchor", "user_id", F.col("block").alias("right_block"), F.col("movies").alias("right"))
     tile = ["anchor", "left_block", "right_block", "shard"]
     tiles = (
-        left.join(right, ["anchor", "user_id"])
+        left.join(right.hint("merge"), ["anchor", "user_id"])
         .where(F.col("left_block") <= F.col("right_block"))
         .withColumn("shard", F.pmod(F.xxhash64("user_id"), "shards"))
         .select(*tile, "shards", "left", "right")
-        .repartition(task_count(lists.sparkSession), *tile)
+        .repartition(task_count(lists.sparkSession) * _PARTITIONS_PER_TASK, *tile)
     )
     return (
         tiles.groupBy(*tile)
@@ -169,6 +188,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     common = [name for name in pairs.columns if not name.endswith(("_a", "_b"))]
 
     def facing(sides: str) -> Column:
-        return F.struct(*[F.col(f"{stem}_{old}").alias(f"{stem}_{new}") for stem in stems for old, new in zip(sides, "ab")])
+        renamed = [F.col(f"{stem}_{old}").alias(f"{stem}_{new}") for stem in stems for old, new in zip(sides, "ab")]
+        return F.struct(*renamed)
 
     return pairs.select(*common, F.inline(F.array(facing("ab"), facing("ba"))))

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from cinetally.operators.joins import LookupJoin, join_lookup
 from cinetally.workspace import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 4
-
 
 @dataclass(frozen=True)
 class Effects:
@@ -63,10 +61,8 @@ def fit_effects(observations: DataFrame, value: str, damping: float, iterations:
         LookupJoin.repeated(residuals, ["movie_id"]) as by_movie,
     ):
         rows = residuals.withColumn("user_effect", F.lit(0.0))
-        for done in range(1, iterations + 1):
-            movies = solve(rows, "movie", given="user")
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                movies = materialize(movies, "movie-effects")
+        for _ in range(iterations):
+            movies = materialize(solve(rows, "movie", given="user"), "movie-effects")
             users = solve(by_movie.join(movies, lookup_rows=movie_count), "user", given="movie")
             rows = by_user.join(users, lookup_rows=user_count)
     return Effects(mean, users, movies, user_count, movie_count)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinetally.operators.joins import LookupJoin, join_lookup
 from cinetally.workspace import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 3
 # Node ids are 32-bit, so this one is free.
 _POOL = 1 << 32
 

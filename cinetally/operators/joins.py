@@ -22,104 +22,100 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from cinetally.session import task_count
-from cinetally.workspace import materialize
+from cinetally.operators.skew import HotKeys
 
 BROADCAST_BYTES_SETTING = "spark.cinetally.broadcastBytes"
-ROWS_PER_LANE_SETTING = "spark.cinetally.rowsPerLane"
-_DEFAULTS = {BROADCAST_BYTES_SETTING: 64 << 20, ROWS_PER_LANE_SETTING: 10_000}
-
-# Only this many keys are salted. Each of the others has under 0.01% of the rows and is joined as it is.
-MAX_HOT_KEYS = 10_000
+_DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_WORD_BYTES = 8
 _ONE_WORD_TYPES = (BooleanType, DateType, DoubleType, FloatType, IntegralType, TimestampType)
 
 
-def fits_broadcast(lookup: DataFrame, row_count: int | None) -> bool:
-    """Whether `lookup`, which has at most `row_count` rows, is provably within the broadcast budget.
+def fits_broadcast(lookup: DataFrame, row_count: int | None = None) -> bool:
+    """Whether `lookup` is provably within the broadcast budget.
 
-    Text and array columns have no fixed width, so they are measured.
+    Its rows are counted unless the caller knows that there are at most `row_count`. Text and array
+    columns have no fixed width, so they are always measured.
     """
-    if row_count is None:
-        return False
-    spare = _setting(lookup, BROADCAST_BYTES_SETTING) - row_count * 8 * (len(lookup.columns) + 1)
+    budget = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    fixed_width = _WORD_BYTES * (len(lookup.columns) + 1)
     lengths = [_length(field) for field in lookup.schema if not isinstance(field.dataType, _ONE_WORD_TYPES)]
-    if spare < 0 or any(length is None for length in lengths):
+    if (row_count or 0) * fixed_width > budget or any(length is None for length in lengths):
         return False
-    return not lengths or sum(lookup.agg(*[F.zeroifnull(F.sum(length)) for length in lengths]).first()) <= spare
+    if row_count is not None and not lengths:
+        return True
+    width = sum(map(F.zeroifnull, lengths), F.lit(fixed_width))
+    return lookup.agg(F.zeroifnull(F.sum(width))).first()[0] <= budget
 
 
-def broadcast_if_small(lookup: DataFrame, row_count: int) -> DataFrame:
-    return F.broadcast(lookup) if fits_broadcast(lookup, row_count) else lookup
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 class LookupJoin:
     """The large side of one or more joins on `keys`. Its hot keys are counted once, when needed."""
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, facts: DataFrame, keys: Sequence[str], keep_shuffled: bool = False) -> None:
         self.facts = facts
         self.keys = list(keys)
-        self._keep = False
-        self._kept: DataFrame | None = None
+        self._keep_shuffled = keep_shuffled
+        self._shuffled: DataFrame | None = None
 
     @classmethod
     @contextmanager
     def repeated(cls, facts: DataFrame, keys: Sequence[str]) -> Iterator["LookupJoin"]:
         """For iterations: within the block, the large side is shuffled and sorted at most once."""
-        side = cls(facts, keys)
-        side._keep = True
+        side = cls(facts, keys, keep_shuffled=True)
         try:
             yield side
         finally:
-            if side._kept is not None:
-                side._kept.unpersist()
+            if side._shuffled is not None:
+                side._shuffled.unpersist()
 
     def join(self, lookup: DataFrame, how: str = "inner", lookup_rows: int | None = None) -> DataFrame:
-        """An inner, left, left semi or left anti join. `lookup_rows` bounds the lookup's size."""
+        """An inner, left, left semi or left anti join.
+
+        Without `lookup_rows`, an upper bound, the lookup is computed an extra time to learn its size.
+        """
         if fits_broadcast(lookup, lookup_rows):
             return self.facts.join(F.broadcast(lookup), self.keys, how)
+        return self.join_salted(lookup, how)
+
+    def join_salted(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """A shuffled join. A row's lane follows from the task that reads it, which spreads exact copies too."""
         facts, keys = self.facts, self.keys
-        if self._hot_keys is not None:
-            lanes = F.coalesce("_lanes", F.lit(1))
-            facts = self._with_lane(facts, F.spark_partition_id() % lanes)
-            lookup = self._with_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+        if self._hot_keys.exist():
+            lanes = self._hot_keys.lanes()
+            facts = facts.withColumn("_lane", F.spark_partition_id() % lanes)
+            lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
             keys = [*keys, "_lane"]
-        if self._keep:
-            if self._kept is None:
-                self._kept = facts.repartition(*keys).sortWithinPartitions(*keys).persist()
-            facts = self._kept
+        if self._keep_shuffled:
+            if self._shuffled is None:
+                self._shuffled = facts.repartition(*keys).sortWithinPartitions(*keys).persist()
+            facts = self._shuffled
         return facts.join(lookup, keys, how).drop("_lane")
 
     @cached_property
-    def _hot_keys(self) -> DataFrame | None:
-        """The hashes of the keys that need several lanes, with their number; None if there are none."""
-        rows_per_lane = _setting(self.facts, ROWS_PER_LANE_SETTING)
-        lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(task_count(self.facts.sparkSession)))
-        counts = self.facts.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).count()
-        hottest = counts.where(F.col("count") > rows_per_lane).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-        hot_keys = materialize(hottest.select("_key_hash", lanes.cast("int").alias("_lanes")), "hot-keys")
-        return None if hot_keys.isEmpty() else hot_keys
-
-    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.keys))
-        return hashed.join(F.broadcast(self._hot_keys), "_key_hash", "left").select(*rows.columns, lane.alias("_lane"))
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys.of(self.facts, self.keys)
 
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_rows: int | None = None
 ) -> DataFrame:
-    """A single `LookupJoin`."""
+    """A single `LookupJoin.join`."""
     return LookupJoin(facts, keys).join(lookup, how, lookup_rows)
 
 
+def join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A single `LookupJoin.join_salted`, for a lookup that is not worth measuring."""
+    return LookupJoin(facts, keys).join_salted(lookup, how)
+
+
 def _length(field: StructField) -> Column | None:
     """An upper bound on a value's bytes, for the types that have a simple one."""
     if isinstance(field.dataType, StringType):
-        return F.octet_length(field.name) + 8
+        return F.octet_length(field.name).cast("bigint") + _WORD_BYTES
     if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, _ONE_WORD_TYPES):
-        return F.array_size(field.name).cast("bigint") * 9 + 16
+        return F.array_size(field.name).cast("bigint") * (_WORD_BYTES + 1) + 2 * _WORD_BYTES
     return None
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

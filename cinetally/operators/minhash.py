@@ -1,10 +1,13 @@
 """Users with nearly the same set of movies, found without comparing all pairs.
 
 1. Users with equal sets are folded into one set, so copies cost nothing and are never missed.
-2. MinHash banding puts similar sets into common buckets.
-3. Sets in a small bucket are candidates. A crowded bucket, as blockbusters cause, is split by the
-   prefix filter of Xiao, Wang, Lin and Yu (2008), which loses no similar pair.
-4. Every candidate is verified on the real sets, so reported figures are exact.
+2. Each *band* orders the catalogue at random and puts a set into the bucket named by its first few
+   movies (bottom-k MinHash). Sets meet only if they share all of these, so one blockbuster is not enough.
+3. Sets in a small bucket are candidates. A crowded bucket is split by the prefix filter of Xiao, Wang,
+   Lin and Yu (2008), which loses no similar pair.
+4. Chance meetings are discarded inside the join by the bitmap filter of Sandes, Teodoro and Melo (2020),
+   which loses none either.
+5. Every remaining candidate is verified on the real sets, so reported figures are exact.
 """
 
 import math
@@ -12,111 +15,158 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.operators.cooccurrence import Audiences, jaccard
-from cinetally.operators.joins import join_lookup
+from cinetally.functions.numbers import fingerprint
+from cinetally.operators.cooccurrence import Audiences, jaccard, movie_block
+from cinetally.operators.joins import join_lookup, join_salted
 from cinetally.session import task_count
 from cinetally.workspace import materialize
 
 # The chance of missing a pair that lies exactly on the threshold; it falls quickly above it.
 MISS_RATE = 0.01
 # A set meets fewer others than this in a bucket before the bucket is split further.
-CROWDED_BUCKET = 32
-
-
-def similar_users(audiences: Audiences, min_movies: int, threshold: float, crowded: int = CROWDED_BUCKET) -> DataFrame:
+CROWDED_BUCKET = 128
+# A larger catalogue is cut into blocks, so that no array holds more of a user's movies than this.
+MOVIES_PER_ARRAY = 1 << 16
+
+# Three movies name a bucket for this many sets; each further one makes chance meetings this much rarer.
+_SETS_FOR_THREE_MOVIES = 500_000
+_GAIN_PER_MOVIE = 20
+_BITMAP_WORDS = ("low_bits", "high_bits")
+_TRAITS = ("set", "size", *_BITMAP_WORDS)
+_ROUNDING = 1e-9
+
+
+def similar_users(
+    audiences: Audiences,
+    min_movies: int,
+    threshold: float,
+    crowded: int = CROWDED_BUCKET,
+    movies_per_array: int = MOVIES_PER_ARRAY,
+) -> DataFrame:
     """`user_a` < `user_b`, their `shared` movies and their Jaccard `similarity` of `threshold` or more."""
-    users = _with_set_ids(audiences, min_movies)
+    users = _with_sets(audiences, min_movies)
     user_count = users.count()
-    sets = users.where(F.col("user_id") == F.col("set_id"))
+    sets = users.where(F.col("user_id") == F.col("set"))
     members = join_lookup(audiences.views, sets, ["user_id"], lookup_rows=user_count)
     lists = materialize(
-        members.groupBy("set_id", "size", audiences.block_of("movie_id").alias("block"))
-        .agg(F.collect_list("movie_id").alias("movies"))
-        .repartition(task_count(users.sparkSession), "set_id", "block"),
+        members.select("*", movie_block(audiences.movie_count, movies_per_array))
+        .repartition(task_count(users.sparkSession), "set", "block")
+        .groupBy(*_TRAITS, "block")
+        .agg(F.collect_list("movie_id").alias("movies")),
         "movie-sets",
     )
-    buckets = _shared_buckets(lists, *banding(user_count, threshold))
+    depth, bands = banding(user_count, min_movies, threshold)
+    buckets = _buckets(lists, depth, bands, in_blocks=audiences.movie_count > movies_per_array)
     candidates = _candidates(buckets, members, audiences, threshold, crowded)
     similar = _verified(candidates, lists).where(F.col("similarity") >= threshold)
-    copies = sets.where(F.col("copies") > 1).select("set_id", "set_id", "size", F.lit(1.0))
+    copies = sets.where(F.col("copies") > 1).select("set", "set", "size", F.lit(1.0))
     return _as_user_pairs(similar.union(copies), users, user_count)
 
 
-def banding(set_count: int, threshold: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band.
+def banding(set_count: int, min_movies: int, threshold: float) -> tuple[int, Column]:
+    """How many movies name a bucket, and how many bands a set needs for `MISS_RATE`, by its `size`.
 
-    Bands get longer with the number of sets, since each further hash makes a chance meeting of two
-    unrelated users about six times rarer. Their number then follows from `MISS_RATE`.
+    Two sets meet in a band if the first movies of their union are all shared. That is least likely for
+    a pair on the threshold that shares as few movies as the sizes allow.
     """
-    hashes = min(max(round(math.log(max(set_count, 1), 6)), 3), 8)
-    bands = 1 if threshold >= 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**hashes)))
-    return bands, hashes
-
-
-def _with_set_ids(audiences: Audiences, min_movies: int) -> DataFrame:
-    """Each user with enough movies, and as `set_id` the first user with the same 128-bit fingerprint."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "movie_id")).alias(half) for half in ("upper", "lower")]
-    fingerprints = audiences.views.groupBy("user_id").agg(F.count("*").alias("size"), *halves)
-    fingerprints = fingerprints.where(F.col("size") >= min_movies)
-    identity = ["size", "upper", "lower"]
-    sets = fingerprints.groupBy(*identity).agg(F.min("user_id").alias("set_id"), F.count("*").alias("copies"))
-    users = join_lookup(fingerprints, sets, identity, lookup_rows=audiences.view_count // min_movies)
-    return materialize(users.select("user_id", "set_id", "size", "copies"), "set-ids")
-
-
-def _shared_buckets(lists: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """Each set's `bucket` in every band where it is not alone, with the bucket's `occupancy`."""
-    minima = {f"minimum_{index}": F.min(F.xxhash64("band", F.lit(index), "movie_id")) for index in range(hashes)}
-    buckets = materialize(
-        lists.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("movie_id", F.explode("movies"))
-        .groupBy("set_id", "size", "band")
-        .agg(*[minimum.alias(name) for name, minimum in minima.items()])
-        .select("set_id", "size", F.xxhash64("band", *minima).alias("bucket")),
-        "minhash-buckets",
+    ever_shared = math.ceil(min_movies * _share_of_smaller(threshold) - _ROUNDING)
+    further = math.ceil(math.log(max(set_count / _SETS_FOR_THREE_MOVIES, 1), _GAIN_PER_MOVIE))
+    depth = min(3 + further, ever_shared)
+    if threshold >= 1:
+        return depth, F.lit(1)
+    shared = F.greatest(F.col("size") * threshold, F.lit(ever_shared))
+    meeting = math.prod((shared - drawn) / (shared / threshold - drawn) for drawn in range(depth))
+    return depth, F.ceil(math.log(MISS_RATE) / F.log1p(-meeting)).cast("int")
+
+
+def _share_of_smaller(threshold: float) -> float:
+    """The share of its movies that the smaller of two similar sets has in common with the other."""
+    return 2 * threshold / (1 + threshold)
+
+
+def _with_sets(audiences: Audiences, min_movies: int) -> DataFrame:
+    """Each user with enough movies, and as `set` the first user with the same 128-bit fingerprint."""
+    content = fingerprint("movie_id")
+    bitmap = [
+        F.expr(f"bit_or(if(bit DIV 64 = {number}, shiftleft(1L, bit % 64), 0L))").alias(word)
+        for number, word in enumerate(_BITMAP_WORDS)
+    ]
+    fingerprints = materialize(
+        audiences.views.withColumn("bit", F.pmod(F.hash("movie_id"), F.lit(64 * len(_BITMAP_WORDS))))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("size"), *[half.alias(name) for name, half in content.items()], *bitmap)
+        .where(F.col("size") >= min_movies),
+        "fingerprints",
     )
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("occupancy")).where(F.col("occupancy") > 1)
-    return materialize(join_lookup(buckets, shared, ["bucket"], lookup_rows=buckets.count() // 2), "shared-buckets")
+    identity = ["size", *content]
+    sets = fingerprints.groupBy(*identity).agg(F.min("user_id").alias("set"), F.count("*").alias("copies"))
+    users = join_lookup(fingerprints, sets, identity, lookup_rows=audiences.view_count // min_movies)
+    return materialize(users.select("user_id", "copies", *_TRAITS), "set-ids")
+
+
+def _buckets(lists: DataFrame, depth: int, bands: Column, in_blocks: bool) -> DataFrame:
+    """Each set's `bucket` in each of its bands."""
+
+    def lowest(ranks: Column) -> Column:
+        return F.slice(F.sort_array(ranks), 1, depth).alias("firsts")
+
+    ranks = F.transform("movies", lambda movie: F.xxhash64("band", movie))
+    firsts = lists.withColumn("band", F.explode(F.sequence(F.lit(1), bands))).select(*_TRAITS, "band", lowest(ranks))
+    if in_blocks:
+        firsts = firsts.groupBy(*_TRAITS, "band").agg(lowest(F.flatten(F.collect_list("firsts"))))
+    return materialize(firsts.select(*_TRAITS, F.xxhash64("firsts").alias("bucket")), "minhash-buckets")
 
 
 def _candidates(
     buckets: DataFrame, members: DataFrame, audiences: Audiences, threshold: float, crowded: int
 ) -> DataFrame:
     """Distinct pairs of sets that may be similar, the smaller set as `set_a`."""
-    small = buckets.where(F.col("occupancy") <= crowded)
-    met = _as_side(small, "a", "bucket").join(_as_side(small, "b", "bucket"), "bucket").drop("bucket")
-    large = buckets.where(F.col("occupancy") > crowded)
-    if not large.isEmpty():
+    crowds = materialize(buckets.groupBy("bucket").count().where(F.col("count") > crowded).drop("count"), "crowds")
+    crowd_count = crowds.count()
+    small = join_lookup(buckets, crowds, ["bucket"], "left_anti", crowd_count)
+    met = _as_side(small, "a", "bucket").join(_as_side(small, "b", "bucket").hint("merge"), "bucket").drop("bucket")
+    if crowd_count:
+        large = join_lookup(buckets, crowds, ["bucket"], "left_semi", crowd_count)
         met = met.unionByName(_met_by_prefix(large, members, audiences, threshold))
-    in_order = F.array("size_a", "set_a") < F.array("size_b", "set_b")
-    close_in_size = F.col("size_a") / F.col("size_b") >= threshold
-    return materialize(met.where(in_order & close_in_size).distinct(), "similar-candidates")
+    promising = met.where(_may_be_similar(threshold)).select("set_a", "set_b", "size_a", "size_b")
+    return materialize(promising.distinct(), "similar-candidates")
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """Each bit in which two bitmaps differ stands for at least one movie that only one of the sets has."""
+    smaller, larger = F.col("size_a"), F.col("size_b")
+    in_order = (smaller < larger) | ((smaller == larger) & (F.col("set_a") < F.col("set_b")))
+    differing_bits = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in _BITMAP_WORDS)
+    unshared = F.greatest(differing_bits, larger - smaller)
+    return in_order & (unshared <= (smaller + larger) * (1 - _share_of_smaller(threshold)) + _ROUNDING)
 
 
 def _met_by_prefix(buckets: DataFrame, members: DataFrame, audiences: Audiences, threshold: float) -> DataFrame:
     """The pairs of a bucket that also share one of their rarest movies, as all similar pairs do."""
-    involved = join_lookup(members, buckets.select("set_id").distinct(), ["set_id"], "left_semi")
-    rarest_first = Window.partitionBy("set_id").orderBy("viewers", "movie_id")
-    ranked = join_lookup(involved, audiences.sizes, ["movie_id"], lookup_rows=audiences.movie_count).withColumn(
-        "remaining", F.col("size") - F.row_number().over(rarest_first) + 1
+    involved = join_lookup(members, buckets.select("set").distinct(), ["set"], "left_semi")
+    rarest_first = Window.partitionBy("set").orderBy("viewers", "movie_id")
+    # A movie can be the first shared one only if enough of the set remains from it on.
+    remaining = (F.col("size") - F.row_number().over(rarest_first) + 1) / F.col("size") + _ROUNDING
+    prefixes = materialize(
+        join_lookup(involved, audiences.sizes, ["movie_id"], lookup_rows=audiences.movie_count)
+        .select("set", "movie_id", remaining.alias("remaining"))
+        .where(F.col("remaining") >= threshold)
+        .join(buckets, "set"),
+        "set-prefixes",
     )
-
-    def prefixes(side: str, needed_share: float) -> DataFrame:
-        """A movie can be the first shared one only if enough movies remain from it on."""
-        rare = ranked.where(F.col("remaining") >= F.col("size") * needed_share - 1e-9).select("set_id", "movie_id")
-        return _as_side(buckets.join(rare, "set_id"), side, "bucket", "movie_id")
-
-    smaller, larger = prefixes("a", 2 * threshold / (1 + threshold)), prefixes("b", threshold)
-    return join_lookup(larger, smaller, ["bucket", "movie_id"]).drop("bucket", "movie_id")
+    keys = ["bucket", "movie_id"]
+    smaller = prefixes.where(F.col("remaining") >= _share_of_smaller(threshold))
+    return join_salted(_as_side(prefixes, "b", *keys), _as_side(smaller, "a", *keys), keys).drop(*keys)
 
 
 def _as_side(rows: DataFrame, side: str, *keys: str) -> DataFrame:
-    return rows.select(*keys, F.col("set_id").alias(f"set_{side}"), F.col("size").alias(f"size_{side}"))
+    return rows.select(*keys, *[F.col(trait).alias(f"{trait}_{side}") for trait in _TRAITS])
 
 
 def _verified(candidates: DataFrame, lists: DataFrame) -> DataFrame:
     """The candidates with their exact overlap, added up block by block."""
-    lists_a, lists_b = (lists.drop("size").toDF(f"set_{side}", "block", f"movies_{side}") for side in "ab")
+    lists = lists.select("set", "block", "movies")
+    lists_a, lists_b = (lists.toDF(f"set_{side}", "block", f"movies_{side}") for side in "ab")
     return (
         join_lookup(join_lookup(candidates, lists_a, ["set_a"]), lists_b, ["set_b", "block"])
         .groupBy("set_a", "set_b", "size_a", "size_b")
@@ -127,15 +177,12 @@ def _verified(candidates: DataFrame, lists: DataFrame) -> DataFrame:
 
 def _as_user_pairs(set_pairs: DataFrame, users: DataFrame, user_count: int) -> DataFrame:
     """Unfold sets into their users. Every row made here is a result or the mirror image of one."""
-    users_a, users_b = (users.select("set_id", "user_id").toDF(f"set_{side}", f"user_{side}") for side in "ab")
+    users_a, users_b = (users.select("set", "user_id").toDF(f"set_{side}", f"user_{side}") for side in "ab")
     half = join_lookup(set_pairs, users_a, ["set_a"], lookup_rows=user_count)
     spread = half.repartition(task_count(users.sparkSession), "user_a", "set_b")
+    both = ("user_a", "user_b")
     return (
         join_lookup(spread, users_b, ["set_b"], lookup_rows=user_count)
         .where((F.col("set_a") != F.col("set_b")) | (F.col("user_a") < F.col("user_b")))
-        .select(*_ascending("user_a", "user_b"), "shared", "similarity")
+        .select(F.least(*both).alias("user_a"), F.greatest(*both).alias("user_b"), "shared", "similarity")
     )
-
-
-def _ascending(first: str, second: str) -> list[Column]:
-    return [F.least(first, second).alias(first), F.greatest(first, second).alias(second)]

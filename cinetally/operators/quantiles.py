@@ -6,37 +6,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.clock import floor_div
+from cinetally.operators.joins import join_lookup
 
-# A 64-bit value is found in three digits of this many bits, so no task sorts over 2**22 rows of a group.
-_DIGIT_BITS = 22
+# A 64-bit value is found in four digits of this many bits, so no task sorts over 2**16 rows of a group.
+_DIGIT_BITS = 16
+_VALUE_BITS = 64
 
 
-def exact_percentiles(histogram: DataFrame, key: str, percents: Sequence[int]) -> DataFrame:
-    """Per `key` and `percent`, the `value` at that percentage of the count, with the rank rounded up.
+def exact_percentiles(rows: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
+    """Per `key` and `percent`, the non-null bigint `value` at that percentage of the count, rounded up.
 
-    `histogram` holds the key, a bigint `value` and its `weight`. Spark's own `percentile` gathers a
-    group's values in one task; this is a radix selection, which narrows down the wanted rank digit
-    by digit on counts that are added up before each shuffle.
+    Spark's own `percentile` gathers a group's values in one task. This is a radix selection, which narrows
+    down the wanted rank digit by digit and shuffles only counts. `rows` is read once per digit, so it
+    should be a stored table.
     """
-    wanted = (
-        histogram.groupBy(key)
-        .agg(F.sum("weight").alias("total"))
-        .withColumn("percent", F.explode(F.lit(list(percents))))
-        .select(key, "percent", floor_div(F.col("total") * F.col("percent") + 99, 100).alias("rank"))
-    )
+    rows = rows.where(F.col(value).isNotNull())
+    totals = rows.groupBy(key).count()
+    wanted_count = totals.count() * len(percents)
+    rank = floor_div(F.col("count") * F.col("percent") + 99, 100)
+    wanted = totals.withColumn("percent", F.explode(F.lit(list(percents)))).select(key, "percent", rank.alias("rank"))
+
+    below = F.sum("count").over(Window.partitionBy(key, "percent").orderBy("cell")) - F.col("count")
     narrowed_by = [key]
-    for shift in (2 * _DIGIT_BITS, _DIGIT_BITS, 0):
-        cells = (
-            histogram.groupBy(key, F.shiftright("value", shift).alias("cell"))
-            .agg(F.sum("weight").alias("weight"))
-            .withColumn("parent", F.shiftright("cell", _DIGIT_BITS))
-        )
-        below = F.sum("weight").over(Window.partitionBy(*narrowed_by, "percent").orderBy("cell")) - F.col("weight")
+    for shift in reversed(range(0, _VALUE_BITS, _DIGIT_BITS)):
+        cell = F.shiftright(value, shift)
+        cells = rows.select(key, cell.alias("cell"), F.shiftright(cell, _DIGIT_BITS).alias("parent"))
         wanted = (
-            cells.join(wanted, narrowed_by)
+            join_lookup(cells, wanted, narrowed_by, lookup_rows=wanted_count)
+            .groupBy(key, "percent", "rank", "cell")
+            .count()
             .withColumn("rank", F.col("rank") - below)
-            .where(F.col("rank").between(1, F.col("weight")))
+            .where(F.col("rank").between(1, F.col("count")))
             .select(key, "percent", "rank", F.col("cell").alias("parent"))
         )
         narrowed_by = [key, "parent"]
-    return wanted.select(key, "percent", F.col("parent").alias("value"))
+    return wanted.select(key, "percent", F.col("parent").alias(value))

@@ -1,16 +1,17 @@
-"""Questions about the order of a key's rows, answered without sending the key to one task.
+"""Questions about the order of a key's rows, answered without sending a hot key to one task.
 
-A window partitioned by user puts all events of a hot user in one task. These operators cut each
+A window partitioned by user puts all events of a hot user in one task. These operators cut such a
 key's rows into *stretches*, such as minutes, work inside each stretch, and then join the stretches
 up from a few rows each. The largest group is one stretch of one key, or one key's list of stretches.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cinetally.functions.clock import MINUTE, floor_div, slot_number
+from cinetally.operators.skew import HotKeys
 
 
 def with_following(
@@ -26,28 +27,40 @@ def with_following(
     `order` must be unique within a key and `stretch` must never fall along it. With `keep`, only the
     rows that pass it are returned, and most of the others are dropped before the second shuffle.
     """
-    names = {step: f"next_{step}" for step in range(1, steps + 1)}
-    position = F.struct(*order)
     keep = F.lit(True) if keep is None else keep
-
     inside = Window.partitionBy(*keys, "_stretch").orderBy(*order)
-    is_interior = (F.row_number().over(inside) > steps) & F.lead(position, steps).over(inside).isNotNull()
     linked = rows.withColumn("_stretch", stretch).withColumns(
-        {name: F.lead(position, step).over(inside) for step, name in names.items()}
-        | {"_interior_of": F.when(is_interior, F.col("_stretch"))}
+        {**_leads(order, steps, inside), "_number": F.row_number().over(inside)}
     )
 
     # Interior rows are finished and stay with their stretch; the first and last rows of all of a
     # key's stretches meet in the group where `_interior_of` is null.
+    is_interior = (F.col("_number") > steps) & F.col(f"next_{steps}").isNotNull()
     across = Window.partitionBy(*keys, "_interior_of").orderBy(*order)
     return (
-        linked.where(F.col("_interior_of").isNull() | keep)
-        .withColumns({name: F.coalesce(name, F.lead(position, step).over(across)) for step, name in names.items()})
+        linked.where(~is_interior | keep)
+        .withColumn("_interior_of", F.when(is_interior, F.col("_stretch")))
+        .withColumns({name: F.coalesce(name, lead) for name, lead in _leads(order, steps, across).items()})
         .where(keep)
-        .drop("_stretch", "_interior_of")
+        .drop("_stretch", "_number", "_interior_of")
+    )
+
+
+def distinct_with_following(events: DataFrame, hot_keys: HotKeys, tie_breaker: str, steps: int = 1) -> DataFrame:
+    """Each distinct event with the key's following ones as in `with_following`, by `event_ts`."""
+    keys, order = hot_keys.keys, ["event_ts", tie_breaker]
+    whole_key = Window.partitionBy(*keys).orderBy(*order)
+    return hot_keys.split(
+        events,
+        ordinary=lambda rows: rows.distinct().withColumns(_leads(order, steps, whole_key)),
+        hot=lambda rows: with_following(rows.distinct(), keys, order, slot_number("event_ts", MINUTE), steps),
     )
 
 
+def _leads(order: Sequence[str], steps: int, window: WindowSpec) -> dict[str, Column]:
+    return {f"next_{step}": F.lead(F.struct(*order), step).over(window) for step in range(1, steps + 1)}
+
+
 def with_next_match(rows: DataFrame, keys: Sequence[str], time: str, is_match: str, name: str) -> DataFrame:
     """A forward as-of join in one table: `name` is the key's first matching time at or after `time`."""
     marked = rows.withColumns({"_stretch": slot_number(time, MINUTE), "_match": F.when(F.col(is_match), F.col(time))})
@@ -67,34 +80,49 @@ def with_next_match(rows: DataFrame, keys: Sequence[str], time: str, is_match: s
     )
 
 
-def peak_overlap(rows: DataFrame, key: str, start: Column, end: Column, latest: bool = False) -> DataFrame:
+def peak_overlap(rows: DataFrame, hot_keys: HotKeys, start: Column, end: Column, latest: bool = False) -> DataFrame:
     """Per key: the number of `intervals`, the most that overlap (`peak`), and when (`peak_at`).
 
-    Intervals run from `start` to just before `end`, both in microseconds. `peak_at` is the earliest
-    start of an interval at which the peak holds, or the last one with `latest`.
+    Each distinct row is an interval from `start` to just before `end`, both in microseconds. `peak_at`
+    is the earliest start of an interval at which the peak holds, or the last one with `latest`.
     """
-    edges = F.array(
-        F.struct(start.alias("instant"), F.lit(1).alias("change")),
-        F.struct(end.alias("instant"), F.lit(-1).alias("change")),
-    )
-    changes = (
-        rows.select(key, F.inline(edges))
-        .groupBy(key, "instant")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("intervals"))
-        .withColumn("stretch", floor_div(F.col("instant"), MINUTE))
-    )
-    # Both levels pick the greatest (height, preference), first within a stretch and then across them.
-    sign = 1 if latest else -1
-    rise = F.sum("change").over(Window.partitionBy(key, "stretch").orderBy("instant"))
-    stretches = (
-        changes.withColumn("top", F.struct(rise.alias("height"), (F.col("instant") * sign).alias("preference")))
-        .groupBy(key, "stretch")
-        .agg(F.sum("change").alias("change"), F.sum("intervals").alias("intervals"), F.max("top").alias("top"))
-    )
-    carried = F.sum("change").over(Window.partitionBy(key).orderBy("stretch")) - F.col("change")
+    keys = hot_keys.keys
+    opening = F.struct(start.alias("instant"), F.lit(1).alias("change"), F.lit(1).alias("intervals"))
+    closing = F.struct(end.alias("instant"), F.lit(-1).alias("change"), F.lit(0).alias("intervals"))
+
+    def edges(intervals: DataFrame) -> DataFrame:
+        return intervals.distinct().select(*keys, F.inline(F.array(opening, closing)))
+
+    def sweep_by_minute(intervals: DataFrame) -> DataFrame:
+        instants = (
+            edges(intervals)
+            .groupBy(*keys, "instant")
+            .agg(F.sum("change").alias("change"), F.sum("intervals").alias("intervals"))
+            .withColumn("minute", floor_div(F.col("instant"), MINUTE))
+        )
+        minutes = _sweep(instants, [*keys, "minute"], "change", latest)
+        return _sweep(minutes, keys, "peak", latest)
+
+    peaks = hot_keys.split(rows, ordinary=lambda part: _sweep(edges(part), keys, "change", latest), hot=sweep_by_minute)
+    return peaks.select(*keys, "intervals", "peak", F.col("instant").alias("peak_at"))
+
+
+def _sweep(steps: DataFrame, group: Sequence[str], rise: str, latest: bool) -> DataFrame:
+    """Fold each group's consecutive steps into one, with the `peak` that they reach and its `instant`.
+
+    A step moves the count by `change` in all, and at its own `instant` has lifted it most, by `rise`.
+    Of simultaneous steps the falling ones go first.
+    """
+    so_far = Window.partitionBy(*group).orderBy("instant", "change").rowsBetween(Window.unboundedPreceding, 0)
+    height = F.sum("change").over(so_far) - F.col("change") + F.col(rise)
+    preference = F.struct("height", F.col("instant") if latest else -F.col("instant"))
     return (
-        stretches.withColumn("top", F.struct((carried + F.col("top.height")).alias("height"), "top.preference"))
-        .groupBy(key)
-        .agg(F.sum("intervals").alias("intervals"), F.max("top").alias("top"))
-        .select(key, "intervals", F.col("top.height").alias("peak"), (F.col("top.preference") * sign).alias("peak_at"))
+        steps.withColumn("height", height)
+        .groupBy(*group)
+        .agg(
+            F.sum("change").alias("change"),
+            F.sum("intervals").alias("intervals"),
+            F.max("height").alias("peak"),
+            F.max_by("instant", preference).alias("instant"),
+        )
     )

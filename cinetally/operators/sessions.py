@@ -1,7 +1,8 @@
-"""Sessions built from pre-aggregated spans instead of single events.
+"""Sessions: runs of a user's events without a long pause.
 
-Events in one clock slot no longer than the session gap always share a session, so they are added up
-before anything is sorted. A user then has at most 48 spans a day, however many events they send.
+Events in one clock slot no longer than the session gap always share a session, so they can be added up
+into *spans* before anything is sorted. A user then has at most 48 spans a day, however many events they
+send.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -9,11 +10,23 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.clock import MINUTE, micros_between, slot_number
 from cinetally.functions.events import is_view
+from cinetally.operators.joins import join_lookup
+from cinetally.operators.skew import HotKeys
+from cinetally.workspace import materialize
 
 # A pause of more than this ends a session.
 SESSION_GAP = 30 * MINUTE
 
 
+def sessionize(events: DataFrame, hot_users: HotKeys) -> DataFrame:
+    """One row per session of the timed events, with its span, its counts and its distinct movies."""
+    return hot_users.split(
+        events.select("user_id", "movie_id", "event_type", "event_ts"),
+        ordinary=lambda rows: _session_totals(with_session_number(as_spans(rows))),
+        hot=lambda rows: _session_totals(_numbered_by_slot(as_spans(rows))),
+    )
+
+
 def as_spans(events: DataFrame) -> DataFrame:
     """Each timed event as a span of its own, with the `slot` in which it may be added to others."""
     return events.withColumns(
@@ -35,7 +48,19 @@ def span_totals(over: WindowSpec | None = None) -> list[Column]:
 
 def with_session_number(spans: DataFrame) -> DataFrame:
     """Add `session`, equal for those spans of a user that overlap or follow within the gap."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    in_order = Window.partitionBy("user_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = micros_between(reached, "session_start") > SESSION_GAP
     return spans.withColumn("_opens", opens).withColumn("session", F.count_if("_opens").over(in_order)).drop("_opens")
+
+
+def _numbered_by_slot(spans: DataFrame) -> DataFrame:
+    """Like `with_session_number`, but only a user's slots are sorted; their movies stay spread out."""
+    visits = materialize(spans.groupBy("user_id", "slot", "movie_id").agg(*span_totals()), "visits")
+    slots = with_session_number(visits.groupBy("user_id", "slot").agg(*span_totals()))
+    return join_lookup(visits, slots.select("user_id", "slot", "session"), ["user_id", "slot"])
+
+
+def _session_totals(spans: DataFrame) -> DataFrame:
+    movie_count = F.count_distinct("movie_id").alias("movie_count")
+    return spans.groupBy("user_id", "session").agg(*span_totals(), movie_count).drop("session")

@@ -50,9 +50,11 @@ def movie_clusters(audiences: Audiences) -> DataFrame:
     edges = links.withColumnsRenamed({"movie_a": "source", "movie_b": "target"})
     linked = connected_components(edges, audiences.movie_count).withColumnRenamed("node", "movie_id")
     members = audiences.sizes.join(linked, "movie_id", "left")
-    members = materialize(members.select("movie_id", F.coalesce("component", "movie_id").alias("component")), "clusters")
-    clusters = members.groupBy("component").agg(F.min("movie_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return join_lookup(members, clusters, ["component"], lookup_rows=audiences.movie_count).drop("component")
+    members = materialize(members.withColumn("component", F.coalesce("component", "movie_id")), "clusters")
+    clusters = members.groupBy("component").agg(
+        F.min("movie_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
+    return join_lookup(members, clusters, ["component"], lookup_rows=audiences.movie_count).drop("component", "viewers")
 
 
 def frequent_sets(audiences: Audiences) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.config import Settings, scratch_settings
+from cinetally.functions.codec import decode_messages
 from cinetally.operators.summaries import summarise, summarise_together, table_rows
 from cinetally.registry import dataset_job
 from cinetally.serving.database import SESSION_PREFIX, Database
@@ -22,29 +23,41 @@ from cinetally.serving.tables import (
 )
 from cinetally.sources.dataset import read_history, read_lines
 from cinetally.sources.landing import MissingLandingFolder, land_lines, read_events
+from cinetally.streaming.ingest import TOPIC_ARCHIVE, start_archiving
+from cinetally.streaming.runner import replay_settings, wait_for
 from cinetally.workspace import is_single_process, materialize
 
 logger = logging.getLogger(__name__)
 
 
 def run_batch(spark: SparkSession, settings: Settings) -> int:
-    """Recompute the four batch tables from the landing folder, and return the number of events.
-
-    The files are parsed once: the count and all four tables come out of the same pass, and no table
-    is touched before that pass has succeeded. Without any events the tables stay as they are.
-    """
+    """Recompute the four batch tables from the landing folder, and return the number of events."""
     try:
         events = read_events(spark, settings.landing_folder)
     except MissingLandingFolder as missing:
         logger.warning("%s; the batch tables stay as they are", missing)
         return 0
+    return _recompute(events, settings.landing_folder, ServingStore(spark, settings))
+
+
+def run_batch_from_archive(spark: SparkSession, settings: Settings) -> int:
+    """Like `run_batch`, for installations whose only record of events is the archived topic."""
+    events = decode_messages(TOPIC_ARCHIVE.read(spark, settings))
+    return _recompute(events, settings.table_folder(TOPIC_ARCHIVE.name), ServingStore(spark, settings))
+
+
+def _recompute(events: DataFrame, source: str, store: ServingStore) -> int:
+    """The events are parsed once: the count and all four tables come out of the same pass.
+
+    No table is touched before that pass has succeeded, and without any events they all stay as they are.
+    """
     summary = materialize(summarise_together(events, BATCH_TABLES), "batch-summary")
     event_count = table_rows(summary, HOURLY_STATS).agg(F.sum("event_count")).first()[0]
     if not event_count:
-        logger.warning("%s holds no events; the batch tables stay as they are", settings.landing_folder)
+        logger.warning("%s holds no events; the batch tables stay as they are", source)
         return 0
-    logger.info("loaded %d events from %s", event_count, settings.landing_folder)
-    _store_tables(summary, ServingStore(spark, settings), BATCH_TABLES)
+    logger.info("loaded %d events from %s", event_count, source)
+    _store_tables(summary, store, BATCH_TABLES)
     return event_count
 
 
@@ -61,6 +74,15 @@ def _store_tables(summary: DataFrame, store: ServingStore, tables: Sequence[Serv
         store.replace(table, table_rows(summary, table))
 
 
+def _listing(store: ServingStore) -> DataFrame:
+    def listed(table: ServingTable) -> DataFrame:
+        names = {table.key: "group_key", table.count_column: "total"}
+        rows = store.read(table.name).withColumnsRenamed(names | {"avg_duration": "average", "avg_rating": "average"})
+        return rows.select(F.lit(table.name).alias("table_name"), "*")
+
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), map(listed, BATCH_TABLES))
+
+
 @dataset_job
 def batch_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: events, events that name a movie (not distinct movies), and mean duration."""
@@ -91,13 +113,16 @@ def batch_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = scratch_settings(spark)
     land_lines(read_lines(spark, data_dir), settings.landing_folder)
     run_batch(spark, settings)
-    store = ServingStore(spark, settings)
+    return _listing(ServingStore(spark, settings))
 
-    def listed(table: ServingTable) -> DataFrame:
-        names = {table.key: "group_key", table.count_column: "total", "avg_duration": "average", "avg_rating": "average"}
-        return store.read(table.name).withColumnsRenamed(names).select(F.lit(table.name).alias("table_name"), "*")
 
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), map(listed, BATCH_TABLES))
+@dataset_job
+def archive_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, run the batch job over the archive, and list its four tables one below the other."""
+    settings = replay_settings(spark, data_dir)
+    wait_for(start_archiving(spark, settings))
+    run_batch_from_archive(spark, settings)
+    return _listing(ServingStore(spark, settings))
 
 
 @dataset_job

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.clock import MINUTE, SECOND, micros_between, slot_number
+from cinetally.functions.clock import SECOND, micros_between, slot_number
 from cinetally.functions.events import has, is_type, is_view, timed, type_name, type_step
 from cinetally.operators.joins import join_lookup
-from cinetally.operators.sequences import peak_overlap, with_following
-from cinetally.operators.sessions import as_spans, span_totals, with_session_number
+from cinetally.operators.sequences import distinct_with_following, peak_overlap
+from cinetally.operators.sessions import sessionize
+from cinetally.operators.skew import HotKeys
 from cinetally.periods import REPORT_PERIOD, Period
 from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS, EVENT_TYPES, PLAYBACK_TYPES
@@ -25,15 +26,8 @@ _PAIR = ["user_id", "movie_id"]
 
 def sessions(events: DataFrame) -> DataFrame:
     """Each user's sessions, with their events, views and distinct movies."""
-    visits = as_spans(timed(events.where(has("user_id")))).groupBy("user_id", "slot", "movie_id").agg(*span_totals())
-    visits = materialize(visits, "visits")
-    slots = with_session_number(visits.groupBy("user_id", "slot").agg(*span_totals()))
-    return (
-        join_lookup(visits, slots.select("user_id", "slot", "session"), ["user_id", "slot"], lookup_rows=visits.count())
-        .groupBy("user_id", "session")
-        .agg(*span_totals(), F.count_distinct("movie_id").alias("movie_count"))
-        .drop("session")
-    )
+    attributed = events.where(has("user_id"))
+    return sessionize(timed(attributed), HotKeys.of(attributed, ["user_id"]))
 
 
 def first_viewings(events: DataFrame) -> DataFrame:
@@ -52,10 +46,10 @@ def first_viewings(events: DataFrame) -> DataFrame:
         "first-views",
     )
     # Only the few pairs with completions on both sides of the first view need a second look at the events.
-    unsettled = pairs.where((F.col("first_complete") < F.col("view_time")) & (F.col("view_time") <= F.col("last_complete")))
+    unsettled = pairs.where("first_complete < view_time AND view_time <= last_complete").select(*_PAIR, "view_time")
     completes = events.where(is_type("complete") & has(*_PAIR)).select(*_PAIR, "event_time")
     settled = (
-        timed(join_lookup(completes, unsettled.select(*_PAIR, "view_time"), _PAIR, lookup_rows=unsettled.count()))
+        timed(join_lookup(completes, unsettled, _PAIR))
         .where(time >= F.col("view_time"))
         .groupBy(*_PAIR)
         .agg(F.min(time).alias("later_complete"))
@@ -82,7 +76,7 @@ def completion_funnel(events: DataFrame) -> DataFrame:
 
 def breaks(events: DataFrame) -> DataFrame:
     """Per movie: pauses, those whose very next playback event is a resume, and how long these last."""
-    pauses = _steps(events, PLAYBACK_TYPES, keep=F.col("step") == EVENT_TYPES.index("pause"))
+    pauses = _steps(events, PLAYBACK_TYPES).where(F.col("step") == EVENT_TYPES.index("pause"))
     resumed = F.col("next_1.step") == EVENT_TYPES.index("resume")
     length = F.when(resumed, micros_between("event_ts", "next_1.event_ts"))
     return pauses.groupBy("movie_id").agg(
@@ -108,11 +102,11 @@ def transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def _steps(events: DataFrame, types: Sequence[str], keep: Column | None = None) -> DataFrame:
+def _steps(events: DataFrame, types: Sequence[str]) -> DataFrame:
     """A user's distinct events on a movie, each with the next; simultaneous ones go by type."""
-    usable = timed(events.where(has(*_PAIR) & F.col("event_type").isin(*types)))
-    steps = usable.select(*_PAIR, "event_ts", type_step().alias("step")).distinct()
-    return with_following(steps, _PAIR, ["event_ts", "step"], slot_number("event_ts", MINUTE), keep=keep)
+    usable = events.where(has(*_PAIR) & F.col("event_type").isin(*types))
+    steps = timed(usable).select(*_PAIR, "event_ts", type_step().alias("step"))
+    return distinct_with_following(steps, HotKeys.of(usable, _PAIR), tie_breaker="step")
 
 
 def bursts(events: DataFrame, min_events: int = BURST_EVENTS) -> DataFrame:
@@ -121,9 +115,11 @@ def bursts(events: DataFrame, min_events: int = BURST_EVENTS) -> DataFrame:
     A span from s holds the event at t if s lies in (t - span, t]. With time running backwards those are
     ordinary intervals, so the earliest busiest span is the last instant of their peak overlap.
     """
-    distinct = timed(events.where(has("user_id")).select(*EVENT_COLUMNS).distinct())
+    attributed = events.where(has("user_id")).select(*EVENT_COLUMNS)
+    suspected = join_lookup(attributed, _burst_suspects(attributed, min_events), ["user_id"], "left_semi")
     backwards = -F.unix_micros("event_ts")
-    peaks = peak_overlap(distinct, "user_id", backwards, backwards + BURST_SPAN, latest=True)
+    hot_users = HotKeys.of(suspected, ["user_id"])
+    peaks = peak_overlap(timed(suspected), hot_users, backwards, backwards + BURST_SPAN, latest=True)
     return peaks.where(F.col("peak") >= min_events).select(
         "user_id",
         F.col("peak").alias("peak_events"),
@@ -132,14 +128,21 @@ def bursts(events: DataFrame, min_events: int = BURST_EVENTS) -> DataFrame:
     )
 
 
+def _burst_suspects(events: DataFrame, min_events: int) -> DataFrame:
+    """The few users who may have a burst. A span touches two clock slots, so one holds half of its events."""
+    slots = timed(events).groupBy("user_id", slot_number("event_ts", BURST_SPAN)).count()
+    return materialize(slots.where(F.col("count") * 2 >= min_events).select("user_id").distinct(), "burst-suspects")
+
+
 def active_users(events: DataFrame, period: Period) -> DataFrame:
     """For every day of the period: its exact numbers of active, weekly active and first-time users."""
     in_order = Window.partitionBy("user_id").orderBy("day")
     # An active day keeps its user in the weekly count until the next active day takes over.
     counts_until = F.least(F.col("day") + 6, F.lead("day").over(in_order) - 1, F.lit(period.days - 1))
+    is_new = F.lag("day").over(in_order).isNull()
     stays = (
         _active_days(events, period)
-        .select(F.col("day").alias("since"), counts_until.alias("until"), F.lag("day").over(in_order).isNull().alias("is_new"))
+        .select(F.col("day").alias("since"), counts_until.alias("until"), is_new.alias("is_new"))
         .groupBy("since", "until", "is_new")
         .count()
         .withColumn("day", F.explode(F.sequence("since", "until")))

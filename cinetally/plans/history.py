@@ -3,26 +3,29 @@
 Each job writes only what has changed, and each can be repeated without harm.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructType
 
 from cinetally.config import Settings, scratch_settings
 from cinetally.functions.clock import utc_date
-from cinetally.functions.codec import decode_lines, decode_messages
+from cinetally.functions.codec import decode_lines
 from cinetally.functions.events import has, is_view, timed
-from cinetally.operators.joins import join_lookup
-from cinetally.periods import LAYER_CUTOFF, LIVE_MIDDAY
+from cinetally.functions.selections import VIEWS
+from cinetally.operators.joins import fits_broadcast, join_lookup, join_salted
+from cinetally.operators.skew import HotKeys
 from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS, EVENT_SCHEMA, LINE_SCHEMA, struct_of
 from cinetally.serving.update_log import UpdateLog
-from cinetally.sources.dataset import read_history, read_lines, read_messages
-from cinetally.sources.files import read_parquet, replace_parquet
+from cinetally.sources.dataset import read_history, read_lines
+from cinetally.sources.files import Folder, read_parquet, replace_parquet
+from cinetally.streaming.runner import StreamJob
 from cinetally.workspace import materialize
 
 _VALUES = [name for name in EVENT_COLUMNS if name != "event_id"]
+# Event ids all begin alike, which makes them slow to sort. They are grouped and joined by their hash first.
+_ID = ["id_hash", "event_id"]
 
 
 def write_master_copy(events: DataFrame, settings: Settings) -> DataFrame:
@@ -32,11 +35,16 @@ def write_master_copy(events: DataFrame, settings: Settings) -> DataFrame:
     does not matter. Events without an id cannot be matched and go to a table of their own.
     """
     replace_parquet(events.where(~has("event_id")), settings.table_folder("unidentified_events"))
-    master = (
-        events.where(has("event_id"))
-        .groupBy(*EVENT_COLUMNS)
+    identified = _identified(events)
+    master = HotKeys.of(identified, ["event_id"]).split(identified, ordinary=_one_row_per_id, hot=_one_row_per_id)
+    return replace_parquet(master, settings.table_folder("master_events"))
+
+
+def _one_row_per_id(events: DataFrame) -> DataFrame:
+    return (
+        events.groupBy(*_ID, *_VALUES)
         .count()
-        .groupBy("event_id")
+        .groupBy(*_ID)
         .agg(
             F.max(F.struct("count", *_VALUES)).alias("kept"),
             F.sum("count").alias("copies"),
@@ -44,55 +52,73 @@ def write_master_copy(events: DataFrame, settings: Settings) -> DataFrame:
         )
         .select("event_id", *[f"kept.{name}" for name in _VALUES], "copies", "variants")
     )
-    return replace_parquet(master, settings.table_folder("master_events"))
 
 
 class EventHistory:
-    """The event history as an unchanging base table plus the amendments merged since.
+    """The event history as a snapshot plus the amendments merged since.
 
-    A merge therefore writes the size of the delivery, not of the history, and it shows only once it
-    is complete.
+    A merge therefore writes the size of the delivery, not of the history. Merges and snapshots are
+    numbered, and each shows only once it is complete.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.folder = settings.table_folder("event_history")
+        self.snapshots = Folder(spark, f"{self.folder}/snapshots")
         schema = StructType([*EVENT_SCHEMA, *struct_of(outcome=StringType())])
         self.amendments = UpdateLog(spark, f"{self.folder}/amendments", schema, ["event_id"])
 
     def create(self, events: DataFrame) -> None:
-        """Store the first version. It is an error if there is one already."""
-        events.select(*EVENT_COLUMNS).write.parquet(f"{self.folder}/base")
+        """Store the first snapshot. It is an error if there is one already."""
+        if self._last_snapshot() is not None:
+            raise FileExistsError(f"{self.folder} already holds a history")
+        replace_parquet(events.select(*EVENT_COLUMNS), self.snapshots.child("0").uri)
 
     def read(self) -> DataFrame:
-        """All events, each with the `outcome` of the last merge that had its id: replaced, inserted or kept."""
-        amended = self.amendments.read()
-        base = read_parquet(self.spark, EVENT_SCHEMA, f"{self.folder}/base")
-        kept = join_lookup(base, amended.select("event_id"), ["event_id"], "left_anti", amended.count())
-        return kept.withColumn("outcome", F.lit("kept")).unionByName(amended)
+        """All events, each with its `outcome` since the last snapshot: replaced, inserted or kept."""
+        number = self._last_snapshot()
+        folders = [] if number is None else [self.snapshots.child(str(number)).uri]
+        kept = read_parquet(self.spark, EVENT_SCHEMA, *folders).withColumn("outcome", F.lit("kept"))
+        if self._last_merge() == (number or 0):
+            return kept
+        amended = self.amendments.read_versions().where(F.col("batch_id") > (number or 0)).select(*kept.columns)
+        kept = join_lookup(_with_id_hash(kept), _with_id_hash(amended).select(*_ID), _ID, "left_anti")
+        return kept.drop("id_hash").unionByName(amended)
 
     def merge(self, lines: DataFrame) -> None:
         """Let the last landed line of each event id replace the history's rows with that id, or add it."""
-        last = self.amendments.last_batch()
-        number = 0 if last is None else last + 1
+        number = self._last_merge() + 1
         text_if_needed = F.when(~has("event_id"), F.col("line_text"))
         decoded = materialize(decode_lines(lines).withColumn("line_text", text_if_needed), "merged-lines")
         unidentified = decoded.where(~has("event_id")).select(*LINE_SCHEMA.names)
         replace_parquet(unidentified, f"{self.folder}/set_aside/merge={number}")
 
-        identified = decoded.where(has("event_id"))
         winners = (
-            identified.groupBy("event_id")
+            _identified(decoded)
+            .groupBy(*_ID)
             .agg(F.max_by(F.struct(*_VALUES), F.struct("landed_at", "file_name", "line_no")).alias("last"))
-            .select("event_id", "last.*")
+            .select(*_ID, "last.*")
         )
-        known = _ids_in_both(self.read(), identified).withColumn("outcome", F.lit("replaced"))
-        self.amendments.write(winners.join(known, "event_id", "left").fillna({"outcome": "inserted"}), number)
+        known = _known_ids(self.read(), decoded).withColumn("outcome", F.lit("replaced"))
+        self.amendments.write(winners.join(known, _ID, "left").fillna({"outcome": "inserted"}), number)
+
+    def take_snapshot(self) -> None:
+        """Rewrite the history with its amendments, so that reading it needs no join until the next merge."""
+        number = self._last_merge()
+        if number != (self._last_snapshot() or 0):
+            replace_parquet(self.read().drop("outcome"), self.snapshots.child(str(number)).uri)
 
     def set_aside(self) -> DataFrame:
         """The lines that could not be merged for lack of an event id."""
         return read_parquet(self.spark, LINE_SCHEMA, f"{self.folder}/set_aside").distinct()
 
+    def _last_merge(self) -> int:
+        return self.amendments.last_batch() or 0
+
+    def _last_snapshot(self) -> int | None:
+        names = [name for name in self.snapshots.names() if name.isdigit()]
+        return max((int(name) for name in names if self.snapshots.child(name).is_committed()), default=None)
+
 
 class UserStatistics:
     """Per-user statistics that take numbered deliveries of events without rereading earlier ones.
@@ -129,7 +155,8 @@ class UserStatistics:
         totals = self._added_up(added)
         if last is not None:
             totals = materialize(totals, "delivery")
-            totals = self._added_up(totals.unionByName(self.log.read(touched=totals.select("user_id"))))
+            stored = self.log.read_touched(totals.select("user_id"), before=delivery)
+            totals = self._added_up(totals.unionByName(stored))
         self.log.write(totals, delivery)
         return True
 
@@ -141,39 +168,50 @@ class UserStatistics:
         return rows.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in self._SCHEMA.names[1:]])
 
 
+def start_user_statistics(spark: SparkSession, settings: Settings, history: DataFrame) -> StreamingQuery:
+    """Keep `UserStatistics` current with each micro-batch as a delivery. Only the first start reads `history`."""
+    statistics = UserStatistics(spark, settings)
+    statistics.apply(history, 0)
+    job = StreamJob(spark, settings, "user_totals")
+    return job.on_each_batch(job.events(), lambda events, batch: statistics.apply(events, batch + 1), reads_once=True)
+
+
 class DailyViews:
-    """Views per day and movie, stored by date so that a correction rewrites only its own days."""
+    """Views per day and movie, stored by date so that a correction rewrites only its own days.
+
+    The late views counted so far are kept beside the table. A day's share of them is recounted rather than
+    added to, so uploads may overlap and a backfill may be repeated.
+    """
 
     _SCHEMA = struct_of(event_date=DateType(), movie_id=IntegerType(), view_count=LongType(), late_views=LongType())
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.folder = settings.table_folder("daily_views")
+        self.late_folder = settings.table_folder("late_views")
 
     def create(self, history: DataFrame) -> None:
         self._write(self._counted(history).withColumn("late_views", F.lit(0).cast("bigint")), "static")
+        replace_parquet(history.select(*EVENT_COLUMNS).limit(0), self.late_folder)
 
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self._SCHEMA, self.folder)
 
     def backfill(self, history: DataFrame, lines: DataFrame) -> None:
-        """Count the views in `lines`, all uploads so far, whose ids `history` has never seen.
-
-        A day's late views are replaced rather than added to, so a repeat changes nothing.
-        """
-        uploads = materialize(decode_lines(lines).where(has("event_id") & is_view()).select(*EVENT_COLUMNS).distinct(), "uploads")
-        unseen = join_lookup(uploads, _ids_in_both(history, uploads), ["event_id"], "left_anti")
-        late = materialize(self._counted(unseen).withColumn("late_views", F.col("view_count")), "late-views")
-        on_time = (
-            self.read()
-            .join(late.where(F.col("late_views") > 0).select("event_date").distinct(), "event_date", "left_semi")
-            .withColumns({"view_count": F.col("view_count") - F.col("late_views"), "late_views": F.lit(0)})
-        )
+        """Add the distinct views in `lines` whose ids `history` has never seen."""
+        uploads = materialize(_identified(decode_lines(lines, VIEWS)).select(*_ID, *_VALUES), "uploads")
+        unseen = join_salted(uploads, _known_ids(history, uploads), _ID, "left_anti")
+        unseen = materialize(unseen.select(*EVENT_COLUMNS), "unseen-views")
+        unseen.write.parquet(self.late_folder, mode="append")
+
+        late = self._counted(read_parquet(self.spark, EVENT_SCHEMA, self.late_folder).distinct())
+        on_time = self.read().withColumn("view_count", F.col("view_count") - F.col("late_views"))
+        shares = on_time.withColumn("late_views", F.lit(0)).union(late.withColumn("late_views", F.col("view_count")))
+        touched_dates = self._counted(unseen).select("event_date").distinct()
         corrected = (
-            on_time.unionByName(late)
+            join_lookup(shares, touched_dates, ["event_date"], "left_semi")
             .groupBy("event_date", "movie_id")
             .agg(F.sum("view_count").alias("view_count"), F.sum("late_views").alias("late_views"))
-            .where(F.col("view_count") > 0)
         )
         self._write(corrected, "dynamic")
 
@@ -187,11 +225,23 @@ class DailyViews:
         writer.parquet(self.folder, mode="overwrite", partitionBy="event_date")
 
 
-def _ids_in_both(history: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The delivery's distinct event ids that the history has too. A small delivery spares it the shuffle."""
-    ids = materialize(delivery.select("event_id").distinct(), "delivered-ids")
-    identified = history.where(has("event_id")).select("event_id")
-    return join_lookup(identified, ids, ["event_id"], "left_semi", ids.count()).distinct()
+def _with_id_hash(events: DataFrame) -> DataFrame:
+    return events.withColumn("id_hash", F.xxhash64("event_id"))
+
+
+def _identified(events: DataFrame) -> DataFrame:
+    return _with_id_hash(events.where(has("event_id")))
+
+
+def _known_ids(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Distinct ids of the history, among them all that the stored delivery has too.
+
+    The hashes of a small delivery are broadcast, so that the rest of the history stays out of the shuffle.
+    """
+    ids, delivered = _identified(history).select(*_ID), _identified(delivery).select("id_hash")
+    if fits_broadcast(delivered):
+        ids = ids.join(F.broadcast(delivered), "id_hash", "left_semi")
+    return ids.distinct()
 
 
 @dataset_job
@@ -209,23 +259,6 @@ def upsert_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-@dataset_job
-def incremental_user_stats(
-    spark: SparkSession, data_dir: str, cutoff: datetime = LAYER_CUTOFF, second_delivery: datetime = LIVE_MIDDAY
-) -> DataFrame:
-    """User statistics of the history, brought up to date with two deliveries of messages since `cutoff`.
-
-    Deliveries arrive at least once; here the second one arrives twice.
-    """
-    statistics = UserStatistics(spark, scratch_settings(spark))
-    statistics.apply(read_history(spark, data_dir), 0)
-    arrived = decode_messages(read_messages(spark, data_dir).where(F.col("broker_ts") >= cutoff))
-    is_second = F.col("broker_ts") >= second_delivery
-    for delivery, belongs in ((1, ~is_second), (2, is_second), (2, is_second)):
-        statistics.apply(arrived.where(belongs), delivery)
-    return statistics.read()
-
-
 @dataset_job
 def backfill_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily views per movie from the history, corrected for the late uploads among the delivered files."""

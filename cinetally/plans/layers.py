@@ -13,6 +13,7 @@ from cinetally.config import Clock
 from cinetally.functions.clock import DAY, HOUR, slot_start
 from cinetally.functions.codec import decode_messages
 from cinetally.functions.events import is_view, timed
+from cinetally.functions.selections import VIEWS
 from cinetally.periods import LAYER_CUTOFF, REPORT_PERIOD, Period
 from cinetally.plans.batch import fill_batch_tables
 from cinetally.registry import dataset_job
@@ -133,7 +134,7 @@ def merged_movie_stats(spark: SparkSession, data_dir: str, cutoff: datetime = LA
 @dataset_job
 def reconcile_layers(spark: SparkSession, data_dir: str, day: date = REPORT_PERIOD.last_day) -> DataFrame:
     """Compare the views in the history and in the topic on a day both cover, to find lost or doubled events."""
-    live_events = decode_messages(read_messages(spark, data_dir))
+    live_events = decode_messages(read_messages(spark, data_dir), VIEWS)
     return compare_views(read_history(spark, data_dir), live_events, Period(day, day))
 
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.functions.clock import MINUTE, parse_time, slot_number, utc_date
+from cinetally.functions.clock import parse_time, utc_date
 from cinetally.functions.events import has, has_star_rating, is_view, timed
 from cinetally.functions.numbers import wide
 from cinetally.operators.effects import fit_effects, store_by_user
 from cinetally.operators.graphs import pagerank
 from cinetally.operators.joins import join_lookup
 from cinetally.operators.ranking import highest_first, top_per_group
-from cinetally.operators.sequences import with_following
+from cinetally.operators.sequences import distinct_with_following
+from cinetally.operators.skew import HotKeys
 from cinetally.periods import REPORT_PERIOD, Period
 from cinetally.registry import dataset_job
 from cinetally.schema import RATING_RANGE
@@ -122,14 +123,16 @@ def fair_ratings(events: DataFrame) -> DataFrame:
         votes.groupBy("movie_id")
         .agg(F.count("*").alias("voters"), F.avg("vote").alias("avg_vote"))
         .join(effects.movies, "movie_id")
-        .select("movie_id", "voters", "avg_vote", (F.col("movie_effect") + F.lit(effects.mean)).alias("adjusted_rating"))
+        .withColumn("adjusted_rating", F.col("movie_effect") + F.lit(effects.mean))
+        .drop("movie_effect")
     )
 
 
 def view_paths(events: DataFrame, steps: int = 1) -> DataFrame:
     """Each user's distinct views, with the `steps` views that the user went on to."""
-    views = timed(events.where(is_view() & has("user_id", "movie_id"))).select("user_id", "movie_id", "event_ts")
-    return with_following(views.distinct(), ["user_id"], ["event_ts", "movie_id"], slot_number("event_ts", MINUTE), steps)
+    views = events.where(is_view() & has("user_id", "movie_id"))
+    stops = timed(views).select("user_id", "movie_id", "event_ts")
+    return distinct_with_following(stops, HotKeys.of(views, ["user_id"]), tie_breaker="movie_id", steps=steps)
 
 
 def path_ranks(events: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Data quality: bad lines, dirty history, drifting payloads, lost messages and slow delivery."""
+"""The quality of stored events: bad lines, files that came twice, and a dirty history."""
 
 import logging
 
@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.config import Settings, scratch_settings
-from cinetally.functions.clock import HOUR, micros_between, parse_time, slot_start, utc_date
-from cinetally.functions.codec import decode_json, decode_messages, is_blank, is_json_object
+from cinetally.functions.clock import parse_time, utc_date
+from cinetally.functions.codec import decode_json, is_blank, is_json_object
 from cinetally.functions.events import (
-    PUNCTUALITY,
     evaluated_once,
     has,
     has_known_type,
@@ -17,19 +16,18 @@ from cinetally.functions.events import (
     has_star_rating,
     with_time,
 )
-from cinetally.operators.quantiles import exact_percentiles
-from cinetally.operators.sequences import with_following
+from cinetally.functions.numbers import fingerprint
+from cinetally.functions.selections import may_contain
+from cinetally.operators.joins import join_lookup
 from cinetally.registry import dataset_job
-from cinetally.schema import EVENT_COLUMNS, JSON_SCHEMA
-from cinetally.sources.dataset import read_history, read_lines, read_messages
+from cinetally.schema import EVENT_COLUMNS
+from cinetally.session import unless_configured
+from cinetally.sources.dataset import read_history, read_lines
 from cinetally.sources.files import replace_parquet
 from cinetally.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-# Offsets are unique, so a stretch of a partition has at most 2**20 messages.
-_OFFSET_STRETCH_BITS = 20
-
 
 def validate_lines(lines: DataFrame, settings: Settings) -> tuple[DataFrame, dict[str, int]]:
     """Give every line a `verdict`, store the outcome, and return it with the number of lines per verdict.
@@ -38,20 +36,23 @@ def validate_lines(lines: DataFrame, settings: Settings) -> tuple[DataFrame, dic
     `status=quarantined` has the original text and the reason, and `status=blank` has only positions.
     """
     checks = _line_checks()
-    verdict = F.coalesce(*[F.when(failed, name) for name, failed in checks.items()], F.lit("ok"))
-    judged = decode_json(lines, F.col("line_text")).withColumn("verdict", evaluated_once(verdict))
-    status = F.when(F.col("verdict") == "ok", "accepted").when(F.col("verdict") == "blank", "blank").otherwise("quarantined")
+    first_failed = F.coalesce(*[F.when(failed, name) for name, failed in checks.items()], F.lit("ok"))
+    judged = decode_json(lines, F.col("line_text")).withColumn("verdict", evaluated_once(first_failed))
+    verdict = F.col("verdict")
+    is_accepted, is_quarantined = verdict == "ok", ~verdict.isin("ok", "blank")
     outcome = judged.select(
         "file_name",
         "line_no",
         "verdict",
-        *[F.when(status == "accepted", F.col(name)).alias(name) for name in EVENT_COLUMNS],
-        F.when(status == "quarantined", F.col("line_text")).alias("line_text"),
-        status.alias("status"),
+        *[F.when(is_accepted, F.col(name)).alias(name) for name in EVENT_COLUMNS],
+        F.when(is_quarantined, F.col("line_text")).alias("line_text"),
+        F.when(is_accepted, "accepted").when(is_quarantined, "quarantined").otherwise("blank").alias("status"),
     )
     seen = Observation()
-    counted = outcome.observe(seen, *[F.count(F.when(F.col("verdict") == name, 1)).alias(name) for name in ("ok", *checks)])
-    stored = replace_parquet(counted, settings.table_folder("validated_lines"), "status")
+    counted = outcome.observe(seen, *[F.count(F.when(verdict == name, 1)).alias(name) for name in ("ok", *checks)])
+    # With a writer open for each folder, tasks need not sort their lines by status.
+    with unless_configured(lines.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        stored = replace_parquet(counted, settings.table_folder("validated_lines"), "status")
     logger.info("lines per verdict: %s", seen.get)
     return stored, seen.get
 
@@ -64,7 +65,8 @@ def _line_checks() -> dict[str, Column]:
 
     # A mistyped field decodes to null like a missing one; only the text tells them apart.
     def is_given(name: str) -> Column:
-        return has(name) | F.get_json_object("line_text", f"$.{name}").isNotNull()
+        may_have_value = may_contain(F.col("line_text"), rf'"{name}"\s*:\s*[^\sn]')
+        return has(name) | (may_have_value & F.get_json_object("line_text", f"$.{name}").isNotNull())
 
     return {
         "blank": is_blank(F.col("line_text")),
@@ -79,6 +81,20 @@ def _line_checks() -> dict[str, Column]:
     }
 
 
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The files that have the same lines at the same places as one that landed before them, the `original`."""
+    content = fingerprint("line_no", "line_text")
+    files = lines.groupBy("file_name").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count("*").alias("line_count"),
+        *[half.alias(name) for name, half in content.items()],
+    )
+    files, identity = materialize(files, "file-fingerprints"), ["line_count", *content]
+    originals = files.groupBy(*identity).agg(F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original"))
+    copies = join_lookup(files, originals, identity).where(F.col("file_name") != F.col("original"))
+    return copies.select("file_name", "landed_at", "line_count", "original")
+
+
 def quality_by_day(events: DataFrame) -> DataFrame:
     """Per date of the events' own time: rows, exact repeats, missing ids and implausible values."""
     flaws = {
@@ -100,79 +116,6 @@ def quality_by_day(events: DataFrame) -> DataFrame:
     )
 
 
-def field_usage(messages: DataFrame) -> DataFrame:
-    """Every top-level field and kind of value that senders use, and whether the schema declares the field."""
-    document = F.try_parse_json(F.try_validate_utf8(F.col("msg_value").cast("string")))
-    fields = F.try_variant_get(document, "$", "map<string, variant>")
-    sql_type = F.schema_of_variant(F.col("value"))
-    kind = (
-        F.when(F.col("value").isNull() | (sql_type == "VOID"), "null")
-        .when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
-    return (
-        messages.select("broker_ts", F.explode(fields).alias("field_name", "value"))
-        .groupBy("field_name", kind.alias("value_kind"))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.min("broker_ts").alias("first_seen"),
-            F.max("broker_ts").alias("last_seen"),
-        )
-        .withColumn("declared", F.col("field_name").isin(*JSON_SCHEMA.names))
-    )
-
-
-def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The runs of offsets that are missing between two messages of a partition."""
-    offset, following = F.col("msg_offset"), F.col("next_1.msg_offset")
-    neighbours = with_following(
-        messages.select("msg_partition", "msg_offset", "broker_ts"),
-        keys=["msg_partition"],
-        order=["msg_offset", "broker_ts"],
-        stretch=F.shiftright(offset, _OFFSET_STRETCH_BITS),
-        keep=following - 1 > offset,
-    )
-    return neighbours.select(
-        "msg_partition",
-        (offset + 1).alias("first_missing"),
-        (following - 1).alias("last_missing"),
-        (following - offset - 1).alias("missing_count"),
-        F.col("broker_ts").alias("before_ts"),
-        F.col("next_1.broker_ts").alias("after_ts"),
-    )
-
-
-def lag_by_hour(messages: DataFrame) -> DataFrame:
-    """Per hour of arrival: how many microseconds events took to reach the broker, with exact percentiles."""
-    histogram = materialize(
-        with_time(decode_messages(messages))
-        .groupBy(slot_start("broker_ts", HOUR).alias("arrival_hour"), micros_between("event_ts", "broker_ts").alias("value"))
-        .agg(F.count("*").alias("weight")),
-        "lags",
-    )
-    lag = F.col("value")
-    counted = {
-        "message_count": F.lit(True),
-        "timed_count": lag.isNotNull(),
-        "early_count": lag < 0,
-        "late_count": lag > PUNCTUALITY,
-    }
-    counts = histogram.groupBy("arrival_hour").agg(
-        *[F.sum(F.when(which, F.col("weight")).otherwise(0)).alias(name) for name, which in counted.items()],
-        F.max(lag).alias("max_lag"),
-    )
-    percents = {"p50_lag": 50, "p99_lag": 99}
-    percentiles = (
-        exact_percentiles(histogram.where(lag.isNotNull()), "arrival_hour", list(percents.values()))
-        .groupBy("arrival_hour")
-        .agg(*[F.max(F.when(F.col("percent") == percent, lag)).alias(name) for name, percent in percents.items()])
-    )
-    return counts.join(percentiles, "arrival_hour", "left").select("arrival_hour", *counted, *percents, "max_lag")
-
-
 @dataset_job
 def validate_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered line, store good events apart from quarantined lines, and list the verdicts."""
@@ -181,24 +124,12 @@ def validate_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataset_job
-def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats, missing ids, unknown types and out-of-range values in the history, day by day."""
-    return quality_by_day(read_history(spark, data_dir))
-
-
-@dataset_job
-def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that messages really carry, which exposes renamed, new and mistyped ones."""
-    return field_usage(read_messages(spark, data_dir))
-
-
-@dataset_job
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offsets missing from each partition, so that lost messages can be fetched again."""
-    return offset_gaps(read_messages(spark, data_dir))
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier one under another name, whose events the batch job counts twice."""
+    return repeated_files(read_lines(spark, data_dir))
 
 
 @dataset_job
-def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late events reach the broker, hour by hour, to spot outages and to choose a watermark."""
-    return lag_by_hour(read_messages(spark, data_dir))
+def daily_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats, missing ids, unknown types and out-of-range values in the history, day by day."""
+    return quality_by_day(read_history(spark, data_dir))

@@ -45,11 +45,12 @@ def rolling_reach(daily_audiences: DataFrame, period: Period, days: int = REACH_
     """Views and estimated viewers of the `days` up to each date, from the stored sketches alone."""
     counts_until = F.least(F.date_add("event_date", days - 1), F.lit(period.last_day))
     view_count = F.sum("view_count")
+    viewers = distinct_estimate(F.hll_union_agg("audience"), at_most=view_count)
     return (
         daily_audiences.where(F.col("event_date").between(period.first_day, period.last_day))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff(counts_until, "event_date"))))
         .groupBy("movie_id", F.date_add("event_date", "offset").alias("event_date"))
-        .agg(view_count.alias("view_count"), distinct_estimate(F.hll_union_agg("audience"), view_count).alias("viewers"))
+        .agg(view_count.alias("view_count"), viewers.alias("viewers"))
     )
 
 
@@ -60,7 +61,9 @@ def duration_quantiles(events: DataFrame) -> DataFrame:
     return (
         events.where(has("movie_id", "duration"))
         .groupBy("movie_id")
-        .agg(F.count("*").alias("duration_count"), *[estimates[index].alias(name) for index, name in enumerate(quantiles)])
+        .agg(F.count("*").alias("duration_count"), estimates.alias("estimates"))
+        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(quantiles)})
+        .drop("estimates")
     )
 
 
@@ -72,13 +75,15 @@ def hot_keys(events: DataFrame) -> DataFrame:
         .unpivot("lane", None, "dimension", "entity_id")
         .where(has("entity_id"))
     )
+    sketch = F.expr(f"approx_top_k_accumulate(entity_id, {HOT_KEY_COUNTERS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {HOT_KEY_COUNTERS})")
     # No more ids than this can reach the share.
     most = int(1 / HOT_KEY_SHARE) * 2
     return (
         ids.groupBy("dimension", "lane")
-        .agg(F.count("*").alias("events"), F.expr(f"approx_top_k_accumulate(entity_id, {HOT_KEY_COUNTERS})").alias("sketch"))
+        .agg(F.count("*").alias("events"), sketch.alias("sketch"))
         .groupBy("dimension")
-        .agg(F.sum("events").alias("total_events"), F.expr(f"approx_top_k_combine(sketch, {HOT_KEY_COUNTERS})").alias("sketch"))
+        .agg(F.sum("events").alias("total_events"), merged.alias("sketch"))
         .select("dimension", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_events")
         .toDF("dimension", "entity_id", "event_count", "total_events")
         .where(F.col("event_count") >= F.col("total_events") * HOT_KEY_SHARE)

@@ -1,11 +1,14 @@
 """Load on the service over time, for capacity planning."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.clock import SECOND, utc_hour, utc_weekday
-from cinetally.functions.events import has, has_known_type, has_plausible_duration, timed
+from cinetally.functions.events import has, has_known_type, has_plausible_duration, timed, type_step
 from cinetally.operators.sequences import peak_overlap
+from cinetally.operators.skew import HotKeys
 from cinetally.periods import REPORT_PERIOD, Period
 from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS, EVENT_TYPES
@@ -44,28 +47,40 @@ def load_trend(events: DataFrame, period: Period) -> DataFrame:
 def weekly_cube(events: DataFrame) -> DataFrame:
     """Events, exact users and mean duration by weekday, hour and type, with every subtotal.
 
-    Events are added up per user and cell first, so the cube multiplies those rows and not the events.
+    A cell's users are kept as bitmaps of 64 neighbouring ids. Those can be merged like sums, so the
+    subtotals multiply one row per cell and bitmap instead of one per event or user.
     """
     dimensions = {
         "day_of_week": utc_weekday("event_ts"),
         "hour": utc_hour("event_ts"),
-        "event_type": F.when(has_known_type(), F.col("event_type")).otherwise("other"),
+        "step": F.coalesce(type_step(), F.lit(len(EVENT_TYPES))),
+    }
+    parts = {
+        "id_range": F.shiftright("user_id", 6),
+        "users": F.expr("shiftleft(1L, user_id & 63)"),
+        "event_count": F.lit(1),
+        "duration_sum": F.col("duration").cast("double"),
+        "durations": has("duration").cast("int"),
     }
+    sums = [F.sum(name).alias(name) for name in ("event_count", "duration_sum", "durations")]
+    merged = [F.bit_or("users").alias("users"), *sums]
+    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
     return (
         timed(events)
-        .withColumns(dimensions)
-        .groupBy("user_id", *dimensions)
-        .agg(
-            F.count("*").alias("events"),
-            F.sum(F.col("duration").cast("double")).alias("duration_sum"),
-            F.count("duration").alias("durations"),
-        )
-        .repartition("user_id")
-        .cube(*dimensions)
-        .agg(
-            F.sum("events").alias("event_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.try_divide(F.sum("duration_sum"), F.sum("durations")).alias("avg_duration"),
+        .withColumns(dimensions | parts)
+        .groupBy("id_range", *dimensions)
+        .agg(*merged)
+        .groupingSets([["id_range", *subset] for subset in subsets], "id_range", *dimensions)
+        .agg(*merged)
+        .groupBy(*dimensions)
+        .agg(F.sum(F.bit_count(F.zeroifnull("users"))).alias("user_count"), *sums)
+        .select(
+            "day_of_week",
+            "hour",
+            F.get(F.lit([*EVENT_TYPES, "other"]), "step").alias("event_type"),
+            "event_count",
+            "user_count",
+            F.try_divide("duration_sum", "durations").alias("avg_duration"),
         )
     )
 
@@ -73,10 +88,10 @@ def weekly_cube(events: DataFrame) -> DataFrame:
 def playback_peaks(events: DataFrame) -> DataFrame:
     """Per movie: its playbacks, the most that ran at once, and the first instant at which they did."""
     starts_playing = has("movie_id") & F.col("event_type").isin("view", "resume") & has_plausible_duration()
-    playbacks = timed(events.where(starts_playing).select(*EVENT_COLUMNS).distinct())
+    playbacks = events.where(starts_playing).select(*EVENT_COLUMNS)
     start = F.unix_micros("event_ts")
-    peaks = peak_overlap(playbacks, "movie_id", start, start + F.col("duration").cast("bigint") * SECOND)
-    return peaks.select(
+    end = start + F.col("duration").cast("bigint") * SECOND
+    return peak_overlap(timed(playbacks), HotKeys.of(playbacks, ["movie_id"]), start, end).select(
         "movie_id",
         F.col("intervals").alias("playbacks"),
         F.col("peak").alias("peak_playbacks"),

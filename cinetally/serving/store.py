@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.config import Settings
 from cinetally.serving.tables import BATCH_TABLES, STREAM_TABLES, TABLES, ServingTable
 from cinetally.serving.update_log import UpdateLog
-from cinetally.sources.files import Folder, read_parquet, replace_parquet
+from cinetally.sources.files import Folder, read_if_present, replace_parquet
 
 
 class ServingStore:
@@ -37,8 +37,7 @@ class ServingStore:
         table = TABLES[name]
         if table.window_minutes:
             return self.log(table).read()
-        folder = Folder(self.spark, self.settings.table_folder(name))
-        return read_parquet(self.spark, table.schema, *([folder.uri] if folder.exists() else []))
+        return read_if_present(self.spark, table.schema, self.settings.table_folder(name))
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         """Overwrite a batch table."""
@@ -49,10 +48,10 @@ class ServingStore:
 
     def update(self, table: ServingTable, rows: DataFrame, batch_id: int) -> None:
         """Give windows of a streaming table their new values. Repeating a batch changes nothing."""
-        self.log(table).write(rows, batch_id)
+        stored = self.log(table).write(rows, batch_id)
         self._refresh(_log_name(table))
         if self.settings.database:
-            self.settings.database.append_batch(table, rows, batch_id)
+            self.settings.database.append_batch(table, stored, batch_id)
 
     def compact(self) -> None:
         """Bring each streaming table down to one row per window and key."""

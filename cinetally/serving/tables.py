@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
 
+from cinetally.functions.selections import RATED, VIEWS, Selection
 from cinetally.schema import struct_of
 
 
@@ -25,14 +26,10 @@ EVENTS_ON_A_MOVIE = Measure("events_on_a_movie", "count(movie_id)", LongType())
 MEAN_DURATION = Measure("mean_duration", "avg(duration)", DoubleType())
 MEAN_RATING = Measure("mean_rating", "avg(rating)", DoubleType())
 
-VIEWS = "event_type = 'view'"
-# Players attach ratings to events of every type, not only to "rating" events.
-RATED = "rating IS NOT NULL"
-
 
 @dataclass(frozen=True)
 class ServingTable:
-    """The `measures` of the events that pass `condition`, per `key` and tumbling window if any.
+    """The `measures` of all events or of a `selection`, per `key` and tumbling window if any.
 
     A null key is a group like any other, so the totals add up to the number of events.
     """
@@ -40,10 +37,14 @@ class ServingTable:
     name: str
     key: str
     measures: Mapping[str, Measure]
-    condition: str = "true"
+    selection: Selection | None = None
     window_minutes: int | None = None
     key_type: DataType = IntegerType()
 
+    @property
+    def condition(self) -> str:
+        return self.selection.condition if self.selection else "true"
+
     @property
     def window_columns(self) -> list[str]:
         return ["window_start", "window_end"] if self.window_minutes else []

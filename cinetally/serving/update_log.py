@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -37,13 +37,13 @@ class _Part:
     def name(self) -> str:
         return f"{'compacted' if self.compacted else 'updates'}_{self.first}_{self.last}"
 
-    @property
-    def has_unique_keys(self) -> bool:
-        return self.compacted or self.first == self.last
+
+def _have_unique_keys(parts: list[_Part]) -> bool:
+    return len(parts) <= 1 and all(part.compacted or part.first == part.last for part in parts)
 
 
 class UpdateLog:
-    """The table in `folder`. It may have many readers but one writer."""
+    """The table in `folder`, whose files are sorted by `keys`. It may have many readers but one writer."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> None:
         self.spark = spark
@@ -53,25 +53,43 @@ class UpdateLog:
         self.stored_schema = StructType([*schema, *_BOOKKEEPING])
         self._made_in_this_run: set[_Part] = set()
 
-    def read(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood when the batch `before` began.
-
-        `touched` holds some of the key columns. Rows that match none of its rows are then skipped
-        ahead of the shuffle; the match is by hash, so in rare cases one of them remains.
-        """
-        return self.read_versions(before, touched).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_versions().select(*self.schema.names)
 
-    def read_versions(self, before: int | None = None, touched: DataFrame | None = None) -> DataFrame:
+    def read_versions(self) -> DataFrame:
         """Like `read`, with each row's `batch_id` and the number of `versions` it has had."""
-        return self._latest(self._parts(before), touched).where(~F.col("deleted")).drop("deleted")
+        parts = self._parts()
+        return self._latest(self._scan(parts), parts).where(~F.col("deleted")).drop("deleted")
+
+    def read_touched(self, touched: DataFrame, before: int, within: Column | None = None) -> DataFrame:
+        """The rows that a batch may change, as they stood when that batch, `before`, began.
+
+        `touched` holds some of the key columns. Rows that match none of its rows are skipped ahead of
+        the shuffle; the match is by hash, so in rare cases one of them remains. `within` is pushed into
+        the scan, and must never hold for a row without holding for its later versions too.
+        """
+        parts = self._parts(before)
+        rows = self._scan(parts)
+        if parts:
+            key_hash = F.xxhash64(*touched.columns).alias("_touched")
+            rows = rows if within is None else rows.where(within)
+            wanted = touched.select(key_hash).distinct()
+            rows = join_lookup(rows.select("*", key_hash), wanted, ["_touched"], "left_semi")
+        return self._latest(rows, parts).where(~F.col("deleted")).select(*self.schema.names)
 
     def last_batch(self) -> int | None:
         return max((part.last for part in self._parts()), default=None)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows, at most one per key; those with a true `deleted` are removed."""
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace rows, at most one per key, and remove those with a true `deleted`.
+
+        Returns the inserted and replaced rows as they are stored.
+        """
         self._compact_finished(batch_id)
-        self._store_updates(rows.withColumn("batch_id", F.lit(batch_id)), _Part(batch_id, batch_id))
+        part = _Part(batch_id, batch_id)
+        self._store_updates(rows.withColumn("batch_id", F.lit(batch_id)), part)
+        return self._scan([part]).where(~F.col("deleted")).select(*self.schema.names)
 
     def load(self, log: DataFrame) -> None:
         """Start the table from the rows of many batches at once, as an append-only sink left them.
@@ -97,14 +115,12 @@ class UpdateLog:
                 chosen.append(part)
         return chosen
 
-    def _latest(self, parts: list[_Part], touched: DataFrame | None = None) -> DataFrame:
-        rows = read_parquet(self.spark, self.stored_schema, *[f"{self.folder.uri}/{part.name}" for part in parts])
-        if parts and touched is not None:
-            key_hash = F.xxhash64(*touched.columns).alias("_touched")
-            wanted = touched.select(key_hash).distinct()
-            rows = join_lookup(rows.select("*", key_hash), wanted, ["_touched"], "left_semi", wanted.count())
-            rows = rows.drop("_touched")
-        if len(parts) <= 1 and all(part.has_unique_keys for part in parts):
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return read_parquet(self.spark, self.stored_schema, *[f"{self.folder.uri}/{part.name}" for part in parts])
+
+    def _latest(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
+        """Each key's last version among `rows`, which come from `parts`."""
+        if _have_unique_keys(parts):
             return rows
         values = [name for name in self.stored_schema.names if name not in (*self.keys, "versions")]
         return rows.groupBy(*self.keys).agg(
@@ -116,13 +132,13 @@ class UpdateLog:
         self._store(rows.withColumns({"versions": F.lit(1), "deleted": deleted}), part)
 
     def _store(self, rows: DataFrame, part: _Part) -> None:
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.stored_schema])
-        typed.sortWithinPartitions(*self.keys).write.parquet(f"{self.folder.uri}/{part.name}", mode="overwrite")
+        in_order = rows.to(self.stored_schema).sortWithinPartitions(*self.keys)
+        in_order.write.parquet(f"{self.folder.uri}/{part.name}", mode="overwrite")
         self._made_in_this_run.add(part)
 
     def _compact(self, parts: list[_Part]) -> None:
-        if len(parts) > 1 or not all(part.has_unique_keys for part in parts):
-            self._store(self._latest(parts), _Part(parts[0].first, parts[-1].last, compacted=True))
+        if not _have_unique_keys(parts):
+            self._store(self._latest(self._scan(parts), parts), _Part(parts[0].first, parts[-1].last, compacted=True))
 
     def _compact_finished(self, batch_id: int) -> None:
         """Compact the 16, 256, ... batches before `batch_id`, which can no longer be replayed."""

@@ -22,6 +22,10 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.path)
 
+    def is_mounted(self) -> bool:
+        """Whether the folder is reached through the operating system, like a local disk or an NFS share."""
+        return self.file_system.getUri().getScheme() == "file"
+
     def is_committed(self) -> bool:
         """Whether a Spark write into the folder has run to its end."""
         return self.child("_SUCCESS").exists()
@@ -40,6 +44,11 @@ def read_parquet(spark: SparkSession, schema: StructType, *folders: str) -> Data
     return spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
+def read_if_present(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """The rows of a Parquet table; none if nothing has been written there yet."""
+    return read_parquet(spark, schema, folder) if Folder(spark, folder).exists() else read_parquet(spark, schema)
+
+
 def replace_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Make `rows` the whole content of a Parquet table, and return the table."""
     rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))

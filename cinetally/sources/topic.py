@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.joins import broadcast_if_small
 from cinetally.schema import MESSAGE_SCHEMA
-from cinetally.sources.files import Folder, read_parquet
+from cinetally.sources.files import Folder, read_if_present
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -84,8 +84,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are in the topic now."""
-        folders = [self.folder] if Folder(spark, self.folder).exists() else []
-        return read_parquet(spark, MESSAGE_SCHEMA, *folders)
+        return read_if_present(spark, MESSAGE_SCHEMA, self.folder)
 
     def subscribe(self, spark: SparkSession, progress_folder: str) -> DataFrame:
         """The stream of messages after the backlog that the job's first start left out."""
@@ -99,7 +98,7 @@ class FolderTopic:
         if backlog is None:
             return messages
         return (
-            messages.join(broadcast_if_small(backlog, backlog.count()), "msg_partition", "left")
+            messages.join(broadcast_if_small(backlog), "msg_partition", "left")
             .where(F.col("backlog_end").isNull() | (F.col("msg_offset") > F.col("backlog_end")))
             .select(*MESSAGE_SCHEMA.names)
         )

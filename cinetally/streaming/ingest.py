@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType, TimestampType
 
-from cinetally.config import Settings, StreamSettings, scratch_settings
+from cinetally.config import Settings
 from cinetally.functions.clock import HOUR, micros_between, slot_start, utc_date, utc_hour
 from cinetally.functions.events import PUNCTUALITY, has, with_time
 from cinetally.periods import LIVE_MIDDAY
 from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA, struct_of
-from cinetally.sources.dataset import read_lines
-from cinetally.sources.landing import land_lines, watch_events
+from cinetally.sources.landing import watch_events
 from cinetally.sources.topic import LATEST
 from cinetally.streaming.runner import AppendedTable, KeyedTable, StreamJob, replay_settings, wait_for
 
@@ -64,8 +63,9 @@ def start_routing(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """
     job = StreamJob(spark, settings, ROUTED_MESSAGES.name)
     lag = micros_between("event_ts", "broker_ts")
-    route = F.when(lag.isNull(), "untimed").when(lag < 0, "ahead").when(lag <= PUNCTUALITY, "punctual").otherwise("late")
-    return job.append_to(with_time(job.events()).withColumns({"lag_micros": lag, "route": route}), ROUTED_MESSAGES)
+    route = F.when(lag < 0, "ahead").when(lag <= PUNCTUALITY, "punctual").when(lag > PUNCTUALITY, "late")
+    routed = with_time(job.events()).withColumns({"lag_micros": lag, "route": route.otherwise("untimed")})
+    return job.append_to(routed, ROUTED_MESSAGES)
 
 
 def start_deduplication(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
@@ -90,7 +90,7 @@ def start_deduplication(spark: SparkSession, settings: Settings) -> list[Streami
 
     aside = StreamJob(spark, settings, UNIDENTIFIED_MESSAGES.name)
     return [
-        job.on_each_batch(sightings, append_new),
+        job.on_each_batch(sightings, append_new, reads_once=True),
         aside.append_to(aside.events().where(~has("event_id")), UNIDENTIFIED_MESSAGES),
     ]
 
@@ -101,6 +101,20 @@ def start_file_loading(spark: SparkSession, settings: Settings) -> StreamingQuer
     return StreamJob(spark, settings, LANDED_EVENTS.name).append_to(events, LANDED_EVENTS)
 
 
+def loaded_by_date(spark: SparkSession, settings: Settings) -> DataFrame:
+    """What the folder watcher has stored for each date: events, contributing files, and the span of times."""
+    return (
+        LANDED_EVENTS.read(spark, settings)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.min("event_ts").alias("first_time"),
+            F.max("event_ts").alias("last_time"),
+        )
+    )
+
+
 def start_offset_accounting(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Keep, per partition, how many messages were read and between which offsets."""
     job = StreamJob(spark, settings, CONSUMED_OFFSETS.name)
@@ -141,7 +155,8 @@ def stream_late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the topic's messages by lateness, and list each one's lag and route."""
     settings = replay_settings(spark, data_dir)
     wait_for(start_routing(spark, settings))
-    return ROUTED_MESSAGES.read(spark, settings).select("msg_partition", "msg_offset", "event_id", "lag_micros", "route")
+    routed = ROUTED_MESSAGES.read(spark, settings)
+    return routed.select("msg_partition", "msg_offset", "event_id", "lag_micros", "route")
 
 
 @dataset_job
@@ -152,27 +167,6 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return UNIQUE_EVENTS.read(spark, settings)
 
 
-@dataset_job
-def stream_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered files in two runs of the folder watcher, and summarise the table by date."""
-    settings = scratch_settings(spark, stream=StreamSettings(drain=True))
-    lines = read_lines(spark, data_dir)
-    first_to_land = lines.agg(F.min_by("file_name", "landed_at")).first()[0]
-    for delivered_so_far in (lines.where(F.col("file_name") == first_to_land), lines):
-        land_lines(delivered_so_far, settings.landing_folder)
-        wait_for(start_file_loading(spark, settings))
-    return (
-        LANDED_EVENTS.read(spark, settings)
-        .groupBy("event_date")
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.min("event_ts").alias("first_time"),
-            F.max("event_ts").alias("last_time"),
-        )
-    )
-
-
 @dataset_job
 def stream_start_from_latest(spark: SparkSession, data_dir: str, subscribed_at: datetime = LIVE_MIDDAY) -> DataFrame:
     """Subscribe at the end that the topic had at `subscribed_at`, and account for what is read from there."""

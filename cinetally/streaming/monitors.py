@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from cinetally.config import Settings
-from cinetally.functions.events import PUNCTUALITY, has, is_view, timed
+from cinetally.functions.events import PUNCTUALITY, has, timed
 from cinetally.functions.numbers import distinct_estimate, distinct_sketch, wide
+from cinetally.functions.selections import RATED, VIEWS
 from cinetally.operators.joins import join_lookup
 from cinetally.operators.ranking import highest_first, top_per_group
 from cinetally.registry import dataset_job
@@ -68,7 +69,7 @@ def start_hourly_users(spark: SparkSession, settings: Settings) -> StreamingQuer
     """Keep an estimate of each hour's distinct users. An hour's state is one sketch of fixed size."""
     job = StreamJob(spark, settings, HOURLY_USERS.name)
     hours = (
-        job.events()
+        job.events_by_arrival()
         .where(has("user_id"))
         .groupBy(F.window("broker_ts", "1 hour"))
         .agg(F.count("*").alias("event_count"), distinct_sketch("user_id").alias("users"))
@@ -86,35 +87,36 @@ def start_trending_movies(spark: SparkSession, settings: Settings) -> StreamingQ
     job = StreamJob(spark, settings, TRENDING_MOVIES.name)
     charts = TRENDING_MOVIES.log(spark, settings)
     counts = (
-        job.events()
-        .where(is_view() & has("movie_id"))
+        job.events_by_arrival(VIEWS)
+        .where(has("movie_id"))
         .groupBy(F.window("broker_ts", "1 hour", "5 minutes"), "movie_id")
         .agg(F.count("*").alias("view_count"))
     )
 
     def update_charts(changed: DataFrame, batch_id: int) -> None:
-        charted = charts.read(before=batch_id, touched=changed.select("window_start")).drop("place")
-        contenders = changed.unionByName(charted).groupBy(*_WINDOW, "movie_id").agg(F.max("view_count").alias("view_count"))
-        order = highest_first("view_count", "movie_id")
-        charts.write(top_per_group(contenders, ["window_start"], order, CHART_LENGTH), batch_id)
+        charted = charts.read_touched(changed.select("window_start"), before=batch_id)
+        contenders = _chart(changed).unionByName(charted).groupBy(*_WINDOW, "movie_id")
+        charts.write(_chart(contenders.agg(F.max("view_count").alias("view_count"))), batch_id)
 
     return job.on_each_batch(_with_flat_window(counts), update_charts)
 
 
+def _chart(counts: DataFrame) -> DataFrame:
+    return top_per_group(counts, ["window_start"], highest_first("view_count", "movie_id"), CHART_LENGTH)
+
+
 def start_rating_alerts(spark: SparkSession, settings: Settings, history: DataFrame) -> StreamingQuery:
     """Keep alerts for five-minute windows in which a movie is rated unlike it was in `history`.
 
     An alert is withdrawn when more ratings bring its window back to normal.
     """
     job = StreamJob(spark, settings, RATING_ALERTS.name)
-    alerts = RATING_ALERTS.log(spark, settings)
-    rated = has("movie_id", "rating")
-    past = history.where(rated).groupBy("movie_id").agg(F.sum("rating").alias("past_sum"), F.count("*").alias("past_count"))
-    baselines = replace_parquet(past.where(F.col("past_count") > BASELINE_RATINGS), settings.table_folder("rating_baselines"))
+    alerts, keys = RATING_ALERTS.log(spark, settings), list(RATING_ALERTS.keys)
+    baselines = _store_baselines(history, settings)
     baseline_count = baselines.count()
     windows = (
-        job.events()
-        .where(rated)
+        job.events_by_arrival(RATED)
+        .where(has("movie_id"))
         .groupBy(F.window("broker_ts", "5 minutes"), "movie_id")
         .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rating_count"))
     )
@@ -128,13 +130,23 @@ def start_rating_alerts(spark: SparkSession, settings: Settings, history: DataFr
                 "deleted": ~_departs_from_baseline(),
             }
         )
-        keys = list(RATING_ALERTS.keys)
-        standing = alerts.read(before=batch_id).select(*keys, F.lit(True).alias("is_standing"))
-        alerts.write(judged.join(standing, keys, "left").where(~F.col("deleted") | F.col("is_standing")), batch_id)
+        standing = alerts.read_touched(changed.select("window_start"), before=batch_id)
+        compared = judged.join(standing.select(*keys, F.lit(True).alias("is_standing")), keys, "left")
+        alerts.write(compared.where(~F.col("deleted") | F.col("is_standing")), batch_id)
 
     return job.on_each_batch(_with_flat_window(windows), update_alerts)
 
 
+def _store_baselines(history: DataFrame, settings: Settings) -> DataFrame:
+    past = (
+        history.where(has("movie_id", "rating"))
+        .groupBy("movie_id")
+        .agg(F.sum("rating").alias("past_sum"), F.count("*").alias("past_count"))
+        .where(F.col("past_count") > BASELINE_RATINGS)
+    )
+    return replace_parquet(past, settings.table_folder("rating_baselines"))
+
+
 def _departs_from_baseline() -> Column:
     """Compares the two means cross-multiplied, since rounding could hide a difference of exactly one star."""
     gap = wide("rating_sum") * wide("past_count") - wide("past_sum") * wide("rating_count")

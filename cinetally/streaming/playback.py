@@ -4,22 +4,27 @@ Events may be arbitrarily late, so nothing here has a watermark, and every table
 however the stream is ordered or cut into batches.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from cinetally.config import Settings
-from cinetally.functions.clock import SECOND, floor_div, micros_between
+from cinetally.functions.clock import HOUR, SECOND, floor_div, micros_between
 from cinetally.functions.events import COMPLETION_WAIT, has, is_type, timed, type_name, type_step
+from cinetally.functions.selections import COMPLETES, VIEWS
 from cinetally.operators.sequences import with_next_match
-from cinetally.operators.sessions import as_spans, span_totals, with_session_number
+from cinetally.operators.sessions import SESSION_GAP, as_spans, span_totals, with_session_number
 from cinetally.registry import dataset_job
 from cinetally.schema import PLAYBACK_TYPES, struct_of
 from cinetally.streaming.runner import KeyedTable, StreamJob, replay_settings, wait_for
 
 _PAIR = {"user_id": IntegerType(), "movie_id": IntegerType()}
 
+# Tables that serve as their job's state are keyed by time first, so a batch can skip the times it leaves alone.
 LIVE_SESSIONS = KeyedTable(
     "live_sessions",
     struct_of(
@@ -29,7 +34,7 @@ LIVE_SESSIONS = KeyedTable(
         event_count=LongType(),
         view_count=LongType(),
     ),
-    ("user_id", "session_start"),
+    ("session_start", "user_id"),
 )
 CONTINUE_WATCHING = KeyedTable(
     "continue_watching", struct_of(**_PAIR, playback_state=StringType(), last_time=TimestampType()), (*_PAIR,)
@@ -37,9 +42,9 @@ CONTINUE_WATCHING = KeyedTable(
 VIEW_COMPLETIONS = KeyedTable(
     "view_completions",
     struct_of(**_PAIR, view_time=TimestampType(), complete_time=TimestampType(), elapsed_seconds=DoubleType()),
-    (*_PAIR, "view_time"),
+    ("view_time", *_PAIR),
 )
-SEEN_COMPLETES = KeyedTable("seen_completes", struct_of(**_PAIR, event_ts=TimestampType()), (*_PAIR, "event_ts"))
+SEEN_COMPLETES = KeyedTable("seen_completes", struct_of(**_PAIR, event_ts=TimestampType()), ("event_ts", *_PAIR))
 
 
 def start_sessions(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -52,27 +57,25 @@ def start_sessions(spark: SparkSession, settings: Settings) -> StreamingQuery:
     sessions = LIVE_SESSIONS.log(spark, settings)
 
     def extend_sessions(events: DataFrame, batch_id: int) -> None:
-        stored = sessions.read(before=batch_id, touched=events.select("user_id"))
+        in_reach = _overlaps(_times_in_reach(events, SESSION_GAP), "session_start", "session_end")
+        stored = sessions.read_touched(events.select("user_id"), before=batch_id, within=in_reach)
         sessions.write(session_changes(stored, events), batch_id)
 
-    events = timed(job.events().where(has("user_id"))).select("user_id", "event_type", "event_ts")
+    events = timed(job.events().where(has("user_id"))).select("user_id", "event_type", "event_ts", "broker_ts")
     return job.on_each_batch(events, extend_sessions)
 
 
 def session_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     """The sessions that new events create or change, and as `deleted` the stored ones they absorb."""
     fresh = as_spans(events).groupBy("user_id", "slot").agg(*span_totals()).drop("slot")
-    spans = with_session_number(
-        fresh.withColumn("is_fresh", F.lit(True)).unionByName(stored.withColumn("is_fresh", F.lit(False)))
-    )
-    # A fresh and a stored span may begin at the same instant, and a start must identify a row.
-    spans = (
-        spans.groupBy("user_id", "session", F.col("session_start").alias("own_start"))
-        .agg(*span_totals(), F.bool_or("is_fresh").alias("is_fresh"))
-    )
+    spans = fresh.withColumn("is_fresh", F.lit(True)).unionByName(stored.withColumn("is_fresh", F.lit(False)))
     session = Window.partitionBy("user_id", "session")
     return (
-        spans.select("user_id", "own_start", *span_totals(session), F.bool_or("is_fresh").over(session).alias("changed"))
+        with_session_number(spans)
+        # A fresh and a stored span may begin at the same instant, and a start must identify a row.
+        .groupBy("user_id", "session", F.col("session_start").alias("own_start"))
+        .agg(*span_totals(), F.bool_or("is_fresh").alias("is_fresh"))
+        .select("user_id", "own_start", *span_totals(session), F.bool_or("is_fresh").over(session).alias("changed"))
         .where("changed")
         .withColumns({"deleted": F.col("own_start") != F.col("session_start"), "session_start": F.col("own_start")})
     )
@@ -111,12 +114,14 @@ def start_view_completions(spark: SparkSession, settings: Settings) -> Streaming
     matches, completes = VIEW_COMPLETIONS.log(spark, settings), SEEN_COMPLETES.log(spark, settings)
 
     def match_batch(events: DataFrame, batch_id: int) -> None:
-        earlier = [log.read(before=batch_id, touched=events.select(*_PAIR)) for log in (matches, completes)]
-        matches.write(match_changes(*earlier, events), batch_id)
-        completes.write(events.where("is_complete").distinct(), batch_id)
+        reach, pairs, marks = _times_in_reach(events, COMPLETION_WAIT), events.select(*_PAIR), events.drop("broker_ts")
+        stored_matches = matches.read_touched(pairs, batch_id, within=_overlaps(reach, "view_time", "view_time"))
+        stored_completes = completes.read_touched(pairs, batch_id, within=_overlaps(reach, "event_ts", "event_ts"))
+        matches.write(match_changes(stored_matches, stored_completes, marks), batch_id)
+        completes.write(marks.where("is_complete").distinct(), batch_id)
 
-    events = timed(job.events().where(has(*_PAIR) & F.col("event_type").isin("view", "complete")))
-    return job.on_each_batch(events.select(*_PAIR, "event_ts", is_type("complete").alias("is_complete")), match_batch)
+    events = timed(job.events(VIEWS, COMPLETES).where(has(*_PAIR))).withColumn("is_complete", is_type("complete"))
+    return job.on_each_batch(events.select(*_PAIR, "event_ts", "is_complete", "broker_ts"), match_batch)
 
 
 def match_changes(matches: DataFrame, completes: DataFrame, events: DataFrame) -> DataFrame:
@@ -135,15 +140,38 @@ def match_changes(matches: DataFrame, completes: DataFrame, events: DataFrame) -
         .agg(F.max("is_stored").alias("is_stored"), F.max("stored_match").alias("stored_match"))
     )
     in_time = micros_between("event_ts", "next_complete") <= COMPLETION_WAIT
+    earliest = F.least(F.when(in_time, F.col("next_complete")), "stored_match")
     return (
         with_next_match(marks, list(_PAIR), "event_ts", "is_complete", "next_complete")
         .where(~F.col("is_complete"))
-        .withColumns({"view_time": F.col("event_ts"), "complete_time": F.when(in_time, F.col("next_complete"))})
+        .withColumns({"view_time": F.col("event_ts"), "complete_time": earliest})
         .where(F.col("is_stored").isNull() | ~F.col("complete_time").eqNullSafe(F.col("stored_match")))
         .withColumn("elapsed_seconds", micros_between("view_time", "complete_time") / SECOND)
     )
 
 
+def _times_in_reach(events: DataFrame, margin: int) -> list[tuple[int, int]]:
+    """A few ranges of microseconds that cover all times within `margin` of an event.
+
+    One wrong clock would stretch a single range over decades. There is one range per power of four of
+    the hours by which events are late or early, so at most about thirty.
+    """
+    hours_late = micros_between("event_ts", "broker_ts") / HOUR
+    magnitude = F.signum(hours_late) * F.floor(F.log(4.0, F.abs(hours_late) + 1))
+    time = F.unix_micros("event_ts")
+    ranges = events.groupBy(magnitude).agg(F.min(time) - margin, F.max(time) + margin)
+    return [(first, last) for _, first, last in ranges.collect()]
+
+
+def _overlaps(ranges: list[tuple[int, int]], start: str, end: str) -> Column:
+    """Whether the time from the column `start` to the column `end` touches one of the ranges."""
+    touches = [
+        (F.col(end) >= F.timestamp_micros(F.lit(first))) & (F.col(start) <= F.timestamp_micros(F.lit(last)))
+        for first, last in ranges
+    ]
+    return reduce(or_, touches, F.lit(False))
+
+
 @dataset_job
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewing sessions kept from the live stream; a late event may join two of them into one."""

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their source, saved progress, trigger, outputs and shutdown."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +10,33 @@ from pyspark.sql.types import StructType
 
 from cinetally.config import Clock, Settings, StreamSettings, scratch_settings
 from cinetally.functions.codec import decode_messages
+from cinetally.functions.selections import Selection
 from cinetally.serving.update_log import UpdateLog
 from cinetally.session import task_count, unless_configured
 from cinetally.sources.dataset import recorded_topic
-from cinetally.sources.files import read_parquet
+from cinetally.sources.files import Folder, read_if_present
 
-# State is kept on disk rather than on the heap, and timestamps are stored so that readers can skip by them.
 _STREAM_DEFAULTS = {
+    # State is kept on disk rather than on the heap, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would take an extra lookup for every row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch falls into a few folders, which a task can fill side by side without sorting it.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Timestamps are stored so that readers can skip by them.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# On a mounted file system Hadoop checksums every file already, and Spark's default way of renaming
+# starts several processes per file.
+_MOUNTED_FOLDER_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -34,7 +48,7 @@ class AppendedTable:
     partition_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, settings: Settings) -> DataFrame:
-        return read_parquet(spark, self.schema, settings.table_folder(self.name))
+        return read_if_present(spark, self.schema, settings.table_folder(self.name))
 
 
 @dataclass(frozen=True)
@@ -65,8 +79,14 @@ class StreamJob:
             raise ValueError(f"the job {self.name} needs a topic in its settings")
         return self.settings.topic.subscribe(self.spark, self.settings.progress_folder(self.name))
 
-    def events(self) -> DataFrame:
-        return decode_messages(self.messages())
+    def events(self, *wanted: Selection) -> DataFrame:
+        """The decoded messages: all of them, or those in any of the `wanted` selections."""
+        return decode_messages(self.messages(), *wanted)
+
+    def events_by_arrival(self, *wanted: Selection) -> DataFrame:
+        """Events for windows of `broker_ts`, which leave the state after the allowed lateness if one is set."""
+        events, lateness = self.events(*wanted), self.settings.stream.allowed_lateness_minutes
+        return events if lateness is None else events.withWatermark("broker_ts", f"{lateness} minutes")
 
     def append_to(self, rows: DataFrame, table: AppendedTable) -> StreamingQuery:
         writer = rows.select(*table.schema.names).writeStream.format("parquet").partitionBy(*table.partition_by)
@@ -74,36 +94,40 @@ class StreamJob:
 
     def upsert_into(self, rows: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Store the rows that each batch of an aggregation changes, in place of their earlier values."""
-        log = table.log(self.spark, self.settings)
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(log.write))
+        return self.on_each_batch(rows, table.log(self.spark, self.settings).write, reads_once=True)
 
-    def on_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    def on_each_batch(
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], object], reads_once: bool = False
+    ) -> StreamingQuery:
         """Hand each batch's new or changed rows to `apply`, which must tolerate a repeated batch.
 
-        Errors are not caught: they stop the query before the batch counts as done.
+        The batch is cached unless `apply` reads it only once. Errors are not caught: they stop the query
+        before the batch counts as done.
         """
 
-        def apply_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with nullcontext() if reads_once else _cached(batch):
                 apply(batch, batch_id)
 
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(apply_cached))
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        stream = self.settings.stream
+        stream, progress = self.settings.stream, Folder(self.spark, self.settings.progress_folder(self.name))
         trigger = {"availableNow": True} if stream.drain else {"processingTime": f"{stream.trigger_seconds} seconds"}
         defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        if progress.is_mounted():
+            defaults |= _MOUNTED_FOLDER_DEFAULTS
         with unless_configured(self.spark, defaults):
             return (
                 writer.queryName(f"{self.settings.namespace}_{self.name}")
-                .option("checkpointLocation", self.settings.progress_folder(self.name))
+                .option("checkpointLocation", progress.uri)
                 .trigger(**trigger)
                 .start()
             )
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield rows.persist()
     finally:

@@ -36,7 +36,9 @@ def start_window_tables(
     """
     job = StreamJob(spark, settings, "window_tables")
     store = store or ServingStore(spark, settings)
-    events, lateness = job.events(), settings.stream.allowed_lateness_minutes
+    selections = [table.selection for table in tables]
+    events = job.events(*selections) if all(selections) else job.events()
+    lateness = settings.stream.allowed_lateness_minutes
     match settings.stream.clock:
         case Clock.EVENT:
             events, clock = with_time(events), "event_ts"
@@ -50,7 +52,8 @@ def start_window_tables(
         for table in tables:
             store.update(table, table_rows(changed, table), batch_id)
 
-    return job.on_each_batch(summarise_together(events, tables, clock, lateness), update_tables)
+    summary = summarise_together(events, tables, clock, lateness)
+    return job.on_each_batch(summary, update_tables, reads_once=len(tables) == 1)
 
 
 def replay_into_store(spark: SparkSession, data_dir: str, clock: Clock, *tables: ServingTable) -> ServingStore:

@@ -3,9 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally.sources.files import Folder
+
+_made_in_block: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -15,13 +22,13 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a single-process session may leave it unset; it then gets a temporary folder.
+    Only a session that runs on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not is_single_process(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cinetally-"))
     return context.getCheckpointDir()
@@ -29,8 +36,10 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path. An application's paths share one parent, so they can be expired together."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/cinetally/{application}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/cinetally/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _made_in_block.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,3 +50,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove afterwards the scratch folders that the block itself made. Its results must be used inside it."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for own in (Folder(spark, folder) for folder in made):
+            own.file_system.delete(own.path, True)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cinetally.config import Settings, StreamSettings, scratch_settings
-from cinetally.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_LANE_SETTING
+from cinetally.operators.joins import BROADCAST_BYTES_SETTING
+from cinetally.operators.skew import ROWS_PER_LANE_SETTING
 from cinetally.session import unless_configured
 from cinetally.sources.topic import EARLIEST, FolderTopic
 from tests.odd_data import write_odd_dataset
@@ -24,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.maxMetadataStringLength", "1000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
     )
@@ -59,6 +62,15 @@ def settings(spark: SparkSession, tmp_path: Path) -> Settings:
     )
 
 
+@pytest.fixture
+def in_utc(spark: SparkSession) -> Iterator[None]:
+    """Switch the session to the zone of a usual installation, in which times are parsed the quick way."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send small inputs down the paths meant for large ones: nothing is broadcast, and hot keys are salted."""

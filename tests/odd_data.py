@@ -49,16 +49,18 @@ STEPS = [timedelta(microseconds=1), *(timedelta(minutes=minutes) for minutes in
 
 def write_odd_dataset(folder: Path) -> str:
     pick = random.Random(5)
-    days = [datetime(2025, 3, day, hour, tzinfo=UTC) for day in (2, 3, 4, 9, 10, 11, 17, 23, 24, 30) for hour in (0, 20)]
+    dates = (2, 3, 4, 9, 10, 11, 17, 23, 24, 30)
+    days = [datetime(2025, 3, day, hour, tzinfo=UTC) for day in dates for hour in (0, 20)]
     history = [_event(pick, _moment(pick, days)) for _ in range(1200)]
     history += [event(9, 2, "pause", days[5] + timedelta(seconds=3 * step), event_id=f"b{step}") for step in range(45)]
     history += [*pick.choices(history, k=150), *[history[0]] * 40, *[dict.fromkeys(EVENT_COLUMNS)] * 3]
 
     lines = []
     for number, name in enumerate(["a.json", "B.json", "_late 100%+ü*=~.json", "a.json.bak"]):
-        contents = [*pick.choices(history, k=40), *(_event(pick, _moment(pick, days)) for _ in range(60)), *BROKEN_TEXTS]
-        contents += [{**event(event_id="typo"), field: value} for field in ("duration", "rating") for value in ("", 4.5)]
+        contents = pick.choices(history, k=40) + [_event(pick, _moment(pick, days)) for _ in range(60)] + BROKEN_TEXTS
+        contents += [event(event_id="typo") | {name: value} for name in ("duration", "rating") for value in ("", 4.5)]
         lines += file_lines(name, pick.sample(contents, len(contents)), days[10 + number // 2])
+    lines += [line | {"file_name": "B again.json"} for line in lines if line["file_name"] == "B.json"]
     return write_dataset(folder, history, lines, odd_messages())
 
 
@@ -69,7 +71,8 @@ def odd_messages() -> list[dict]:
     arrivals = []
     for _ in range(900):
         happened = _moment(pick, hours)
-        content = pick.choice([*BROKEN_TEXTS, None, b"\x1f\x8b\xff"]) if pick.random() < 0.05 else _event(pick, happened)
+        is_broken = pick.random() < 0.05
+        content = pick.choice([*BROKEN_TEXTS, None, b"\x1f\x8b\xff"]) if is_broken else _event(pick, happened)
         arrivals += [(happened + pick.choice([*STEPS, -STEPS[0]]), content) for _ in range(pick.choice([1, 1, 1, 2]))]
     arrivals.sort(key=lambda arrival: arrival[0])
     offsets = {0: (1 << 20) - 40, 1: 5, 2: 1 << 40}
@@ -88,7 +91,8 @@ def _moment(pick: random.Random, starts: list[datetime]) -> datetime:
 def _event(pick: random.Random, moment: datetime) -> dict:
     plain = moment.replace(tzinfo=None)
     zoned = moment.astimezone(timezone(timedelta(hours=5, minutes=30)))
-    text = pick.choice([plain.isoformat()] * 7 + [str(plain), f"{plain.isoformat()}Z", zoned.isoformat(), pick.choice(ODD_TIMES)])
+    rare_forms = [str(plain), f"{plain.isoformat()}Z", zoned.isoformat(), pick.choice(ODD_TIMES)]
+    text = pick.choice([plain.isoformat()] * 7 + rare_forms)
     event_id = pick.choice([f"e{pick.randrange(4000)}"] * 30 + ["", "E1 ", None])
     values = (pick.choice(choices) for choices in (USERS, MOVIES, TYPES, [text], DURATIONS, RATINGS))
     return event(*values, event_id=event_id)

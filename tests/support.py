@@ -41,7 +41,8 @@ def message(offset: int, content: dict | str | bytes | None, arrived: datetime =
 
 
 def file_lines(name: str, contents: Iterable[dict | str], landed: datetime = NOON) -> list[dict]:
-    return [dict(zip(LINE_SCHEMA.names, (name, number, landed, as_json(text)))) for number, text in enumerate(contents, 1)]
+    lines = [(name, number, landed, as_json(text)) for number, text in enumerate(contents, 1)]
+    return [dict(zip(LINE_SCHEMA.names, line)) for line in lines]
 
 
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
@@ -73,7 +74,8 @@ def deliver(topic_folder: str, messages: Iterable[dict]) -> None:
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, with timestamps as UTC instants."""
-    return [tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row) for row in result.collect()]
+    rows = result.collect()
+    return [tuple(value.astimezone(UTC) if isinstance(value, datetime) else value for value in row) for row in rows]
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:

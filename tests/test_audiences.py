@@ -1,9 +1,10 @@
 """Shared audiences and similar viewers against brute force."""
 
+import math
 import random
 from collections import Counter
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 
@@ -34,7 +35,7 @@ def test_pairs_and_triples_are_exact_across_blocks_and_shards(spark, request, si
     pick = random.Random(1)
     catalogue = [-(2**31), 0, 2**31 - 1, *pick.sample(range(10**5), 15)]
     viewed = {user: pick.sample(catalogue, pick.randint(1, 8)) for user in range(1, 40)} | {0: catalogue}
-    tiled = replace(audiences(spark, viewed), movies_per_block=6, views_per_shard=50)
+    tiled = replace(audiences(spark, viewed), movies_per_block=6, views_per_tile=15)
 
     def counted(members):
         sets = Counter(movies for seen in viewed.values() for movies in combinations(sorted(seen), members))
@@ -46,18 +47,29 @@ def test_pairs_and_triples_are_exact_across_blocks_and_shards(spark, request, si
 
 
 def test_clusters_follow_chains_and_need_a_quarter_of_the_audience(spark):
-    viewers = {9: range(6), 5: range(3, 12), 7: range(9, 13), 2: range(20, 26), 3: range(23, 33), 4: range(40, 42), 6: range(40, 42)}
+    chained = {9: range(6), 5: range(3, 12), 7: range(9, 13)}
+    viewers = chained | {2: range(20, 26), 3: range(23, 33), 4: range(40, 42), 6: range(40, 42)}
     viewed = {user: [movie for movie, users in viewers.items() if user in users] for user in range(42)}
     expected = [(9, 5, 3), (5, 5, 3), (7, 5, 3), *[(movie, movie, 1) for movie in (2, 3, 4, 6)]]
     assert_rows(movie_clusters(audiences(spark, viewed)), expected)
 
 
-def test_blockbusters_and_copied_accounts_lose_no_similar_pair(spark):
+@pytest.mark.parametrize("size", ["spark", "as_if_large"])
+def test_blockbusters_and_copied_accounts_lose_no_similar_pair(spark, request, size):
+    request.getfixturevalue(size)
     pick = random.Random(2)
     viewed = {user: {*range(6), *pick.sample(range(6, 70), pick.randint(3, 7))} for user in range(150)}
     viewed |= {user: viewed[0] | {99} for user in range(-12, 0)} | {500: set(range(70))}
-    tiled = replace(audiences(spark, viewed), movies_per_block=30)
-    assert_finds_similar(rows_of(similar_users(tiled, 10, 0.5, crowded=4)), viewed)
+    found = similar_users(audiences(spark, viewed), 10, 0.5, crowded=4, movies_per_array=30)
+    assert_finds_similar(rows_of(found), viewed)
+
+
+def test_pairs_exactly_on_the_threshold_are_found_at_every_size(spark):
+    viewed = {}
+    for pair, (shared, own) in enumerate([(7, 3), (10, 0), (10, 5), (40, 20), (300, 0)] * 8):
+        movies = range(1000 * pair, 1000 * pair + 2 * shared)
+        viewed |= {2 * pair: set(movies[: shared + own]), 2 * pair + 1: set(movies[own:])}
+    assert_finds_similar(rows_of(similar_users(audiences(spark, viewed), 10, 0.5)), viewed)
 
 
 def test_similar_viewers_in_the_recorded_history(spark, recorded_data):
@@ -69,6 +81,10 @@ def test_similar_viewers_in_the_recorded_history(spark, recorded_data):
 
 
 @pytest.mark.parametrize("sets", [0, 10**3, 10**6, 10**9])
-def test_banding_keeps_its_miss_rate_at_any_size(sets):
-    bands, hashes = banding(sets, 0.5)
-    assert (1 - 0.5**hashes) ** bands <= MISS_RATE
+def test_banding_keeps_its_miss_rate_at_any_size(spark, sets):
+    depth, bands_by_size = banding(sets, 10, 0.5)
+    bands = dict(spark.range(10, 80).toDF("size").select("size", bands_by_size).collect())
+    for smaller, larger in combinations_with_replacement(bands, 2):
+        shared = math.ceil((smaller + larger) / 3)
+        meeting = math.comb(shared, depth) / math.comb(smaller + larger - shared, depth)
+        assert shared > smaller or (1 - meeting) ** min(bands[smaller], bands[larger]) <= MISS_RATE

@@ -60,7 +60,8 @@ def test_without_events_the_batch_job_says_so_and_leaves_the_tables(spark, setti
 
 def test_panels_break_ties_by_id_and_need_more_than_ten_ratings(spark, settings):
     events = [event(movie=movie) for movie in (None, *range(25, 0, -1), 25)]
-    events += [event(movie=1, kind="pause", rating=5)] * 10 + [event(movie=movie, kind=None, rating=2) for movie in (None, 2) * 11]
+    events += [event(movie=1, kind="pause", rating=5)] * 10
+    events += [event(movie=movie, kind=None, rating=2) for movie in (None, 2) * 11]
     dashboard = Dashboard(ServingStore(spark, settings))
     fill_batch_tables(frame(spark, events), dashboard.store)
     assert rows_of(dashboard.top_movies()) == [(25, 2), *[(movie, 1) for movie in range(1, 20)]]

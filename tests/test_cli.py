@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 
 from cinetally import cli
+from cinetally.jobs import BATCH_JOBS, STREAM_JOBS
 from cinetally.registry import dataset_jobs
-from tests.support import assert_rows, event, write_dataset
+from tests.support import assert_rows, event, file_lines, write_dataset
 
 CONFIG = str(Path(__file__).parents[1] / "examples" / "local.toml")
 
@@ -15,10 +16,11 @@ def installation(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(cli, "build_session", lambda name, options: spark)
 
 
-def test_list_explains_every_job(capsys):
-    cli.main(["list"])
+@pytest.mark.parametrize(("kind", "jobs"), [("run", dataset_jobs()), ("batch", BATCH_JOBS), ("stream", STREAM_JOBS)])
+def test_list_explains_every_job(capsys, kind, jobs):
+    cli.main(["list", kind])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == dataset_jobs().keys() and all(text.endswith(".") for text in listed.values())
+    assert listed.keys() == jobs.keys() and all(text.endswith(".") for text in listed.values())
 
 
 def test_events_travel_through_both_layers_to_the_dashboard(spark, tmp_path):
@@ -38,6 +40,19 @@ def test_events_travel_through_both_layers_to_the_dashboard(spark, tmp_path):
     )
 
 
+def test_a_late_file_is_backfilled_into_the_daily_views_of_the_merged_history(spark, tmp_path):
+    data_dir = write_dataset(tmp_path / "data", [event(), event()], file_lines("late.json", [event(event_id="late")]))
+    for command in (
+        ["land", data_dir],
+        ["batch", "merge", "snapshot", "daily-views"],
+        ["setup", "--deliver", data_dir],
+        ["batch", "backfill"],
+    ):
+        assert cli.main([*command, "--config", CONFIG]) == 0
+    daily_views = spark.read.parquet(str(tmp_path / "home" / "tables" / "daily_views"))
+    assert_rows(daily_views.select("view_count", "late_views"), [(2, 1)])
+
+
 def test_run_passes_options_to_the_job(tmp_path, capsys):
     cli.main(["run", "daily_active_users", write_dataset(tmp_path, [event()]), "period=2025-03-10..2025-03-11"])
     assert capsys.readouterr().out.count("2025-03-") == 2

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +11,7 @@ from cinetally.config import Clock, Settings, load_settings
 from cinetally.periods import Period
 from cinetally.session import unless_configured
 from cinetally.sources.topic import FolderTopic
-from cinetally.workspace import materialize, shared_root
+from cinetally.workspace import materialize, shared_root, temporary_scratch
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 SECRETS = ("OBJECT_STORE_ACCESS_KEY", "OBJECT_STORE_SECRET_KEY", "SERVING_PASSWORD")
@@ -77,9 +78,18 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert files and all(shared_root(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with temporary_scratch(spark):
+        own = Path(urlparse(materialize(earlier, "own").inputFiles()[0]).path)
+        assert own.exists()
+    assert not own.parent.exists() and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)) == "hdfs:///shared"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert shared_root(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 

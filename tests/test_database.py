@@ -65,7 +65,8 @@ def test_rows_that_a_retried_task_writes_twice_arrive_once(spark, database):
 
 def test_a_repeated_micro_batch_is_stored_once(spark, database):
     for batch_id, views in ((0, 1), (1, 3), (1, 3)):
-        database.append_batch(MOVIE_VIEWS, table(spark, [(NOON, at(minutes=1), 5, views)], MOVIE_VIEWS.schema.toDDL()), batch_id)
+        changed = table(spark, [(NOON, at(minutes=1), 5, views)], MOVIE_VIEWS.schema.toDDL())
+        database.append_batch(MOVIE_VIEWS, changed, batch_id)
     assert_rows(database.read(spark, MOVIE_VIEWS), [(NOON, at(minutes=1), 5, 1, 0), (NOON, at(minutes=1), 5, 3, 1)])
 
 

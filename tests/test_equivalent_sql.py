@@ -7,10 +7,38 @@ from cinetally.registry import dataset_jobs
 from tests.support import assert_matches_sql
 
 STATED = {name: job for name, job in dataset_jobs().items() if sql_for(job)}
+# The jobs that take another route where a key is hot or a lookup table is too large to broadcast.
+ADAPTIVE = [
+    "backfill_daily_views",
+    "co_viewed_movies",
+    "daily_movie_chart",
+    "event_transitions",
+    "ingest_lag_report",
+    "movie_completion_funnel",
+    "pause_resume_gaps",
+    "peak_concurrent_playbacks",
+    "repeated_uploads",
+    "stream_rating_alerts",
+    "upsert_event_history",
+    "user_event_bursts",
+    "viewing_sessions",
+]
 
 
-@pytest.mark.parametrize("dataset", ["odd_data", "recorded_data"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
+def assert_job_equals_its_sql(spark, name, data_dir):
     assert_matches_sql(STATED[name](spark, data_dir), sql_for(STATED[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_data(spark, odd_data, name):
+    assert_job_equals_its_sql(spark, name, odd_data)
+
+
+@pytest.mark.parametrize("name", ADAPTIVE)
+def test_on_awkward_data_as_if_it_were_large(spark, as_if_large, odd_data, name):
+    assert_job_equals_its_sql(spark, name, odd_data)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_recorded_data(spark, in_utc, recorded_data, name):
+    assert_job_equals_its_sql(spark, name, recorded_data)

@@ -3,17 +3,21 @@
 import json
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinetally.functions.clock import MINUTE, parse_time, slot_start, utc_date, utc_hour, utc_weekday
 from cinetally.functions.codec import decode_lines, decode_messages, encode_messages
+from cinetally.functions.selections import COMPLETES, RATED, VIEWS
 from cinetally.schema import EVENT_COLUMNS, JSON_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
-from tests.support import assert_rows, event, file_lines, frame, message, table
+from tests.support import assert_rows, event, file_lines, frame, message, rows_of, table
 
 NOTHING = (None,) * 7
 
 
-def test_times_are_read_as_utc_or_not_at_all(spark):
+@pytest.mark.parametrize("zone", ["spark", "in_utc"])
+def test_times_are_read_as_utc_or_not_at_all(spark, request, zone):
+    request.getfixturevalue(zone)
     expected = {
         "2025-03-09": datetime(2025, 3, 9, tzinfo=UTC),
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
@@ -22,7 +26,8 @@ def test_times_are_read_as_utc_or_not_at_all(spark):
         "2025-03-09T02:30:00+05:30": datetime(2025, 3, 8, 21, tzinfo=UTC),
         "1969-12-31T18:59:59-05:00": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
     }
-    unreadable = [None, "", "now", "2025", "12:30:00", "09/03/2025", "1741487400000", "2025-02-30", "2025-03-09T25:61:00"]
+    unreadable = [None, "", "now", "epoch", "2025", "2025-03", "12:30:00", "09/03/2025", "09-03-2025", "1741487400000"]
+    unreadable += ["2025-02-30", "2025-03-09T25:61:00", "2025-03-09T24:00:00", "2025-03-09T02:30:00+25:00"]
     expected |= dict.fromkeys(unreadable)
     texts = table(spark, [[text] for text in expected], "text string")
     assert_rows(texts.select("text", parse_time(F.col("text"))), expected.items())
@@ -44,7 +49,8 @@ def test_a_bad_field_is_null_alone_and_a_bad_value_is_null_throughout(spark):
         '{"user_id": "7", "movie_id": 2}': (None, None, 2, None, None, None, None),
         '{"duration": 12.5, "rating": 3}': (None, None, None, None, None, None, 3),
         '{"event_id": "d", "user_id": 99999999999, "rating": true}': ("d", *NOTHING[1:]),
-        '{"event_id": 5, "timestamp": -17, "Rating": 4, "x": {"rating": 1}}': ("5", None, None, None, "-17", None, None),
+        '{"event_id": 5, "timestamp": -17}': ("5", None, None, None, "-17", None, None),
+        '{"user_id": 1, "Rating": 4, "x": {"rating": 1}}': (None, 1, None, None, None, None, None),
         ' {"event_type": " Vïew "}\r\n': (None, None, None, " Vïew ", None, None, None),
     } | dict.fromkeys([None, "", "null", "17", "not json", b"\x1f\x8b\xff"], NOTHING)
     messages = frame(spark, [message(offset, value) for offset, value in enumerate(expected)], MESSAGE_SCHEMA)
@@ -65,3 +71,21 @@ def test_messages_are_keyed_by_user_and_decode_to_the_same_events(spark):
     assert_rows(messages.select("msg_key"), [[b"-3"], [None], [None]])
     assert all(list(json.loads(row.msg_value)) == JSON_SCHEMA.names for row in messages.collect())
     assert_rows(decode_messages(messages).select(*EVENT_COLUMNS), [tuple(item.values()) for item in events])
+
+
+@pytest.mark.parametrize("wanted", [[VIEWS], [RATED], [VIEWS, COMPLETES]], ids=["views", "rated", "either"])
+def test_searching_before_parsing_changes_no_selection(spark, wanted):
+    texts = [
+        event(),
+        event(kind="complete", rating=-1),
+        event(kind="pause", event_id="view"),
+        r'{"event_type": "\u0076iew", "r\u0061ting": 2}',
+        '{"player": {"rating": null, "event_type": "view"}, "rating"\n:\t0}',
+        '{"player": {"rating": 3}, "rating": null}',
+        "{'event_type': 'view', 'rating': 1}",
+        '{"event_type": "view", "rating": 4',
+        None,
+    ]
+    messages = frame(spark, [message(offset, text) for offset, text in enumerate(texts)], MESSAGE_SCHEMA)
+    expected = decode_messages(messages).where(" OR ".join(selection.condition for selection in wanted))
+    assert_rows(decode_messages(messages, *wanted), rows_of(expected))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cinetally.plans.history import DailyViews, EventHistory, UserStatistics, write_master_copy
 from cinetally.schema import LINE_SCHEMA
-from tests.support import assert_rows, at, event, file_lines, frame
+from tests.support import assert_rows, at, event, file_lines, frame, plan_of
 
 
 def test_the_master_copy_keeps_the_commonest_variant_in_any_input_order(spark, settings):
@@ -17,11 +17,29 @@ def test_the_master_copy_keeps_the_commonest_variant_in_any_input_order(spark, s
     assert_rows(spark.read.parquet(settings.table_folder("unidentified_events")).select("user_id"), [[8]])
 
 
+def test_the_master_copy_adds_up_an_id_that_fills_most_of_the_history(spark, as_if_large, settings):
+    events = [event(user % 7) for user in range(71)] + [event(event_id=str(number)) for number in range(20)]
+    master = write_master_copy(frame(spark, events), settings).select("event_id", "user_id", "copies", "variants")
+    assert_rows(master, [("e", 0, 71, 7), *[(str(number), 1, 1, 1) for number in range(20)]])
+
+
+def test_a_snapshot_absorbs_the_merges_before_it_and_takes_those_after_it(spark, settings):
+    history = EventHistory(spark, settings)
+    history.merge(frame(spark, file_lines("a.json", [event(1, event_id="a"), event(2, event_id="b")]), LINE_SCHEMA))
+    history.take_snapshot()
+    assert "Join" not in plan_of(history.read())
+    history.merge(frame(spark, file_lines("b.json", [event(3, event_id="b")]), LINE_SCHEMA))
+    assert_rows(history.read().select("event_id", "user_id", "outcome"), [("a", 1, "kept"), ("b", 3, "replaced")])
+    with pytest.raises(FileExistsError):
+        history.create(frame(spark, []))
+
+
 def test_merging_is_repeatable_and_an_interrupted_merge_leaves_the_history(spark, settings, monkeypatch):
     history = EventHistory(spark, settings)
     history.create(frame(spark, [event(1, event_id="a"), event(2, event_id="a"), event(3, event_id=None)]))
     lines = file_lines("z.json", [event(4, event_id="a"), event(6, event_id="b")])
-    lines += file_lines("a.json", [event(5, event_id="a"), event(None, event_id="a"), event(7, event_id=None)], at(hours=1))
+    later = [event(5, event_id="a"), event(None, event_id="a"), event(7, event_id=None)]
+    lines += file_lines("a.json", later, at(hours=1))
 
     history.merge(frame(spark, lines, LINE_SCHEMA))
     merged = [("a", None, "replaced"), ("b", 6, "inserted"), (None, 3, "kept")]
@@ -31,7 +49,7 @@ def test_merging_is_repeatable_and_an_interrupted_merge_leaves_the_history(spark
 
     write = history.amendments.write
     broken = F.raise_error("disk full").cast("int")
-    monkeypatch.setattr(history.amendments, "write", lambda rows, number: write(rows.withColumn("rating", broken), number))
+    monkeypatch.setattr(history.amendments, "write", lambda rows, n: write(rows.withColumn("rating", broken), n))
     with pytest.raises(Exception, match="disk full"):
         history.merge(frame(spark, file_lines("c.json", [event(9, event_id="b")]), LINE_SCHEMA))
     assert_rows(history.read().select("event_id", "user_id"), [row[:2] for row in merged])
@@ -62,3 +80,12 @@ def test_a_backfill_rewrites_only_dates_with_late_views_and_is_repeatable(spark,
         daily_views.backfill(history, lines)
         assert_rows(daily_views.read(), [(date(2025, 3, day), *counts) for day, *counts in expected])
     assert set(Path(daily_views.folder, "event_date=2025-03-10").iterdir()) == untouched
+
+
+def test_a_backfill_keeps_the_late_views_of_earlier_uploads(spark, settings):
+    known, first, second = (event(event_id=name) for name in "abc")
+    daily_views = DailyViews(spark, settings)
+    daily_views.create(frame(spark, [known]))
+    for history, upload in (([known], first), ([known, first], second)):
+        daily_views.backfill(frame(spark, history), frame(spark, file_lines("late.json", [upload]), LINE_SCHEMA))
+    assert_rows(daily_views.read().select("view_count", "late_views"), [(3, 2)])

@@ -51,7 +51,8 @@ def test_pagerank_of_the_awkward_history(spark, odd_data):
 def test_dead_ends_and_lone_movies_share_their_score_with_all(spark, request, size):
     request.getfixturevalue(size)
     paths = [[1, 2, 1, 2, 3], [1, 1, 4], [5], [6, 1, 7], [1, 8]]
-    events = [event(user, movie, time=at(seconds=step)) for user, path in enumerate(paths) for step, movie in enumerate(path)]
+    stops = [(user, step, movie) for user, path in enumerate(paths) for step, movie in enumerate(path)]
+    events = [event(user, movie, time=at(seconds=step)) for user, step, movie in stops]
     events += [events[0], event(None, 9), event(0, 9, time="never"), event(0, 9, "pause")]
     assert_rows(path_ranks(frame(spark, events), iterations=3), brute_force_pagerank(paths, 3))
 
@@ -69,9 +70,11 @@ def test_adjusted_ratings_of_the_awkward_history(spark, odd_data):
 
 def test_effects_without_broadcasts_and_predictions_for_strangers(spark, as_if_large):
     pick = random.Random(1)
-    votes = [(user, movie, float(pick.randint(1, 5))) for user in range(12) for movie in range(6) if movie * user % 3 == 0]
+    voted = [(user, movie) for user in range(12) for movie in range(6) if movie * user % 3 == 0]
+    votes = [(*pair, float(pick.randint(1, 5))) for pair in voted]
     mean, users, movies = brute_force_effects(votes, damping=2, iterations=2)
-    effects = fit_effects(table(spark, votes, "user_id int, movie_id int, vote double"), "vote", damping=2, iterations=2)
+    observed = table(spark, votes, "user_id int, movie_id int, vote double")
+    effects = fit_effects(observed, "vote", damping=2, iterations=2)
     pairs = [(1, 1), (1, 99), (99, 1), (99, 99)]
     predicted = effects.predict(table(spark, pairs, "user_id int, movie_id int"), "stars", 1, 5)
     assert_rows(predicted, [(user, movie, mean + users[user] + movies[movie]) for user, movie in pairs])

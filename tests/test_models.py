@@ -34,7 +34,8 @@ FACTS = {
             FROM history AS later
             WHERE later.user_id = viewed.user_id AND later.movie_id = viewed.movie_id AND event_type = 'complete'
               AND event_ts BETWEEN view_time AND view_time + INTERVAL 4 HOUR)
-        FROM (SELECT user_id, movie_id, min(event_ts) AS view_time FROM history WHERE event_type = 'view' GROUP BY ALL) viewed
+        FROM (SELECT user_id, movie_id, min(event_ts) AS view_time
+              FROM history WHERE event_type = 'view' GROUP BY ALL) viewed
         WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND view_time >= '2025-03-24'""",
     predict_churn: """
         SELECT user_id, max(event_ts) FILTER (event_ts < '2025-03-24') AS last_seen, max(event_ts) < '2025-03-24'
@@ -72,7 +73,8 @@ def area_under_curve(outcomes, scores):
 def viewed_movies(data_dir, period):
     statement = f"""
         SELECT user_id, list(movie_id) FROM history
-        WHERE event_type = 'view' AND user_id IS NOT NULL AND movie_id IS NOT NULL AND event_ts {period} GROUP BY user_id"""
+        WHERE event_type = 'view' AND user_id IS NOT NULL AND movie_id IS NOT NULL AND event_ts {period}
+        GROUP BY user_id"""
     return {user: set(movies) for user, movies in query(statement, data_dir)}
 
 
@@ -97,7 +99,8 @@ def test_rows_and_outcomes_are_exact_and_predictions_in_range(spark, odd_data, j
 )
 def test_a_different_future_changes_no_prediction(spark, data_root, model, known, future):
     history = read_history(spark, str(data_root / "sf0.001"))
-    changes = {name: F.when(F.col("event_ts") >= CUTOFF, F.expr(sql)).otherwise(F.col(name)) for name, sql in future.items()}
+    is_past = F.coalesce(F.col("event_ts") < CUTOFF, F.lit(True))
+    changes = {name: F.when(is_past, F.col(name)).otherwise(F.expr(sql)) for name, sql in future.items()}
     altered = with_time(history).withColumns(changes).drop("event_ts")
     real, other = model(history, known), model(altered, known)
     outcome = real.columns[-2]
@@ -121,13 +124,15 @@ def test_churn_risks_rank_absent_users_higher(spark, recorded_data):
 
 def test_the_hourly_forecast_beats_the_mean_hour(spark, recorded_data):
     rows = to_pandas(forecast_hourly_load(spark, recorded_data))
-    [[mean]] = query("SELECT count(*) / 504 FROM history WHERE event_ts >= '2025-03-03' AND event_ts < '2025-03-24'", recorded_data)
+    statement = "SELECT count(*) / 504 FROM history WHERE event_ts >= '2025-03-03' AND event_ts < '2025-03-24'"
+    [[mean]] = query(statement, recorded_data)
     assert (rows.forecast_events - rows.actual_events).abs().sum() <= 0.6 * (mean - rows.actual_events).abs().sum()
 
 
 def test_movie_forecasts_beat_repeating_last_week(spark, recorded_data):
     rows = rows_of(forecast_movie_views(spark, recorded_data))
-    counts = query("SELECT movie_id, event_ts::DATE + 7, count(*) FROM history WHERE event_type = 'view' GROUP BY ALL", recorded_data)
+    statement = "SELECT movie_id, event_ts::DATE + 7, count(*) FROM history WHERE event_type = 'view' GROUP BY ALL"
+    counts = query(statement, recorded_data)
     repeated = Counter({(movie, day): count for movie, day, count in counts})
     error = sum(abs(forecast - actual) for *_, actual, forecast in rows)
     assert error <= 0.85 * sum(abs(repeated[movie, day] - actual) for movie, day, actual, _ in rows)
@@ -196,7 +201,8 @@ def test_a_bot_and_a_shared_login_score_above_all_ordinary_viewers(spark):
         for day in pick.sample(range(20), pick.randint(6, 10)):
             for movie in pick.sample(range(50), screens):
                 kinds = ["view", "pause", "resume", "complete"][: pick.randint(2, 4)]
-                yield from (event(user, movie, kind, at(days=day, hours=8, minutes=25 * step)) for step, kind in enumerate(kinds))
+                for step, kind in enumerate(kinds):
+                    yield event(user, movie, kind, at(days=day, hours=8, minutes=25 * step))
 
     events = [item for user in range(200) for item in evenings(user, 1)] + list(evenings(-1, 2))
     events += [event(-2, 1, time=at(hours=15) + timedelta(seconds=step)) for step in range(500)]

@@ -12,6 +12,7 @@ from cinetally.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, j
 from cinetally.operators.quantiles import exact_percentiles
 from cinetally.operators.ranking import with_place
 from cinetally.operators.sequences import peak_overlap, with_following, with_next_match
+from cinetally.operators.skew import HotKeys
 from cinetally.session import unless_configured
 from tests.support import assert_rows, at, rows_of, table
 
@@ -20,7 +21,8 @@ UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
-    facts = table(spark, [(key, number) for number, key in enumerate([1, 1, 1, None, 4] * 20 + [2, 3])], "key int, n int")
+    keys = [1, 1, 1, None, 4] * 20 + [2, 3]
+    facts = table(spark, [(key, number) for number, key in enumerate(keys)], "key int, n int")
     lookup = table(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (5, "e")], "key int, label string")
     assert_rows(join_lookup(facts, lookup, ["key"], how, lookup_rows=5), rows_of(facts.join(lookup, "key", how)))
 
@@ -34,21 +36,29 @@ def test_copies_of_one_row_are_joined_by_several_tasks(spark, as_if_large):
 
 
 def test_only_a_table_of_proven_size_is_broadcast(spark):
-    texts = table(spark, [(1, "x" * 600, [1] * 60, {"a": 1})], "key int, text string, items array<int>, other map<string,int>")
+    columns = "key int, text string, items array<int>, other map<string,int>"
+    texts = table(spark, [(1, "x" * 600, [1] * 60, {"a": 1})], columns)
     with unless_configured(spark, {BROADCAST_BYTES_SETTING: "1000"}):
-        assert fits_broadcast(texts.select("key"), 62)
-        assert not fits_broadcast(texts.select("key"), 63)
-        assert not fits_broadcast(texts.select("key"), None)
+        assert fits_broadcast(texts.select("key"), 62) and fits_broadcast(spark.range(62))
+        assert not fits_broadcast(texts.select("key"), 63) and not fits_broadcast(spark.range(63))
         assert fits_broadcast(texts.select("text"), 1) and fits_broadcast(texts.select("items"), 1)
         assert not fits_broadcast(texts.select("text", "items"), 1)
         assert not fits_broadcast(texts.select("other"), 1)
 
 
+def test_only_keys_with_a_large_share_take_the_hot_route(spark, as_if_large):
+    rows = table(spark, [[key] for key in [7, None] * 100 + list(range(10, 60)) * 2], "key int")
+    routed = HotKeys.of(rows, ["key"]).split(
+        rows, ordinary=lambda part: part.withColumn("hot", F.lit(0)), hot=lambda part: part.withColumn("hot", F.lit(1))
+    )
+    assert_rows(routed, [(key, int(key in (7, None))) for [key] in rows_of(rows)])
+
+
 @pytest.mark.parametrize("steps", [1, 3])
 def test_following_rows_are_found_across_stretches_of_every_size(spark, steps):
     pick = random.Random(1)
     positions = {1: pick.sample(range(-150, 150), 200), 2: pick.sample(range(300), 25), None: [4]}
-    rows = table(spark, [(key, position) for key in positions for position in positions[key]], "key int, position bigint")
+    rows = table(spark, [(key, place) for key in positions for place in positions[key]], "key int, position bigint")
     linked = with_following(rows, ["key"], ["position"], floor_div(F.col("position"), 12), steps)
     expected = []
     for key, values in positions.items():
@@ -62,22 +72,27 @@ def test_the_next_match_may_be_simultaneous_or_many_stretches_away(spark):
     marks = [(pick.choice([1, 1, 2]), at(seconds=20 * pick.randrange(150)), pick.random() < 0.1) for _ in range(300)]
     matched = with_next_match(table(spark, marks, "key int, t timestamp, hit boolean"), ["key"], "t", "hit", "next_hit")
     hits = [(key, time) for key, time, hit in marks if hit]
-    assert_rows(matched, [(*mark, min((t for k, t in hits if k == mark[0] and t >= mark[1]), default=None)) for mark in marks])
+    next_hits = [min((t for k, t in hits if k == key and t >= time), default=None) for key, time, _ in marks]
+    assert_rows(matched, [(*mark, next_hit) for mark, next_hit in zip(marks, next_hits)])
 
 
+@pytest.mark.parametrize("size", ["spark", "as_if_large"])
 @pytest.mark.parametrize("latest", [False, True])
-def test_peak_overlap_counts_half_open_intervals(spark, latest):
+def test_peak_overlap_counts_distinct_half_open_intervals(spark, request, latest, size):
+    request.getfixturevalue(size)
     pick = random.Random(3)
     starts = [(pick.choice([1, 1, 1, 2]), 15 * SECOND * pick.randrange(-60, 60)) for _ in range(200)]
-    intervals = [(key, start, start + 15 * SECOND * pick.randint(1, 9)) for key, start in starts] + [(3, 0, 5), (3, 5, 9)]
+    intervals = [(key, start, start + 15 * SECOND * pick.randint(1, 9)) for key, start in starts]
+    intervals += [(3, 0, 5), (3, 5, 9)]
     expected = []
     for key in (1, 2, 3):
         own = [(start, end) for owner, start, end in intervals if owner == key]
         heights = {instant: sum(start <= instant < end for start, end in own) for instant, _ in own}
         peaks = [instant for instant, height in heights.items() if height == max(heights.values())]
         expected.append((key, len(own), max(heights.values()), max(peaks) if latest else min(peaks)))
-    rows = table(spark, intervals, "key int, since bigint, until bigint")
-    assert_rows(peak_overlap(rows, "key", F.col("since"), F.col("until"), latest), expected)
+    numbered = [(number, *interval) for number, interval in enumerate(intervals)]
+    rows = table(spark, numbered + numbered[:30], "number int, key int, since bigint, until bigint")
+    assert_rows(peak_overlap(rows, HotKeys.of(rows, ["key"]), F.col("since"), F.col("until"), latest), expected)
 
 
 def test_percentiles_are_exact_over_the_whole_range_of_values(spark):
@@ -87,14 +102,16 @@ def test_percentiles_are_exact_over_the_whole_range_of_values(spark):
         2: [5] * 99 + [6],
         3: [-1],
     }
-    histogram = [(key, value, weight) for key, values in groups.items() for value, weight in Counter(values).items()]
+    rows = [(key, value) for key, values in groups.items() for value in values] + [(1, None), (4, None)]
     percents = [1, 50, 99, 100]
-    found = exact_percentiles(table(spark, histogram, "key int, value bigint, weight bigint"), "key", percents)
-    assert_rows(found, [(key, p, sorted(values)[math.ceil(len(values) * p / 100) - 1]) for key, values in groups.items() for p in percents])
+    found = exact_percentiles(table(spark, rows, "key int, value bigint"), "key", "value", percents)
+    ranks = [(key, percent, math.ceil(len(groups[key]) * percent / 100)) for key in groups for percent in percents]
+    assert_rows(found, [(key, percent, sorted(groups[key])[rank - 1]) for key, percent, rank in ranks])
 
 
 def test_places_run_on_from_task_to_task(spark):
     values = random.Random(5).sample(range(1000), 300)
     with unless_configured(spark, UNMERGED_TASKS):
-        placed = with_place(table(spark, [[value] for value in [None, *values]], "value int"), [F.desc_nulls_last("value")])
+        rows = table(spark, [[value] for value in [None, *values]], "value int")
+        placed = with_place(rows, [F.desc_nulls_last("value")])
     assert_rows(placed, [(value, place) for place, value in enumerate([*sorted(values, reverse=True), None], 1)])

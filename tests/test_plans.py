@@ -39,7 +39,7 @@ def test_each_movies_neighbours_are_cut_down_before_the_shuffle(spark, odd_data)
         engagement.daily_active_users,
         engagement.event_transitions,
         engagement.pause_resume_gaps,
-        engagement.user_event_bursts,
+        engagement.viewing_sessions,
         movies.current_movie_ratings,
         movies.movie_view_anomalies,
         quality.daily_quality_report,
@@ -59,3 +59,17 @@ def test_reports_scan_and_parse_once_without_joins_or_python(spark, odd_data, jo
 
 def test_a_message_is_parsed_once_however_many_filters_use_it(spark, odd_data):
     assert plan_of(layers.reconcile_layers(spark, odd_data)).count("from_json") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [engagement.viewing_sessions, engagement.user_event_bursts, traffic.peak_concurrent_playbacks],
+    ids=lambda job: job.__name__,
+)
+def test_without_hot_keys_a_sequence_report_takes_one_shuffle(spark, odd_data, job):
+    plan = plan_of(job(spark, odd_data))
+    assert plan.count("Exchange hashpartitioning") == 1 and not re.search("Python|SinglePartition", plan)
+
+
+def test_a_utc_session_parses_times_with_a_plain_cast(spark, in_utc, odd_data):
+    assert not re.search("RLIKE|concat", plan_of(batch.batch_hourly_stats(spark, odd_data)))

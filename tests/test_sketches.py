@@ -8,7 +8,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from cinetally.periods import REPORT_PERIOD
-from cinetally.plans.sketches import approx_duration_quantiles, approx_hot_keys, approx_movie_reach, approx_rolling_reach
+from cinetally.plans.sketches import (
+    approx_duration_quantiles,
+    approx_hot_keys,
+    approx_movie_reach,
+    approx_rolling_reach,
+)
 from tests.support import at, event, rows_of, write_dataset
 
 
@@ -70,7 +75,8 @@ def test_quantiles_are_real_values_within_one_percent_of_their_rank(spark, data_
     for movie, count, *estimates in found:
         ascending = sorted(durations[movie])
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert estimate in ascending[max(math.floor((share - 0.01) * count) - 1, 0) : math.ceil((share + 0.01) * count)]
+            lowest, highest = math.floor((share - 0.01) * count), math.ceil((share + 0.01) * count)
+            assert estimate in ascending[max(lowest - 1, 0) : highest]
 
 
 def test_hot_keys_include_every_heavy_id_and_no_light_one(spark, data_dir, events):

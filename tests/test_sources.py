@@ -74,7 +74,8 @@ def test_publishing_twice_gives_every_message_a_position_of_its_own(spark, setti
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    position = "topic string, partition int, offset bigint"
+    columns = f"key binary, value binary, {position}, timestamp timestamp, timestampType int"
     messages = from_kafka_records(table(spark, [(b"1", b"{}", "views", 2, 30, NOON, 1)], columns))
     assert messages.schema == MESSAGE_SCHEMA
     assert rows_of(messages) == [(30, 2, NOON, b"1", b"{}")]

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from cinetally.config import Clock, StreamSettings
 from cinetally.equivalent_sql import sql_for
+from cinetally.plans.history import UserStatistics, start_user_statistics
 from cinetally.serving.store import ServingStore
 from cinetally.serving.tables import MOVIE_VIEWS, STREAM_TABLES, USER_ACTIVITY
 from cinetally.sources.dataset import read_history
@@ -70,7 +72,8 @@ def test_order_batching_and_crashes_do_not_change_the_window_tables(spark, setti
     second_run = run_roughly(spark, settings, windows.start_window_tables)
     assert [progress.batchId for progress in second_run.recentProgress] == [1, 2]
     for table in STREAM_TABLES:
-        assert_matches_sql(ServingStore(spark, settings).read(table.name), sql_for(getattr(windows, table.name)), odd_data)
+        stored = ServingStore(spark, settings).read(table.name)
+        assert_matches_sql(stored, sql_for(getattr(windows, table.name)), odd_data)
 
 
 def test_order_batching_and_crashes_do_not_change_the_alerts(spark, settings, odd_data):
@@ -95,7 +98,7 @@ def test_a_failed_write_fails_the_job_and_a_restart_completes_it(spark, settings
             super().update(table, rows, batch_id)
 
     with pytest.raises(StreamingQueryException, match="storage is down"):
-        run(spark, settings, lambda *context: windows.start_window_tables(*context, store=FailingStore(*context)), event(rating=3))
+        run(spark, settings, partial(windows.start_window_tables, store=FailingStore(spark, settings)), event(rating=3))
     run(spark, settings, windows.start_window_tables)
     for table in STREAM_TABLES:
         assert_rows(ServingStore(spark, settings).read(table.name).select(table.count_column), [[1]])
@@ -157,6 +160,37 @@ def test_hourly_users_are_not_counted_again_after_a_restart(spark, settings):
     assert hour.event_count == 4000 and hour.active_users == pytest.approx(3000, rel=0.05)
 
 
+def test_allowed_lateness_also_bounds_the_state_of_arrival_windows(spark, settings):
+    settings = replace(settings, stream=StreamSettings(drain=True, allowed_lateness_minutes=10))
+    run(spark, settings, monitors.start_hourly_users, event())
+    query = run(spark, settings, monitors.start_hourly_users, event(), arrived=at(hours=5))
+    assert_rows(monitors.HOURLY_USERS.read(spark, settings).select("window_start"), [[NOON], [at(hours=5)]])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_late_event_exactly_one_gap_from_two_sessions_joins_them(spark, settings):
+    run(spark, settings, playback.start_sessions, *[event(time=at(minutes=minutes)) for minutes in (-50, -30, 30, 99)])
+    run(spark, settings, playback.start_sessions, event(kind="pause"), arrived=at(days=400))
+    expected = [(1, at(minutes=-50), at(minutes=30), 4, 3), (1, at(minutes=99), at(minutes=99), 1, 1)]
+    assert_rows(playback.LIVE_SESSIONS.read(spark, settings), expected)
+
+
+def test_a_view_keeps_a_completion_that_lies_beyond_a_later_batchs_reach(spark, settings):
+    start = playback.start_view_completions
+    run(spark, settings, start, event(), event(kind="complete", time=at(hours=4)))
+    run(spark, settings, start, event(time=at(hours=-3)))
+    matches = playback.VIEW_COMPLETIONS.read(spark, settings).select("view_time", "complete_time")
+    assert_rows(matches, [(NOON, at(hours=4)), (at(hours=-3), None)])
+
+
+def test_user_totals_count_the_history_and_a_replayed_batch_once(spark, settings):
+    start = partial(start_user_statistics, history=frame(spark, [event(duration=30)]))
+    run(spark, settings, start, event(duration=60))
+    forget_last_commit(settings)
+    run(spark, settings, start, event(2))
+    assert_rows(UserStatistics(spark, settings).read(), [(1, 2, 2, 45.0), (2, 1, 1, None)])
+
+
 def test_messages_without_an_event_id_are_set_aside(spark, settings):
     run(spark, settings, ingest.start_deduplication, event(), event(), event(event_id=None), None)
     assert ingest.UNIQUE_EVENTS.read(spark, settings).count() == 1
@@ -185,4 +219,6 @@ def test_the_folder_watcher_loads_each_file_once(spark, settings):
         (landing / name).write_text(as_json(event()) + "\n\n")
         query = run(spark, settings, ingest.start_file_loading)
         assert sum(progress.numInputRows for progress in query.recentProgress) == 1
-    assert_rows(ingest.LANDED_EVENTS.read(spark, settings).select("source_file"), [["first.json"], ["first again.json"]])
+    loaded = ingest.LANDED_EVENTS.read(spark, settings)
+    assert_rows(loaded.select("source_file"), [["first.json"], ["first again.json"]])
+    assert_rows(ingest.loaded_by_date(spark, settings), [(NOON.date(), 2, 2, NOON, NOON)])

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinetally.serving import update_log
@@ -21,6 +22,10 @@ def write(log, batch_id, *rows):
     log.write(table(log.spark, padded, f"{COLUMNS}, deleted boolean"), batch_id)
 
 
+def keys(log, *values):
+    return table(log.spark, [[value] for value in values], "key int")
+
+
 def folders_read(rows):
     return {Path(name).parent.name for name in rows.inputFiles()}
 
@@ -30,8 +35,10 @@ def test_later_batches_insert_replace_and_remove(log):
     write(log, 0, (1, "a"), (2, "b"), (None, "c"), (4, "d"))
     write(log, 1, (1, None), (2,), (None, "C"), (3, "new"))
     assert_rows(log.read(), [(1, None), (None, "C"), (3, "new"), (4, "d")])
-    assert_rows(log.read(before=1), [(1, "a"), (2, "b"), (None, "c"), (4, "d")])
-    assert_rows(log.read(touched=table(log.spark, [[None], [2], [4], [4]], "key int")), [(None, "C"), (4, "d")])
+    touched = keys(log, None, 2, 4, 4)
+    assert_rows(log.read_touched(keys(log, None, 1, 2, 3, 4), before=1), [(1, "a"), (2, "b"), (None, "c"), (4, "d")])
+    assert_rows(log.read_touched(touched, before=2), [(None, "C"), (4, "d")])
+    assert_rows(log.read_touched(touched, before=2, within=F.col("key") > 1), [(4, "d")])
 
 
 def test_a_repeated_batch_changes_nothing(log):
@@ -46,13 +53,15 @@ def test_unfinished_batches_and_compactions_are_invisible(log):
     write(log, 1, (1, "c"))
     for name in ("updates_2_2", "compacted_0_1"):
         half = table(log.spark, [(1, "half", 2, 1, False)], log.stored_schema.toDDL())
-        half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{log.folder.uri}/{name}")
+        unmarked = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        unmarked.parquet(f"{log.folder.uri}/{name}")
     assert log.last_batch() == 1
     assert_rows(log.read(), [(1, "c"), (2, "b")])
 
 
 def test_compaction_shrinks_a_loaded_log_without_disturbing_readers(log):
-    log.load(table(log.spark, [(1, "a", 10), (1, "c", 30), (1, "b", 20), (None, "x", 20)], f"{COLUMNS}, batch_id bigint"))
+    updates = [(1, "a", 10), (1, "c", 30), (1, "b", 20), (None, "x", 20)]
+    log.load(table(log.spark, updates, f"{COLUMNS}, batch_id bigint"))
     opened_before = log.read_versions()
     log.compact()
     assert folders_read(log.read()) == {"compacted_10_30"}
@@ -70,5 +79,5 @@ def test_a_long_run_compacts_itself_and_removes_only_its_own_folders(log, monkey
 
     assert folders_read(restarted.read()) == {"compacted_0_3", "compacted_4_5", "updates_6_6"}
     assert_rows(restarted.read(), [(0, "first"), (1, "6")])
-    assert_rows(restarted.read(before=6), [(0, "first"), (1, "4")])
+    assert_rows(restarted.read_touched(keys(log, 0, 1, 9), before=6), [(0, "first"), (1, "4")])
     assert "updates_0_0" in log.folder.names() and "updates_1_1" not in log.folder.names()
