@@ -67,3 +67,7 @@ def utc_weekday(time: Column | str) -> Column:
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
+
+
+def shifted(time: Column | str, micros: int) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros)

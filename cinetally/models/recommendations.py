@@ -1,9 +1,9 @@
 """Item-to-item recommendations.
 
-The model gives each movie a short list of neighbours: those that its viewers watch most in excess of
-everybody else. A user's score for a movie is the sum of these excesses over the movies they viewed.
-Popularity ranks all remaining movies, so everyone gets a full list without being paired with the whole
-catalogue.
+The model is a set of association rules: a movie leads to every other that its viewers watch clearly more
+often than everybody else, with that excess as the weight. A user's score for a movie is the sum of the
+weights from the movies they viewed. Popularity ranks all movies that no rule reaches, so everyone gets a
+full list without being paired with the whole catalogue.
 """
 
 from datetime import datetime
@@ -17,7 +17,7 @@ from cinetally.operators.cooccurrence import Audiences, both_ways
 from cinetally.operators.joins import join_lookup
 from cinetally.operators.ranking import highest_first, top_per_group, with_place
 from cinetally.periods import TRAINING_PERIOD
-from cinetally.plans.audiences import audiences_of
+from cinetally.plans.audiences import MIN_SHARED_VIEWERS, audiences_of
 from cinetally.registry import dataset_job
 from cinetally.session import task_count
 from cinetally.sources.dataset import read_history
@@ -25,11 +25,11 @@ from cinetally.sources.files import replace_parquet
 from cinetally.workspace import materialize
 
 RECOMMENDATIONS = 10
-NEIGHBOURS_PER_MOVIE = 30
-MIN_SHARED_VIEWERS = 2
+# A rule needs this share of a movie's viewers, over and above the other movie's share of all users.
+MIN_EXCESS = 0.08
 # Added to a movie's audience, so that what two or three viewers happen to share counts for little.
 AUDIENCE_DAMPING = 10
-# Small enough that popularity only orders the movies that the neighbours leave tied.
+# Small enough that popularity only orders the movies that the rules leave tied.
 POPULARITY_WEIGHT = 1e-6
 # Up to this catalogue size, even a user who has seen everything is scored comfortably by one task.
 SMALL_CATALOGUE = 100_000
@@ -71,13 +71,12 @@ def _offers(audiences: Audiences) -> DataFrame:
     users = max(audiences.user_count, 1)
     pairs = both_ways(audiences.with_sizes(audiences.pairs(MIN_SHARED_VIEWERS), "a", "b"))
     excess = F.col("shared") / (F.col("viewers_a") + AUDIENCE_DAMPING) - F.col("viewers_b") / users
-    related = pairs.withColumn("weight", excess).where(F.col("weight") > 0)
-    neighbours = top_per_group(related, ["movie_a"], highest_first("weight", "movie_b"), NEIGHBOURS_PER_MOVIE)
+    rules = pairs.withColumn("weight", excess).where(F.col("weight") >= MIN_EXCESS)
     popular = with_place(audiences.sizes, highest_first("viewers", "movie_id"))
     popularity = (F.col("viewers") / users * POPULARITY_WEIGHT).alias("weight")
     itself = audiences.sizes.select(*_prompt(F.col("movie_id"), by_place=False), "movie_id")
     return (
-        neighbours.select(*_prompt(F.col("movie_a"), by_place=False), F.col("movie_b").alias("movie_id"), "weight")
+        rules.select(*_prompt(F.col("movie_a"), by_place=False), F.col("movie_b").alias("movie_id"), "weight")
         .unionByName(popular.select(*_prompt(F.col("place"), by_place=True), "movie_id", popularity))
         .unionByName(itself, allowMissingColumns=True)
     )

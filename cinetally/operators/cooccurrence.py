@@ -1,31 +1,28 @@
-"""Exact counts of the users that two or three movies share, as a blocked sparse matrix product.
-
-Joining views to themselves by user makes a row for every pair of movies of every user, and a single
-account that has seen everything keeps one task busy with all of them. Here the catalogue is cut into
-*blocks* and the users into *shards*. A user's movies travel as one short array per block, and each
-task multiplies two blocks for one shard, which is a *tile*. A tile's input, memory and output are
-bounded whatever the skew, and only its totals leave the task.
-"""
+"""The audiences of movies, and exact counts of the users that two or three of them share."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.events import evaluated_once
 from cinetally.operators.joins import join_lookup
+from cinetally.operators.pair_counts import count_pairs
 from cinetally.session import task_count
 from cinetally.workspace import materialize
 
-# A tile's counters take 8 MB, and the movie ids on either side of it 16 MB.
-MOVIES_PER_BLOCK = 1024
-VIEWS_PER_TILE = 4_000_000
-# Tiles are dealt out by hash, which is more even over more partitions than there are cores.
-_PARTITIONS_PER_TASK = 3
+# No array holds more of a user's movies than about this many.
+MOVIES_PER_BLOCK = 1 << 16
+# A task needs about 30 bytes of memory for each view in its shard.
+VIEWS_PER_SHARD = 10_000_000
+_STRIPES_PER_FULL_SHARD = 64
+# An account is a giant if its pairs of movies outnumber everybody's views by this factor.
+_GIANT_PAIRS_PER_VIEW = 100
+# A movie's giants are kept as the bits of one bigint.
+_GIANT_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -37,31 +34,52 @@ class Audiences:
     view_count: int
     movie_count: int
     movies_per_block: int = MOVIES_PER_BLOCK
-    views_per_tile: int = VIEWS_PER_TILE
+    views_per_shard: int = VIEWS_PER_SHARD
 
     @classmethod
     def of(cls, views: DataFrame) -> "Audiences":
         """Store the distinct pairs of non-null `user_id` and `movie_id`."""
         views = materialize(views.select("user_id", "movie_id").distinct(), "audiences")
         sizes = materialize(views.groupBy("movie_id").agg(F.count("*").alias("viewers")), "audience-sizes")
-        return cls(views, sizes, *_views_and_movies(sizes))
+        view_count, movie_count = sizes.agg(F.zeroifnull(F.sum("viewers")), F.count("*")).first()
+        return cls(views, sizes, view_count, movie_count)
 
     @cached_property
     def user_count(self) -> int:
         return self.views.select("user_id").distinct().count()
 
+    @property
+    def blocks(self) -> int:
+        return _parts(self.movie_count, self.movies_per_block)
+
+    def block(self) -> Column:
+        """The `block` of a row's `movie_id`."""
+        return F.pmod(F.hash("movie_id"), F.lit(self.blocks)).alias("block")
+
     def with_sizes(self, rows: DataFrame, *sides: str) -> DataFrame:
         """For each side, such as "a", add the audience size of `movie_a` as `viewers_a`."""
-        for side in sides:
-            sizes = self.sizes.toDF(f"movie_{side}", f"viewers_{side}")
-            rows = join_lookup(rows, sizes, [f"movie_{side}"], "left", self.movie_count)
-        return rows
+        return self._with_movie_column(rows, self.sizes, "viewers", sides)
 
     def pairs(self, min_shared: int) -> DataFrame:
-        """`movie_a` < `movie_b` and their `shared` viewers, wherever these reach `min_shared`."""
-        lists, shards = self._movie_lists(self.sizes.where(F.col("viewers") >= min_shared))
-        counted = _count_pairs(lists.withColumns({"anchor": F.lit(0), "shards": F.lit(shards)}), min_shared)
-        return counted.drop("anchor").toDF("movie_a", "movie_b", "shared")
+        """`movie_a` < `movie_b` and their `shared` viewers, wherever these reach `min_shared`.
+
+        An account that has seen most of a large catalogue has more pairs than all others together. Fewer
+        than `min_shared` such giants make no result by themselves, so only the others' pairs are counted,
+        and the giants are then added to those that they have seen.
+        """
+        giants = self._giants(at_most=min(min_shared - 1, _GIANT_BITS))
+        if not giants:
+            return self._pairs_among(self.views, min_shared)
+        is_giant = F.col("user_id").isin(*giants)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.array_position(F.lit(giants), F.col("user_id")))
+        seen_by = self.views.where(is_giant).groupBy("movie_id").agg(F.bit_or(bit).alias("giants"))
+        shared_giants = F.bit_count(F.zeroifnull(F.col("giants_a").bitwiseAND(F.col("giants_b"))))
+        pairs = self._pairs_among(self.views.where(~is_giant), min_shared - len(giants))
+        return (
+            self._with_movie_column(pairs, seen_by, "giants", "ab")
+            .select("movie_a", "movie_b", (F.col("shared") + shared_giants).alias("shared"))
+            .where(F.col("shared") >= min_shared)
+        )
 
     def triples(self, pairs: DataFrame, min_shared: int) -> DataFrame:
         """`movie_a` < `movie_b` < `movie_c` and their `shared` viewers, given the stored `pairs`.
@@ -73,110 +91,57 @@ class Audiences:
         links = both_ways(self.with_sizes(pairs, "a", "b"))
         links = links.where(F.array("viewers_a", "movie_a") < F.array("viewers_b", "movie_b"))
         links = materialize(links.withColumnsRenamed({"movie_a": "anchor", "movie_b": "movie_id"}), "anchor-links")
-        wanted = links.select("movie_id", F.col("viewers_b").alias("viewers")).distinct()
-        whole_lists, shards = self._movie_lists(wanted)
-        own_shards = F.ceil(F.col("viewers_a") / max(self.user_count, 1) * shards).alias("shards")
-        partners = links.groupBy("anchor", own_shards, self._block(wanted.count())).agg(
-            F.collect_list("movie_id").alias("partners")
-        )
+        partners = links.groupBy("anchor", self.block()).agg(F.collect_list("movie_id").alias("partners"))
+        anchors = links.groupBy("anchor").agg(F.ceil(F.sum("shared") / self.views_per_shard).alias("shards"))
 
-        anchors, views = links.select("anchor").distinct(), self.views.withColumnRenamed("movie_id", "anchor")
-        viewers = join_lookup(views, anchors, ["anchor"], "left_semi", self.movie_count)
+        viewers = self.views.withColumnRenamed("movie_id", "anchor")
+        viewers = join_lookup(viewers, anchors, ["anchor"], lookup_rows=self.movie_count)
         viewers = viewers.repartition(task_count(pairs.sparkSession), "anchor", "user_id")
+        whole_lists = materialize(self._movie_lists(self.views, links.select("movie_id").distinct()), "movie-lists")
         lists = (
             join_lookup(join_lookup(viewers, whole_lists, ["user_id"]), partners, ["anchor", "block"])
-            .select("anchor", "shards", "user_id", "block", F.array_intersect("movies", "partners").alias("movies"))
+            .withColumn("movies", evaluated_once(F.array_intersect("movies", "partners")))
+            .drop("partners")
             .where(F.size("movies") > 0)
         )
         members = F.sort_array(F.array("anchor", "low", "high"))
         ascending = [members[index].alias(f"movie_{side}") for index, side in enumerate("abc")]
-        return _count_pairs(lists, min_shared).select(*ascending, "shared")
-
-    def _movie_lists(self, wanted: DataFrame) -> tuple[DataFrame, int]:
-        """Per user and block, the ascending `movies` viewed among the wanted; and the shards that they need."""
-        view_count, movie_count = _views_and_movies(wanted)
-        lists = (
-            join_lookup(self.views, wanted.select("movie_id"), ["movie_id"], "left_semi", movie_count)
-            .groupBy("user_id", self._block(movie_count))
+        return count_pairs(lists, min_shared, self.blocks).select(*ascending, "shared")
+
+    def _giants(self, at_most: int) -> list[int]:
+        giant_size = math.isqrt(2 * _GIANT_PAIRS_PER_VIEW * self.view_count)
+        if self.movie_count <= giant_size:
+            return []
+        giants = self.views.groupBy("user_id").count().where(F.col("count") > giant_size)
+        return [giant.user_id for giant in giants.orderBy(F.desc("count")).take(at_most)]
+
+    def _pairs_among(self, views: DataFrame, min_shared: int) -> DataFrame:
+        shards = _parts(self.view_count, self.views_per_shard)
+        worthwhile_stripes = _parts(self.view_count * _STRIPES_PER_FULL_SHARD, shards * self.views_per_shard)
+        stripes = min(worthwhile_stripes, _parts(task_count(views.sparkSession), shards))
+        lists = self._movie_lists(views, self.sizes.where(F.col("viewers") >= min_shared).select("movie_id"))
+        lists = lists.withColumns({"anchor": F.lit(0), "shards": F.lit(shards)})
+        return count_pairs(lists, min_shared, self.blocks, stripes).drop("anchor").toDF("movie_a", "movie_b", "shared")
+
+    def _movie_lists(self, views: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Per user and block, the ascending `movies` that the user viewed among the wanted ones."""
+        return (
+            join_lookup(views, wanted, ["movie_id"], "left_semi", self.movie_count)
+            .groupBy("user_id", self.block())
             .agg(F.sort_array(F.collect_list("movie_id")).alias("movies"))
         )
-        return lists, _parts(view_count, _parts(movie_count, self.movies_per_block) * self.views_per_tile)
-
-    def _block(self, movie_count: int) -> Column:
-        return movie_block(movie_count, self.movies_per_block)
-
 
-def movie_block(movie_count: int, movies_per_block: int) -> Column:
-    """The `block` of a row's `movie_id` when that many movies are cut into blocks of about that size."""
-    return F.pmod(F.hash("movie_id"), F.lit(_parts(movie_count, movies_per_block))).alias("block")
+    def _with_movie_column(self, rows: DataFrame, movies: DataFrame, column: str, sides: Iterable[str]) -> DataFrame:
+        for side in sides:
+            lookup = movies.select("movie_id", column).toDF(f"movie_{side}", f"{column}_{side}")
+            rows = join_lookup(rows, lookup, [f"movie_{side}"], "left", self.movie_count)
+        return rows
 
 
 def _parts(total: int, part_size: int) -> int:
     return max(1, math.ceil(total / part_size))
 
 
-def _views_and_movies(sizes: DataFrame) -> tuple[int, int]:
-    return tuple(sizes.agg(F.zeroifnull(F.sum("viewers")), F.count("*")).first())
-
-
-def _count_pairs(lists: DataFrame, min_shared: int) -> DataFrame:
-    """Per `anchor`, the number of users that have both `low` and `high` in their lists."""
-    left = lists.withColumnsRenamed({"block": "left_block", "movies": "left"})
-    right = lists.select("anchor", "user_id", F.col("block").alias("right_block"), F.col("movies").alias("right"))
-    tile = ["anchor", "left_block", "right_block", "shard"]
-    tiles = (
-        left.join(right.hint("merge"), ["anchor", "user_id"])
-        .where(F.col("left_block") <= F.col("right_block"))
-        .withColumn("shard", F.pmod(F.xxhash64("user_id"), "shards"))
-        .select(*tile, "shards", "left", "right")
-        .repartition(task_count(lists.sparkSession) * _PARTITIONS_PER_TASK, *tile)
-    )
-    return (
-        tiles.groupBy(*tile)
-        .applyInArrow(_tile_counter(min_shared), "anchor int, low int, high int, shared bigint")
-        .groupBy("anchor", "low", "high")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-
-
-def _tile_counter(min_shared: int) -> Callable[[pa.Table], pa.Table]:
-    """Gustavson's row-by-row product of one tile. As a closure it needs no package on executors."""
-
-    def count_tile(tile: pa.Table) -> pa.Table:
-        left, right = tile["left"].combine_chunks(), tile["right"].combine_chunks()
-        left_ids, user_of = left.flatten().to_numpy(), left.value_parent_indices().to_numpy()
-        right_movies, right_codes = np.unique(right.flatten().to_numpy(), return_inverse=True)
-
-        # Each left entry meets one range of right entries: those of its user, or only the later
-        # ones where a block meets itself.
-        lengths = right.value_lengths().to_numpy()
-        stops = np.cumsum(lengths)[user_of]
-        on_diagonal = tile["left_block"][0] == tile["right_block"][0]
-        widths = stops - np.arange(1, len(left_ids) + 1) if on_diagonal else lengths[user_of]
-
-        by_movie = np.argsort(left_ids)
-        left_movies, firsts = np.unique(left_ids[by_movie], return_index=True)
-        counts = np.zeros((len(left_movies), len(right_movies)), np.int64)
-        for row, entries in zip(counts, np.split(by_movie, firsts[1:])):
-            met = widths[entries]
-            partners = np.repeat(stops[entries] - np.cumsum(met), met) + np.arange(met.sum())
-            row += np.bincount(right_codes[partners], minlength=len(row))
-
-        # Counts that no other shard adds to are final, and the small ones can stay here.
-        rows, columns = np.nonzero(counts >= (min_shared if tile["shards"][0].as_py() == 1 else 1))
-        return pa.table(
-            {
-                "anchor": pa.repeat(tile["anchor"][0], len(rows)),
-                "low": np.minimum(left_movies[rows], right_movies[columns]),
-                "high": np.maximum(left_movies[rows], right_movies[columns]),
-                "shared": counts[rows, columns],
-            }
-        )
-
-    return count_tile
-
-
 def jaccard(shared: str, size_a: str, size_b: str) -> Column:
     """The members of both sets as a share of the members of either."""
     return F.col(shared) / (F.col(size_a) + F.col(size_b) - F.col(shared))

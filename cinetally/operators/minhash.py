@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.numbers import fingerprint
-from cinetally.operators.cooccurrence import Audiences, jaccard, movie_block
+from cinetally.operators.cooccurrence import Audiences, jaccard
 from cinetally.operators.joins import join_lookup, join_salted
 from cinetally.session import task_count
 from cinetally.workspace import materialize
@@ -25,8 +25,6 @@ from cinetally.workspace import materialize
 MISS_RATE = 0.01
 # A set meets fewer others than this in a bucket before the bucket is split further.
 CROWDED_BUCKET = 128
-# A larger catalogue is cut into blocks, so that no array holds more of a user's movies than this.
-MOVIES_PER_ARRAY = 1 << 16
 
 # Three movies name a bucket for this many sets; each further one makes chance meetings this much rarer.
 _SETS_FOR_THREE_MOVIES = 500_000
@@ -36,27 +34,21 @@ _TRAITS = ("set", "size", *_BITMAP_WORDS)
 _ROUNDING = 1e-9
 
 
-def similar_users(
-    audiences: Audiences,
-    min_movies: int,
-    threshold: float,
-    crowded: int = CROWDED_BUCKET,
-    movies_per_array: int = MOVIES_PER_ARRAY,
-) -> DataFrame:
+def similar_users(audiences: Audiences, min_movies: int, threshold: float, crowded: int = CROWDED_BUCKET) -> DataFrame:
     """`user_a` < `user_b`, their `shared` movies and their Jaccard `similarity` of `threshold` or more."""
     users = _with_sets(audiences, min_movies)
     user_count = users.count()
     sets = users.where(F.col("user_id") == F.col("set"))
     members = join_lookup(audiences.views, sets, ["user_id"], lookup_rows=user_count)
     lists = materialize(
-        members.select("*", movie_block(audiences.movie_count, movies_per_array))
+        members.select("*", audiences.block())
         .repartition(task_count(users.sparkSession), "set", "block")
         .groupBy(*_TRAITS, "block")
         .agg(F.collect_list("movie_id").alias("movies")),
         "movie-sets",
     )
     depth, bands = banding(user_count, min_movies, threshold)
-    buckets = _buckets(lists, depth, bands, in_blocks=audiences.movie_count > movies_per_array)
+    buckets = _buckets(lists, depth, bands, in_blocks=audiences.blocks > 1)
     candidates = _candidates(buckets, members, audiences, threshold, crowded)
     similar = _verified(candidates, lists).where(F.col("similarity") >= threshold)
     copies = sets.where(F.col("copies") > 1).select("set", "set", "size", F.lit(1.0))

@@ -1,11 +1,12 @@
 """Turn events into the rows of serving tables: one table by itself, or several in a single pass."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.clock import MINUTE, parse_time, slot_start, utc_hour
+from cinetally.functions.clock import MINUTE, parse_time, shifted, slot_start, utc_hour
 from cinetally.serving.tables import ServingTable
 
 
@@ -43,7 +44,10 @@ def summarise_together(
 
 def table_rows(summary: DataFrame, table: ServingTable) -> DataFrame:
     """One table's share of `summarise_together`, under the table's own columns."""
-    return summary.where(F.col("table_name") == table.name).select(
+    rows = summary.where(F.col("table_number") == _number(table))
+    if table.window_minutes:
+        rows = rows.withColumn("window_start", shifted("window_end", -table.window_minutes * MINUTE))
+    return rows.select(
         *table.window_columns,
         F.col(_key_slot(table)).alias(table.key),
         *[F.col(measure.name).alias(column) for column, measure in table.measures.items()],
@@ -59,12 +63,16 @@ def _key_slot(table: ServingTable) -> str:
     return f"{table.key_type.typeName()}_key"
 
 
+def _number(table: ServingTable) -> int:
+    """What stands for the table in the shuffle and in the saved state, where its name would be most of a row."""
+    return zlib.crc32(table.name.encode())
+
+
 def _address(table: ServingTable, tables: Sequence[ServingTable], clock: str | None) -> Column:
-    fields = {"table_name": F.lit(table.name)}
-    fields.update({_key_slot(other): F.lit(None).cast(other.key_type) for other in tables})
-    fields[_key_slot(table)] = F.col(table.key)
+    fields = {"table_number": F.lit(_number(table)).cast("bigint")}
     if clock:
         length = table.window_minutes * MINUTE
-        fields["window_start"] = slot_start(clock, length)
-        fields["window_end"] = F.timestamp_micros(F.unix_micros(fields["window_start"]) + length)
+        fields["window_end"] = shifted(slot_start(clock, length), length)
+    fields |= {_key_slot(other): F.lit(None).cast(other.key_type) for other in tables}
+    fields[_key_slot(table)] = F.col(table.key)
     return F.struct(*[value.alias(name) for name, value in fields.items()])

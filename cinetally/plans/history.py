@@ -201,7 +201,7 @@ class DailyViews:
         """Add the distinct views in `lines` whose ids `history` has never seen."""
         uploads = materialize(_identified(decode_lines(lines, VIEWS)).select(*_ID, *_VALUES), "uploads")
         unseen = join_salted(uploads, _known_ids(history, uploads), _ID, "left_anti")
-        unseen = materialize(unseen.select(*EVENT_COLUMNS), "unseen-views")
+        unseen = materialize(unseen.select(*EVENT_COLUMNS).distinct(), "unseen-views")
         unseen.write.parquet(self.late_folder, mode="append")
 
         late = self._counted(read_parquet(self.spark, EVENT_SCHEMA, self.late_folder).distinct())

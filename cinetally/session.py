@@ -1,7 +1,7 @@
 """Spark session settings. No result depends on them; they make the jobs faster or sturdier."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,16 +22,24 @@ def build_session(app_name: str, options: Mapping[str, str] | None = None) -> Sp
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those options that the session has left unset."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply the options for the duration of the block."""
+    earlier = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_configured(spark: SparkSession, options: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like `configured`, for those of the options that the session has left unset."""
+    return configured(spark, {name: value for name, value in options.items() if spark.conf.get(name, None) is None})
 
 
 def task_count(spark: SparkSession) -> int:
@@ -39,5 +47,5 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes tasks by input bytes, and would squeeze such a step into too few.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(shuffle_partitions or 0))

@@ -86,7 +86,7 @@ def start_deduplication(spark: SparkSession, settings: Settings) -> list[Streami
 
     def append_new(changed: DataFrame, batch_id: int) -> None:
         folder = f"{settings.table_folder(UNIQUE_EVENTS.name)}/batch_id={batch_id}"
-        changed.where("is_new").drop("is_new").write.parquet(folder, mode="overwrite")
+        job.in_few_files(changed.where("is_new").drop("is_new")).write.parquet(folder, mode="overwrite")
 
     aside = StreamJob(spark, settings, UNIDENTIFIED_MESSAGES.name)
     return [

@@ -12,7 +12,7 @@ from cinetally.config import Clock, Settings, StreamSettings, scratch_settings
 from cinetally.functions.codec import decode_messages
 from cinetally.functions.selections import Selection
 from cinetally.serving.update_log import UpdateLog
-from cinetally.session import task_count, unless_configured
+from cinetally.session import configured, task_count, unless_configured
 from cinetally.sources.dataset import recorded_topic
 from cinetally.sources.files import Folder, read_if_present
 
@@ -94,10 +94,19 @@ class StreamJob:
 
     def upsert_into(self, rows: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Store the rows that each batch of an aggregation changes, in place of their earlier values."""
-        return self.on_each_batch(rows, table.log(self.spark, self.settings).write, reads_once=True)
+        log = table.log(self.spark, self.settings)
+
+        def store(changed: DataFrame, batch_id: int) -> None:
+            log.write(self.in_few_files(changed), batch_id)
+
+        return self.on_each_batch(rows, store, reads_once=True)
+
+    def in_few_files(self, changed: DataFrame) -> DataFrame:
+        """A running job's batches are small, and would otherwise leave a file for each partition of its state."""
+        return changed if self.settings.stream.drain else changed.hint("rebalance")
 
     def on_each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], object], reads_once: bool = False
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], reads_once: bool = False
     ) -> StreamingQuery:
         """Hand each batch's new or changed rows to `apply`, which must tolerate a repeated batch.
 
@@ -106,7 +115,9 @@ class StreamJob:
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with nullcontext() if reads_once else _cached(batch):
+            # A stateful stream turns adaptive execution off, but what follows here is an ordinary batch plan.
+            adaptive = configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
+            with adaptive, nullcontext() if reads_once else _cached(batch):
                 apply(batch, batch_id)
 
         return self._start(rows.writeStream.outputMode("update").foreachBatch(handle))

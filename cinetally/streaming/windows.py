@@ -50,7 +50,7 @@ def start_window_tables(
 
     def update_tables(changed: DataFrame, batch_id: int) -> None:
         for table in tables:
-            store.update(table, table_rows(changed, table), batch_id)
+            store.update(table, job.in_few_files(table_rows(changed, table)), batch_id)
 
     summary = summarise_together(events, tables, clock, lateness)
     return job.on_each_batch(summary, update_tables, reads_once=len(tables) == 1)

@@ -8,10 +8,20 @@ from pyspark.sql import SparkSession
 from cinetally.config import Settings, StreamSettings, scratch_settings
 from cinetally.operators.joins import BROADCAST_BYTES_SETTING
 from cinetally.operators.skew import ROWS_PER_LANE_SETTING
-from cinetally.session import unless_configured
+from cinetally.session import configured, unless_configured
 from cinetally.sources.topic import EARLIEST, FolderTopic
 from tests.odd_data import write_odd_dataset
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -25,7 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.maxMetadataStringLength", "1000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_START)
         .config("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()
@@ -65,10 +75,8 @@ def settings(spark: SparkSession, tmp_path: Path) -> Settings:
 @pytest.fixture
 def in_utc(spark: SparkSession) -> Iterator[None]:
     """Switch the session to the zone of a usual installation, in which times are parsed the quick way."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", zone)
+    with configured(spark, {"spark.sql.session.timeZone": "UTC"}):
+        yield
 
 
 @pytest.fixture

@@ -69,7 +69,10 @@ def deliver(topic_folder: str, messages: Iterable[dict]) -> None:
     """Add one file of messages to a folder topic."""
     folder = Path(topic_folder)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(messages, MESSAGE_SCHEMA), folder / f"{len(list(folder.iterdir())):04}.parquet")
+    # A running stream must not see the file before it is complete.
+    hidden = folder / "_incoming"
+    pq.write_table(arrow_table(messages, MESSAGE_SCHEMA), hidden)
+    hidden.rename(folder / f"{len(list(folder.iterdir())):04}.parquet")
 
 
 def rows_of(result: DataFrame) -> list[tuple]:

@@ -11,7 +11,7 @@ import pytest
 from cinetally.operators.minhash import MISS_RATE, banding, similar_users
 from cinetally.plans.audiences import approx_similar_viewers, audiences_of, movie_clusters
 from cinetally.workspace import materialize
-from tests.support import assert_rows, event, frame, rows_of, run_sql
+from tests.support import assert_rows, event, frame, plan_of, rows_of, run_sql
 
 
 def audiences(spark, movies_by_user):
@@ -35,7 +35,7 @@ def test_pairs_and_triples_are_exact_across_blocks_and_shards(spark, request, si
     pick = random.Random(1)
     catalogue = [-(2**31), 0, 2**31 - 1, *pick.sample(range(10**5), 15)]
     viewed = {user: pick.sample(catalogue, pick.randint(1, 8)) for user in range(1, 40)} | {0: catalogue}
-    tiled = replace(audiences(spark, viewed), movies_per_block=6, views_per_tile=15)
+    tiled = replace(audiences(spark, viewed), movies_per_block=6, views_per_shard=50)
 
     def counted(members):
         sets = Counter(movies for seen in viewed.values() for movies in combinations(sorted(seen), members))
@@ -46,6 +46,17 @@ def test_pairs_and_triples_are_exact_across_blocks_and_shards(spark, request, si
     assert_rows(tiled.triples(pairs, 3), counted(3))
 
 
+def test_accounts_that_saw_a_whole_large_catalogue_count_like_any_other(spark):
+    pick = random.Random(3)
+    giants = {-1: set(range(3000)), -2: set(range(0, 5000, 2))}
+    viewed = {user: set(pick.sample([*range(12), 4000, 6000], 4)) for user in range(25)}
+    seen_together = {pair for movies in viewed.values() for pair in combinations(sorted(movies), 2)}
+    shared = {pair: sum(movies.issuperset(pair) for movies in (viewed | giants).values()) for pair in seen_together}
+    pairs = audiences(spark, viewed | giants).pairs(3)
+    assert "giants" in plan_of(pairs)
+    assert_rows(pairs, [(*pair, count) for pair, count in shared.items() if count >= 3])
+
+
 def test_clusters_follow_chains_and_need_a_quarter_of_the_audience(spark):
     chained = {9: range(6), 5: range(3, 12), 7: range(9, 13)}
     viewers = chained | {2: range(20, 26), 3: range(23, 33), 4: range(40, 42), 6: range(40, 42)}
@@ -60,8 +71,8 @@ def test_blockbusters_and_copied_accounts_lose_no_similar_pair(spark, request, s
     pick = random.Random(2)
     viewed = {user: {*range(6), *pick.sample(range(6, 70), pick.randint(3, 7))} for user in range(150)}
     viewed |= {user: viewed[0] | {99} for user in range(-12, 0)} | {500: set(range(70))}
-    found = similar_users(audiences(spark, viewed), 10, 0.5, crowded=4, movies_per_array=30)
-    assert_finds_similar(rows_of(found), viewed)
+    tiled = replace(audiences(spark, viewed), movies_per_block=30)
+    assert_finds_similar(rows_of(similar_users(tiled, 10, 0.5, crowded=4)), viewed)
 
 
 def test_pairs_exactly_on_the_threshold_are_found_at_every_size(spark):

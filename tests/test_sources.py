@@ -37,6 +37,13 @@ def test_landing_keeps_lines_as_they_are_and_adds_only_new_files(spark, settings
     assert_rows(numbered, [(line["file_name"], line["line_no"], line["line_text"]) for line in first + second])
 
 
+def test_files_land_once_even_under_names_that_no_folder_could_have(spark, settings):
+    lines = [line for name in ("", "../..", "再" * 80, "再" * 81) for line in file_lines(name, [event()])]
+    for _ in range(2):
+        land_lines(frame(spark, lines, LINE_SCHEMA), settings.landing_folder)
+    assert_rows(read_numbered_lines(spark, settings.landing_folder).select("line_no"), [[1]] * 4)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     texts = [f"line {number}" * (number % 4) for number in range(1, 500)]
     (tmp_path / "a b+c.json").write_text("\n".join(texts))

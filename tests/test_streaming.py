@@ -104,6 +104,19 @@ def test_a_failed_write_fails_the_job_and_a_restart_completes_it(spark, settings
         assert_rows(ServingStore(spark, settings).read(table.name).select(table.count_column), [[1]])
 
 
+def test_a_running_job_keeps_its_tables_current_with_one_file_per_small_batch(spark, settings):
+    query = windows.start_window_tables(spark, replace(settings, stream=StreamSettings(trigger_seconds=1)))
+    try:
+        for batches in (1, 2):
+            deliver(settings.topic.folder, [message(100 * batches + user, event(user)) for user in range(40)])
+            query.processAllAvailable()
+            activity = ServingStore(spark, settings).read(USER_ACTIVITY.name)
+            assert_rows(activity.select("user_id", "activity_count"), [(user, batches) for user in range(40)])
+            assert len(activity.inputFiles()) == batches
+    finally:
+        query.stop()
+
+
 def test_one_failing_query_stops_the_others(spark, settings):
     def fail(batch, batch_id):
         raise OSError("storage is down")
