@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.clock import DAY, MINUTE, floor_div, slot_number, utc_hour
-from cinetally.functions.events import has, is_type, is_view, timed
+from cinetally.functions.events import has, is_type, is_view, timed, with_time
 from cinetally.registry import dataset_job
 from cinetally.sources.dataset import read_history
 from cinetally.workspace import materialize
@@ -77,19 +77,21 @@ def _account_features(events: DataFrame) -> DataFrame:
         "movies": F.count_distinct("movie_id"),
     }
     slots = (
-        timed(events.where(has("user_id")))
+        with_time(events.where(has("user_id")))
         .groupBy("user_id", slot_number("event_ts", _SLOT).alias("slot"))
         .agg(*[tally.alias(name) for name, tally in tallies.items()])
     )
-    active_days = F.count_distinct(floor_div(F.col("slot"), DAY // _SLOT))
+    # Events without a time lie in the null slot. They add to an account's volume but say nothing of its pace.
+    active_days = F.greatest(F.count_distinct(floor_div(F.col("slot"), DAY // _SLOT)), F.lit(1))
+    busiest_slot = F.max(F.when(has("slot"), F.col("events")).otherwise(1))
     features = {
         "event_count": F.sum("events"),
         "volume": F.log(F.sum("events")),
-        "burst_size": F.log(F.max("events") + _DAMPING),
-        "hours_per_day": F.log(F.count("*") / active_days),
+        "burst_size": F.log(busiest_slot + _DAMPING),
+        "hours_per_day": F.log(F.greatest(F.count("slot"), F.lit(1)) / active_days),
         "night_use": F.sum("at_night") / (F.sum("events") + _DAMPING),
         "finishing": F.sum("completes") / (F.sum("views") + _DAMPING),
-        "parallel_movies": F.count_if(F.col("movies") > 1) / (F.count("*") + _DAMPING),
+        "parallel_movies": F.count_if(has("slot") & (F.col("movies") > 1)) / (F.count("slot") + _DAMPING),
     }
     return slots.groupBy("user_id").agg(*[feature.alias(name) for name, feature in features.items()])
 

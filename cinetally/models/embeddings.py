@@ -28,13 +28,22 @@ PAIRS_PER_BLOCK = 50_000
 
 
 def embeddings(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Every viewed movie with an `embedding` of length 1, so that a dot product is a cosine similarity."""
+    """Every viewed movie with an `embedding` of length 1, so that a dot product is a cosine similarity.
+
+    A movie's embedding is the weighted mean of its company's factors, which steadies those of rare movies.
+    """
     affinities = materialize(_affinities(events), "movie-affinities")
     pair_count = affinities.count()
     if not pair_count:
         return events.sparkSession.createDataFrame([], "movie_id int, embedding array<float>")
+    factors = materialize(_factors(affinities, pair_count, dimensions), "movie-factors")
+    sums = [F.sum(F.col("strength") * F.col("embedding")[axis]) for axis in range(dimensions)]
+    company = join_lookup(affinities, factors.withColumnRenamed("movie_id", "movie_b"), ["movie_b"])
+    return _with_unit_length(company.groupBy("movie_a").agg(F.array(*sums)))
+
 
-    blocks = min(task_count(events.sparkSession), pair_count // PAIRS_PER_BLOCK + 2)
+def _factors(affinities: DataFrame, pair_count: int, dimensions: int) -> DataFrame:
+    blocks = min(task_count(affinities.sparkSession), pair_count // PAIRS_PER_BLOCK + 2)
     als = ALS(
         userCol="movie_b",
         itemCol="movie_a",
@@ -47,11 +56,13 @@ def embeddings(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
         numItemBlocks=blocks,
         seed=1,
     )
-    factors = als.fit(affinities).itemFactors
-    vectors = factors.select(F.col("id").alias("movie_id"), array_to_vector(F.col("features")).alias("raw"))
-    unit = Normalizer(inputCol="raw", outputCol="unit").transform(vectors)
-    embedding = vector_to_array(F.col("unit"), "float32").alias("embedding")
-    return materialize(unit.select("movie_id", embedding), "embeddings")
+    return _with_unit_length(als.fit(affinities).itemFactors)
+
+
+def _with_unit_length(ids_and_arrays: DataFrame) -> DataFrame:
+    vectors = ids_and_arrays.toDF("movie_id", "raw").withColumn("raw", array_to_vector(F.col("raw")))
+    scaled = Normalizer(inputCol="raw", outputCol="unit").transform(vectors)
+    return scaled.select("movie_id", vector_to_array(F.col("unit"), "float32").alias("embedding"))
 
 
 def _affinities(events: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from cinetally.operators.skew import HotKeys
 
 BROADCAST_BYTES_SETTING = "spark.cinetally.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 64 << 20
+_DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _WORD_BYTES = 8
 _ONE_WORD_TYPES = (BooleanType, DateType, DoubleType, FloatType, IntegralType, TimestampType)

@@ -10,9 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cinetally.functions.clock import MINUTE, floor_div, slot_number
+from cinetally.functions.clock import MINUTE, floor_div
 from cinetally.operators.skew import HotKeys
 
+# A stretch of this many microseconds has no more distinct instants than that, however busy it is.
+_SHORT_STRETCH = 50_000
+
+
+def time_stretch(rows: DataFrame, keys: Sequence[str], instant: Column) -> Column:
+    """The start of the stretch around `instant`, which is in microseconds. `rows` is counted now.
+
+    A stretch is a minute, or a small part of one where a single key's minute is itself hot.
+    """
+    hot_minutes = HotKeys.of(rows, [*keys, floor_div(instant, MINUTE)])
+    return instant - F.pmod(instant, F.when(hot_minutes.is_hot(), _SHORT_STRETCH).otherwise(MINUTE))
+
 
 def with_following(
     rows: DataFrame,
@@ -49,21 +61,23 @@ def with_following(
 def distinct_with_following(events: DataFrame, hot_keys: HotKeys, tie_breaker: str, steps: int = 1) -> DataFrame:
     """Each distinct event with the key's following ones as in `with_following`, by `event_ts`."""
     keys, order = hot_keys.keys, ["event_ts", tie_breaker]
-    whole_key = Window.partitionBy(*keys).orderBy(*order)
-    return hot_keys.split(
-        events,
-        ordinary=lambda rows: rows.distinct().withColumns(_leads(order, steps, whole_key)),
-        hot=lambda rows: with_following(rows.distinct(), keys, order, slot_number("event_ts", MINUTE), steps),
-    )
+
+    def by_key(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumns(_leads(order, steps, Window.partitionBy(*keys).orderBy(*order)))
+
+    def by_stretch(rows: DataFrame) -> DataFrame:
+        return with_following(rows.distinct(), keys, order, time_stretch(rows, keys, F.unix_micros("event_ts")), steps)
+
+    return hot_keys.split(events, ordinary=by_key, hot=by_stretch)
 
 
 def _leads(order: Sequence[str], steps: int, window: WindowSpec) -> dict[str, Column]:
     return {f"next_{step}": F.lead(F.struct(*order), step).over(window) for step in range(1, steps + 1)}
 
 
-def with_next_match(rows: DataFrame, keys: Sequence[str], time: str, is_match: str, name: str) -> DataFrame:
-    """A forward as-of join in one table: `name` is the key's first matching time at or after `time`."""
-    marked = rows.withColumns({"_stretch": slot_number(time, MINUTE), "_match": F.when(F.col(is_match), F.col(time))})
+def with_next_match(rows: DataFrame, keys: Sequence[str], time: str, is_match: str, stretch: Column) -> DataFrame:
+    """A forward as-of join in one table: `next_match` is the key's first matching time at or after `time`."""
+    marked = rows.withColumns({"_stretch": stretch, "_match": F.when(F.col(is_match), F.col(time))})
     later_stretches = Window.partitionBy(*keys).orderBy(F.desc("_stretch")).rowsBetween(Window.unboundedPreceding, -1)
     # Every stretch gets one extra row, without a time, for the first match after the stretch.
     beyond = (
@@ -75,7 +89,7 @@ def with_next_match(rows: DataFrame, keys: Sequence[str], time: str, is_match: s
     from_the_end = Window.partitionBy(*keys, "_stretch").orderBy(F.desc_nulls_first(time))
     return (
         marked.unionByName(beyond, allowMissingColumns=True)
-        .select(*rows.columns, F.min("_match").over(from_the_end).alias(name))
+        .select(*rows.columns, F.min("_match").over(from_the_end).alias("next_match"))
         .where(F.col(time).isNotNull())
     )
 
@@ -91,19 +105,22 @@ def peak_overlap(rows: DataFrame, hot_keys: HotKeys, start: Column, end: Column,
     closing = F.struct(end.alias("instant"), F.lit(-1).alias("change"), F.lit(0).alias("intervals"))
 
     def edges(intervals: DataFrame) -> DataFrame:
-        return intervals.distinct().select(*keys, F.inline(F.array(opening, closing)))
+        return intervals.select(*keys, F.inline(F.array(opening, closing)))
+
+    def by_key(intervals: DataFrame) -> DataFrame:
+        return _sweep(edges(intervals.distinct()), keys, "change", latest)
 
-    def sweep_by_minute(intervals: DataFrame) -> DataFrame:
+    def by_stretch(intervals: DataFrame) -> DataFrame:
         instants = (
-            edges(intervals)
+            edges(intervals.distinct())
             .groupBy(*keys, "instant")
             .agg(F.sum("change").alias("change"), F.sum("intervals").alias("intervals"))
-            .withColumn("minute", floor_div(F.col("instant"), MINUTE))
+            .withColumn("stretch", time_stretch(edges(intervals), keys, F.col("instant")))
         )
-        minutes = _sweep(instants, [*keys, "minute"], "change", latest)
-        return _sweep(minutes, keys, "peak", latest)
+        stretches = _sweep(instants, [*keys, "stretch"], "change", latest)
+        return _sweep(stretches, keys, "peak", latest)
 
-    peaks = hot_keys.split(rows, ordinary=lambda part: _sweep(edges(part), keys, "change", latest), hot=sweep_by_minute)
+    peaks = hot_keys.split(rows, ordinary=by_key, hot=by_stretch)
     return peaks.select(*keys, "intervals", "peak", F.col("instant").alias("peak_at"))
 
 

@@ -31,12 +31,12 @@ class HotKeys:
     shares its bucket with a hot one is treated as hot, which costs a little time and changes no result.
     """
 
-    keys: tuple[str, ...]
+    keys: tuple[Column | str, ...]
     buckets: int
     lanes_by_bucket: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def of(cls, rows: DataFrame, keys: Sequence[Column | str]) -> "HotKeys":
         """Count `rows` now, reading only their keys."""
         spark = rows.sparkSession
         tasks = task_count(spark)
@@ -50,10 +50,13 @@ class HotKeys:
     def exist(self) -> bool:
         return bool(self.lanes_by_bucket)
 
+    def is_hot(self) -> Column:
+        return _bucket(self.keys, self.buckets).isin(list(self.lanes_by_bucket))
+
     def lanes(self) -> Column:
         """The number of lanes that a row's key needs, which is 1 unless it is hot."""
         lanes = F.map_from_arrays(F.lit(list(self.lanes_by_bucket)), F.lit(list(self.lanes_by_bucket.values())))
-        return F.when(self._is_hot(), lanes[_bucket(self.keys, self.buckets)]).otherwise(1)
+        return F.when(self.is_hot(), lanes[_bucket(self.keys, self.buckets)]).otherwise(1)
 
     def split(self, rows: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Compute a per-key result in two ways and stack the two parts.
@@ -63,12 +66,9 @@ class HotKeys:
         """
         if not self.exist():
             return ordinary(rows.repartition(*self.keys))
-        is_hot = self._is_hot()
+        is_hot = self.is_hot()
         return ordinary(rows.where(~is_hot).repartition(*self.keys)).unionByName(hot(rows.where(is_hot)))
 
-    def _is_hot(self) -> Column:
-        return _bucket(self.keys, self.buckets).isin(*self.lanes_by_bucket)
-
 
-def _bucket(keys: Sequence[str], buckets: int) -> Column:
+def _bucket(keys: Sequence[Column | str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -21,7 +21,7 @@ from cinetally.serving.update_log import UpdateLog
 from cinetally.sources.dataset import read_history, read_lines
 from cinetally.sources.files import Folder, read_parquet, replace_parquet
 from cinetally.streaming.runner import StreamJob
-from cinetally.workspace import materialize
+from cinetally.workspace import cached, materialize
 
 _VALUES = [name for name in EVENT_COLUMNS if name != "event_id"]
 # Event ids all begin alike, which makes them slow to sort. They are grouped and joined by their hash first.
@@ -152,12 +152,12 @@ class UserStatistics:
             F.col("duration").alias("duration_sum"),
             has("duration").cast("int").alias("duration_count"),
         )
-        totals = self._added_up(added)
-        if last is not None:
-            totals = materialize(totals, "delivery")
+        if last is None:
+            self.log.write(self._added_up(added), delivery)
+            return True
+        with cached(self._added_up(added)) as totals:
             stored = self.log.read_touched(totals.select("user_id"), before=delivery)
-            totals = self._added_up(totals.unionByName(stored))
-        self.log.write(totals, delivery)
+            self.log.write(self._added_up(totals.unionByName(stored)), delivery)
         return True
 
     def read(self) -> DataFrame:
@@ -172,8 +172,12 @@ def start_user_statistics(spark: SparkSession, settings: Settings, history: Data
     """Keep `UserStatistics` current with each micro-batch as a delivery. Only the first start reads `history`."""
     statistics = UserStatistics(spark, settings)
     statistics.apply(history, 0)
+
+    def deliver(events: DataFrame, batch_id: int) -> None:
+        statistics.apply(events, batch_id + 1)
+
     job = StreamJob(spark, settings, "user_totals")
-    return job.on_each_batch(job.events(), lambda events, batch: statistics.apply(events, batch + 1), reads_once=True)
+    return job.on_each_batch(job.events(), deliver, reads_once=True)
 
 
 class DailyViews:

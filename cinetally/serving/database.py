@@ -14,8 +14,10 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from cinetally.serving.tables import ServingTable
+from cinetally.sources.files import no_rows
 
 SESSION_PREFIX = "spark.cinetally.database."
 
@@ -24,8 +26,13 @@ SESSION_PREFIX = "spark.cinetally.database."
 class Database:
     """A database that the caller runs.
 
-    `table_options` is appended to CREATE TABLE, for stores that demand an engine or a sort key; in
-    it, `{key}` stands for the table's key columns.
+    Three settings adapt to the kind of database:
+
+    - `table_options` is appended to CREATE TABLE, with `{key}` standing for the table's key columns.
+    - `text_length` compares text as a VARCHAR of that length, where the unbounded text type cannot be
+      compared. A longer text fails the write.
+    - `replaces_by_key` says that a table's own engine keeps only each key's newest row, as column stores
+      offer, so that changed windows need only be appended.
     """
 
     url: str
@@ -35,6 +42,8 @@ class Database:
     connections: int = 8
     rows_per_insert: int = 10_000
     table_options: str = ""
+    text_length: int | None = None
+    replaces_by_key: bool = False
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
@@ -48,22 +57,37 @@ class Database:
         options = {"url": self.url, "user": self.user, "password": self.password, "driver": self.jdbc_class}
         return {name: value for name, value in options.items() if value is not None}
 
-    def replace(self, table: ServingTable, rows: DataFrame) -> None:
-        """Make `rows` the table's only rows. They differ in their keys, so copies come from retries."""
-        self._load(table, rows, replacing="1 = 1", select="SELECT DISTINCT")
+    def create(self, spark: SparkSession, table: ServingTable) -> None:
+        """Create the table unless it exists."""
+        self._save(table, no_rows(spark, table.schema), table.name, mode="ignore")
 
-    def append_batch(self, table: ServingTable, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's changed windows under its `batch_id`, replacing an earlier attempt.
+    def replace(self, table: ServingTable, rows: DataFrame) -> None:
+        """Make `rows` the table's only rows."""
+        spark = rows.sparkSession
+        with self._staged(table, rows) as staging:
+            self.execute(spark, f"DELETE FROM {table.name} WHERE 1 = 1", self._insert(spark, table, staging))
 
-        A window's current value is the one with the highest `batch_id`, which copies cannot change.
-        """
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._load(table, stamped, replacing=f"{self._quoted(rows.sparkSession, 'batch_id')} = {batch_id:d}")
+    def update(self, table: ServingTable, rows: DataFrame) -> None:
+        """Give windows their new values, so that a sum over the table counts each window once."""
+        if self.replaces_by_key:
+            self._save(table, rows, table.name, mode="append")
+            return
+        spark = rows.sparkSession
+        window, key = (self._comparable(spark, table, table.name, column) for column in table.row_key)
+        with self._staged(table, rows) as staging:
+            new_window, new_key = (self._comparable(spark, table, staging, column) for column in table.row_key)
+            # The null key gets a statement of its own, so that the other one remains an equi-join.
+            deletes = [
+                f"DELETE FROM {table.name} "
+                f"WHERE EXISTS (SELECT 1 FROM {staging} WHERE {new_window} = {window} AND {same_key})"
+                for same_key in (f"{new_key} = {key}", f"{new_key} IS NULL AND {key} IS NULL")
+            ]
+            self.execute(spark, *deletes, self._insert(spark, table, staging))
 
     def read(self, spark: SparkSession, table: ServingTable) -> DataFrame:
         """The table's rows; those with an integer key are fetched in parallel, by key range."""
         options = {**self.options(), "dbtable": table.name, "fetchsize": self.rows_per_insert}
-        if table.key_type.typeName() == "integer":
+        if table.key_type == IntegerType():
             key = self._quoted(spark, table.key)
             query = f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table.name}"
             low, high = spark.read.format("jdbc").load(**self.options(), query=query).first()
@@ -89,24 +113,27 @@ class Database:
                     link.rollback()
                 raise
 
-    def _load(self, table: ServingTable, rows: DataFrame, replacing: str, select: str = "SELECT") -> None:
-        spark = rows.sparkSession
-        columns = self._quoted(spark, *rows.columns)
-        self._save(table, rows.limit(0), table.name, mode="ignore")
-        with self._staged(table, rows) as staging:
-            self.execute(
-                spark,
-                f"DELETE FROM {table.name} WHERE {replacing}",
-                f"INSERT INTO {table.name} ({columns}) {select} {columns} FROM {staging}",
-            )
+    def _insert(self, spark: SparkSession, table: ServingTable, staging: str) -> str:
+        """The staged rows differ in their keys, so any copies among them come from retried tasks."""
+        columns = self._quoted(spark, *table.schema.names)
+        values = ", ".join(self._comparable(spark, table, staging, column) for column in table.schema.names)
+        return f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {values} FROM {staging}"
+
+    def _comparable(self, spark: SparkSession, table: ServingTable, stored_as: str, column: str) -> str:
+        value = f"{stored_as}.{self._quoted(spark, column)}"
+        return f"CAST({value} AS VARCHAR({self.text_length:d}))" if self._is_cast(table, column) else value
+
+    def _is_cast(self, table: ServingTable, column: str) -> bool:
+        return self.text_length is not None and table.schema[column].dataType == StringType()
 
     @contextmanager
     def _staged(self, table: ServingTable, rows: DataFrame) -> Iterator[str]:
-        """The name of a new table that holds `rows` for the duration of the block."""
+        """The name of a new table beside the real one that holds `rows` for the duration of the block."""
         spark = rows.sparkSession
+        self.create(spark, table)
         staging = f"{table.name}_{uuid.uuid4().hex[:8]}"
         try:
-            self._save(table, rows.repartition(self.connections, *table.row_key), staging, mode="error")
+            self._save(table, rows, staging, mode="error")
             yield staging
         finally:
             # A write that failed early has created nothing, and its own error is the one to report.
@@ -114,8 +141,12 @@ class Database:
                 self.execute(spark, f"DROP TABLE {staging}")
 
     def _save(self, table: ServingTable, rows: DataFrame, name: str, mode: str) -> None:
+        if self._is_cast(table, table.key):
+            refusal = F.raise_error(f"a value of {table.key} is longer than the database's text_length")
+            too_long = F.length(table.key) > self.text_length
+            rows = rows.withColumn(table.key, F.when(too_long, refusal).otherwise(F.col(table.key)))
         key = self._quoted(rows.sparkSession, *table.row_key)
-        rows.write.format("jdbc").mode(mode).save(
+        rows.repartition(self.connections, *table.row_key).write.format("jdbc").mode(mode).save(
             **self.options(),
             dbtable=name,
             batchsize=self.rows_per_insert,

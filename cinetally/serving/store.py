@@ -20,13 +20,16 @@ class ServingStore:
         self._logs: dict[str, UpdateLog] = {}
 
     def create(self) -> None:
-        """Create the namespace and the eight tables in the catalog, leaving existing ones alone."""
+        """Create the namespace and the eight tables, also in the database if any. Existing ones stay as they are."""
         location = self.settings.folder("tables").replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.settings.namespace} LOCATION '{location}'")
         for table in BATCH_TABLES:
             self._create_table(table.name, table, schema=table.schema)
         for table in STREAM_TABLES:
             self._create_stream_table(table)
+        if self.settings.database:
+            for table in TABLES.values():
+                self.settings.database.create(self.spark, table)
 
     def qualified(self, name: str) -> str:
         """A table's name for SQL, once `create` has run."""
@@ -51,7 +54,7 @@ class ServingStore:
         stored = self.log(table).write(rows, batch_id)
         self._refresh(_log_name(table))
         if self.settings.database:
-            self.settings.database.append_batch(table, stored, batch_id)
+            self.settings.database.update(table, stored)
 
     def compact(self) -> None:
         """Bring each streaming table down to one row per window and key."""

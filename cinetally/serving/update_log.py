@@ -84,8 +84,11 @@ class UpdateLog:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and remove those with a true `deleted`.
 
-        Returns the inserted and replaced rows as they are stored.
+        Only the last batch may be written again. Returns the inserted and replaced rows as they are stored.
         """
+        last = self.last_batch()
+        if last is not None and batch_id < last:
+            raise ValueError(f"{self.folder.uri} is at batch {last}, past {batch_id}; was its job's progress lost?")
         self._compact_finished(batch_id)
         part = _Part(batch_id, batch_id)
         self._store_updates(rows.withColumn("batch_id", F.lit(batch_id)), part)
@@ -100,9 +103,9 @@ class UpdateLog:
         if first is not None:
             self._store_updates(log, _Part(first, last))
 
-    def compact(self, before: int | None = None) -> None:
+    def compact(self) -> None:
         """Store one row per key, which readers use from then on in place of the rows it came from."""
-        self._compact(self._parts(before))
+        self._compact(self._parts(), has_older=False)
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest finished folders that hold all batches, oldest first."""
@@ -136,9 +139,12 @@ class UpdateLog:
         in_order.write.parquet(f"{self.folder.uri}/{part.name}", mode="overwrite")
         self._made_in_this_run.add(part)
 
-    def _compact(self, parts: list[_Part]) -> None:
+    def _compact(self, parts: list[_Part], has_older: bool) -> None:
+        """A removal is remembered only while there are older folders whose rows it must hide."""
         if not _have_unique_keys(parts):
-            self._store(self._latest(self._scan(parts), parts), _Part(parts[0].first, parts[-1].last, compacted=True))
+            rows = self._latest(self._scan(parts), parts)
+            rows = rows if has_older else rows.where(~F.col("deleted"))
+            self._store(rows, _Part(parts[0].first, parts[-1].last, compacted=True))
 
     def _compact_finished(self, batch_id: int) -> None:
         """Compact the 16, 256, ... batches before `batch_id`, which can no longer be replayed."""
@@ -148,7 +154,8 @@ class UpdateLog:
         if span > 1:
             parts = self._parts(before=batch_id)
             self._discard_own_leftovers(needed={*parts, *self._parts()})
-            self._compact([part for part in parts if part.first >= batch_id - span])
+            recent = [part for part in parts if part.first >= batch_id - span]
+            self._compact(recent, has_older=recent != parts)
 
     def _discard_own_leftovers(self, needed: set[_Part]) -> None:
         """Remove the folders that this very object wrote and an earlier compaction has replaced.

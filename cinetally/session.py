@@ -10,6 +10,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task's rows fall into a few folders, which it can fill side by side without sorting them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Every streaming query would otherwise get a class loader of its own and compile the same code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression takes several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,16 +37,21 @@ class Folder:
         return [status.getPath().getName() for status in self.file_system.listStatus(self.path)]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is empty and drop the work on it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_parquet(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
     """The rows of zero or more Parquet folders, with partition columns in their declared place."""
     if not folders:
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
 def read_if_present(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
     """The rows of a Parquet table; none if nothing has been written there yet."""
-    return read_parquet(spark, schema, folder) if Folder(spark, folder).exists() else read_parquet(spark, schema)
+    return read_parquet(spark, schema, folder) if Folder(spark, folder).exists() else no_rows(spark, schema)
 
 
 def replace_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:

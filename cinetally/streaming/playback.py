@@ -16,7 +16,7 @@ from cinetally.config import Settings
 from cinetally.functions.clock import HOUR, SECOND, floor_div, micros_between
 from cinetally.functions.events import COMPLETION_WAIT, has, is_type, timed, type_name, type_step
 from cinetally.functions.selections import COMPLETES, VIEWS
-from cinetally.operators.sequences import with_next_match
+from cinetally.operators.sequences import time_stretch, with_next_match
 from cinetally.operators.sessions import SESSION_GAP, as_spans, span_totals, with_session_number
 from cinetally.registry import dataset_job
 from cinetally.schema import PLAYBACK_TYPES, struct_of
@@ -139,10 +139,11 @@ def match_changes(matches: DataFrame, completes: DataFrame, events: DataFrame) -
         .groupBy(*_PAIR, "event_ts", "is_complete")
         .agg(F.max("is_stored").alias("is_stored"), F.max("stored_match").alias("stored_match"))
     )
-    in_time = micros_between("event_ts", "next_complete") <= COMPLETION_WAIT
-    earliest = F.least(F.when(in_time, F.col("next_complete")), "stored_match")
+    stretch = time_stretch(events, list(_PAIR), F.unix_micros("event_ts"))
+    in_time = micros_between("event_ts", "next_match") <= COMPLETION_WAIT
+    earliest = F.least(F.when(in_time, F.col("next_match")), "stored_match")
     return (
-        with_next_match(marks, list(_PAIR), "event_ts", "is_complete", "next_complete")
+        with_next_match(marks, list(_PAIR), "event_ts", "is_complete", stretch)
         .where(~F.col("is_complete"))
         .withColumns({"view_time": F.col("event_ts"), "complete_time": earliest})
         .where(F.col("is_stored").isNull() | ~F.col("complete_time").eqNullSafe(F.col("stored_match")))

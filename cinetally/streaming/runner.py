@@ -1,7 +1,7 @@
 """What all streaming jobs share: their source, saved progress, trigger, outputs and shutdown."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from cinetally.serving.update_log import UpdateLog
 from cinetally.session import configured, task_count, unless_configured
 from cinetally.sources.dataset import recorded_topic
 from cinetally.sources.files import Folder, read_if_present
+from cinetally.workspace import cached
+
+logger = logging.getLogger(__name__)
 
 _STREAM_DEFAULTS = {
     # State is kept on disk rather than on the heap, and each batch uploads only its changes.
@@ -24,8 +27,6 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows would take an extra lookup for every row written.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A batch falls into a few folders, which a task can fill side by side without sorting it.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Timestamps are stored so that readers can skip by them.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -110,15 +111,20 @@ class StreamJob:
     ) -> StreamingQuery:
         """Hand each batch's new or changed rows to `apply`, which must tolerate a repeated batch.
 
-        The batch is cached unless `apply` reads it only once. Errors are not caught: they stop the query
-        before the batch counts as done.
+        The batch is computed and cached first, unless `apply` reads all of it exactly once. Errors are not
+        caught: they stop the query before the batch counts as done.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # A stateful stream turns adaptive execution off, but what follows here is an ordinary batch plan.
-            adaptive = configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"})
-            with adaptive, nullcontext() if reads_once else _cached(batch):
-                apply(batch, batch_id)
+            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                if reads_once:
+                    apply(batch, batch_id)
+                    return
+                with cached(batch):
+                    # Reading a batch is what saves its state, and the optimizer may find that `apply` need not.
+                    batch.count()
+                    apply(batch, batch_id)
 
         return self._start(rows.writeStream.outputMode("update").foreachBatch(handle))
 
@@ -137,25 +143,37 @@ class StreamJob:
             )
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If any one fails, or on an interrupt, stop them all and raise."""
+    reported: dict[StreamingQuery, int | None] = dict.fromkeys(queries)
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        while reported:
+            for query in list(reported):
+                has_ended = query.awaitTermination(1)
+                reported[query] = _report_progress(query, reported[query])
+                if has_ended:
+                    del reported[query]
     finally:
         for query in queries:
             query.stop()
 
 
+def _report_progress(query: StreamingQuery, reported_batch: int | None) -> int | None:
+    """Log the query's latest batch if it is new and had input. Returns the last batch that has been logged."""
+    progress = query.lastProgress if logger.isEnabledFor(logging.INFO) else None
+    if progress is None or not progress.numInputRows or progress.batchId == reported_batch:
+        return reported_batch
+    logger.info(
+        "%s batch %d: %d rows in %d ms, %d updates too late",
+        query.name,
+        progress.batchId,
+        progress.numInputRows,
+        progress.batchDuration,
+        sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+    )
+    return progress.batchId
+
+
 def replay_settings(spark: SparkSession, data_dir: str, clock: Clock = Clock.ARRIVAL) -> Settings:
     """A scratch installation whose streaming jobs read a dataset's recorded topic to its end and stop."""
     return scratch_settings(spark, topic=recorded_topic(data_dir), stream=StreamSettings(drain=True, clock=clock))

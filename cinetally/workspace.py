@@ -1,4 +1,4 @@
-"""Scratch tables in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results. Most are tables in the cluster's shared folder, where they outlive any executor."""
 
 import re
 import tempfile
@@ -52,6 +52,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors during the block. What is lost with an executor is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove afterwards the scratch folders that the block itself made. Its results must be used inside it."""

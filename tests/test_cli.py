@@ -23,7 +23,7 @@ def test_list_explains_every_job(capsys, kind, jobs):
     assert listed.keys() == jobs.keys() and all(text.endswith(".") for text in listed.values())
 
 
-def test_events_travel_through_both_layers_to_the_dashboard(spark, tmp_path):
+def test_events_travel_through_both_layers_to_the_dashboard(spark, tmp_path, caplog):
     data_dir = write_dataset(tmp_path / "data", [event(1, 5), event(2, 5, rating=4)])
     output = str(tmp_path / "panels")
     for command in (
@@ -34,6 +34,7 @@ def test_events_travel_through_both_layers_to_the_dashboard(spark, tmp_path):
         ["dashboard", "--as-of", "2025-03-10T12:30", "--output", output],
     ):
         assert cli.main([*command, "--config", CONFIG]) == 0
+    assert "window_tables batch 0: 2 rows" in caplog.text
     assert_rows(
         spark.read.parquet(output).where("label = '5'").select("panel", "metric"),
         [("top_movies", 2.0), ("recent_movie_views", 2.0), ("recent_ratings", 4.0)],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinetally.plans.batch import fill_batch_tables, serving_database_export
 from cinetally.serving.database import SESSION_PREFIX, Database
 from cinetally.serving.store import ServingStore
-from cinetally.serving.tables import BATCH_TABLES, EVENT_DISTRIBUTION, LIVE_RATINGS, MOVIE_VIEWS, USER_STATS
+from cinetally.serving.tables import BATCH_TABLES, EVENT_DISTRIBUTION, LIVE_RATINGS, MOVIE_VIEWS, TABLES, USER_STATS
 from cinetally.session import unless_configured
 from cinetally.streaming.runner import wait_for
 from cinetally.streaming.windows import start_window_tables
@@ -19,7 +19,7 @@ from tests.support import NOON, assert_rows, at, deliver, event, frame, message,
 
 @pytest.fixture
 def database():
-    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=2)
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=2, text_length=8000)
 
 
 def user_stats(spark, *rows):
@@ -63,16 +63,40 @@ def test_rows_that_a_retried_task_writes_twice_arrive_once(spark, database):
     assert_rows(database.read(spark, USER_STATS), [(1, 1, 1, None), (None, 2, 2, 0.5)])
 
 
-def test_a_repeated_micro_batch_is_stored_once(spark, database):
-    for batch_id, views in ((0, 1), (1, 3), (1, 3)):
-        changed = table(spark, [(NOON, at(minutes=1), 5, views)], MOVIE_VIEWS.schema.toDDL())
-        database.append_batch(MOVIE_VIEWS, changed, batch_id)
-    assert_rows(database.read(spark, MOVIE_VIEWS), [(NOON, at(minutes=1), 5, 1, 0), (NOON, at(minutes=1), 5, 3, 1)])
+def test_a_windows_newer_value_replaces_its_older_one_even_if_written_twice(spark, database):
+    first, second = (NOON, at(minutes=1)), (at(minutes=1), at(minutes=2))
+    untouched, newer = [(*second, 5, 1), (*second, None, 1), (*first, 6, 1)], [(*first, 5, 3), (*first, None, 2)]
+    for changed in ([(*first, 5, 1), (*first, None, 1), *untouched], newer, newer):
+        database.update(MOVIE_VIEWS, table(spark, changed, MOVIE_VIEWS.schema.toDDL()))
+    assert_rows(database.read(spark, MOVIE_VIEWS), untouched + newer)
+
+
+def test_text_keys_are_replaced_too_but_never_cut_short(spark, database):
+    def update(*counts):
+        rows = [(NOON, at(minutes=1), *count) for count in counts]
+        database.update(EVENT_DISTRIBUTION, table(spark, rows, EVENT_DISTRIBUTION.schema.toDDL()))
+
+    update(("view", 1), ("VIEW", 1), (None, 1))
+    update(("view", 2), (None, 3))
+    with pytest.raises(Exception, match="text_length"):
+        update(("x" * 8001, 1))
+    stored = database.read(spark, EVENT_DISTRIBUTION).select("event_type", "event_count")
+    assert_rows(stored, [("view", 2), ("VIEW", 1), (None, 3)])
+
+
+def test_a_store_that_replaces_by_key_itself_only_gets_appends(spark, database):
+    versions = [(NOON, at(minutes=1), 5, views) for views in (1, 3)]
+    for version in versions:
+        replace(database, replaces_by_key=True).update(MOVIE_VIEWS, table(spark, [version], MOVIE_VIEWS.schema.toDDL()))
+    assert_rows(database.read(spark, MOVIE_VIEWS), versions)
 
 
 def test_both_layers_copy_their_tables_to_a_configured_database(spark, settings, database):
     settings = replace(settings, database=database)
     store = ServingStore(spark, settings)
+    store.create()
+    assert table_names(spark, database) == TABLES.keys()
+
     events = [event(rating=4), event(None, None, None, None)]
     fill_batch_tables(frame(spark, events), store)
     for batch_table in BATCH_TABLES:
@@ -80,5 +104,5 @@ def test_both_layers_copy_their_tables_to_a_configured_database(spark, settings,
 
     deliver(settings.topic.folder, [message(offset, item) for offset, item in enumerate(events)])
     wait_for(start_window_tables(spark, settings))
-    assert_rows(database.read(spark, LIVE_RATINGS), [(NOON, at(minutes=5), 1, 4.0, 1, 0)])
+    assert_rows(database.read(spark, LIVE_RATINGS), [(NOON, at(minutes=5), 1, 4.0, 1)])
     assert_rows(database.read(spark, EVENT_DISTRIBUTION).select("event_type", "event_count"), [("view", 1), (None, 1)])

@@ -1,11 +1,13 @@
 """Reading times and JSON. The broken texts here are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.cli import instant
 from cinetally.functions.clock import MINUTE, parse_time, slot_start, utc_date, utc_hour, utc_weekday
 from cinetally.functions.codec import decode_lines, decode_messages, encode_messages
 from cinetally.functions.selections import COMPLETES, RATED, VIEWS
@@ -33,6 +35,24 @@ def test_times_are_read_as_utc_or_not_at_all(spark, request, zone):
     assert_rows(texts.select("text", parse_time(F.col("text"))), expected.items())
 
 
+@pytest.mark.parametrize("zone", ["spark", "in_utc"])
+def test_random_times_are_read_as_python_reads_them(spark, request, zone):
+    request.getfixturevalue(zone)
+    pick = random.Random(1)
+    expected = {}
+    for _ in range(3000):
+        day = f"{pick.choice([1582, 1900, 1969, 2024, 2025, 9000])}-{pick.randint(0, 13):02}-{pick.randint(0, 32):02}"
+        clock = f"{pick.choice([0, 2, 23, 25]):02}:{pick.randint(0, 61):02}:{pick.randint(0, 61):02}"
+        ending = pick.choice(["", ".5", ".025", ".999999"]) + pick.choice(["", "", "Z", "+05:30", "-11:00", "+00:00"])
+        text = day + pick.choice(["", f"T{clock}{ending}", f" {clock}{ending}"])
+        try:
+            expected[text] = instant(text).astimezone(UTC)
+        except ValueError:
+            expected[text] = None
+    texts = table(spark, [[text] for text in expected], "text string")
+    assert_rows(texts.select("text", parse_time(F.col("text"))), expected.items())
+
+
 def test_slots_align_to_the_utc_clock_on_both_sides_of_1970(spark):
     times = [datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=UTC), datetime(2025, 3, 9, 0, 5, tzinfo=UTC)]
     parts = table(spark, [[time] for time in times], "t timestamp").select(

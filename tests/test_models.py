@@ -194,6 +194,18 @@ def test_embeddings_put_movies_of_one_genre_together(spark):
             assert set(nearest[:8]) == set(genre)
 
 
+def test_embeddings_from_the_past_tell_a_viewers_next_movie_from_someone_elses(spark, recorded_data):
+    past = with_time(read_history(spark, recorded_data)).where(F.col("event_ts") < CUTOFF)
+    vectors = {movie: np.array(vector) for movie, vector in rows_of(embeddings(past))}
+    statement = """
+        SELECT movie_id, lead(movie_id) OVER (PARTITION BY user_id ORDER BY event_ts, movie_id) FROM history
+        WHERE event_type = 'view' AND user_id IS NOT NULL AND event_ts >= '2025-03-24' ORDER BY ALL"""
+    steps = [(a, b) for a, b in query(statement, recorded_data) if a != b and {a, b} <= vectors.keys()]
+    strangers = [(a, b) for (a, _), (_, b) in zip(steps, random.Random(3).sample(steps, len(steps))) if a != b]
+    closeness = pd.Series([vectors[a] @ vectors[b] for a, b in steps + strangers])
+    assert area_under_curve(closeness.index < len(steps), closeness) >= 0.7
+
+
 def test_a_bot_and_a_shared_login_score_above_all_ordinary_viewers(spark):
     pick = random.Random(2)
 
@@ -216,3 +228,10 @@ def test_the_busiest_recorded_account_is_among_the_most_unusual(spark, recorded_
     rows = to_pandas(unusual_account_scores(spark, recorded_data))
     assert np.isfinite(rows.score).all()
     assert rows.score.rank(pct=True)[rows.event_count.idxmax()] > 0.95
+
+
+def test_every_account_is_scored_even_without_a_readable_time(spark, odd_data):
+    events = read_history(spark, odd_data).union(frame(spark, [event(1000, time="never")]))
+    rows = to_pandas(account_scores(events))
+    assert np.isfinite(rows.score).all()
+    assert_rows(events.where("user_id IS NOT NULL").groupBy("user_id").count(), zip(rows.user_id, rows.event_count))

@@ -11,7 +11,7 @@ from cinetally.functions.clock import SECOND, floor_div
 from cinetally.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, join_lookup
 from cinetally.operators.quantiles import exact_percentiles
 from cinetally.operators.ranking import with_place
-from cinetally.operators.sequences import peak_overlap, with_following, with_next_match
+from cinetally.operators.sequences import peak_overlap, time_stretch, with_following, with_next_match
 from cinetally.operators.skew import HotKeys
 from cinetally.session import unless_configured
 from tests.support import assert_rows, at, rows_of, table
@@ -67,10 +67,19 @@ def test_following_rows_are_found_across_stretches_of_every_size(spark, steps):
     assert_rows(linked.select("key", "position", *[f"next_{step + 1}.position" for step in range(steps)]), expected)
 
 
+def test_a_minute_with_a_third_of_all_rows_is_cut_into_shorter_stretches(spark, as_if_large):
+    instants = [*range(-60 * SECOND, 0, SECOND // 50), *range(0, 6000 * SECOND, SECOND)]
+    rows = table(spark, [(1, instant) for instant in instants], "key int, instant bigint")
+    cut = sorted(rows_of(rows.select("instant", time_stretch(rows, ["key"], F.col("instant")))))
+    stretches = [stretch for _, stretch in cut]
+    assert stretches == sorted(stretches) and max(Counter(stretches).values()) == 60
+
+
 def test_the_next_match_may_be_simultaneous_or_many_stretches_away(spark):
     pick = random.Random(2)
     marks = [(pick.choice([1, 1, 2]), at(seconds=20 * pick.randrange(150)), pick.random() < 0.1) for _ in range(300)]
-    matched = with_next_match(table(spark, marks, "key int, t timestamp, hit boolean"), ["key"], "t", "hit", "next_hit")
+    rows = table(spark, marks, "key int, t timestamp, hit boolean")
+    matched = with_next_match(rows, ["key"], "t", "hit", time_stretch(rows, ["key"], F.unix_micros("t")))
     hits = [(key, time) for key, time, hit in marks if hit]
     next_hits = [min((t for k, t in hits if k == key and t >= time), default=None) for key, time, _ in marks]
     assert_rows(matched, [(*mark, next_hit) for mark, next_hit in zip(marks, next_hits)])

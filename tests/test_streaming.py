@@ -166,6 +166,13 @@ def test_an_alert_is_raised_at_exactly_one_star_and_withdrawn_when_undone(spark,
     assert_rows(monitors.RATING_ALERTS.read(spark, settings), [])
 
 
+def test_ratings_seen_before_there_was_any_baseline_count_once_there_is_one(spark, settings):
+    for history in ([], [event(rating=1)] * 11):
+        start = partial(monitors.start_rating_alerts, history=frame(spark, history))
+        run(spark, settings, start, event(rating=5), event(rating=5))
+    assert_rows(monitors.RATING_ALERTS.read(spark, settings), [(NOON, 1, 5.0, 4, 1.0)])
+
+
 def test_hourly_users_are_not_counted_again_after_a_restart(spark, settings):
     run(spark, settings, monitors.start_hourly_users, *[event(user) for user in range(2000)], event(None))
     run(spark, settings, monitors.start_hourly_users, *[event(user) for user in range(1000, 3000)])

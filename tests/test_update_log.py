@@ -48,6 +48,13 @@ def test_a_repeated_batch_changes_nothing(log):
     assert_rows(log.read_versions(), [(1, "b", 1, 2)])
 
 
+def test_a_job_that_lost_its_progress_cannot_write_beneath_later_batches(log):
+    write(log, 0, (1, "a"))
+    write(log, 1, (1, "b"))
+    with pytest.raises(ValueError, match="progress"):
+        write(log, 0, (1, "c"))
+
+
 def test_unfinished_batches_and_compactions_are_invisible(log):
     write(log, 0, (1, "a"), (2, "b"))
     write(log, 1, (1, "c"))
@@ -70,6 +77,13 @@ def test_compaction_shrinks_a_loaded_log_without_disturbing_readers(log):
         assert_rows(rows, [(1, "c", 30, 3), (None, "x", 20, 1)])
 
 
+def test_a_full_compaction_forgets_removed_keys(log):
+    write(log, 0, (1, "a"), (2, "b"))
+    write(log, 1, (2,))
+    log.compact()
+    assert_rows(log.spark.read.parquet(*log.read().inputFiles()).select("key"), [[1]])
+
+
 def test_a_long_run_compacts_itself_and_removes_only_its_own_folders(log, monkeypatch):
     monkeypatch.setattr(update_log, "FOLDERS_PER_COMPACTION", 2)
     write(log, 0, (0, "first"), (9, "removed later"))
