@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cinetally.config import Settings, StreamSettings, scratch_settings
-from cinetally.operators.joins import BROADCAST_BYTES_SETTING
-from cinetally.operators.skew import ROWS_PER_LANE_SETTING
-from cinetally.session import configured, unless_configured
+from cinetally.session import configured
 from cinetally.sources.topic import EARLIEST, FolderTopic
 from tests.odd_data import write_odd_dataset
+from tests.support import AS_IF_LARGE, IN_UTC
 
 # The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
 QUICK_START = {
@@ -75,13 +74,12 @@ def settings(spark: SparkSession, tmp_path: Path) -> Settings:
 @pytest.fixture
 def in_utc(spark: SparkSession) -> Iterator[None]:
     """Switch the session to the zone of a usual installation, in which times are parsed the quick way."""
-    with configured(spark, {"spark.sql.session.timeZone": "UTC"}):
+    with configured(spark, IN_UTC):
         yield
 
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Send small inputs down the paths meant for large ones: nothing is broadcast, and hot keys are salted."""
-    limits = {BROADCAST_BYTES_SETTING: "-1", ROWS_PER_LANE_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with unless_configured(spark, limits):
+    with configured(spark, AS_IF_LARGE):
         yield

@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cinetally.operators.joins import BROADCAST_BYTES_SETTING
+from cinetally.operators.skew import ROWS_PER_LANE_SETTING
 from cinetally.schema import EVENT_SCHEMA, JSON_NAMES, LINE_SCHEMA, MESSAGE_SCHEMA
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=UTC)
 TABLES = {"viewing_events": EVENT_SCHEMA, "event_lines": LINE_SCHEMA, "topic_messages": MESSAGE_SCHEMA}
 
+IN_UTC = {"spark.sql.session.timeZone": "UTC"}
+AS_IF_LARGE = {BROADCAST_BYTES_SETTING: "-1", ROWS_PER_LANE_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(**offset: float) -> datetime:
     """An instant relative to a Monday noon, such as `at(minutes=5)`."""

@@ -1,10 +1,13 @@
 """Every dataset job that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cinetally.equivalent_sql import sql_for
 from cinetally.registry import dataset_jobs
-from tests.support import assert_matches_sql
+from cinetally.session import configured
+from tests.support import AS_IF_LARGE, IN_UTC, assert_matches_sql
 
 STATED = {name: job for name, job in dataset_jobs().items() if sql_for(job)}
 # The jobs that take another route where a key is hot or a lookup table is too large to broadcast.
@@ -23,22 +26,33 @@ ADAPTIVE = [
     "user_event_bursts",
     "viewing_sessions",
 ]
-
-
-def assert_job_equals_its_sql(spark, name, data_dir):
-    assert_matches_sql(STATED[name](spark, data_dir), sql_for(STATED[name]), data_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, odd_data, name):
-    assert_job_equals_its_sql(spark, name, odd_data)
-
-
-@pytest.mark.parametrize("name", ADAPTIVE)
-def test_on_awkward_data_as_if_it_were_large(spark, as_if_large, odd_data, name):
-    assert_job_equals_its_sql(spark, name, odd_data)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_recorded_data(spark, in_utc, recorded_data, name):
-    assert_job_equals_its_sql(spark, name, recorded_data)
+# Each situation's dataset, session settings and jobs.
+SITUATIONS = {
+    "awkward": ("odd_data", {}, STATED),
+    "awkward_as_if_large": ("odd_data", AS_IF_LARGE, ADAPTIVE),
+    "recorded": ("recorded_data", IN_UTC, STATED),
+}
+CASES = [(name, situation) for situation, (*_, names) in SITUATIONS.items() for name in names]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, each in a session of its own. They are too small to fill the cores one at a time."""
+
+    def compare(job, data_dir, options):
+        session = spark.newSession()
+        with configured(session, options):
+            assert_matches_sql(job(session, data_dir), sql_for(job), data_dir)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(4), {}
+    for name, situation in selected:
+        dataset, options, _ = SITUATIONS[situation]
+        started[name, situation] = pool.submit(compare, STATED[name], request.getfixturevalue(dataset), options)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_equals_its_sql(comparisons, case):
+    comparisons[case].result()
