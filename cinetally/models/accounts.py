@@ -74,7 +74,7 @@ def _account_features(events: DataFrame) -> DataFrame:
         "views": F.count_if(is_view()),
         "completes": F.count_if(is_type("complete")),
         "at_night": F.count_if(utc_hour("event_ts").between(*NIGHT_HOURS)),
-        "movies": F.count_distinct("movie_id"),
+        "several_movies": F.min("movie_id") != F.max("movie_id"),
     }
     slots = (
         with_time(events.where(has("user_id")))
@@ -91,7 +91,7 @@ def _account_features(events: DataFrame) -> DataFrame:
         "hours_per_day": F.log(F.greatest(F.count("slot"), F.lit(1)) / active_days),
         "night_use": F.sum("at_night") / (F.sum("events") + _DAMPING),
         "finishing": F.sum("completes") / (F.sum("views") + _DAMPING),
-        "parallel_movies": F.count_if(has("slot") & (F.col("movies") > 1)) / (F.count("slot") + _DAMPING),
+        "parallel_movies": F.count_if(has("slot") & F.col("several_movies")) / (F.count("slot") + _DAMPING),
     }
     return slots.groupBy("user_id").agg(*[feature.alias(name) for name, feature in features.items()])
 

@@ -1,8 +1,6 @@
 """Load on the service over time, for capacity planning."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.clock import SECOND, utc_hour, utc_weekday
@@ -17,6 +15,8 @@ from cinetally.sources.dataset import read_history
 HOURS_PER_DAY = 24
 HOURS_PER_WEEK = 7 * HOURS_PER_DAY
 
+_CUBE_TYPES = [*EVENT_TYPES, "other"]
+
 
 def load_trend(events: DataFrame, period: Period) -> DataFrame:
     """Events per known type and hour, without gaps, beside the last day's mean and the week before."""
@@ -47,41 +47,63 @@ def load_trend(events: DataFrame, period: Period) -> DataFrame:
 def weekly_cube(events: DataFrame) -> DataFrame:
     """Events, exact users and mean duration by weekday, hour and type, with every subtotal.
 
-    A cell's users are kept as bitmaps of 64 neighbouring ids. Those can be merged like sums, so the
-    subtotals multiply one row per cell and bitmap instead of one per event or user.
+    A cube with a distinct count would shuffle each user once for every cell that they are in. Here a user
+    is shuffled at most eight times, and is spread over their cells only on the way into the final sums.
+    """
+
+    def of_cells(name: str) -> Column:
+        return F.sum(F.when(F.col("is_cell"), F.col(name)))
+
+    return (
+        _spread_over_cube(_cube_summaries(events))
+        .groupBy("day_of_week", "hour", "step")
+        .agg(
+            F.get(F.lit(_CUBE_TYPES), "step").alias("event_type"),
+            of_cells("events").alias("event_count"),
+            F.count("user_id").alias("user_count"),
+            F.try_divide(of_cells("duration_sum"), of_cells("durations")).alias("avg_duration"),
+        )
+        .drop("step")
+    )
+
+
+def _cube_summaries(events: DataFrame) -> DataFrame:
+    """One row for each finest cell (`is_cell`), for each user's weekday, and for each user's whole week.
+
+    `hours_by_type` has the hours with events as bits, for each type and lastly for all types together.
     """
-    dimensions = {
+    cell = {
         "day_of_week": utc_weekday("event_ts"),
         "hour": utc_hour("event_ts"),
-        "step": F.coalesce(type_step(), F.lit(len(EVENT_TYPES))),
-    }
-    parts = {
-        "id_range": F.shiftright("user_id", 6),
-        "users": F.expr("shiftleft(1L, user_id & 63)"),
-        "event_count": F.lit(1),
-        "duration_sum": F.col("duration").cast("double"),
-        "durations": has("duration").cast("int"),
+        "step": F.coalesce(type_step(), F.lit(_CUBE_TYPES.index("other"))),
     }
-    sums = [F.sum(name).alias(name) for name in ("event_count", "duration_sum", "durations")]
-    merged = [F.bit_or("users").alias("users"), *sums]
-    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    hour_bit = F.expr("shiftleft(1, hour)")
+    hours_by_type = [F.bit_or(F.when(F.col("step") == step, hour_bit)) for step in range(len(_CUBE_TYPES))]
     return (
         timed(events)
-        .withColumns(dimensions | parts)
-        .groupBy("id_range", *dimensions)
-        .agg(*merged)
-        .groupingSets([["id_range", *subset] for subset in subsets], "id_range", *dimensions)
-        .agg(*merged)
-        .groupBy(*dimensions)
-        .agg(F.sum(F.bit_count(F.zeroifnull("users"))).alias("user_count"), *sums)
-        .select(
-            "day_of_week",
-            "hour",
-            F.get(F.lit([*EVENT_TYPES, "other"]), "step").alias("event_type"),
-            "event_count",
-            "user_count",
-            F.try_divide("duration_sum", "durations").alias("avg_duration"),
+        .withColumns(cell)
+        .groupingSets([list(cell), ["user_id", "day_of_week"], ["user_id"]], "user_id", *cell)
+        .agg(
+            has("hour").alias("is_cell"),
+            F.array(*hours_by_type, F.bit_or(hour_bit)).alias("hours_by_type"),
+            F.count("*").alias("events"),
+            F.sum(F.col("duration").cast("double")).alias("duration_sum"),
+            F.count("duration").alias("durations"),
         )
+        .drop("hour", "step")
+    )
+
+
+def _spread_over_cube(summaries: DataFrame) -> DataFrame:
+    """Each summary once for every weekday, hour and type `step` that it counts in, subtotals included."""
+    own_day = F.col("day_of_week")
+    days = F.when(F.col("is_cell"), F.array(own_day, F.lit(None))).otherwise(F.array(own_day))
+    return (
+        summaries.withColumn("day_of_week", F.explode(days))
+        .select("*", F.posexplode("hours_by_type").alias("step", "hours"))
+        .where(has("hours"))
+        .withColumn("hour", F.explode(F.lit([*range(HOURS_PER_DAY), None])))
+        .where(~has("hour") | (F.getbit("hours", "hour") == 1))
     )
 
 
