@@ -19,7 +19,7 @@ from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS, EVENT_SCHEMA, LINE_SCHEMA, struct_of
 from cinetally.serving.update_log import UpdateLog
 from cinetally.sources.dataset import read_history, read_lines
-from cinetally.sources.files import Folder, read_parquet, replace_parquet
+from cinetally.sources.files import Folder, overwrite_parquet, read_parquet, replace_parquet
 from cinetally.streaming.runner import StreamJob
 from cinetally.workspace import cached, materialize
 
@@ -34,7 +34,7 @@ def write_master_copy(events: DataFrame, settings: Settings) -> DataFrame:
     The variant that came most often is kept, and among equals the greatest, so the order of the input
     does not matter. Events without an id cannot be matched and go to a table of their own.
     """
-    replace_parquet(events.where(~has("event_id")), settings.table_folder("unidentified_events"))
+    overwrite_parquet(events.where(~has("event_id")), settings.table_folder("unidentified_events"))
     identified = _identified(events)
     master = HotKeys.of(identified, ["event_id"]).split(identified, ordinary=_one_row_per_id, hot=_one_row_per_id)
     return replace_parquet(master, settings.table_folder("master_events"))
@@ -72,7 +72,7 @@ class EventHistory:
         """Store the first snapshot. It is an error if there is one already."""
         if self._last_snapshot() is not None:
             raise FileExistsError(f"{self.folder} already holds a history")
-        replace_parquet(events.select(*EVENT_COLUMNS), self.snapshots.child("0").uri)
+        overwrite_parquet(events.select(*EVENT_COLUMNS), self.snapshots.child("0").uri)
 
     def read(self) -> DataFrame:
         """All events, each with its `outcome` since the last snapshot: replaced, inserted or kept."""
@@ -91,7 +91,7 @@ class EventHistory:
         text_if_needed = F.when(~has("event_id"), F.col("line_text"))
         decoded = materialize(decode_lines(lines).withColumn("line_text", text_if_needed), "merged-lines")
         unidentified = decoded.where(~has("event_id")).select(*LINE_SCHEMA.names)
-        replace_parquet(unidentified, f"{self.folder}/set_aside/merge={number}")
+        overwrite_parquet(unidentified, f"{self.folder}/set_aside/merge={number}")
 
         winners = (
             _identified(decoded)
@@ -106,7 +106,7 @@ class EventHistory:
         """Rewrite the history with its amendments, so that reading it needs no join until the next merge."""
         number = self._last_merge()
         if number != (self._last_snapshot() or 0):
-            replace_parquet(self.read().drop("outcome"), self.snapshots.child(str(number)).uri)
+            overwrite_parquet(self.read().drop("outcome"), self.snapshots.child(str(number)).uri)
 
     def set_aside(self) -> DataFrame:
         """The lines that could not be merged for lack of an event id."""
@@ -196,7 +196,7 @@ class DailyViews:
 
     def create(self, history: DataFrame) -> None:
         self._write(self._counted(history).withColumn("late_views", F.lit(0).cast("bigint")), "static")
-        replace_parquet(history.select(*EVENT_COLUMNS).limit(0), self.late_folder)
+        overwrite_parquet(history.select(*EVENT_COLUMNS).limit(0), self.late_folder)
 
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self._SCHEMA, self.folder)

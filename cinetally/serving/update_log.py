@@ -16,7 +16,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from cinetally.operators.joins import join_lookup
 from cinetally.schema import struct_of
-from cinetally.sources.files import Folder, read_parquet
+from cinetally.sources.files import Folder, overwrite_parquet, read_parquet
 
 # This many folders of one size are compacted into one, so the number that a reader opens, and the
 # number of times that a row is rewritten, grow with the logarithm of the number of batches.
@@ -79,7 +79,8 @@ class UpdateLog:
         return self._latest(rows, parts).where(~F.col("deleted")).select(*self.schema.names)
 
     def last_batch(self) -> int | None:
-        return max((part.last for part in self._parts()), default=None)
+        newest_first = sorted(self._listed(), key=lambda part: -part.last)
+        return next((part.last for part in newest_first if self._is_finished(part)), None)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and remove those with a true `deleted`.
@@ -109,15 +110,20 @@ class UpdateLog:
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest finished folders that hold all batches, oldest first."""
-        matches = (re.fullmatch(r"(updates|compacted)_(-?\d+)_(-?\d+)", name) for name in self.folder.names())
-        found = [_Part(int(match[2]), int(match[3]), match[1] == "compacted") for match in matches if match]
         chosen: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last, not part.compacted)):
+        for part in sorted(self._listed(), key=lambda part: (part.first, -part.last, not part.compacted)):
             wanted = (before is None or part.last < before) and (not chosen or part.last > chosen[-1].last)
-            if wanted and self.folder.child(part.name).is_committed():
+            if wanted and self._is_finished(part):
                 chosen.append(part)
         return chosen
 
+    def _listed(self) -> list[_Part]:
+        matches = (re.fullmatch(r"(updates|compacted)_(-?\d+)_(-?\d+)", name) for name in self.folder.names())
+        return [_Part(int(match[2]), int(match[3]), match[1] == "compacted") for match in matches if match]
+
+    def _is_finished(self, part: _Part) -> bool:
+        return self.folder.child(part.name).is_committed()
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
         return read_parquet(self.spark, self.stored_schema, *[f"{self.folder.uri}/{part.name}" for part in parts])
 
@@ -136,7 +142,7 @@ class UpdateLog:
 
     def _store(self, rows: DataFrame, part: _Part) -> None:
         in_order = rows.to(self.stored_schema).sortWithinPartitions(*self.keys)
-        in_order.write.parquet(f"{self.folder.uri}/{part.name}", mode="overwrite")
+        overwrite_parquet(in_order, f"{self.folder.uri}/{part.name}")
         self._made_in_this_run.add(part)
 
     def _compact(self, parts: list[_Part], has_older: bool) -> None:

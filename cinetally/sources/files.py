@@ -28,7 +28,7 @@ class Folder:
 
     def is_committed(self) -> bool:
         """Whether a Spark write into the folder has run to its end."""
-        return self.child("_SUCCESS").exists()
+        return self.file_system.exists(self.path.suffix("/_SUCCESS"))
 
     def names(self) -> list[str]:
         """The names of the folder's own entries; none if it is missing."""
@@ -54,7 +54,13 @@ def read_if_present(spark: SparkSession, schema: StructType, folder: str) -> Dat
     return read_parquet(spark, schema, folder) if Folder(spark, folder).exists() else no_rows(spark, schema)
 
 
+def overwrite_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Make `rows` the whole content of a folder and mark it as committed, whatever the session's defaults."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.options(**options).parquet(folder, "overwrite", list(partition_by))
+
+
 def replace_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Make `rows` the whole content of a Parquet table, and return the table."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", list(partition_by))
+    """Like `overwrite_parquet`, and return the stored table."""
+    overwrite_parquet(rows, folder, *partition_by)
     return read_parquet(rows.sparkSession, rows.schema, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.joins import broadcast_if_small
 from cinetally.schema import MESSAGE_SCHEMA
-from cinetally.sources.files import Folder, read_if_present
+from cinetally.sources.files import Folder, overwrite_parquet, read_if_present
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -128,7 +128,7 @@ class FolderTopic:
             if self.subscribed_at:
                 backlog = backlog.where(F.col("broker_ts") < self.subscribed_at)
             ends = backlog.groupBy("msg_partition").agg(F.max("msg_offset").alias("backlog_end"))
-            ends.write.parquet(saved.uri, mode="overwrite")
+            overwrite_parquet(ends, saved.uri)
         return spark.read.schema("msg_partition int, backlog_end bigint").parquet(saved.uri)
 
 

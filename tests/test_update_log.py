@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from cinetally.serving import update_log
 from cinetally.serving.update_log import UpdateLog
+from cinetally.session import configured
 from tests.support import assert_rows, table
 
 COLUMNS = "key int, value string"
@@ -66,6 +67,12 @@ def test_unfinished_batches_and_compactions_are_invisible(log):
     assert_rows(log.read(), [(1, "c"), (2, "b")])
 
 
+def test_batches_are_visible_in_a_session_that_writes_no_success_markers(log):
+    with configured(log.spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        write(log, 0, (1, "a"))
+    assert_rows(log.read(), [(1, "a")])
+
+
 def test_compaction_shrinks_a_loaded_log_without_disturbing_readers(log):
     updates = [(1, "a", 10), (1, "c", 30), (1, "b", 20), (None, "x", 20)]
     log.load(table(log.spark, updates, f"{COLUMNS}, batch_id bigint"))
