@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.corpus import read_table
 from cinetally.llm.exact_dedup import find_copies
+from cinetally.llm.jaccard_join import similarity_classes
 from cinetally.llm.language_id import identify_languages, learn_profiles
+from cinetally.llm.lm_scoring import attention_scores, word_count_scores
 from cinetally.llm.mixing import measure_documents, mix_sources, repeating_weights
 from cinetally.llm.packing import pack_documents, piece_manifest
+from cinetally.llm.passages import find_repeated_passages
 from cinetally.llm.subwords import Vocabulary
+from cinetally.llm.toxicity import THRESHOLD, ToxicityModel, learn_toxicity, score_toxicity
+
+_TOXICITY_FOLD = (4, 2)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +27,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by word counts and by self-attention, learned from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=7, fold=2)
+    return word_count_scores(docs, held_out).join(attention_scores(docs, held_out, Vocabulary.load()), "doc_id")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles learned from four fifths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=5, fold=0)
@@ -28,6 +40,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.select("doc_id", held_out, "lang_pred", "score")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that three quarters of the labelled documents give."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*_TOXICITY_FOLD)).select("doc_id", "toxic")
+    return learn_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether that is enough to reject it."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out(*_TOXICITY_FOLD), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of fifty words or more that repeat an earlier document, exactly or nearly."""
+    return find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class among those that share four fifths of their five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return piece_manifest(pack_documents(read_table(spark, data_dir, "documents"), Vocabulary.load()))
