@@ -13,16 +13,18 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
 from cinetally.llm.arrays import Ragged, bounds_of, ranges, slices
 from cinetally.llm.compact_windows import band_windows
-from cinetally.llm.corpus import identified_texts, one_row_per_id, stores_result, whole_text
+from cinetally.llm.corpus import identified_texts, stores_result
 from cinetally.llm.set_tiles import Likeness
 from cinetally.llm.shingles import shingle_hashes, word_starts
 from cinetally.llm.tallies import ChunkedCorpus, Entries
 from cinetally.operators.joins import join_salted
+from cinetally.schema import struct_of
 from cinetally.workspace import materialize
 
 # Texts are fetched in segments, so a long source is not copied whole for each passage taken from it.
@@ -30,9 +32,9 @@ _SEGMENT_WORDS = 64
 _SLICE_BYTES = 1 << 18
 
 _CANDIDATES = "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, source_start bigint, source_stop bigint"
-_PASSAGES = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "start", "length", "source_doc_id", "source_start", "source_length")]
-    + [("similarity", pa.float64())]
+_PASSAGES = struct_of(
+    **dict.fromkeys(("doc_id", "start", "length", "source_doc_id", "source_start", "source_length"), LongType()),
+    similarity=DoubleType(),
 )
 
 
@@ -57,8 +59,9 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """One row per passage that repeats one of a document with a smaller id, which is its source.
 
     The passage has `length` words from word `start` of `doc_id`, counted from 0; `source_doc_id`, `source_start` and
-    `source_length` place the original. `similarity` is the exact Jaccard similarity of their shingles. Passages with
-    different sources may overlap. Being a min-hash search, it misses a few that barely reach the threshold.
+    `source_length` place the original. `similarity` is the exact Jaccard similarity of their shingles. Passages may
+    overlap, but none lies inside another. Being a min-hash search, it misses a few that barely reach the threshold,
+    and where a passage has several near sources, its outermost words may be those of only one.
 
     Null, empty and short texts have no passages, and repeats within one document are not reported. Rows without an
     id are left out, rows that share one count as one document, and no rows give no rows.
@@ -68,14 +71,17 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     # Signatures keep enough bits that hardly one in ten thousand collides, which costs a passage one band.
     key_bits = min(63, corpus.size.bit_length() + 10)
     candidates = materialize(corpus.tally(partial(_read_chunk, search, key_bits), _CANDIDATES, 2), "passage-candidates")
-    columns = ", ".join(f"{field.name} {'double' if field.name == 'similarity' else 'bigint'}" for field in _PASSAGES)
-    return _with_texts(candidates, docs).mapInArrow(partial(_verify, search), columns)
+    verified = _with_texts(candidates, docs).mapInArrow(partial(_verify, search), _PASSAGES)
+    end = F.col("start") + F.col("length")
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("length"), F.desc("similarity"), "source_doc_id")
+    reached = F.zeroifnull(F.max(end).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    return verified.withColumn("reached", reached).where(end > F.col("reached")).drop("reached")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Per document: `doc_id`, its `text` without the passages and the space after each, and the `removed_words`."""
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "length")).alias("spans"))
-    marked = one_row_per_id(docs).select(F.col("doc_id").cast("bigint"), whole_text()).join(spans, "doc_id", "left")
+    marked = identified_texts(docs).join(spans, "doc_id", "left")
     return marked.mapInArrow(_cut_out, "doc_id bigint, text string, removed_words bigint")
 
 
@@ -148,8 +154,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         owners, segments = batch["segments"].value_parent_indices().to_numpy(), batch["segments"].flatten()
         texts, words = Ragged.of_bytes(batch["text"]), segments.to_numpy() * _SEGMENT_WORDS
         start, stop = _byte_positions(texts, owners, np.stack([words, words + _SEGMENT_WORDS]))
-        cut = Ragged(texts.values[ranges(start, stop - start)], bounds_of(stop - start)).to_binary()
-        yield pa.record_batch({"holder": batch["doc_id"].take(owners), "segment": segments, "words": cut.cast("string")})
+        cut = Ragged(texts.values[ranges(start, stop - start)], bounds_of(stop - start)).to_binary().cast("string")
+        yield pa.record_batch({"holder": batch["doc_id"].take(owners), "segment": segments, "words": cut})
 
 
 def _byte_positions(texts: Ragged, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -171,15 +177,21 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
                 place = (found["doc_id"], found["start"] + part.start, len(part) + extra_words)
                 origin = (found["source_doc_id"], source_origin + source_part.start, len(source_part) + extra_words)
                 passages.append(dict(zip(_PASSAGES.names, (*place, *origin, similarity))))
-        yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
+        if passages:
+            yield pa.RecordBatch.from_pylist(passages)
 
 
 def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[range, range, float]]:
-    """The runs of `own` shingles that are dense in shingles of `source`, each with the part of it that it resembles."""
+    """The runs of `own` shingles that are dense in shingles of `source`, each with the part of it that it resembles.
+
+    A run that is dense throughout can still be too unlike as a whole. It is then searched for denser runs.
+    """
     span, likeness = search.span, search.likeness
     is_shared = _contains(source, own)
-    dense = np.flatnonzero(likeness.holds(_moving_sums(is_shared, span), span, span))
-    for starts in np.split(dense, np.flatnonzero(np.diff(dense) > span) + 1) if len(dense) else ():
+    density = _moving_sums(is_shared, span)
+    runs = _chained(np.flatnonzero(likeness.holds(density, span, span)), span)
+    while runs:
+        starts = runs.pop()
         part = _trimmed(is_shared, starts[0], starts[-1] + span)
         shingles = own[part.start : part.stop]
         is_used = _contains(shingles, source)
@@ -189,6 +201,13 @@ def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -
         shared = len(ours & theirs)
         if len(part) >= span and likeness.holds(shared, len(ours), len(theirs)):
             yield part, source_part, shared / (len(ours) + len(theirs) - shared)
+        else:
+            runs += _chained(starts[density[starts] > density[starts].min()], span)
+
+
+def _chained(starts: np.ndarray, span: int) -> list[np.ndarray]:
+    """Ascending window starts, in groups whose windows leave no gap."""
+    return np.split(starts, np.flatnonzero(np.diff(starts) > span) + 1) if len(starts) else []
 
 
 def _contains(values: np.ndarray, sought: np.ndarray) -> np.ndarray:
@@ -216,4 +235,5 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stays[start:stop] = False
         rest = Ragged(texts.values[stays], bounds_of(stays)[texts.bounds])
         removed = word_starts(texts).lengths - word_starts(rest).lengths
-        yield pa.record_batch({"doc_id": batch["doc_id"], "text": rest.to_binary().cast("string"), "removed_words": removed})
+        remainder = rest.to_binary().cast("string")
+        yield pa.record_batch({"doc_id": batch["doc_id"], "text": remainder, "removed_words": removed})
