@@ -1,6 +1,6 @@
 """A small causal self-attention language model over subword ids, in NumPy.
 
-One attention head with a residual connection reads a window of ids. Its output raises or lowers *classes* of
+One attention head, with a residual connection and RMS normalisation, reads a window of ids. It boosts *classes* of
 subwords against their frequencies in the corpus, which is a proper distribution over the whole vocabulary at the
 price of a softmax over the classes. The model is small so that it can learn from, and score, every token.
 """
@@ -13,7 +13,7 @@ import numpy as np
 
 from cinetally.llm.arrays import Ragged, bounds_of, ranges
 
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 4096
 _LEARNING_RATE = 0.04
 # With weights and scores within these limits no exponential overflows, so no softmax needs its maximum.
 _MAX_SCORE = 20.0
@@ -27,7 +27,7 @@ class Architecture:
     width: int = 16
     context: int = 32
     overlap: int = 8
-    classes: int = 96
+    classes: int = 64
     embeddings: int = 1024
 
 
@@ -47,6 +47,7 @@ class _Activations(NamedTuple):
     queries: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
+    gain: np.ndarray
     hidden: np.ndarray
     boosts: np.ndarray
     normaliser: np.ndarray
@@ -59,7 +60,7 @@ class AttentionModel:
     input of the next.
     """
 
-    def __init__(self, tokens: Sequence[bytes], counts: np.ndarray, architecture: Architecture = Architecture()) -> None:
+    def __init__(self, tokens: Sequence[bytes], counts: np.ndarray, architecture: Architecture) -> None:
         self.architecture, self.boundary = architecture, len(counts) - 1
         frequencies = (counts + 0.1) / (counts + 0.1).sum()
         by_frequency = np.argsort(-counts, kind="stable")
@@ -74,16 +75,16 @@ class AttentionModel:
         width = architecture.width
         rows = (architecture.embeddings, architecture.context, width, width)
         self._shapes = [*((count, width) for count in rows), (width, architecture.classes)]
+        self._bounds = bounds_of([rows * columns for rows, columns in self._shapes])
 
     def weights(self, parameters: np.ndarray) -> Weights:
         """Views of the parts of a flat array."""
-        parts = Ragged(parameters, bounds_of([rows * columns for rows, columns in self._shapes])).rows()
+        parts = Ragged(parameters, self._bounds).rows()
         return Weights(*(part.reshape(shape) for part, shape in zip(parts, self._shapes)))
 
     def initial_parameters(self, seed: int) -> np.ndarray:
         """Random, but with a silent output: the untrained model predicts the corpus frequencies."""
-        size = sum(rows * columns for rows, columns in self._shapes)
-        parameters = np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32)
+        parameters = np.random.default_rng(seed).normal(0, 0.2, self._bounds[-1]).astype(np.float32)
         self.weights(parameters).output[:] = 0
         return parameters
 
@@ -123,10 +124,11 @@ class AttentionModel:
 
         # The softmax error is boosts * shares / normaliser - target. Both factors are applied on the narrow side.
         errors, scale = state.boosts, (is_scored.ravel() / state.normaliser)[:, None]
-        errors.ravel()[np.arange(len(classes)) * errors.shape[1] + classes] -= state.normaliser / self._class_shares[classes]
+        errors[np.arange(len(classes)), classes] -= state.normaliser / self._class_shares[classes]
         change.output[:] = (state.hidden * scale).T @ errors * self._class_shares
         d_hidden = errors @ _transposed(weights.output * self._class_shares)
-        d_hidden *= (1 - state.hidden * state.hidden) * scale
+        d_hidden -= state.hidden * (_row_sums(d_hidden * state.hidden) / shape[-1])
+        d_hidden *= state.gain * scale
 
         change.value[:] = state.attended.T @ d_hidden
         d_attended = (d_hidden @ _transposed(weights.value)).reshape(shape)
@@ -155,10 +157,12 @@ class AttentionModel:
         attention *= self._causal
         attention *= 1 / _row_sums(attention)
         attended = (attention @ inputs).reshape(flat.shape)
-        hidden = np.tanh(attended @ weights.value + flat)
+        hidden = attended @ weights.value + flat
+        gain = 1 / np.sqrt(_row_sums(hidden * hidden) / hidden.shape[1] + 1e-6)
+        hidden *= gain
         boosts = hidden @ weights.output
         np.exp2(boosts, out=boosts)
-        return _Activations(inputs, keys, queries, attention, attended, hidden, boosts, boosts @ self._class_shares)
+        return _Activations(inputs, keys, queries, attention, attended, gain, hidden, boosts, boosts @ self._class_shares)
 
     def _windows(self, texts: Ragged, overlap: int) -> tuple[np.ndarray, ...]:
         """All ids in one stream, and per window its start there and the slots from and before which it scores."""
@@ -182,7 +186,7 @@ class AttentionModel:
 def _classes(tokens: Sequence[bytes], frequencies: np.ndarray, by_frequency: np.ndarray, count: int) -> np.ndarray:
     """The most frequent subwords are classes of their own. The rest go by their shape and by two bands of frequency."""
     shapes = np.array([_shape(token) for token in tokens])
-    own = count - 2 * (shapes.max() + 1)
+    own = min(count - 2 * (shapes.max() + 1), len(tokens))
     classes, rest = np.empty(len(tokens), np.int64), by_frequency[own:]
     classes[by_frequency[:own]] = np.arange(own)
     for shape in np.unique(shapes[rest]):
@@ -201,7 +205,8 @@ def _shape(token: bytes) -> int:
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, which a matrix product takes far faster than `sum`."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
+    *leading, length = values.shape
+    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*leading, 1)
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from cinetally.workspace import materialize
 # Parameters are averaged as integers, whose sum does not depend on the order of the tasks.
 _FIXED_POINT = 1 << 24
 _SCORED_BYTES = 2 << 20
+_ENCODED = "doc_id bigint, held_out boolean, ids binary"
+_SCORES = "doc_id bigint, score double, n_subwords bigint"
 _WORD_SUMS = "doc_id bigint, held_out boolean, n_words bigint, n_known bigint, n_first bigint, log_counts double"
 
 
@@ -48,10 +51,10 @@ def attention_scores(
     A null or empty text is just an end. Rows without an id are left out, rows that share one count as one document,
     and no rows give no rows. The scores do not depend on how the input is partitioned.
     """
-    encoded = _with_fold(docs, held_out).mapInArrow(partial(_encode, vocabulary), "doc_id bigint, held_out boolean, ids binary")
+    encoded = _with_fold(docs, held_out).mapInArrow(partial(_encode, vocabulary), _ENCODED)
     encoded, id_type = materialize(encoded, "subwords"), vocabulary.id_type
     model, parameters = train_model(encoded.where(~F.col("held_out")), vocabulary, training)
-    return encoded.mapInArrow(partial(_score, model, parameters, id_type), "doc_id bigint, score double, n_subwords bigint")
+    return encoded.mapInArrow(partial(_score, model, parameters, id_type), _SCORES)
 
 
 def train_model(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> tuple[AttentionModel, np.ndarray]:
@@ -60,13 +63,13 @@ def train_model(encoded: DataFrame, vocabulary: Vocabulary, training: Training)
     counts = _summed(encoded.select("ids").mapInArrow(partial(_count_ids, size, id_type), "sums array<bigint>"), size)
     model = AttentionModel(vocabulary.tokens, counts, training.architecture)
     parameters = model.initial_parameters(training.seed)
-    shards = max(1, math.ceil(counts.sum() / (training.rounds * training.shard_tokens)))
+    shards = max(1, math.ceil(counts.sum() / (max(training.rounds, 1) * training.shard_tokens)))
     turn = random_group(training.rounds * shards, "doc_id", F.lit(training.seed))
     for number in range(training.rounds):
-        share = encoded.select("doc_id", "ids", (turn - number * shards).alias("shard"))
+        numbered = encoded.select("doc_id", "ids", (turn - number * shards).alias("shard"))
+        share = dealt_by(numbered.where(F.col("shard").between(0, shards - 1)), "shard")
         learn = _shard_trainer(model, parameters, id_type, training.seed + number)
-        trained = dealt_by(share.where(F.col("shard").between(0, shards - 1)), "shard").applyInArrow(learn, "sums array<bigint>")
-        sums = _summed(trained, len(parameters) + 1)
+        sums = _summed(share.applyInArrow(learn, "sums array<bigint>"), len(parameters) + 1)
         if sums[-1]:
             parameters = (sums[:-1] / sums[-1]).astype(np.float32)
     return model, parameters
@@ -100,22 +103,21 @@ def _with_fold(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _read_words(chunk: pa.RecordBatch) -> tuple[Entries, Callable]:
+    """A held-out word counts for nothing and is never the first of its kind. Firsts add up to the distinct words."""
+    chunk = chunk.sort_by("held_out")
     words, held_out = word_hashes(chunk["text"]), chunk["held_out"].to_numpy(zero_copy_only=False)
-    owners = words.owners()
-    # A held-out word counts for nothing and is never the first of its kind.
     holders = np.where(held_out, np.iinfo(np.int64).max, chunk["doc_id"].to_numpy())
-    order = np.argsort(held_out[owners], kind="stable")
-    keys, owners = words.values[order].view(np.int64), owners[order]
-    entries = Entries(keys, (~held_out).astype(np.int64)[owners], holders[owners], np.zeros_like(keys))
+    keys, counts = words.values.view(np.int64), (~held_out).astype(np.int64)
+    entries = Entries(keys, counts.repeat(words.lengths), holders.repeat(words.lengths), np.zeros_like(keys))
 
     def sums(totals: Entries) -> pa.Table:
         at_first_holder = np.flatnonzero((totals.doc_id == entries.doc_id) & (entries.count > 0))
-        _, firsts = np.unique(keys[at_first_holder], return_index=True)
+        firsts = at_first_holder[~pd.Index(keys[at_first_holder]).duplicated()]
         columns = {
             "n_words": words.lengths,
-            "n_known": words.lengths - np.bincount(owners[totals.count == 0], minlength=len(chunk)),
-            "n_first": np.bincount(owners[at_first_holder[firsts]], minlength=len(chunk)),
-            "log_counts": np.bincount(owners, np.log10(totals.count + 1.0), len(chunk)).astype(np.float64),
+            "n_known": np.diff(np.searchsorted(np.flatnonzero(totals.count), words.bounds)),
+            "n_first": np.diff(np.searchsorted(firsts, words.bounds)),
+            "log_counts": [logs.sum() for logs in Ragged(np.log10(totals.count + 1.0), words.bounds).rows()],
         }
         return pa.table({"doc_id": chunk["doc_id"], "held_out": held_out} | columns)
 
