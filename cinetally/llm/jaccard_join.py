@@ -55,7 +55,8 @@ def similarity_classes(
     if not crowded.isEmpty():
         unsettled = materialize(_with_strays(crowded, classes), "unsettled-cells")
         if not unsettled.isEmpty():
-            classes = smallest_reachable(classes.union(_join(_grid(unsettled.where("strays"), unsettled), sets, likeness)))
+            further = _join(_grid(unsettled.where("strays"), unsettled), sets, likeness)
+            classes = smallest_reachable(classes.union(further))
     component = F.coalesce("linked_id", "doc_id").alias("component_id")
     return sets.join(classes, "doc_id", "left").select("doc_id", "n_shingles", component)
 
@@ -150,9 +151,8 @@ def _with_strays(members: DataFrame, classes: DataFrame) -> DataFrame:
     sized = materialize(with_group_totals(labelled, [*_CELL, "linked_id"], peers=(F.sum, F.lit(1))), "cell-classes")
     marked = with_group_totals(sized, _CELL, main=(F.max, F.struct("peers", "linked_id")), members=(F.sum, F.lit(1)))
     stray_blocks = F.ceil(F.col("blocks") * (F.col("members") - F.col("main.peers")) / F.col("members")).cast("int")
-    return marked.withColumns({"strays": F.col("linked_id") != F.col("main.linked_id"), "left_blocks": stray_blocks}).where(
-        F.col("left_blocks") > 0
-    )
+    strays = F.col("linked_id") != F.col("main.linked_id")
+    return marked.withColumns({"strays": strays, "left_blocks": stray_blocks}).where(F.col("left_blocks") > 0)
 
 
 def _previous_block(block: Column) -> Column:

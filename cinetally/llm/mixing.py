@@ -58,7 +58,7 @@ class Mix:
         )
 
     def excerpts(self, docs: DataFrame) -> DataFrame:
-        """The mix as rows of `docs`: unchanged each time it takes all of one, else one row with the text of each span."""
+        """The mix as rows of `docs`: unchanged whenever all of one is taken, else with the text of one span each."""
         is_whole = F.sum("length").over(Window.partitionBy("doc_id", "epoch")) == F.col("size")
         uses = (
             self.spans.repartition("doc_id")

@@ -25,7 +25,8 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     Every row is a message, repeated rows too. Null turns come last, and equal turns go by role and then text.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text")
-    numbered = turns.select("conv_id", "turn", "role", whole_text()).withColumn("message_id", F.row_number().over(order))
+    rows = turns.select("conv_id", "turn", "role", whole_text())
+    numbered = rows.withColumn("message_id", F.row_number().over(order))
     parent = F.nullifzero(F.col("message_id") - 1)
     return numbered.select(*_MESSAGE, parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
 

@@ -59,7 +59,8 @@ class SubsequenceKernel:
             # A few words at a time, so that the rows they look up stay in the processor's cache.
             table_rows, step = self._rows[slots], max(1, 512 // len(weights))
             for start in range(0, len(rows), step):
-                np.matmul(weights, self._weights.take(table_rows[start : start + step], 0), cosines[start : start + step])
+                few = slice(start, start + step)
+                np.matmul(weights, self._weights.take(table_rows[few], axis=0), out=cosines[few])
             cosines /= _norms(slots, weights)[:, None]
             yield rows, np.prod([cosines] * self.power, axis=0)
 

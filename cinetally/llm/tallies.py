@@ -91,7 +91,8 @@ def _answers(requests: pa.Table, min_count: int) -> pa.Table:
     entries, codes, last = entries.take(wanted), codes[wanted], np.iinfo(np.int64).max
     doc_ids = _reduced(np.minimum, last, codes, entries.doc_id)[codes]
     positions = _reduced(np.minimum, last, codes, np.where(entries.doc_id == doc_ids, entries.position, last))[codes]
-    return _pack(Entries(entries.key, counts[wanted], doc_ids, positions), requests["receiver"][0].as_py(), chunks[wanted])
+    totals = Entries(entries.key, counts[wanted], doc_ids, positions)
+    return _pack(totals, requests["receiver"][0].as_py(), chunks[wanted])
 
 
 def _totals(entries: Entries, answers: pa.Table) -> Entries:

@@ -72,7 +72,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     sentences = Sentences.of(sample["text"].combine_chunks())
     suspicion, explained = _suspicion(sentences, is_toxic)
     is_clean = np.repeat(~is_toxic, np.diff(sentences.bounds))
-    kernel = _choose_landmarks(sentences, is_clean, explained, training.landmarks)
+    kernel = SubsequenceKernel(_choose_landmarks(sentences, is_clean, explained, training.landmarks))
     toxic = _witnesses(sentences.sums(suspicion), is_clean)
     random = np.random.default_rng(training.seed)
     toxic_rows = _kernel_rows(kernel, sentences, random.permutation(toxic)[:_SENTENCES_PER_ROUND])
@@ -149,14 +149,14 @@ def _witnesses(suspicion: Ragged, is_clean: np.ndarray) -> np.ndarray:
     return np.flatnonzero(~is_clean & (suspicion.values >= 0.7 * most))
 
 
-def _choose_landmarks(sentences: Sentences, is_clean: np.ndarray, explained: np.ndarray, count: int) -> SubsequenceKernel:
+def _choose_landmarks(sentences: Sentences, is_clean: np.ndarray, explained: np.ndarray, count: int) -> pa.Array:
     """Half are the words that explain most, and half the words of clean texts that are most easily taken for those."""
     telling = np.argsort(-explained, kind="stable")[: count // 2]
     kernel = SubsequenceKernel(sentences.vocabulary.take(telling))
     resemblance = kernel.combine(sentences.vocabulary, np.sqrt(explained[telling]).astype(np.float32))
     clean_words = sentences.words.values[np.repeat(is_clean, sentences.words.lengths)]
     confusion = resemblance * np.log1p(np.bincount(clean_words, minlength=len(resemblance)))
-    return SubsequenceKernel(sentences.vocabulary.take(np.union1d(telling, np.argsort(-confusion)[: count // 2])))
+    return sentences.vocabulary.take(np.union1d(telling, np.argsort(-confusion, kind="stable")[: count // 2]))
 
 
 def _disguised(vocabulary: pa.Array, explained: np.ndarray, count: int, random: np.random.Generator) -> pa.Array:
@@ -190,7 +190,8 @@ def _fit_machine(
 def _kernel_rows(kernel: SubsequenceKernel, sentences: Sentences, chosen: np.ndarray) -> np.ndarray:
     """The kernel between the chosen sentences and the landmarks."""
     lengths = sentences.words.lengths[chosen]
-    distinct, words = np.unique(sentences.words.values[ranges(sentences.words.bounds[chosen], lengths)], return_inverse=True)
+    positions = ranges(sentences.words.bounds[chosen], lengths)
+    distinct, words = np.unique(sentences.words.values[positions], return_inverse=True)
     by_word = kernel.matrix(sentences.vocabulary.take(distinct))
     rows = [by_word[row].sum(axis=0) for row in Ragged(words, bounds_of(lengths)).rows()]
     return np.reshape(rows, (len(chosen), by_word.shape[1]))
@@ -199,10 +200,10 @@ def _kernel_rows(kernel: SubsequenceKernel, sentences: Sentences, chosen: np.nda
 def support_vector_machine(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
     """Weights and bias under the squared hinge loss, by Newton steps on the support vectors (Chapelle, 2007)."""
     features = np.column_stack([features, np.ones(len(features))])
-    is_support = np.ones(len(features), bool)
+    is_support, ridge = np.ones(len(features), bool), np.eye(features.shape[1]) / cost
     for _ in range(50):
         support = features[is_support]
-        solution = np.linalg.solve(support.T @ support + np.eye(features.shape[1]) / cost, support.T @ signs[is_support])
+        solution = np.linalg.solve(support.T @ support + ridge, support.T @ signs[is_support])
         was_support, is_support = is_support, signs * (features @ solution) < 1
         if np.array_equal(was_support, is_support):
             break
