@@ -162,7 +162,8 @@ class AttentionModel:
         hidden *= gain
         boosts = hidden @ weights.output
         np.exp2(boosts, out=boosts)
-        return _Activations(inputs, keys, queries, attention, attended, gain, hidden, boosts, boosts @ self._class_shares)
+        normaliser = boosts @ self._class_shares
+        return _Activations(inputs, keys, queries, attention, attended, gain, hidden, boosts, normaliser)
 
     def _windows(self, texts: Ragged, overlap: int) -> tuple[np.ndarray, ...]:
         """All ids in one stream, and per window its start there and the slots from and before which it scores."""

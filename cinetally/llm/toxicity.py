@@ -8,9 +8,7 @@ are taken as toxic whose words best explain the labels of all texts. Those words
 added as toxic sentences of their own.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
