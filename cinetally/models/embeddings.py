@@ -1,30 +1,28 @@
 """A vector per movie, such that movies watched in the same company lie close together.
 
 Like word2vec, this factorises the positive pointwise mutual information of movies that occur near each
-other in a sequence (Levy and Goldberg, 2014). It does so with ALS on the added-up counts, because
-MLlib's Word2Vec would need each user's whole history as one row and the whole model on one machine.
+other in a sequence (Levy and Goldberg, 2014). It does so by subspace iteration on the added-up counts,
+which is joins and sums. The start follows from the movie ids, so partitioning has no effect on the result.
 """
 
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.functions.events import has
+from cinetally.functions.events import evaluated_once, has
 from cinetally.operators.cooccurrence import both_ways
-from cinetally.operators.joins import join_lookup
+from cinetally.operators.joins import LookupJoin, join_lookup
 from cinetally.plans.movies import view_paths
 from cinetally.registry import dataset_job
-from cinetally.session import task_count
 from cinetally.sources.dataset import read_history
 from cinetally.workspace import materialize
 
 DIMENSIONS = 16
 # Views this many steps apart still count as company.
 CONTEXT_STEPS = 3
-ITERATIONS = 8
-PAIRS_PER_BLOCK = 50_000
+ITERATIONS = 4
 
 
 def embeddings(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -33,36 +31,43 @@ def embeddings(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     A movie's embedding is the weighted mean of its company's factors, which steadies those of rare movies.
     """
     affinities = materialize(_affinities(events), "movie-affinities")
-    pair_count = affinities.count()
-    if not pair_count:
-        return events.sparkSession.createDataFrame([], "movie_id int, embedding array<float>")
-    factors = materialize(_factors(affinities, pair_count, dimensions), "movie-factors")
-    sums = [F.sum(F.col("strength") * F.col("embedding")[axis]) for axis in range(dimensions)]
-    company = join_lookup(affinities, factors.withColumnRenamed("movie_id", "movie_b"), ["movie_b"])
-    return _with_unit_length(company.groupBy("movie_a").agg(F.array(*sums)))
-
-
-def _factors(affinities: DataFrame, pair_count: int, dimensions: int) -> DataFrame:
-    blocks = min(task_count(affinities.sparkSession), pair_count // PAIRS_PER_BLOCK + 2)
-    als = ALS(
-        userCol="movie_b",
-        itemCol="movie_a",
-        ratingCol="strength",
-        implicitPrefs=True,
-        alpha=3.0,
-        rank=dimensions,
-        maxIter=ITERATIONS,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=1,
-    )
-    return _with_unit_length(als.fit(affinities).itemFactors)
-
-
-def _with_unit_length(ids_and_arrays: DataFrame) -> DataFrame:
-    vectors = ids_and_arrays.toDF("movie_id", "raw").withColumn("raw", array_to_vector(F.col("raw")))
-    scaled = Normalizer(inputCol="raw", outputCol="unit").transform(vectors)
-    return scaled.select("movie_id", vector_to_array(F.col("unit"), "float32").alias("embedding"))
+    movies = affinities.where(F.col("movie_a") == F.col("movie_b")).select(F.col("movie_a").alias("movie_id"))
+    movie_count, axes = movies.count(), range(dimensions)
+    factors = movies.withColumn("embedding", F.array(*[F.xxhash64("movie_id", F.lit(axis)) / 2.0**63 for axis in axes]))
+    with LookupJoin.repeated(affinities, ["movie_b"]) as company:
+
+        def summed_over_company(vectors: DataFrame) -> DataFrame:
+            joined = company.join(vectors.withColumnRenamed("movie_id", "movie_b"), lookup_rows=movie_count)
+            sums = F.array(*[F.sum(F.col("strength") * F.col("embedding")[axis]) for axis in axes])
+            return materialize(joined.groupBy("movie_a").agg(sums).toDF("movie_id", "embedding"), "movie-factors")
+
+        for _ in range(ITERATIONS):
+            factors = _orthonormal(summed_over_company(factors), dimensions)
+        smoothed = _with_unit_length(summed_over_company(_with_unit_length(factors)))
+    return smoothed.withColumn("embedding", F.col("embedding").cast("array<float>"))
+
+
+def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """The nearest table whose axes are uncorrelated and equally long. Only their small Gram matrix is collected."""
+    products = [F.sum(F.col("col") * F.col("embedding")[axis]) for axis in range(dimensions)]
+    gram = np.zeros((dimensions, dimensions))
+    for axis, *row in vectors.select("embedding", F.posexplode("embedding")).groupBy("pos").agg(*products).collect():
+        gram[axis] = row
+    variances, directions = np.linalg.eigh(gram)
+    is_used = variances > variances[-1] * 1e-12
+    whitening = directions[:, is_used] / np.sqrt(variances[is_used]) @ directions[:, is_used].T
+    rows = F.from_json(F.lit(json.dumps(whitening.tolist())), "array<array<double>>")
+    return vectors.withColumn("embedding", F.transform(rows, lambda row: _dot(row, F.col("embedding"))))
+
+
+def _with_unit_length(vectors: DataFrame) -> DataFrame:
+    vector = F.col("embedding")
+    measured = vectors.withColumn("length", evaluated_once(F.sqrt(_dot(vector, vector))))
+    return measured.select("movie_id", F.transform(vector, lambda value: value / F.col("length")).alias("embedding"))
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, value: total + value)
 
 
 def _affinities(events: DataFrame) -> DataFrame:

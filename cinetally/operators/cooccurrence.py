@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.events import evaluated_once
+from cinetally.functions.numbers import fingerprint
 from cinetally.operators.joins import join_lookup
-from cinetally.operators.pair_counts import count_pairs
+from cinetally.operators.pair_counts import Cut, count_pairs
 from cinetally.session import task_count
 from cinetally.workspace import materialize
 
@@ -18,11 +19,6 @@ from cinetally.workspace import materialize
 MOVIES_PER_BLOCK = 1 << 16
 # A task needs about 30 bytes of memory for each view in its shard.
 VIEWS_PER_SHARD = 10_000_000
-_STRIPES_PER_FULL_SHARD = 64
-# An account is a giant if its pairs of movies outnumber everybody's views by this factor.
-_GIANT_PAIRS_PER_VIEW = 100
-# A movie's giants are kept as the bits of one bigint.
-_GIANT_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -60,26 +56,14 @@ class Audiences:
         """For each side, such as "a", add the audience size of `movie_a` as `viewers_a`."""
         return self._with_movie_column(rows, self.sizes, "viewers", sides)
 
-    def pairs(self, min_shared: int) -> DataFrame:
+    def pairs(self, min_shared: int, cut: Cut | None = None) -> DataFrame:
         """`movie_a` < `movie_b` and their `shared` viewers, wherever these reach `min_shared`.
 
-        An account that has seen most of a large catalogue has more pairs than all others together. Fewer
-        than `min_shared` such giants make no result by themselves, so only the others' pairs are counted,
-        and the giants are then added to those that they have seen.
+        With a cut, pairs come in both orders, and those that it rules out for `movie_a` may be missing.
         """
-        giants = self._giants(at_most=min(min_shared - 1, _GIANT_BITS))
-        if not giants:
-            return self._pairs_among(self.views, min_shared)
-        is_giant = F.col("user_id").isin(*giants)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.array_position(F.lit(giants), F.col("user_id")))
-        seen_by = self.views.where(is_giant).groupBy("movie_id").agg(F.bit_or(bit).alias("giants"))
-        shared_giants = F.bit_count(F.zeroifnull(F.col("giants_a").bitwiseAND(F.col("giants_b"))))
-        pairs = self._pairs_among(self.views.where(~is_giant), min_shared - len(giants))
-        return (
-            self._with_movie_column(pairs, seen_by, "giants", "ab")
-            .select("movie_a", "movie_b", (F.col("shared") + shared_giants).alias("shared"))
-            .where(F.col("shared") >= min_shared)
-        )
+        lists = self._movie_lists(self.sizes.where(F.col("viewers") >= min_shared))
+        lists = lists.withColumns({"anchor": F.lit(0), "shards": F.lit(_parts(self.view_count, self.views_per_shard))})
+        return count_pairs(lists, min_shared, self.blocks, cut).drop("anchor").toDF("movie_a", "movie_b", "shared")
 
     def triples(self, pairs: DataFrame, min_shared: int) -> DataFrame:
         """`movie_a` < `movie_b` < `movie_c` and their `shared` viewers, given the stored `pairs`.
@@ -94,42 +78,43 @@ class Audiences:
         partners = links.groupBy("anchor", self.block()).agg(F.collect_list("movie_id").alias("partners"))
         anchors = links.groupBy("anchor").agg(F.ceil(F.sum("shared") / self.views_per_shard).alias("shards"))
 
-        viewers = self.views.withColumnRenamed("movie_id", "anchor")
+        # Audience sizes matter only to a cut, and triples have none.
+        linked = links.select(F.explode(F.array("anchor", "movie_id")).alias("movie_id"), F.lit(0).alias("viewers"))
+        whole_lists = self._distinct_lists(linked.distinct()).withColumn("viewers", F.array().cast("array<int>"))
+        viewers = whole_lists.select("user_id", F.explode("movies").alias("anchor"))
         viewers = join_lookup(viewers, anchors, ["anchor"], lookup_rows=self.movie_count)
         viewers = viewers.repartition(task_count(pairs.sparkSession), "anchor", "user_id")
-        whole_lists = materialize(self._movie_lists(self.views, links.select("movie_id").distinct()), "movie-lists")
         lists = (
             join_lookup(join_lookup(viewers, whole_lists, ["user_id"]), partners, ["anchor", "block"])
             .withColumn("movies", evaluated_once(F.array_intersect("movies", "partners")))
             .drop("partners")
             .where(F.size("movies") > 0)
         )
-        members = F.sort_array(F.array("anchor", "low", "high"))
+        members = F.sort_array(F.array("anchor", "movie", "partner"))
         ascending = [members[index].alias(f"movie_{side}") for index, side in enumerate("abc")]
         return count_pairs(lists, min_shared, self.blocks).select(*ascending, "shared")
 
-    def _giants(self, at_most: int) -> list[int]:
-        giant_size = math.isqrt(2 * _GIANT_PAIRS_PER_VIEW * self.view_count)
-        if self.movie_count <= giant_size:
-            return []
-        giants = self.views.groupBy("user_id").count().where(F.col("count") > giant_size)
-        return [giant.user_id for giant in giants.orderBy(F.desc("count")).take(at_most)]
-
-    def _pairs_among(self, views: DataFrame, min_shared: int) -> DataFrame:
-        shards = _parts(self.view_count, self.views_per_shard)
-        worthwhile_stripes = _parts(self.view_count * _STRIPES_PER_FULL_SHARD, shards * self.views_per_shard)
-        stripes = min(worthwhile_stripes, _parts(task_count(views.sparkSession), shards))
-        lists = self._movie_lists(views, self.sizes.where(F.col("viewers") >= min_shared).select("movie_id"))
-        lists = lists.withColumns({"anchor": F.lit(0), "shards": F.lit(shards)})
-        return count_pairs(lists, min_shared, self.blocks, stripes).drop("anchor").toDF("movie_a", "movie_b", "shared")
-
-    def _movie_lists(self, views: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Per user and block, the ascending `movies` that the user viewed among the wanted ones."""
+    def _movie_lists(self, wanted: DataFrame) -> DataFrame:
+        """Per user and block, the ascending `movies` that the user viewed among the wanted, and their `viewers`."""
+        entries = F.sort_array(F.collect_list(F.struct("movie_id", "viewers")))
         return (
-            join_lookup(views, wanted, ["movie_id"], "left_semi", self.movie_count)
+            join_lookup(self.views, wanted, ["movie_id"], lookup_rows=self.movie_count)
             .groupBy("user_id", self.block())
-            .agg(F.sort_array(F.collect_list("movie_id")).alias("movies"))
+            .agg(entries["movie_id"].alias("movies"), entries["viewers"].alias("viewers"))
+            .withColumn("weight", F.lit(1))
+        )
+
+    def _distinct_lists(self, wanted: DataFrame) -> DataFrame:
+        """Like `_movie_lists`, stored, with one user standing for the `weight` of all who viewed the same."""
+        lists = materialize(self._movie_lists(wanted).drop("weight"), "movie-lists")
+        content = fingerprint("movies")
+        firsts = (
+            lists.groupBy("user_id")
+            .agg(*[half.alias(name) for name, half in content.items()])
+            .groupBy(*content)
+            .agg(F.min("user_id").alias("user_id"), F.count("*").alias("weight"))
         )
+        return materialize(lists.join(firsts.drop(*content), "user_id"), "distinct-lists")
 
     def _with_movie_column(self, rows: DataFrame, movies: DataFrame, column: str, sides: Iterable[str]) -> DataFrame:
         for side in sides:

@@ -25,10 +25,9 @@ from cinetally.workspace import materialize
 MISS_RATE = 0.01
 # A set meets fewer others than this in a bucket before the bucket is split further.
 CROWDED_BUCKET = 128
+# So many movies name a bucket, however many users there are.
+BUCKET_MOVIES = 3
 
-# Three movies name a bucket for this many sets; each further one makes chance meetings this much rarer.
-_SETS_FOR_THREE_MOVIES = 500_000
-_GAIN_PER_MOVIE = 20
 _BITMAP_WORDS = ("low_bits", "high_bits")
 _TRAITS = ("set", "size", *_BITMAP_WORDS)
 _ROUNDING = 1e-9
@@ -47,7 +46,7 @@ def similar_users(audiences: Audiences, min_movies: int, threshold: float, crowd
         .agg(F.collect_list("movie_id").alias("movies")),
         "movie-sets",
     )
-    depth, bands = banding(user_count, min_movies, threshold)
+    depth, bands = banding(min_movies, threshold)
     buckets = _buckets(lists, depth, bands, in_blocks=audiences.blocks > 1)
     candidates = _candidates(buckets, members, audiences, threshold, crowded)
     similar = _verified(candidates, lists).where(F.col("similarity") >= threshold)
@@ -55,15 +54,14 @@ def similar_users(audiences: Audiences, min_movies: int, threshold: float, crowd
     return _as_user_pairs(similar.union(copies), users, user_count)
 
 
-def banding(set_count: int, min_movies: int, threshold: float) -> tuple[int, Column]:
+def banding(min_movies: int, threshold: float) -> tuple[int, Column]:
     """How many movies name a bucket, and how many bands a set needs for `MISS_RATE`, by its `size`.
 
     Two sets meet in a band if the first movies of their union are all shared. That is least likely for
     a pair on the threshold that shares as few movies as the sizes allow.
     """
     ever_shared = math.ceil(min_movies * _share_of_smaller(threshold) - _ROUNDING)
-    further = math.ceil(math.log(max(set_count / _SETS_FOR_THREE_MOVIES, 1), _GAIN_PER_MOVIE))
-    depth = min(3 + further, ever_shared)
+    depth = min(BUCKET_MOVIES, ever_shared)
     if threshold >= 1:
         return depth, F.lit(1)
     shared = F.greatest(F.col("size") * threshold, F.lit(ever_shared))
@@ -136,21 +134,27 @@ def _may_be_similar(threshold: float) -> Column:
 def _met_by_prefix(buckets: DataFrame, members: DataFrame, audiences: Audiences, threshold: float) -> DataFrame:
     """The pairs of a bucket that also share one of their rarest movies, as all similar pairs do."""
     involved = join_lookup(members, buckets.select("set").distinct(), ["set"], "left_semi")
-    rarest_first = Window.partitionBy("set").orderBy("viewers", "movie_id")
     # A movie can be the first shared one only if enough of the set remains from it on.
-    remaining = (F.col("size") - F.row_number().over(rarest_first) + 1) / F.col("size") + _ROUNDING
-    prefixes = materialize(
-        join_lookup(involved, audiences.sizes, ["movie_id"], lookup_rows=audiences.movie_count)
-        .select("set", "movie_id", remaining.alias("remaining"))
-        .where(F.col("remaining") >= threshold)
-        .join(buckets, "set"),
-        "set-prefixes",
-    )
+    remaining = (F.col("size") - F.col("place") + 1) / F.col("size") + _ROUNDING
+    rarest = _rarest_first(involved, audiences).select("set", "movie_id", remaining.alias("remaining"))
+    rarest = materialize(rarest.where(F.col("remaining") >= threshold), "rarest-movies")
+    prefixes = materialize(join_salted(rarest, buckets, ["set"]), "set-prefixes")
     keys = ["bucket", "movie_id"]
     smaller = prefixes.where(F.col("remaining") >= _share_of_smaller(threshold))
     return join_salted(_as_side(prefixes, "b", *keys), _as_side(smaller, "a", *keys), keys).drop(*keys)
 
 
+def _rarest_first(members: DataFrame, audiences: Audiences) -> DataFrame:
+    """Each movie's `place` in its set. Only a set's equally viewed movies of one block are sorted together."""
+    sized = join_lookup(members, audiences.sizes, ["movie_id"], lookup_rows=audiences.movie_count)
+    sized = materialize(sized.select("set", "size", "movie_id", "viewers", audiences.block()), "sized-members")
+    tier = ["set", "viewers", "block"]
+    ahead = F.sum("count").over(Window.partitionBy("set").orderBy(*tier)) - F.col("count")
+    tiers = sized.groupBy(*tier).count().withColumn("ahead", ahead)
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*tier).orderBy("movie_id"))
+    return sized.join(tiers, tier).withColumn("place", place)
+
+
 def _as_side(rows: DataFrame, side: str, *keys: str) -> DataFrame:
     return rows.select(*keys, *[F.col(trait).alias(f"{trait}_{side}") for trait in _TRAITS])
 

@@ -3,77 +3,125 @@
 Joining views to themselves by user would make a row for every pair of movies of every user. Here a
 user's movies travel as one array, and a task counts pairs in NumPy and lets only its totals out.
 
-A task's share is a *tile*. Users are cut into *shards*, which bounds a tile's input. A very large
-catalogue is cut into *blocks*, which bounds each array. Where that leaves too few tiles to keep the
-cluster busy, each is cut further into *stripes*, which count for different movies.
+A task's share is a *tile*. Lists are cut into *shards*, which bounds a tile's input. A very large
+catalogue is cut into *blocks*, which bounds each array. A shard's work is the sum of its squared list
+lengths, and it is cut into as many *stripes*, which count for different movies, as that work needs.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators.joins import join_lookup
 from cinetally.session import task_count
+from cinetally.workspace import materialize
 
-_TILE = ("anchor", "block", "other_block", "shard", "stripe")
+# A tile visits about so many pairs: fewer where that keeps more tasks busy, but not too few to be worth starting.
+_MOST_PAIRS_PER_TILE = 200_000_000
+_FEWEST_PAIRS_PER_TILE = 50_000
 
+_SHARD = ["anchor", "block", "other_block", "shard"]
+_LISTS = ("movies", "viewers", "owners", "others", "other_viewers")
 
-def count_pairs(lists: DataFrame, min_shared: int, blocks: int, stripes: int = 1) -> DataFrame:
-    """Per `anchor`: the movies `low` < `high` and the users that they have `shared`, from `min_shared` on.
 
-    `lists` has the ascending `movies` per `anchor`, `user_id` and `block`, and each anchor's number of
-    `shards`. Anchors are counted independently of each other.
+@dataclass(frozen=True)
+class Cut:
+    """The pairs that a caller wants, so that a tile can keep the others to itself.
+
+    `score` takes arrays of the shared viewers and the audiences of a movie and of its partner, and must not fall
+    as more are shared. Wanted are the partners that score `at_least` so much and are among a movie's `best`.
+    The caller still applies its own cut: a tile whose counts are partial only rules out what no total could save.
     """
-    # Within one block `others` is unused. It is empty and not null, since Arrow is slow on runs of null lists.
-    rows = lists.withColumns({"other_block": F.col("block"), "others": F.array().cast("array<int>")})
-    if blocks > 1:
-        others = lists.drop("shards").withColumnsRenamed({"block": "other_block", "movies": "others"})
-        across = lists.join(others.hint("merge"), ["anchor", "user_id"]).where(F.col("block") < F.col("other_block"))
-        rows = rows.unionByName(across)
-    # The tiles of one anchor and pair of blocks are dealt out in turn; a hash would let some share a task.
+
+    score: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    at_least: float = -np.inf
+    best: int | None = None
+
+
+def count_pairs(lists: DataFrame, min_shared: int, blocks: int, cut: Cut | None = None) -> DataFrame:
+    """Per `anchor`: a `movie`, a `partner` and the users that they have `shared`, from `min_shared` on.
+
+    Without a cut each pair comes once, with the larger id as partner; with one it comes from both sides.
+    `lists` has the ascending `movies` and their `viewers` per `anchor`, `user_id` and `block`, the `weight` of
+    users that it stands for, and each anchor's number of `shards`. Anchors are counted independently of each other.
+    """
+    rows = materialize(_distinct_rows(lists, blocks), "pair-lists")
+    work = F.sum(F.size("movies").cast("bigint") * F.size("others")).alias("work")
+    shards = materialize(rows.groupBy(*_SHARD).agg(work), "pair-work")
+    shard_count, all_work = shards.agg(F.count("*"), F.zeroifnull(F.sum("work"))).first()
     tasks = task_count(lists.sparkSession)
-    turn = F.hash("anchor", "block", "other_block") + F.col("shard") * stripes + F.col("stripe")
+    per_tile = min(max(all_work / tasks, _FEWEST_PAIRS_PER_TILE), _MOST_PAIRS_PER_TILE)
+    stripes = shards.select(*_SHARD, F.ceil(F.col("work") / per_tile).alias("stripes"))
+    # The stripes of a shard are dealt out in turn; a hash would let some share a task.
+    task = F.pmod(F.hash(*_SHARD) + F.col("stripe"), F.lit(tasks)).cast("int")
     return (
-        rows.withColumn("shard", F.pmod(F.xxhash64("user_id"), "shards"))
-        .withColumn("stripe", F.explode(F.lit(list(range(stripes)))))
-        .select(F.pmod(turn, F.lit(tasks)).cast("int").alias("task"), *_TILE, "shards", "movies", "others")
+        join_lookup(rows, stripes, _SHARD, lookup_rows=shard_count)
+        .withColumn("owners", F.transform("movies", lambda movie: F.pmod(F.hash(movie), "stripes")))
+        .withColumn("stripe", F.explode(F.array_distinct("owners")))
+        .withColumn("task", task)
         .repartitionById(tasks, "task")
-        .groupBy("task", *_TILE)
-        .applyInArrow(_tile_counter(min_shared, stripes), "anchor int, low int, high int, shared bigint")
-        .groupBy("anchor", "low", "high")
+        .groupBy("task", *_SHARD, "stripe")
+        .applyInArrow(_tile_counter(min_shared, cut), "anchor int, movie int, partner int, shared bigint")
+        .groupBy("anchor", "movie", "partner")
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
 
 
-def _tile_counter(min_shared: int, stripes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _distinct_rows(lists: DataFrame, blocks: int) -> DataFrame:
+    """Each user's `movies` of one block beside the `others` of each block. Equal rows are folded into one."""
+    names = {"block": "other_block", "movies": "others", "viewers": "other_viewers"}
+    if blocks > 1:
+        rows = lists.join(lists.drop("shards", "weight").withColumnsRenamed(names).hint("merge"), ["anchor", "user_id"])
+    else:
+        rows = lists.withColumns({other: F.col(own) for own, other in names.items()})
+    return (
+        rows.groupBy("anchor", "shards", *names, *names.values())
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("shard", F.pmod(F.xxhash64("movies", "others"), "shards"))
+    )
+
+
+def _tile_counter(min_shared: int, cut: Cut | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Gustavson's row-by-row product of one tile. As a closure it needs no package on executors."""
+    score, at_least, best = (cut.score, cut.at_least, cut.best) if cut else (None, None, None)
+
+    def is_wanted(shared: np.ndarray, viewers: int, other_viewers: np.ndarray, is_final: bool) -> np.ndarray:
+        if not is_final:
+            return score(np.minimum(viewers, other_viewers), viewers, other_viewers) >= at_least
+        scores = np.where(shared >= min_shared, score(shared, viewers, other_viewers), -np.inf)
+        wanted = np.zeros(len(shared), bool)
+        wanted[np.argsort(-scores, kind="stable")[:best]] = True
+        return wanted & (scores >= at_least)
 
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        [tile] = rows.drop_columns(["movies", "others"]).slice(0, 1).to_pylist()
-        within_block = tile["block"] == tile["other_block"]
-        left = rows["movies"].combine_chunks()
-        right = left if within_block else rows["others"].combine_chunks()
-        left_ids, right_ids = left.flatten().to_numpy(), right.flatten().to_numpy()
-        user_of, right_bounds = left.value_parent_indices().to_numpy(), np.cumsum(np.r_[0, right.value_lengths()])
-        # Counts that no other shard adds to are final, and the small ones can stay here.
-        worth_sending = min_shared if tile["shards"] == 1 else 1
-
-        by_movie = np.argsort(left_ids)
-        entries_by_movie = np.split(by_movie, np.flatnonzero(np.diff(left_ids[by_movie])) + 1)
-        for entries in entries_by_movie[tile["stripe"] :: stripes]:
-            # Each entry meets one range of right entries: all of its user's, or within a block the later ones.
-            stops = right_bounds[user_of[entries] + 1]
-            widths = stops - (entries + 1 if within_block else right_bounds[user_of[entries]])
-            met = np.repeat(stops - np.cumsum(widths), widths) + np.arange(widths.sum())
-            partners, counts = np.unique(right_ids[met], return_counts=True)
-            partners, counts = partners[counts >= worth_sending], counts[counts >= worth_sending]
-            if len(partners):
-                movie, anchor = left_ids[entries[0]], np.full(len(partners), tile["anchor"], np.int32)
-                low, high = np.minimum(movie, partners), np.maximum(movie, partners)
-                yield pa.record_batch({"anchor": anchor, "low": low, "high": high, "shared": counts})
+        [tile] = rows.select(["anchor", "shards", "stripe"]).slice(0, 1).to_pylist()
+        lists = {name: rows[name].combine_chunks() for name in _LISTS}
+        movies, viewers, owners, others, other_viewers = (column.flatten().to_numpy() for column in lists.values())
+        row_of, lengths = lists["movies"].value_parent_indices().to_numpy(), lists["others"].value_lengths().to_numpy()
+        stops, weights, is_final = np.cumsum(lengths), rows["weight"].to_numpy(), tile["shards"] == 1
+
+        own = np.flatnonzero(owners == tile["stripe"])
+        own = own[np.argsort(movies[own])]
+        for entries in np.split(own, np.flatnonzero(np.diff(movies[own])) + 1):
+            movie, holders = movies[entries[0]], row_of[entries]
+            widths = lengths[holders]
+            met = np.repeat(stops[holders] - np.cumsum(widths), widths) + np.arange(widths.sum())
+            partners, firsts, codes = np.unique(others[met], return_index=True, return_inverse=True)
+            shared = np.bincount(codes, np.repeat(weights[holders], widths)).astype(np.int64) * (partners != movie)
+            sent = shared >= (min_shared if is_final else 1)
+            if score:
+                sent &= is_wanted(shared, viewers[entries[0]], other_viewers[met[firsts]], is_final)
+            else:
+                sent &= partners > movie
+            if sent.any():
+                anchor, movie = (np.full(sent.sum(), value, np.int32) for value in (tile["anchor"], movie))
+                partners, shared = partners[sent], shared[sent]
+                yield pa.record_batch({"anchor": anchor, "movie": movie, "partner": partners, "shared": shared})
 
     return count_tile

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.events import has, is_view
-from cinetally.operators.cooccurrence import Audiences, both_ways, jaccard
+from cinetally.operators.cooccurrence import Audiences, jaccard
 from cinetally.operators.graphs import connected_components
 from cinetally.operators.joins import join_lookup
 from cinetally.operators.minhash import similar_users
+from cinetally.operators.pair_counts import Cut
 from cinetally.operators.ranking import highest_first, top_per_group
 from cinetally.registry import dataset_job
 from cinetally.sources.dataset import read_history
@@ -34,7 +35,8 @@ def audiences_of(events: DataFrame) -> Audiences:
 
 def nearest_movies(audiences: Audiences, count: int = NEIGHBOURS) -> DataFrame:
     """Each movie's most similar movies, by the share of either's viewers that they have in common."""
-    nearest = top_per_group(both_ways(_overlaps(audiences)), ["movie_a"], highest_first("similarity", "movie_b"), count)
+    order = highest_first("similarity", "movie_b")
+    nearest = top_per_group(_overlaps(audiences, best=count), ["movie_a"], order, count)
     return nearest.select(
         F.col("movie_a").alias("movie_id"),
         "place",
@@ -46,8 +48,8 @@ def nearest_movies(audiences: Audiences, count: int = NEIGHBOURS) -> DataFrame:
 
 def movie_clusters(audiences: Audiences) -> DataFrame:
     """Every movie's cluster: all movies reachable over strong overlaps, named after the smallest id."""
-    links = _overlaps(audiences).where(F.col("similarity") >= LINK_SIMILARITY)
-    edges = links.withColumnsRenamed({"movie_a": "source", "movie_b": "target"})
+    links = _overlaps(audiences, at_least=LINK_SIMILARITY).where(F.col("similarity") >= LINK_SIMILARITY)
+    edges = links.where("movie_a < movie_b").withColumnsRenamed({"movie_a": "source", "movie_b": "target"})
     linked = connected_components(edges, audiences.movie_count).withColumnRenamed("node", "movie_id")
     members = audiences.sizes.join(linked, "movie_id", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "movie_id")), "clusters")
@@ -69,8 +71,10 @@ def frequent_sets(audiences: Audiences) -> DataFrame:
     return sets.select("movie_a", "movie_b", "movie_c", F.col("shared").alias("viewers"), lift.alias("lift"))
 
 
-def _overlaps(audiences: Audiences) -> DataFrame:
-    pairs = audiences.with_sizes(audiences.pairs(MIN_SHARED_VIEWERS), "a", "b")
+def _overlaps(audiences: Audiences, **wanted: float) -> DataFrame:
+    """Pairs in both orders with their similarity, among them all that a `Cut` by similarity wants."""
+    cut = Cut(lambda shared, viewers, other_viewers: shared / (viewers + other_viewers - shared), **wanted)
+    pairs = audiences.with_sizes(audiences.pairs(MIN_SHARED_VIEWERS, cut), "a", "b")
     return pairs.select("movie_a", "movie_b", "shared", jaccard("shared", "viewers_a", "viewers_b").alias("similarity"))
 
 

@@ -117,6 +117,7 @@ def bursts(events: DataFrame, min_events: int = BURST_EVENTS) -> DataFrame:
     """
     attributed = events.where(has("user_id")).select(*EVENT_COLUMNS)
     suspected = join_lookup(attributed, _burst_suspects(attributed, min_events), ["user_id"], "left_semi")
+    suspected = materialize(suspected, "suspected-events")
     backwards = -F.unix_micros("event_ts")
     hot_users = HotKeys.of(suspected, ["user_id"])
     peaks = peak_overlap(timed(suspected), hot_users, backwards, backwards + BURST_SPAN, latest=True)

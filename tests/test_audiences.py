@@ -7,11 +7,14 @@ from dataclasses import replace
 from itertools import combinations, combinations_with_replacement
 
 import pytest
+from pyspark import TaskContext
 
 from cinetally.operators.minhash import MISS_RATE, banding, similar_users
-from cinetally.plans.audiences import approx_similar_viewers, audiences_of, movie_clusters
+from cinetally.operators.pair_counts import Cut
+from cinetally.plans.audiences import approx_similar_viewers, audiences_of, movie_clusters, nearest_movies
+from cinetally.session import task_count
 from cinetally.workspace import materialize
-from tests.support import assert_rows, event, frame, plan_of, rows_of, run_sql
+from tests.support import assert_rows, event, frame, rows_of, run_sql
 
 
 def audiences(spark, movies_by_user):
@@ -35,6 +38,7 @@ def test_pairs_and_triples_are_exact_across_blocks_and_shards(spark, request, si
     pick = random.Random(1)
     catalogue = [-(2**31), 0, 2**31 - 1, *pick.sample(range(10**5), 15)]
     viewed = {user: pick.sample(catalogue, pick.randint(1, 8)) for user in range(1, 40)} | {0: catalogue}
+    viewed |= {-user: viewed[user] for user in range(1, 9)}
     tiled = replace(audiences(spark, viewed), movies_per_block=6, views_per_shard=50)
 
     def counted(members):
@@ -46,15 +50,29 @@ def test_pairs_and_triples_are_exact_across_blocks_and_shards(spark, request, si
     assert_rows(tiled.triples(pairs, 3), counted(3))
 
 
-def test_accounts_that_saw_a_whole_large_catalogue_count_like_any_other(spark):
+@pytest.mark.parametrize("views_per_shard", [10**7, 500])
+def test_accounts_that_saw_most_of_the_catalogue_count_like_any_other(spark, views_per_shard):
     pick = random.Random(3)
-    giants = {-1: set(range(3000)), -2: set(range(0, 5000, 2))}
-    viewed = {user: set(pick.sample([*range(12), 4000, 6000], 4)) for user in range(25)}
-    seen_together = {pair for movies in viewed.values() for pair in combinations(sorted(movies), 2)}
-    shared = {pair: sum(movies.issuperset(pair) for movies in (viewed | giants).values()) for pair in seen_together}
-    pairs = audiences(spark, viewed | giants).pairs(3)
-    assert "giants" in plan_of(pairs)
-    assert_rows(pairs, [(*pair, count) for pair, count in shared.items() if count >= 3])
+    viewed = {-user: set(pick.sample(range(200), 180)) for user in range(1, 11)} | {-11: set(range(200))}
+    viewed |= {user: set(pick.sample(range(12), 4)) for user in range(25)}
+    viewed |= {99: viewed[-11], 100: viewed[0]}
+    viewers = {movie: {user for user, movies in viewed.items() if movie in movies} for movie in range(200)}
+    expected = []
+    for movie, own in viewers.items():
+        overlaps = [(other, len(own & users), len(own & users) / len(own | users)) for other, users in viewers.items()]
+        ranked = sorted((row for row in overlaps if row[0] != movie and row[1] >= 3), key=lambda row: -row[2])
+        expected += [(movie, place, *row) for place, row in enumerate(ranked[:10], 1)]
+    assert_rows(nearest_movies(replace(audiences(spark, viewed), views_per_shard=views_per_shard)), expected)
+
+
+def test_heavy_accounts_are_spread_over_all_tasks_and_only_the_best_pairs_leave_them(spark):
+    heavy = audiences(spark, {user: range(user, user + 600) for user in range(3)})
+
+    def in_first_task_only(shared, viewers, other_viewers):
+        return shared * (TaskContext.get().partitionId() == 0)
+
+    pairs = heavy.pairs(3, Cut(in_first_task_only, at_least=1, best=2)).count()
+    assert 0 < pairs < 2 * 600 * 1.5 / task_count(spark)
 
 
 def test_clusters_follow_chains_and_need_a_quarter_of_the_audience(spark):
@@ -91,9 +109,8 @@ def test_similar_viewers_in_the_recorded_history(spark, recorded_data):
     assert_finds_similar(rows_of(approx_similar_viewers(spark, recorded_data)), viewed)
 
 
-@pytest.mark.parametrize("sets", [0, 10**3, 10**6, 10**9])
-def test_banding_keeps_its_miss_rate_at_any_size(spark, sets):
-    depth, bands_by_size = banding(sets, 10, 0.5)
+def test_banding_keeps_its_miss_rate_for_sets_of_any_size(spark):
+    depth, bands_by_size = banding(10, 0.5)
     bands = dict(spark.range(10, 80).toDF("size").select("size", bands_by_size).collect())
     for smaller, larger in combinations_with_replacement(bands, 2):
         shared = math.ceil((smaller + larger) / 3)
