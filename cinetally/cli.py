@@ -17,6 +17,7 @@ from cinetally.plans.dashboard import Dashboard
 from cinetally.plans.ingest import publish_events
 from cinetally.plans.installation import catch_up, describe, run_setup
 from cinetally.registry import DatasetJob, dataset_jobs
+from cinetally.serving.database import DatabaseTables
 from cinetally.serving.store import ServingStore
 from cinetally.session import build_session
 from cinetally.sources.dataset import read_history, read_lines
@@ -41,6 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = load_settings(arguments.config) if arguments.config else None
         if arguments.command == "run":
             arguments.options = _job_options(dataset_jobs()[arguments.job], arguments.options)
+        if arguments.command == "dashboard" and arguments.from_database and not settings.database:
+            raise ValueError("--from-database needs a database in the settings")
     except (OSError, ValueError) as error:
         parser.error(str(error))
     spark = build_session(f"cinetally {arguments.command}", settings.spark_options() if settings else None)
@@ -72,8 +75,7 @@ def _stream(spark: SparkSession, settings: Settings, arguments: argparse.Namespa
     queries = []
     try:
         for name in arguments.jobs or ["windows"]:
-            started = STREAM_JOBS[name](spark, settings)
-            queries += started if isinstance(started, list) else [started]
+            queries.append(STREAM_JOBS[name](spark, settings))
         logger.info("running %s", ", ".join(query.name for query in queries))
         wait_for(*queries)
     except KeyboardInterrupt:
@@ -92,7 +94,13 @@ def _catch_up(spark: SparkSession, settings: Settings, arguments: argparse.Names
 
 def _dashboard(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
     """Answer every dashboard panel from the serving tables."""
-    return Dashboard(ServingStore(spark, settings), arguments.as_of).refresh().orderBy("panel", "place")
+    tables = DatabaseTables(spark, settings.database) if arguments.from_database else ServingStore(spark, settings)
+    return Dashboard(tables, arguments.as_of).refresh().orderBy("panel", "place")
+
+
+def _sql(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> DataFrame:
+    """Answer a SQL query over the eight serving tables."""
+    return ServingStore(spark, settings).sql(arguments.statement)
 
 
 def _land(spark: SparkSession, settings: Settings, arguments: argparse.Namespace) -> None:
@@ -137,7 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("jobs", nargs="*", choices=STREAM_JOBS)
     stream.add_argument("--drain", action="store_true", help="stop once the topic has been read to its end")
-    command("dashboard", _dashboard, has_result=True).add_argument("--as-of", type=instant, help="default: now")
+    dashboard = command("dashboard", _dashboard, has_result=True)
+    dashboard.add_argument("--as-of", type=instant, help="default: now")
+    dashboard.add_argument("--from-database", action="store_true", help="read the copies in the SQL database")
+    command("sql", _sql, has_result=True).add_argument("statement")
     command("land", _land).add_argument("data_dir")
     command("publish", _publish).add_argument("data_dir")
     listing = commands.add_parser("list", help="Explain the jobs that `run`, `batch` or `stream` accepts.")

@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from cinetally.serving.database import Database
+from cinetally.sources.files import BYTES_PER_BATCH
 from cinetally.sources.topic import FolderTopic, KafkaTopic, Topic
 from cinetally.workspace import new_folder
 
@@ -32,14 +33,13 @@ class StreamSettings:
     """How streaming jobs run.
 
     With `drain`, a job processes what is there and stops instead of waking every `trigger_seconds`.
-    Without `allowed_lateness_minutes`, windows stay open and count events however late; with it,
-    older windows leave the state store and ignore further events.
+    The folder watcher takes about `landed_bytes_per_batch` of new files at a time.
     """
 
     trigger_seconds: int = 10
     drain: bool = False
     clock: Clock = Clock.ARRIVAL
-    allowed_lateness_minutes: int | None = None
+    landed_bytes_per_batch: int = BYTES_PER_BATCH
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "clock", Clock(self.clock))

@@ -1,22 +1,31 @@
 """The jobs of an installation, by the names that the command line knows them by.
 
-Each is a function of `(spark, settings)`. A streaming job returns the query or queries that it has started.
+Each is a function of `(spark, settings)`. A streaming job returns the query that it has started.
 """
 
+import logging
+from datetime import UTC, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cinetally.config import Settings
 from cinetally.models.recommendations import write_recommendations
+from cinetally.models.up_next import start_up_next, train_up_next
 from cinetally.plans.batch import run_batch, run_batch_from_archive
+from cinetally.plans.handover import LayeredViews
 from cinetally.plans.history import DailyViews, EventHistory, start_user_statistics, write_master_copy
 from cinetally.plans.ingest import convert_landed_events
 from cinetally.plans.layers import roll_up_ratings
 from cinetally.plans.quality import validate_lines
+from cinetally.plans.serving import export_tables
+from cinetally.plans.watch_time import write_playbacks
 from cinetally.serving.store import ServingStore
 from cinetally.sources.landing import read_events, read_numbered_lines
 from cinetally.streaming import ingest, monitors, playback, windows
 
+logger = logging.getLogger(__name__)
+
 
 def _landed_events(spark: SparkSession, settings: Settings) -> DataFrame:
     return read_events(spark, settings.landing_folder)
@@ -68,7 +77,38 @@ def roll_up(spark: SparkSession, settings: Settings) -> None:
 
 def compact(spark: SparkSession, settings: Settings) -> None:
     """Rewrite the window tables with one row per window and key, while their stream is stopped."""
-    ServingStore(spark, settings).compact()
+    store = ServingStore(spark, settings)
+    store.compact()
+    for folder in store.superseded():
+        logger.info("%s is no longer read and may be deleted", folder.uri)
+
+
+def export(spark: SparkSession, settings: Settings) -> None:
+    """Load all eight serving tables into the configured database, as when that is new."""
+    if settings.database is None:
+        raise ValueError("exporting needs a database in the settings")
+    export_tables(ServingStore(spark, settings), settings.database)
+
+
+def rebuild_playbacks(spark: SparkSession, settings: Settings) -> None:
+    """Replace the table of single playbacks with those in the landed events."""
+    write_playbacks(_landed_events(spark, settings), settings)
+
+
+def learn_up_next(spark: SparkSession, settings: Settings) -> None:
+    """Replace the model of what to suggest next with one learned from the landed events."""
+    train_up_next(_landed_events(spark, settings), settings)
+
+
+def hand_over(spark: SparkSession, settings: Settings) -> None:
+    """Count the views of all finished UTC days from the landed events, and drop their live minutes."""
+    midnight = datetime.combine(datetime.now(UTC), time(), UTC)
+    LayeredViews(spark, settings).hand_over(_landed_events(spark, settings), midnight)
+
+
+def start_live_views(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Count views per minute since the last handover, and set earlier ones aside."""
+    return LayeredViews(spark, settings).start()
 
 
 def start_alerts(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -94,6 +134,10 @@ BATCH_JOBS = {
     "recommend": recommend,
     "rollup": roll_up,
     "compact": compact,
+    "export": export,
+    "playbacks": rebuild_playbacks,
+    "up-next": learn_up_next,
+    "hand-over": hand_over,
 }
 STREAM_JOBS = {
     "windows": windows.start_window_tables,
@@ -111,4 +155,6 @@ STREAM_JOBS = {
     "trending": monitors.start_trending_movies,
     "alerts": start_alerts,
     "user-totals": start_user_totals,
+    "up-next": start_up_next,
+    "live-views": start_live_views,
 }

@@ -7,21 +7,25 @@ full list without being paired with the whole catalogue.
 """
 
 from datetime import datetime
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.config import Settings, scratch_settings
 from cinetally.functions.events import timed
-from cinetally.operators.cooccurrence import Audiences, both_ways
+from cinetally.operators.cooccurrence import Audiences
 from cinetally.operators.joins import join_lookup
+from cinetally.operators.pair_counts import Cut
 from cinetally.operators.ranking import highest_first, top_per_group, with_place
+from cinetally.operators.skew import HotKeys
 from cinetally.periods import TRAINING_PERIOD
 from cinetally.plans.audiences import MIN_SHARED_VIEWERS, audiences_of
 from cinetally.registry import dataset_job
+from cinetally.serving.versions import replace_table
 from cinetally.session import task_count
 from cinetally.sources.dataset import read_history
-from cinetally.sources.files import replace_parquet
 from cinetally.workspace import materialize
 
 RECOMMENDATIONS = 10
@@ -31,8 +35,8 @@ MIN_EXCESS = 0.08
 AUDIENCE_DAMPING = 10
 # Small enough that popularity only orders the movies that the rules leave tied.
 POPULARITY_WEIGHT = 1e-6
-# Up to this catalogue size, even a user who has seen everything is scored comfortably by one task.
-SMALL_CATALOGUE = 100_000
+
+Counts = Column | np.ndarray
 
 
 def recommendations(audiences: Audiences, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -45,22 +49,27 @@ def recommendations(audiences: Audiences, count: int = RECOMMENDATIONS) -> DataF
     prompts = views.select("user_id", *_prompt(F.col("movie_id"), by_place=False)).unionByName(
         places.select("user_id", *_prompt(F.explode(F.sequence(F.lit(1), "depth")), by_place=True))
     )
-    # With all prompts of a user in one task, their many offers are added up and ranked without a shuffle.
-    spread_by = ["user_id"] if audiences.movie_count <= SMALL_CATALOGUE else ["user_id", "prompt"]
-    prompts = prompts.repartition(task_count(views.sparkSession), *spread_by)
-    scores = (
-        join_lookup(prompts, offers, ["by_place", "prompt"], lookup_rows=offers.count())
-        .groupBy("user_id", "movie_id")
-        .agg(F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("seen"))
-        .where(~F.col("seen"))
-    )
-    best = top_per_group(scores, ["user_id"], highest_first("score", "movie_id"), count)
-    return best.select("user_id", "place", "movie_id", "score")
+    tasks, offer_count = task_count(views.sparkSession), offers.count()
+
+    def ranked(spread_by: list[str], some_prompts: DataFrame) -> DataFrame:
+        spread = some_prompts.repartition(tasks, *spread_by)
+        scores = (
+            join_lookup(spread, offers, ["by_place", "prompt"], lookup_rows=offer_count)
+            .groupBy("user_id", "movie_id")
+            .agg(F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("seen"))
+            .where(~F.col("seen"))
+        )
+        best = top_per_group(scores, ["user_id"], highest_first("score", "movie_id"), count)
+        return best.select("user_id", "place", "movie_id", "score")
+
+    # An ordinary user's many offers are added up and ranked in one task. A hot user's are spread over all.
+    by_user, by_prompt = partial(ranked, ["user_id"]), partial(ranked, ["user_id", "prompt"])
+    return HotKeys.of(views, ["user_id"]).split(prompts, ordinary=by_user, hot=by_prompt)
 
 
 def write_recommendations(events: DataFrame, settings: Settings) -> DataFrame:
     """Learn from the views among `events`, and replace the serving table `recommendations`."""
-    return replace_parquet(recommendations(audiences_of(events)), settings.table_folder("recommendations"))
+    return replace_table(recommendations(audiences_of(events)), settings.table_folder("recommendations"))
 
 
 def _offers(audiences: Audiences) -> DataFrame:
@@ -69,9 +78,13 @@ def _offers(audiences: Audiences) -> DataFrame:
     A viewed movie also leads to itself with a null weight, which rules it out.
     """
     users = max(audiences.user_count, 1)
-    pairs = both_ways(audiences.with_sizes(audiences.pairs(MIN_SHARED_VIEWERS), "a", "b"))
-    excess = F.col("shared") / (F.col("viewers_a") + AUDIENCE_DAMPING) - F.col("viewers_b") / users
-    rules = pairs.withColumn("weight", excess).where(F.col("weight") >= MIN_EXCESS)
+
+    def excess(shared: Counts, viewers: Counts, other_viewers: Counts) -> Counts:
+        return shared / (viewers + AUDIENCE_DAMPING) - other_viewers / users
+
+    pairs = audiences.with_sizes(audiences.pairs(MIN_SHARED_VIEWERS, Cut(excess, at_least=MIN_EXCESS)), "a", "b")
+    weight = excess(F.col("shared"), F.col("viewers_a"), F.col("viewers_b"))
+    rules = pairs.withColumn("weight", weight).where(F.col("weight") >= MIN_EXCESS)
     popular = with_place(audiences.sizes, highest_first("viewers", "movie_id"))
     popularity = (F.col("viewers") / users * POPULARITY_WEIGHT).alias("weight")
     itself = audiences.sizes.select(*_prompt(F.col("movie_id"), by_place=False), "movie_id")

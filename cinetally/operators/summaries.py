@@ -16,30 +16,27 @@ def summarise(events: DataFrame, table: ServingTable) -> DataFrame:
     return _with_hour(events).where(table.condition).groupBy(table.key).agg(*measures)
 
 
-def summarise_together(
-    events: DataFrame, tables: Sequence[ServingTable], clock: str | None = None, lateness_minutes: int | None = None
-) -> DataFrame:
-    """The groups of all `tables` from one read and one shuffle; `table_rows` takes them apart again.
-
-    Each event is addressed to its group in every table that it counts in, and the groups are added
-    up before the shuffle, so a hot key costs one row per task. Windowed tables need the name of the
-    time column as `clock`, and leave out events without that time. On a stream, `lateness_minutes`
-    is how long a window is kept at least after its end.
+def summarise_together(events: DataFrame, tables: Sequence[ServingTable]) -> DataFrame:
+    """The groups of all `tables` from one read and one shuffle; `table_rows` takes them apart again."""
+    return summarise_addressed(addressed(events, tables), tables)
+
+
+def addressed(events: DataFrame, tables: Sequence[ServingTable], clock: str | None = None) -> DataFrame:
+    """Each event once for every table that it counts in, with the `address` of its group and the values measured.
+
+    Windowed tables need the name of the time column as `clock`, and leave out events without that time.
     """
     addresses = [F.when(F.expr(table.condition), _address(table, tables, clock)) for table in tables]
-    addressed = (
-        _with_hour(events)
-        .withColumn("address", F.explode(F.array(*addresses)))
-        .where(F.col("address.window_end" if clock else "address").isNotNull())
-    )
-    group = addressed.schema["address"].dataType.names
-    rows = addressed.select("*", "address.*")
-    if lateness_minutes is not None:
-        # The watermark follows window ends, which run ahead of the events by up to one window.
-        longest = max(table.window_minutes for table in tables)
-        rows = rows.withWatermark("window_end", f"{lateness_minutes + longest} minutes")
+    inputs = {name: None for table in tables for measure in table.measures.values() for name in measure.inputs}
+    rows = _with_hour(events).select(F.explode(F.array(*addresses)).alias("address"), *inputs)
+    return rows.where(F.col("address.window_end" if clock else "address").isNotNull())
+
+
+def summarise_addressed(rows: DataFrame, tables: Sequence[ServingTable]) -> DataFrame:
+    """The groups of `addressed` events. They are added up before the shuffle, so a hot key costs a row per task."""
     measures = {measure.name: measure.sql for table in tables for measure in table.measures.values()}
-    return rows.groupBy(*group).agg(*[F.expr(sql).alias(name) for name, sql in measures.items()])
+    groups = rows.select("*", "address.*").groupBy(*rows.schema["address"].dataType.names)
+    return groups.agg(*[F.expr(sql).alias(name) for name, sql in measures.items()])
 
 
 def table_rows(summary: DataFrame, table: ServingTable) -> DataFrame:

@@ -11,7 +11,7 @@ from cinetally.config import Settings, scratch_settings
 from cinetally.functions.codec import decode_messages
 from cinetally.operators.summaries import summarise, summarise_together, table_rows
 from cinetally.registry import dataset_job
-from cinetally.serving.database import SESSION_PREFIX, Database
+from cinetally.serving.database import Database
 from cinetally.serving.store import ServingStore
 from cinetally.serving.tables import (
     BATCH_TABLES,
@@ -25,7 +25,7 @@ from cinetally.sources.dataset import read_history, read_lines
 from cinetally.sources.landing import MissingLandingFolder, land_lines, read_events
 from cinetally.streaming.ingest import TOPIC_ARCHIVE, start_archiving
 from cinetally.streaming.runner import replay_settings, wait_for
-from cinetally.workspace import is_single_process, materialize
+from cinetally.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -129,13 +129,8 @@ def archive_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_database_export(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Replace the user statistics in a SQL database with fresh ones, and read them back from there.
 
-    The database is the one given, or else the one in the session's `spark.cinetally.database.*`
-    settings. A single-process session that names none uses the in-memory Derby that ships with Spark.
+    The database is the one given, or else `Database.of_session`.
     """
-    database = database or Database.from_session(spark)
-    if database is None:
-        if not is_single_process(spark):
-            raise ValueError(f"set {SESSION_PREFIX}url to a database that every executor can reach")
-        database = Database("jdbc:derby:memory:cinetally;create=true")
+    database = database or Database.of_session(spark)
     database.replace(USER_STATS, summarise(read_history(spark, data_dir), USER_STATS))
     return materialize(database.read(spark, USER_STATS), "exported")

@@ -18,10 +18,11 @@ from cinetally.operators.skew import HotKeys
 from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS, EVENT_SCHEMA, LINE_SCHEMA, struct_of
 from cinetally.serving.update_log import UpdateLog
+from cinetally.serving.versions import replace_table
 from cinetally.sources.dataset import read_history, read_lines
-from cinetally.sources.files import Folder, overwrite_parquet, read_parquet, replace_parquet
+from cinetally.sources.files import Folder, overwrite_parquet, read_parquet
 from cinetally.streaming.runner import StreamJob
-from cinetally.workspace import cached, materialize
+from cinetally.workspace import materialize
 
 _VALUES = [name for name in EVENT_COLUMNS if name != "event_id"]
 # Event ids all begin alike, which makes them slow to sort. They are grouped and joined by their hash first.
@@ -37,7 +38,7 @@ def write_master_copy(events: DataFrame, settings: Settings) -> DataFrame:
     overwrite_parquet(events.where(~has("event_id")), settings.table_folder("unidentified_events"))
     identified = _identified(events)
     master = HotKeys.of(identified, ["event_id"]).split(identified, ordinary=_one_row_per_id, hot=_one_row_per_id)
-    return replace_parquet(master, settings.table_folder("master_events"))
+    return replace_table(master, settings.table_folder("master_events"))
 
 
 def _one_row_per_id(events: DataFrame) -> DataFrame:
@@ -123,7 +124,8 @@ class EventHistory:
 class UserStatistics:
     """Per-user statistics that take numbered deliveries of events without rereading earlier ones.
 
-    The table holds sums and counts, which add up, rather than the mean, which does not.
+    The table holds sums and counts, which add up, rather than the mean, which does not. A delivery stores
+    its own sums and reads nothing; readers and compactions add them up.
     """
 
     _SCHEMA = struct_of(
@@ -135,7 +137,7 @@ class UserStatistics:
     )
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
-        self.log = UpdateLog(spark, settings.table_folder("user_totals"), self._SCHEMA, ["user_id"])
+        self.log = UpdateLog(spark, settings.table_folder("user_totals"), self._SCHEMA, ["user_id"], additive=True)
 
     def apply(self, events: DataFrame, delivery: int) -> bool:
         """Add a delivery, or return False if it is in already. The history is delivery 0."""
@@ -152,21 +154,13 @@ class UserStatistics:
             F.col("duration").alias("duration_sum"),
             has("duration").cast("int").alias("duration_count"),
         )
-        if last is None:
-            self.log.write(self._added_up(added), delivery)
-            return True
-        with cached(self._added_up(added)) as totals:
-            stored = self.log.read_touched(totals.select("user_id"), before=delivery)
-            self.log.write(self._added_up(totals.unionByName(stored)), delivery)
+        self.log.write(added.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in added.columns[1:]]), delivery)
         return True
 
     def read(self) -> DataFrame:
         mean = F.try_divide(F.col("duration_sum").cast("double"), "duration_count")
         return self.log.read().select("user_id", "total_events", "movies_watched", mean.alias("avg_duration"))
 
-    def _added_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in self._SCHEMA.names[1:]])
-
 
 def start_user_statistics(spark: SparkSession, settings: Settings, history: DataFrame) -> StreamingQuery:
     """Keep `UserStatistics` current with each micro-batch as a delivery. Only the first start reads `history`."""
@@ -202,13 +196,18 @@ class DailyViews:
         return read_parquet(self.spark, self._SCHEMA, self.folder)
 
     def backfill(self, history: DataFrame, lines: DataFrame) -> None:
-        """Add the distinct views in `lines` whose ids `history` has never seen."""
+        """Add the distinct views in `lines` whose ids `history` has never seen. Without new ones nothing is written.
+
+        Views are recorded as counted only after their days are rewritten, so a crash in between loses none.
+        """
         uploads = materialize(_identified(decode_lines(lines, VIEWS)).select(*_ID, *_VALUES), "uploads")
         unseen = join_salted(uploads, _known_ids(history, uploads), _ID, "left_anti")
-        unseen = materialize(unseen.select(*EVENT_COLUMNS).distinct(), "unseen-views")
-        unseen.write.parquet(self.late_folder, mode="append")
+        counted = read_parquet(self.spark, EVENT_SCHEMA, self.late_folder)
+        unseen = materialize(unseen.select(*EVENT_COLUMNS).distinct().subtract(counted), "unseen-views")
+        if unseen.isEmpty():
+            return
 
-        late = self._counted(read_parquet(self.spark, EVENT_SCHEMA, self.late_folder).distinct())
+        late = self._counted(counted.union(unseen))
         on_time = self.read().withColumn("view_count", F.col("view_count") - F.col("late_views"))
         shares = on_time.withColumn("late_views", F.lit(0)).union(late.withColumn("late_views", F.col("view_count")))
         touched_dates = self._counted(unseen).select("event_date").distinct()
@@ -218,6 +217,7 @@ class DailyViews:
             .agg(F.sum("view_count").alias("view_count"), F.sum("late_views").alias("late_views"))
         )
         self._write(corrected, "dynamic")
+        unseen.write.parquet(self.late_folder, mode="append")
 
     @staticmethod
     def _counted(events: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from cinetally.config import Settings, scratch_settings
 from cinetally.functions.codec import decode_messages, encode_messages
 from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS
+from cinetally.serving.versions import replace_table
 from cinetally.sources.dataset import read_history, read_lines
-from cinetally.sources.files import replace_parquet
 from cinetally.sources.landing import land_events, land_lines, read_events
 from cinetally.sources.topic import FolderTopic
 
@@ -22,7 +22,7 @@ def convert_landed_events(spark: SparkSession, settings: Settings) -> DataFrame:
     """Store the landing folder's events as Parquet, so that later jobs need not parse JSON again."""
     seen = Observation()
     events = read_events(spark, settings.landing_folder).observe(seen, F.count("*").alias("events"))
-    stored = replace_parquet(events, settings.table_folder("typed_events"))
+    stored = replace_table(events, settings.table_folder("typed_events"))
     logger.info("read %d events from %s", seen.get["events"], settings.landing_folder)
     return stored
 

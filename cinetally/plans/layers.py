@@ -27,8 +27,8 @@ from cinetally.serving.tables import (
     USER_STATS,
     ServingTable,
 )
+from cinetally.serving.versions import replace_table
 from cinetally.sources.dataset import read_history, read_messages
-from cinetally.sources.files import replace_parquet
 from cinetally.streaming.windows import replay_into_store
 
 
@@ -100,7 +100,7 @@ def roll_up_ratings(store: ServingStore) -> DataFrame:
             F.count("*").alias("window_count"),
         )
     )
-    return replace_parquet(rolled_up, store.settings.table_folder("rating_rollups"), "grain")
+    return replace_table(rolled_up, store.settings.table_folder("rating_rollups"), "grain")
 
 
 def _windows_since(store: ServingStore, table: ServingTable, cutoff: datetime) -> DataFrame:

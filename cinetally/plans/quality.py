@@ -22,8 +22,8 @@ from cinetally.operators.joins import join_lookup
 from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS
 from cinetally.session import unless_configured
+from cinetally.serving.versions import replace_table
 from cinetally.sources.dataset import read_history, read_lines
-from cinetally.sources.files import replace_parquet
 from cinetally.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def validate_lines(lines: DataFrame, settings: Settings) -> tuple[DataFrame, dic
     counted = outcome.observe(seen, *[F.count(F.when(verdict == name, 1)).alias(name) for name in ("ok", *checks)])
     # With a writer open for each folder, tasks need not sort their lines by status.
     with unless_configured(lines.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-        stored = replace_parquet(counted, settings.table_folder("validated_lines"), "status")
+        stored = replace_table(counted, settings.table_folder("validated_lines"), "status")
     logger.info("lines per verdict: %s", seen.get)
     return stored, seen.get
 

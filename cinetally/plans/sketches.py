@@ -9,8 +9,8 @@ from cinetally.functions.events import has, is_view, timed
 from cinetally.functions.numbers import distinct_estimate, distinct_sketch
 from cinetally.periods import REPORT_PERIOD, Period
 from cinetally.registry import dataset_job
+from cinetally.serving.versions import replace_table
 from cinetally.sources.dataset import read_history
-from cinetally.sources.files import replace_parquet
 
 REACH_DAYS = 7
 # A quantile's rank is off by at most one part in this many.
@@ -38,7 +38,7 @@ def store_daily_audiences(events: DataFrame, period: Period, settings: Settings)
         .groupBy("movie_id", utc_date("event_ts").alias("event_date"))
         .agg(F.count("*").alias("view_count"), distinct_sketch("user_id").alias("audience"))
     )
-    return replace_parquet(daily.sortWithinPartitions("event_date"), settings.table_folder("daily_audiences"))
+    return replace_table(daily.sortWithinPartitions("event_date"), settings.table_folder("daily_audiences"))
 
 
 def rolling_reach(daily_audiences: DataFrame, period: Period, days: int = REACH_DAYS) -> DataFrame:

@@ -4,6 +4,9 @@ Spark commits a JDBC write task by task, so a failure leaves part of the rows be
 task can repeat some. Rows therefore go to a staging table first, and the database itself moves them
 into the real table, in one transaction if it has transactions. The real table is never dropped, so
 its keys, indexes and grants stay as they are.
+
+Databases differ in how they compare text, and cannot index it at any length. A table with a text key is
+therefore keyed by one more column, `key_digest`, which holds the SHA-256 of that text.
 """
 
 import uuid
@@ -16,21 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from cinetally.serving.tables import ServingTable
+from cinetally.serving.tables import TABLES, ServingTable
 from cinetally.sources.files import no_rows
+from cinetally.workspace import is_single_process
 
 SESSION_PREFIX = "spark.cinetally.database."
 
+_DIGEST = "key_digest"
+_COPY = "copy_id"
+
 
 @dataclass(frozen=True)
 class Database:
     """A database that the caller runs.
 
-    Three settings adapt to the kind of database:
+    Two settings adapt to the kind of database:
 
     - `table_options` is appended to CREATE TABLE, with `{key}` standing for the table's key columns.
-    - `text_length` compares text as a VARCHAR of that length, where the unbounded text type cannot be
-      compared. A longer text fails the write.
+      Without it, a new table gets an index on those columns.
     - `replaces_by_key` says that a table's own engine keeps only each key's newest row, as column stores
       offer, so that changed windows need only be appended.
     """
@@ -42,15 +48,21 @@ class Database:
     connections: int = 8
     rows_per_insert: int = 10_000
     table_options: str = ""
-    text_length: int | None = None
     replaces_by_key: bool = False
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database | None":
-        """The database that `spark.cinetally.database.url` and its sibling settings name, if any."""
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that `spark.cinetally.database.url` and its sibling settings name.
+
+        For trying things out, a single-process session that names none gets a new in-memory Derby.
+        """
         names = ("url", "user", "password", "jdbc_class")
         values = {name: spark.conf.get(SESSION_PREFIX + name, None) for name in names}
-        return cls(**values) if values["url"] else None
+        if values["url"]:
+            return cls(**values)
+        if not is_single_process(spark):
+            raise ValueError(f"set {SESSION_PREFIX}url to a database that every executor can reach")
+        return cls(f"jdbc:derby:memory:cinetally{uuid.uuid4().hex};create=true")
 
     def options(self) -> dict[str, str]:
         """The connection, as options of Spark's JDBC source."""
@@ -58,8 +70,12 @@ class Database:
         return {name: value for name, value in options.items() if value is not None}
 
     def create(self, spark: SparkSession, table: ServingTable) -> None:
-        """Create the table unless it exists."""
-        self._save(table, no_rows(spark, table.schema), table.name, mode="ignore")
+        """Create the table, with an index on its key, unless it exists."""
+        if self._has_table(spark, table.name):
+            return
+        self._save(table, no_rows(spark, table.schema), table.name, mode="error")
+        if not self.table_options:
+            self.execute(spark, self._index(spark, table, table.name))
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         """Make `rows` the table's only rows."""
@@ -73,15 +89,17 @@ class Database:
             self._save(table, rows, table.name, mode="append")
             return
         spark = rows.sparkSession
-        window, key = (self._comparable(spark, table, table.name, column) for column in table.row_key)
+        window, key = (f"{table.name}.{self._quoted(spark, column)}" for column in _key_columns(table))
         with self._staged(table, rows) as staging:
-            new_window, new_key = (self._comparable(spark, table, staging, column) for column in table.row_key)
+            new_window, new_key = (f"{staging}.{self._quoted(spark, column)}" for column in _key_columns(table))
             # The null key gets a statement of its own, so that the other one remains an equi-join.
             deletes = [
-                f"DELETE FROM {table.name} "
-                f"WHERE EXISTS (SELECT 1 FROM {staging} WHERE {new_window} = {window} AND {same_key})"
+                f"DELETE FROM {table.name} WHERE {window} IN (SELECT {new_window} FROM {staging}) "
+                f"AND EXISTS (SELECT 1 FROM {staging} WHERE {new_window} = {window} AND {same_key})"
                 for same_key in (f"{new_key} = {key}", f"{new_key} IS NULL AND {key} IS NULL")
             ]
+            if not self.table_options:
+                self.execute(spark, self._index(spark, table, staging))
             self.execute(spark, *deletes, self._insert(spark, table, staging))
 
     def read(self, spark: SparkSession, table: ServingTable) -> DataFrame:
@@ -95,7 +113,7 @@ class Database:
                 options.update(
                     partitionColumn=table.key, lowerBound=low, upperBound=high, numPartitions=self.connections
                 )
-        return spark.read.format("jdbc").load(**options)
+        return spark.read.format("jdbc").load(**options).select(*table.schema.names)
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run statements in the database: all or none of them, if it has transactions."""
@@ -113,18 +131,25 @@ class Database:
                     link.rollback()
                 raise
 
-    def _insert(self, spark: SparkSession, table: ServingTable, staging: str) -> str:
-        """The staged rows differ in their keys, so any copies among them come from retried tasks."""
-        columns = self._quoted(spark, *table.schema.names)
-        values = ", ".join(self._comparable(spark, table, staging, column) for column in table.schema.names)
-        return f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {values} FROM {staging}"
+    def _has_table(self, spark: SparkSession, name: str) -> bool:
+        """False also if the database cannot be reached, which the attempt to create the table then reports."""
+        try:
+            spark.read.format("jdbc").load(**self.options(), dbtable=name)
+        except Py4JJavaError:
+            return False
+        return True
 
-    def _comparable(self, spark: SparkSession, table: ServingTable, stored_as: str, column: str) -> str:
-        value = f"{stored_as}.{self._quoted(spark, column)}"
-        return f"CAST({value} AS VARCHAR({self.text_length:d}))" if self._is_cast(table, column) else value
+    def _index(self, spark: SparkSession, table: ServingTable, name: str) -> str:
+        return f"CREATE INDEX {name}_key ON {name} ({self._quoted(spark, *_key_columns(table))})"
 
-    def _is_cast(self, table: ServingTable, column: str) -> bool:
-        return self.text_length is not None and table.schema[column].dataType == StringType()
+    def _insert(self, spark: SparkSession, table: ServingTable, staging: str) -> str:
+        """The staged rows differ in their keys, so any copies among them come from retried tasks."""
+        if table.key_type != StringType():
+            columns = self._quoted(spark, *table.schema.names)
+            return f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
+        columns, copy = self._quoted(spark, *table.schema.names, _DIGEST), self._quoted(spark, _COPY)
+        firsts = f"SELECT MIN({copy}) FROM {staging} GROUP BY {self._quoted(spark, *_key_columns(table))}"
+        return f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging} WHERE {copy} IN ({firsts})"
 
     @contextmanager
     def _staged(self, table: ServingTable, rows: DataFrame) -> Iterator[str]:
@@ -132,6 +157,10 @@ class Database:
         spark = rows.sparkSession
         self.create(spark, table)
         staging = f"{table.name}_{uuid.uuid4().hex[:8]}"
+        rows = rows.repartition(self.connections, *table.row_key)
+        if table.key_type == StringType():
+            # Unlike Spark's own random functions, this one gives a retried task other values.
+            rows = rows.withColumn(_COPY, F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
         try:
             self._save(table, rows, staging, mode="error")
             yield staging
@@ -141,14 +170,15 @@ class Database:
                 self.execute(spark, f"DROP TABLE {staging}")
 
     def _save(self, table: ServingTable, rows: DataFrame, name: str, mode: str) -> None:
-        if self._is_cast(table, table.key):
-            refusal = F.raise_error(f"a value of {table.key} is longer than the database's text_length")
-            too_long = F.length(table.key) > self.text_length
-            rows = rows.withColumn(table.key, F.when(too_long, refusal).otherwise(F.col(table.key)))
-        key = self._quoted(rows.sparkSession, *table.row_key)
-        rows.repartition(self.connections, *table.row_key).write.format("jdbc").mode(mode).save(
+        if table.key_type == StringType():
+            rows = rows.withColumn(_DIGEST, F.coalesce(F.sha2(table.key, 256), F.lit("null")))
+        short_texts = ", ".join(f"{column} VARCHAR(64)" for column in (_DIGEST, _COPY) if column in rows.columns)
+        key = self._quoted(rows.sparkSession, *_key_columns(table))
+        rows.write.format("jdbc").mode(mode).save(
             **self.options(),
+            **({"createTableColumnTypes": short_texts} if short_texts else {}),
             dbtable=name,
+            numPartitions=self.connections,
             batchsize=self.rows_per_insert,
             createTableOptions=self.table_options.replace("{key}", key),
         )
@@ -156,3 +186,18 @@ class Database:
     def _quoted(self, spark: SparkSession, *columns: str) -> str:
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return ", ".join(dialect.quoteIdentifier(column) for column in columns)
+
+
+@dataclass(frozen=True)
+class DatabaseTables:
+    """The serving tables as a database has them, read by name like those of a `ServingStore`."""
+
+    spark: SparkSession
+    database: Database
+
+    def read(self, name: str) -> DataFrame:
+        return self.database.read(self.spark, TABLES[name])
+
+
+def _key_columns(table: ServingTable) -> list[str]:
+    return [*table.row_key[:-1], _DIGEST if table.key_type == StringType() else table.key]

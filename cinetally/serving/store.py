@@ -1,15 +1,16 @@
 """An installation's serving tables, read and written by name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cinetally.config import Settings
 from cinetally.serving.tables import BATCH_TABLES, STREAM_TABLES, TABLES, ServingTable
 from cinetally.serving.update_log import UpdateLog
-from cinetally.sources.files import Folder, read_if_present, replace_parquet
+from cinetally.serving.versions import VersionedTable
+from cinetally.sources.files import Folder
 
 
 class ServingStore:
-    """Batch tables are Parquet folders and streaming tables are update logs, sorted by key.
+    """Batch tables are versioned Parquet folders and streaming tables are update logs, sorted by key.
 
     If the settings name a database, every write goes there too, and a failure there fails the write.
     """
@@ -17,42 +18,60 @@ class ServingStore:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
-        self._logs: dict[str, UpdateLog] = {}
 
     def create(self) -> None:
-        """Create the namespace and the eight tables, also in the database if any. Existing ones stay as they are."""
-        location = self.settings.folder("tables").replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.settings.namespace} LOCATION '{location}'")
+        """Create the namespace and the eight tables, also in the database if any. Stored rows stay as they are."""
+        location = _quoted(self.settings.folder("tables"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.settings.namespace} LOCATION {location}")
         for table in BATCH_TABLES:
-            self._create_table(table.name, table, schema=table.schema)
+            self._publish_version(table)
         for table in STREAM_TABLES:
-            self._create_stream_table(table)
+            self._publish_log(table)
         if self.settings.database:
             for table in TABLES.values():
                 self.settings.database.create(self.spark, table)
 
     def qualified(self, name: str) -> str:
-        """A table's name for SQL, once `create` has run."""
+        """A table's name in the catalog, once `create` has run. Writers point it at what they have finished."""
         return f"{self.settings.namespace}.{name}"
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows; none if nothing has been written yet."""
         table = TABLES[name]
-        if table.window_minutes:
-            return self.log(table).read()
-        return read_if_present(self.spark, table.schema, self.settings.table_folder(name))
+        return (self.log(table) if table.window_minutes else self._versions(table)).read()
+
+    def sql(self, statement: str) -> DataFrame:
+        """Answer a query over the tables by their plain names. It needs no catalog, and so no `create`."""
+        session = self.spark.newSession()
+        for option, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(option):
+                session.conf.set(option, value)
+        for name in TABLES:
+            if name in statement.lower():
+                ServingStore(session, self.settings).read(name).createTempView(name)
+        return session.sql(statement)
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
-        """Overwrite a batch table."""
-        stored = replace_parquet(rows.sortWithinPartitions(table.key), self.settings.table_folder(table.name))
-        self._refresh(table.name)
+        """Replace a batch table. Readers see the old rows until all new ones are stored."""
+        stored = self._versions(table).replace(rows.sortWithinPartitions(table.key))
+        if self._is_in_catalog(table):
+            self._publish_version(table)
         if self.settings.database:
             self.settings.database.replace(table, stored)
 
+    def add(self, table: ServingTable, rows: DataFrame, batch_id: int, within: Column) -> None:
+        """Add one batch's share to the windows of a streaming table. Only stored rows `within` reach are read."""
+        log = self.log(table)
+        if log.has_batches(before=batch_id):
+            stored = log.read_touched(rows.select(*table.row_key), batch_id, within)
+            rows = rows.unionByName(stored).groupBy(*table.window_columns, table.key).agg(*table.merged_measures())
+        self.update(table, rows, batch_id)
+
     def update(self, table: ServingTable, rows: DataFrame, batch_id: int) -> None:
         """Give windows of a streaming table their new values. Repeating a batch changes nothing."""
         stored = self.log(table).write(rows, batch_id)
-        self._refresh(_log_name(table))
+        if self._is_in_catalog(table):
+            self._publish_log(table)
         if self.settings.database:
             self.settings.database.update(table, stored)
 
@@ -60,34 +79,45 @@ class ServingStore:
         """Bring each streaming table down to one row per window and key."""
         for table in STREAM_TABLES:
             self.log(table).compact()
+            if self._is_in_catalog(table):
+                self._publish_log(table)
+
+    def superseded(self) -> list[Folder]:
+        """The folders that no reader needs any more. Those of earlier runs are left for their owner to delete."""
+        tables = [*map(self._versions, BATCH_TABLES), *map(self.log, STREAM_TABLES)]
+        return [folder for table in tables for folder in table.superseded()]
 
     def log(self, table: ServingTable) -> UpdateLog:
-        if table.name not in self._logs:
-            folder = self.settings.table_folder(table.name)
-            self._logs[table.name] = UpdateLog(self.spark, folder, table.schema, table.row_key)
-        return self._logs[table.name]
-
-    def _create_table(self, name: str, table: ServingTable, **options) -> None:
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            folder = Folder(self.spark, self.settings.table_folder(table.name))
-            folder.create()
-            self.spark.catalog.createTable(self.qualified(name), folder.uri, "parquet", **options)
-
-    def _create_stream_table(self, table: ServingTable) -> None:
-        """SQL users get a view of each window's latest value, over a table of all its updates."""
-        log = _log_name(table)
-        self._create_table(log, table, schema=self.log(table).stored_schema, recursiveFileLookup="true")
-        keys = ", ".join([*table.window_columns, table.key])
-        latest = ", ".join(f"max_by({column}, batch_id) AS {column}" for column in table.measures)
-        self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.qualified(table.name)} AS "
-            f"SELECT {keys}, {latest} FROM {self.qualified(log)} GROUP BY {keys}"
-        )
-
-    def _refresh(self, name: str) -> None:
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            self.spark.catalog.refreshTable(self.qualified(name))
-
-
-def _log_name(table: ServingTable) -> str:
-    return f"{table.name}_updates"
+        return UpdateLog(self.spark, self.settings.table_folder(table.name), table.schema, table.row_key)
+
+    def _versions(self, table: ServingTable) -> VersionedTable:
+        return VersionedTable(self.spark, self.settings.table_folder(table.name), table.schema)
+
+    def _is_in_catalog(self, table: ServingTable) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(table.name))
+
+    def _publish_version(self, table: ServingTable) -> None:
+        versions = self._versions(table)
+        folder = versions.current() or versions.folder.child("empty")
+        folder.create()
+        if self._is_in_catalog(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table.name)} SET LOCATION {_quoted(folder.qualified_uri())}")
+        else:
+            self.spark.catalog.createTable(self.qualified(table.name), folder.qualified_uri(), "parquet", table.schema)
+
+    def _publish_log(self, table: ServingTable) -> None:
+        """A view of each window's latest value, over exactly the finished folders that `read` would use."""
+        log = self.log(table)
+        if names := log.current_names():
+            keys = ", ".join([*table.window_columns, table.key])
+            latest = ", ".join(f"max_by({column}, batch_id) AS {column}" for column in table.measures)
+            folders = f"{log.folder.qualified_uri().replace('`', '``')}/{{{','.join(names)}}}"
+            query = f"SELECT {keys}, {latest} FROM parquet.`{folders}` GROUP BY {keys}"
+        else:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table.name)} AS {query}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

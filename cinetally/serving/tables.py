@@ -6,6 +6,8 @@ Schemas, the batch job, the streaming job and the catalog entries all derive fro
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType, TimestampType
 
 from cinetally.functions.selections import RATED, VIEWS, Selection
@@ -14,17 +16,18 @@ from cinetally.schema import struct_of
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate that one or more tables report, each under a column name of its own."""
+    """An aggregate that one or more tables report, each under a column name of its own, and the columns it reads."""
 
     name: str
     sql: str
     data_type: DataType
+    inputs: tuple[str, ...] = ()
 
 
 EVENTS = Measure("events", "count(*)", LongType())
-EVENTS_ON_A_MOVIE = Measure("events_on_a_movie", "count(movie_id)", LongType())
-MEAN_DURATION = Measure("mean_duration", "avg(duration)", DoubleType())
-MEAN_RATING = Measure("mean_rating", "avg(rating)", DoubleType())
+EVENTS_ON_A_MOVIE = Measure("events_on_a_movie", "count(movie_id)", LongType(), ("movie_id",))
+MEAN_DURATION = Measure("mean_duration", "avg(duration)", DoubleType(), ("duration",))
+MEAN_RATING = Measure("mean_rating", "avg(rating)", DoubleType(), ("rating",))
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,14 @@ class ServingTable:
         """The column that counts a group's events."""
         return next(column for column, measure in self.measures.items() if measure is EVENTS)
 
+    def merged_measures(self) -> list[Column]:
+        """Aggregates that combine shares of a window. Ratings are integers, so rounding recovers their exact sum."""
+        count = F.col(self.count_column)
+        return [
+            (F.sum(F.rint(F.col(name) * count)) / F.sum(count) if measure is MEAN_RATING else F.sum(name)).alias(name)
+            for name, measure in self.measures.items()
+        ]
+
     @property
     def schema(self) -> StructType:
         return struct_of(

@@ -6,9 +6,12 @@ changes nothing. A folder counts once its write has finished, so readers never s
 half a compaction.
 """
 
+import logging
 import re
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +19,47 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from cinetally.operators.joins import join_lookup
 from cinetally.schema import struct_of
-from cinetally.sources.files import Folder, overwrite_parquet, read_parquet
+from cinetally.sources.files import READER_GRACE, Folder, read_parquet
+
+logger = logging.getLogger(__name__)
 
 # This many folders of one size are compacted into one, so the number that a reader opens, and the
 # number of times that a row is rewritten, grow with the logarithm of the number of batches.
 FOLDERS_PER_COMPACTION = 16
 
+_PART_NAME = re.compile(r"(updates|compacted)_(-?\d+)_(-?\d+)(?:_(\d+))?")
 _BOOKKEEPING = struct_of(batch_id=LongType(), versions=LongType(), deleted=BooleanType())
+# Compactions run here, one at a time, so that no micro-batch waits for one.
+_compactor = ThreadPoolExecutor(1, "cinetally-compaction")
 
 
 @dataclass(frozen=True)
 class _Part:
-    """The folder that holds the batches `first` to `last`."""
+    """The folder that holds the batches `first` to `last`, as written or as `compacted` for the nth time."""
 
     first: int
     last: int
-    compacted: bool = False
+    compacted: int = 0
 
     @property
     def name(self) -> str:
-        return f"{'compacted' if self.compacted else 'updates'}_{self.first}_{self.last}"
+        revision = f"_{self.compacted}" if self.compacted > 1 else ""
+        return f"{'compacted' if self.compacted else 'updates'}_{self.first}_{self.last}{revision}"
+
+    def replaces(self, other: "_Part") -> bool:
+        covers = self.first <= other.first and other.last <= self.last
+        return covers and (self.last - self.first, self.compacted) > (other.last - other.first, other.compacted)
+
+
+def finish_compactions() -> None:
+    """Wait for the compactions that writes have started so far."""
+    _compactor.submit(lambda: None).result()
+
+
+def _report_failure(compaction: Future) -> None:
+    """A failed compaction loses nothing, and the next larger one takes in its folders."""
+    if error := compaction.exception():
+        logger.error("a compaction failed", exc_info=error)
 
 
 def _have_unique_keys(parts: list[_Part]) -> bool:
@@ -43,15 +67,21 @@ def _have_unique_keys(parts: list[_Part]) -> bool:
 
 
 class UpdateLog:
-    """The table in `folder`, whose files are sorted by `keys`. It may have many readers but one writer."""
+    """The table in `folder`, whose files are sorted by `keys`. It may have many readers but one writer.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]) -> None:
+    In an `additive` table a batch's values are added to a key's earlier ones instead of replacing them, so the
+    writer need not read anything.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], additive: bool = False
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.schema = schema
         self.keys = list(keys)
         self.stored_schema = StructType([*schema, *_BOOKKEEPING])
-        self._made_in_this_run: set[_Part] = set()
+        self.additive = additive
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -78,6 +108,13 @@ class UpdateLog:
             rows = join_lookup(rows.select("*", key_hash), wanted, ["_touched"], "left_semi")
         return self._latest(rows, parts).where(~F.col("deleted")).select(*self.schema.names)
 
+    def current_names(self) -> list[str]:
+        """The folders that a reader uses now."""
+        return [part.name for part in self._parts()]
+
+    def has_batches(self, before: int) -> bool:
+        return bool(self._parts(before))
+
     def last_batch(self) -> int | None:
         newest_first = sorted(self._listed(), key=lambda part: -part.last)
         return next((part.last for part in newest_first if self._is_finished(part)), None)
@@ -90,9 +127,10 @@ class UpdateLog:
         last = self.last_batch()
         if last is not None and batch_id < last:
             raise ValueError(f"{self.folder.uri} is at batch {last}, past {batch_id}; was its job's progress lost?")
-        self._compact_finished(batch_id)
         part = _Part(batch_id, batch_id)
         self._store_updates(rows.withColumn("batch_id", F.lit(batch_id)), part)
+        if batch_id > 0 and batch_id % FOLDERS_PER_COMPACTION == 0:
+            _compactor.submit(self._compact_finished, batch_id).add_done_callback(_report_failure)
         return self._scan([part]).where(~F.col("deleted")).select(*self.schema.names)
 
     def load(self, log: DataFrame) -> None:
@@ -106,20 +144,36 @@ class UpdateLog:
 
     def compact(self) -> None:
         """Store one row per key, which readers use from then on in place of the rows it came from."""
-        self._compact(self._parts(), has_older=False)
+        _compactor.submit(lambda: self._compact(self._parts(), has_older=False)).result()
+
+    def remove_where(self, condition: Column) -> None:
+        """Like `compact`, without the rows whose keys meet the condition. Nothing is written if there are none."""
+        if not self._scan(self._parts()).where(condition).isEmpty():
+            _compactor.submit(lambda: self._rewrite(self._parts(), ~F.col("deleted") & ~condition)).result()
+
+    def superseded(self, grace: timedelta = READER_GRACE) -> list[Folder]:
+        """The folders that a compaction replaced at least `grace` ago."""
+        parts = self._listed()
+        settled = [part for part in parts if part.compacted and self.folder.child(part.name).was_committed(grace)]
+        return [self.folder.child(part.name) for part in parts if any(newer.replaces(part) for newer in settled)]
+
+    def retire(self, grace: timedelta = READER_GRACE) -> None:
+        """Remove those of the superseded folders that this process wrote."""
+        for folder in self.superseded(grace):
+            folder.discard_if_own()
 
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The fewest finished folders that hold all batches, oldest first."""
         chosen: list[_Part] = []
-        for part in sorted(self._listed(), key=lambda part: (part.first, -part.last, not part.compacted)):
+        for part in sorted(self._listed(), key=lambda part: (part.first, -part.last, -part.compacted)):
             wanted = (before is None or part.last < before) and (not chosen or part.last > chosen[-1].last)
             if wanted and self._is_finished(part):
                 chosen.append(part)
         return chosen
 
     def _listed(self) -> list[_Part]:
-        matches = (re.fullmatch(r"(updates|compacted)_(-?\d+)_(-?\d+)", name) for name in self.folder.names())
-        return [_Part(int(match[2]), int(match[3]), match[1] == "compacted") for match in matches if match]
+        matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
+        return [_Part(int(match[2]), int(match[3]), int(match[4] or match[1] == "compacted")) for match in matches]
 
     def _is_finished(self, part: _Part) -> bool:
         return self.folder.child(part.name).is_committed()
@@ -131,43 +185,35 @@ class UpdateLog:
         """Each key's last version among `rows`, which come from `parts`."""
         if _have_unique_keys(parts):
             return rows
-        values = [name for name in self.stored_schema.names if name not in (*self.keys, "versions")]
-        return rows.groupBy(*self.keys).agg(
-            *[F.max_by(name, "batch_id").alias(name) for name in values], F.sum("versions").alias("versions")
-        )
+        summed = ["versions", *(self.schema.names if self.additive else [])]
+        values = [name for name in self.stored_schema.names if name not in self.keys]
+        merged = [(F.sum(name) if name in summed else F.max_by(name, "batch_id")).alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*merged)
 
     def _store_updates(self, rows: DataFrame, part: _Part) -> None:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         self._store(rows.withColumns({"versions": F.lit(1), "deleted": deleted}), part)
 
     def _store(self, rows: DataFrame, part: _Part) -> None:
-        in_order = rows.to(self.stored_schema).sortWithinPartitions(*self.keys)
-        overwrite_parquet(in_order, f"{self.folder.uri}/{part.name}")
-        self._made_in_this_run.add(part)
+        self.folder.child(part.name).store(rows.to(self.stored_schema).sortWithinPartitions(*self.keys))
 
     def _compact(self, parts: list[_Part], has_older: bool) -> None:
         """A removal is remembered only while there are older folders whose rows it must hide."""
         if not _have_unique_keys(parts):
-            rows = self._latest(self._scan(parts), parts)
-            rows = rows if has_older else rows.where(~F.col("deleted"))
-            self._store(rows, _Part(parts[0].first, parts[-1].last, compacted=True))
+            self._rewrite(parts, F.lit(has_older) | ~F.col("deleted"))
+
+    def _rewrite(self, parts: list[_Part], keep: Column) -> None:
+        """Each file gets its own range of keys, so that a reader of a few keys opens few."""
+        rows = self._latest(self._scan(parts).repartitionByRange(*self.keys), parts).where(keep)
+        revision = parts[0].compacted + 1 if len(parts) == 1 else 1
+        self._store(rows, _Part(parts[0].first, parts[-1].last, revision))
 
     def _compact_finished(self, batch_id: int) -> None:
         """Compact the 16, 256, ... batches before `batch_id`, which can no longer be replayed."""
         span = 1
-        while batch_id > 0 and batch_id % (span * FOLDERS_PER_COMPACTION) == 0:
+        while batch_id % (span * FOLDERS_PER_COMPACTION) == 0:
             span *= FOLDERS_PER_COMPACTION
-        if span > 1:
-            parts = self._parts(before=batch_id)
-            self._discard_own_leftovers(needed={*parts, *self._parts()})
-            recent = [part for part in parts if part.first >= batch_id - span]
-            self._compact(recent, has_older=recent != parts)
-
-    def _discard_own_leftovers(self, needed: set[_Part]) -> None:
-        """Remove the folders that this very object wrote and an earlier compaction has replaced.
-
-        Waiting for the next compaction gives running readers time to finish.
-        """
-        for part in self._made_in_this_run - needed:
-            self.folder.file_system.delete(self.folder.child(part.name).path, True)
-        self._made_in_this_run &= needed
+        self.retire()
+        parts = self._parts(before=batch_id)
+        recent = [part for part in parts if part.first >= batch_id - span]
+        self._compact(recent, has_older=recent != parts)

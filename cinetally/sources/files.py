@@ -1,8 +1,18 @@
 """Folders on any file system that Hadoop can reach."""
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A replaced folder is kept this long for the queries that are still reading it.
+READER_GRACE = timedelta(minutes=15)
+# A stream over files takes about this much at a time, however much is waiting.
+BYTES_PER_BATCH = 4 << 30
+
+_made_in_this_run: set[str] = set()
+
 
 class Folder:
     """A path together with its file system."""
@@ -16,6 +26,13 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    def qualified_uri(self) -> str:
+        return self.file_system.makeQualified(self.path).toString()
+
+    def depth(self) -> int:
+        """The number of names in the folder's absolute path."""
+        return self.file_system.makeQualified(self.path).depth()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.path)
 
@@ -30,6 +47,24 @@ class Folder:
         """Whether a Spark write into the folder has run to its end."""
         return self.file_system.exists(self.path.suffix("/_SUCCESS"))
 
+    def was_committed(self, at_least_ago: timedelta) -> bool:
+        if not self.is_committed():
+            return False
+        millis = self.file_system.getFileStatus(self.path.suffix("/_SUCCESS")).getModificationTime()
+        return not at_least_ago or time.time() - millis / 1000 >= at_least_ago.total_seconds()
+
+    def store(self, rows: DataFrame, *partition_by: str) -> None:
+        """Make `rows` the folder's content, and remember if it is this process that has made the folder."""
+        if not self.exists():
+            _made_in_this_run.add(self.uri)
+        overwrite_parquet(rows, self.uri, *partition_by)
+
+    def discard_if_own(self) -> None:
+        """Remove the folder if `store` made it in this process. Any other folder is its owner's to remove."""
+        if self.uri in _made_in_this_run:
+            self.file_system.delete(self.path, True)
+            _made_in_this_run.discard(self.uri)
+
     def names(self) -> list[str]:
         """The names of the folder's own entries; none if it is missing."""
         if not self.exists():
@@ -58,9 +93,3 @@ def overwrite_parquet(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Make `rows` the whole content of a folder and mark it as committed, whatever the session's defaults."""
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.options(**options).parquet(folder, "overwrite", list(partition_by))
-
-
-def replace_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    """Like `overwrite_parquet`, and return the stored table."""
-    overwrite_parquet(rows, folder, *partition_by)
-    return read_parquet(rows.sparkSession, rows.schema, folder)

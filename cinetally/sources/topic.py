@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.joins import broadcast_if_small
 from cinetally.schema import MESSAGE_SCHEMA
-from cinetally.sources.files import Folder, overwrite_parquet, read_if_present
+from cinetally.sources.files import BYTES_PER_BATCH, Folder, overwrite_parquet, read_if_present
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -26,8 +26,6 @@ _KAFKA_NAMES = {
     "msg_key": "key",
     "msg_value": "value",
 }
-# The bits of `monotonically_increasing_id` that number a row within its task.
-_ROW_IN_TASK = (1 << 33) - 1
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,7 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
     starting_point: str = LATEST
-    max_messages_per_batch: int | None = None
+    max_messages_per_batch: int | None = 50_000_000
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
@@ -71,6 +69,7 @@ class KafkaTopic:
 class FolderTopic:
     """Messages kept as Parquet, for replays and for installations without a broker.
 
+    A batch has whole files: `max_files_per_batch` of them if that is set, or else about `max_bytes_per_batch`.
     `subscribed_at` moves the meaning of "latest" back to an instant of a recording.
     """
 
@@ -78,6 +77,8 @@ class FolderTopic:
     starting_point: str = LATEST
     max_files_per_batch: int | None = None
     subscribed_at: datetime | None = None
+    max_bytes_per_batch: int = BYTES_PER_BATCH
+    partitions: int = 16
 
     def __post_init__(self) -> None:
         _check_starting_point(self.starting_point)
@@ -91,6 +92,8 @@ class FolderTopic:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         # As a glob, the path may also be a single file or a folder that does not exist yet.
         parent, slash, name = self.folder.rstrip("/").rpartition("/")
         messages = reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -104,15 +107,18 @@ class FolderTopic:
         )
 
     def publish(self, messages: DataFrame) -> None:
-        """Add `msg_key` and `msg_value` as new messages; each writing task is one partition."""
+        """Add `msg_key` and `msg_value` as new messages. Those of one key share a partition and keep their order.
+
+        Nothing is shuffled: every task writes to all partitions, from offsets of its own with gaps between them.
+        """
         last = self.read(messages.sparkSession).agg(F.max("msg_offset")).first()[0]
         first = 0 if last is None else last + 1
-        positions = {
-            "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) + first,
-            "msg_partition": F.spark_partition_id(),
-            "broker_ts": F.current_timestamp(),
-        }
-        self.append(messages.withColumns(positions))
+        spread_by = F.when(F.col("msg_key").isNull(), F.spark_partition_id()).otherwise(F.hash("msg_key"))
+        placed = messages.withColumns(
+            {"msg_partition": F.pmod(spread_by, F.lit(self.partitions)), "_turn": F.monotonically_increasing_id()}
+        )
+        positions = {"msg_offset": F.monotonically_increasing_id() + first, "broker_ts": F.current_timestamp()}
+        self.append(placed.sortWithinPartitions("msg_partition", "_turn").withColumns(positions))
 
     def append(self, messages: DataFrame) -> None:
         """Add recorded messages, which keep their partitions, offsets and arrival times."""

@@ -14,9 +14,18 @@ from cinetally.functions.events import PUNCTUALITY, has, with_time
 from cinetally.periods import LIVE_MIDDAY
 from cinetally.registry import dataset_job
 from cinetally.schema import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA, struct_of
+from cinetally.session import task_count
 from cinetally.sources.landing import watch_events
 from cinetally.sources.topic import LATEST
-from cinetally.streaming.runner import AppendedTable, KeyedTable, StreamJob, replay_settings, wait_for
+from cinetally.streaming.runner import (
+    AppendedTable,
+    BatchedTable,
+    KeyedTable,
+    StreamJob,
+    TablePart,
+    replay_settings,
+    wait_for,
+)
 
 _POSITION = struct_of(msg_partition=IntegerType(), msg_offset=LongType(), broker_ts=TimestampType())
 
@@ -29,13 +38,16 @@ ROUTED_MESSAGES = AppendedTable(
     StructType([*MESSAGE_SCHEMA, *struct_of(event_id=StringType(), lag_micros=LongType(), route=StringType())]),
     ("route",),
 )
-LANDED_EVENTS = AppendedTable(
+LANDED_EVENTS = BatchedTable(
     "landed_events",
     StructType([*EVENT_SCHEMA, *struct_of(source_file=StringType(), event_ts=TimestampType(), event_date=DateType())]),
     ("event_date",),
 )
-UNIQUE_EVENTS = AppendedTable("unique_events", EVENT_SCHEMA)
-UNIDENTIFIED_MESSAGES = AppendedTable("unidentified_messages", MESSAGE_SCHEMA)
+DEDUPLICATED = AppendedTable(
+    "deduplicated", StructType([*EVENT_SCHEMA, *MESSAGE_SCHEMA, *struct_of(outcome=StringType())]), ("outcome",)
+)
+UNIQUE_EVENTS = TablePart(DEDUPLICATED, "outcome = 'unique'", EVENT_SCHEMA)
+UNIDENTIFIED_MESSAGES = TablePart(DEDUPLICATED, "outcome = 'unidentified'", MESSAGE_SCHEMA)
 CONSUMED_OFFSETS = KeyedTable(
     "consumed_offsets",
     struct_of(msg_partition=IntegerType(), message_count=LongType(), first_offset=LongType(), last_offset=LongType()),
@@ -68,37 +80,27 @@ def start_routing(spark: SparkSession, settings: Settings) -> StreamingQuery:
     return job.append_to(routed, ROUTED_MESSAGES)
 
 
-def start_deduplication(spark: SparkSession, settings: Settings) -> list[StreamingQuery]:
+def start_deduplication(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Pass each distinct event on once, however late its copies come; set aside messages without an id.
 
-    `dropDuplicates` would send all copies of an event to one task. An aggregation adds them up first,
-    and an event is new exactly when its first and latest sighting are in the same batch.
+    Copies are first dropped within salted groups, so an event that floods the topic reaches its own task only
+    once per salt. Both outputs come from one read of the topic and are committed together.
     """
-    job = StreamJob(spark, settings, UNIQUE_EVENTS.name)
-    # The batch's clock reading is saved with its offsets, so a replayed batch sees the same one.
-    sightings = (
-        job.events()
-        .where(has("event_id"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*EVENT_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-
-    def append_new(changed: DataFrame, batch_id: int) -> None:
-        folder = f"{settings.table_folder(UNIQUE_EVENTS.name)}/batch_id={batch_id}"
-        job.in_few_files(changed.where("is_new").drop("is_new")).write.parquet(folder, mode="overwrite")
-
-    aside = StreamJob(spark, settings, UNIDENTIFIED_MESSAGES.name)
-    return [
-        job.on_each_batch(sightings, append_new, reads_once=True),
-        aside.append_to(aside.events().where(~has("event_id")), UNIDENTIFIED_MESSAGES),
-    ]
+    job = StreamJob(spark, settings, DEDUPLICATED.name)
+    is_identified = has("event_id")
+    # A message that is set aside keeps its position, which makes it differ from all others.
+    own_message = [F.when(~is_identified, F.col(name)).alias(name) for name in MESSAGE_SCHEMA.names]
+    salt = F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(task_count(spark))).alias("salt")
+    outcome = F.when(is_identified, "unique").otherwise("unidentified").alias("outcome")
+    rows = job.events().select(*EVENT_COLUMNS, *own_message, outcome, salt)
+    return job.append_to(rows.dropDuplicates().drop("salt").dropDuplicates(), DEDUPLICATED)
 
 
 def start_file_loading(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Watch the landing folder and append each new file's events once, stored by their own date."""
-    events = with_time(watch_events(spark, settings.landing_folder)).withColumn("event_date", utc_date("event_ts"))
-    return StreamJob(spark, settings, LANDED_EVENTS.name).append_to(events, LANDED_EVENTS)
+    events = watch_events(spark, settings.landing_folder, settings.stream.landed_bytes_per_batch)
+    events = with_time(events).withColumn("event_date", utc_date("event_ts"))
+    return StreamJob(spark, settings, LANDED_EVENTS.name).append_balanced(events, LANDED_EVENTS)
 
 
 def loaded_by_date(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -163,7 +165,7 @@ def stream_late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's events without redeliveries. An amended copy is an event of its own."""
     settings = replay_settings(spark, data_dir)
-    wait_for(*start_deduplication(spark, settings))
+    wait_for(start_deduplication(spark, settings))
     return UNIQUE_EVENTS.read(spark, settings)
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from cinetally.config import Settings
+from cinetally.functions.clock import HOUR, MINUTE, shifted, slot_start
 from cinetally.functions.events import PUNCTUALITY, has, timed
 from cinetally.functions.numbers import distinct_estimate, distinct_sketch, wide
 from cinetally.functions.selections import RATED, VIEWS
@@ -13,10 +14,13 @@ from cinetally.operators.joins import join_lookup
 from cinetally.operators.ranking import highest_first, top_per_group
 from cinetally.registry import dataset_job
 from cinetally.schema import struct_of
+from cinetally.serving.versions import replace_table
 from cinetally.sources.dataset import read_history
-from cinetally.sources.files import replace_parquet
+from cinetally.streaming.reach import Reach
 from cinetally.streaming.runner import AppendedTable, KeyedTable, StreamJob, replay_settings, wait_for
+from cinetally.workspace import cached
 
+PANE = 5 * MINUTE
 CHART_LENGTH = 20
 # A movie needs more past ratings than this to have a baseline.
 BASELINE_RATINGS = 10
@@ -25,10 +29,18 @@ ALERT_RATINGS = 3
 ALERT_STARS = 1
 
 _WINDOW = {"window_start": TimestampType(), "window_end": TimestampType()}
+_PANE = {"window_start": TimestampType(), "movie_id": IntegerType()}
 
 CLOSED_WINDOWS = AppendedTable("closed_windows", struct_of(**_WINDOW, event_type=StringType(), event_count=LongType()))
 HOURLY_USERS = KeyedTable(
-    "hourly_users", struct_of(**_WINDOW, event_count=LongType(), active_users=LongType()), ("window_start",)
+    "hourly_users",
+    struct_of(**_WINDOW, event_count=LongType(), active_users=LongType(), users=BinaryType()),
+    ("window_start",),
+)
+# Counts per movie and five minutes, from which the charts and the alerts follow.
+VIEW_PANES = KeyedTable("view_panes", struct_of(**_PANE, view_count=LongType()), (*_PANE,), additive=True)
+RATING_PANES = KeyedTable(
+    "rating_panes", struct_of(**_PANE, rating_sum=LongType(), rating_count=LongType()), (*_PANE,), additive=True
 )
 TRENDING_MOVIES = KeyedTable(
     "trending_movies",
@@ -68,37 +80,60 @@ def start_closed_windows(spark: SparkSession, settings: Settings) -> StreamingQu
 def start_hourly_users(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Keep an estimate of each hour's distinct users. An hour's state is one sketch of fixed size."""
     job = StreamJob(spark, settings, HOURLY_USERS.name)
-    hours = (
-        job.events_by_arrival()
-        .where(has("user_id"))
-        .groupBy(F.window("broker_ts", "1 hour"))
-        .agg(F.count("*").alias("event_count"), distinct_sketch("user_id").alias("users"))
-        .withColumn("active_users", distinct_estimate(F.col("users"), at_most=F.col("event_count")))
-    )
-    return job.upsert_into(_with_flat_window(hours), HOURLY_USERS)
+    log = HOURLY_USERS.log(spark, settings)
+
+    def add_users(events: DataFrame, batch_id: int) -> None:
+        added = events.groupBy("window_start").agg(F.count("*").alias("event_count"), distinct_sketch("user_id"))
+        with cached(added):
+            within = Reach.of(added, "window_start").touches("window_start")
+            stored = log.read_touched(added.select("window_start"), batch_id, within)
+            hours = (
+                stored.select("window_start", "event_count", "users")
+                .union(added)
+                .groupBy("window_start", shifted("window_start", HOUR).alias("window_end"))
+                .agg(F.sum("event_count").alias("event_count"), F.hll_union_agg("users").alias("users"))
+            )
+            log.write(hours.withColumn("active_users", distinct_estimate(hours.users, hours.event_count)), batch_id)
+
+    events = job.events().where(has("user_id")).select(slot_start("broker_ts", HOUR).alias("window_start"), "user_id")
+    return job.on_each_batch(events, add_users, reads_once=True)
 
 
 def start_trending_movies(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Keep a chart of the most viewed movies for every sliding hour of arrival time.
 
-    Counts only grow, so a window's new chart is found among its old chart and the counts that have
-    just changed. Rows are keyed by place, which makes a movie that drops out disappear.
+    Views are counted once, per five minutes, and only those counts slide. They only grow, so a window's new
+    chart is found among its old chart and the movies that have just been viewed. Rows are keyed by place,
+    which makes a movie that drops out disappear.
     """
     job = StreamJob(spark, settings, TRENDING_MOVIES.name)
-    charts = TRENDING_MOVIES.log(spark, settings)
-    counts = (
-        job.events_by_arrival(VIEWS)
-        .where(has("movie_id"))
-        .groupBy(F.window("broker_ts", "1 hour", "5 minutes"), "movie_id")
-        .agg(F.count("*").alias("view_count"))
-    )
-
-    def update_charts(changed: DataFrame, batch_id: int) -> None:
-        charted = charts.read_touched(changed.select("window_start"), before=batch_id)
-        contenders = _chart(changed).unionByName(charted).groupBy(*_WINDOW, "movie_id")
+    panes, charts = VIEW_PANES.log(spark, settings), TRENDING_MOVIES.log(spark, settings)
+
+    def update_charts(views: DataFrame, batch_id: int) -> None:
+        added = panes.write(views.groupBy(*_PANE).agg(F.count("*").alias("view_count")), batch_id)
+        within = Reach.of(added, "window_start", HOUR - PANE).touches("window_start")
+        touched = _sliding(added.select("window_start").distinct()).select("window_start").distinct()
+        nearby = panes.read_touched(added.select("movie_id"), batch_id + 1, within)
+        counts = (
+            join_lookup(_sliding(nearby), touched, ["window_start"])
+            .groupBy(*_WINDOW, "movie_id")
+            .agg(F.sum("view_count").alias("view_count"))
+        )
+        charted = charts.read_touched(touched, batch_id, within)
+        contenders = _chart(counts).unionByName(charted).groupBy(*_WINDOW, "movie_id")
         charts.write(_chart(contenders.agg(F.max("view_count").alias("view_count"))), batch_id)
 
-    return job.on_each_batch(_with_flat_window(counts), update_charts)
+    return job.on_each_batch(_by_pane(job.events(VIEWS)), update_charts, reads_once=True)
+
+
+def _by_pane(events: DataFrame, *values: str) -> DataFrame:
+    pane = slot_start("broker_ts", PANE).alias("window_start")
+    return events.where(has("movie_id")).select(pane, "movie_id", *values)
+
+
+def _sliding(panes: DataFrame) -> DataFrame:
+    """Each pane once for every hour-long window that it lies in."""
+    return _with_flat_window(panes.withColumn("window", F.window("window_start", "1 hour", "5 minutes")))
 
 
 def _chart(counts: DataFrame) -> DataFrame:
@@ -111,18 +146,15 @@ def start_rating_alerts(spark: SparkSession, settings: Settings, history: DataFr
     An alert is withdrawn when more ratings bring its window back to normal.
     """
     job = StreamJob(spark, settings, RATING_ALERTS.name)
-    alerts, keys = RATING_ALERTS.log(spark, settings), list(RATING_ALERTS.keys)
+    panes, alerts, keys = RATING_PANES.log(spark, settings), RATING_ALERTS.log(spark, settings), list(_PANE)
     baselines = _store_baselines(history, settings)
     baseline_count = baselines.count()
-    windows = (
-        job.events_by_arrival(RATED)
-        .where(has("movie_id"))
-        .groupBy(F.window("broker_ts", "5 minutes"), "movie_id")
-        .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rating_count"))
-    )
 
-    def update_alerts(changed: DataFrame, batch_id: int) -> None:
-        enough = changed.where(F.col("rating_count") >= ALERT_RATINGS)
+    def update_alerts(ratings: DataFrame, batch_id: int) -> None:
+        sums = ratings.groupBy(*keys).agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rating_count"))
+        touched = panes.write(sums, batch_id).select(*keys)
+        within = Reach.of(touched, "window_start").touches("window_start")
+        enough = panes.read_touched(touched, batch_id + 1, within).where(F.col("rating_count") >= ALERT_RATINGS)
         judged = join_lookup(enough, baselines, ["movie_id"], lookup_rows=baseline_count).withColumns(
             {
                 "avg_rating": F.col("rating_sum") / F.col("rating_count"),
@@ -130,11 +162,11 @@ def start_rating_alerts(spark: SparkSession, settings: Settings, history: DataFr
                 "deleted": ~_departs_from_baseline(),
             }
         )
-        standing = alerts.read_touched(changed.select("window_start"), before=batch_id)
+        standing = alerts.read_touched(touched, batch_id, within)
         compared = judged.join(standing.select(*keys, F.lit(True).alias("is_standing")), keys, "left")
         alerts.write(compared.where(~F.col("deleted") | F.col("is_standing")), batch_id)
 
-    return job.on_each_batch(_with_flat_window(windows), update_alerts)
+    return job.on_each_batch(_by_pane(job.events(RATED), "rating"), update_alerts, reads_once=True)
 
 
 def _store_baselines(history: DataFrame, settings: Settings) -> DataFrame:
@@ -144,7 +176,7 @@ def _store_baselines(history: DataFrame, settings: Settings) -> DataFrame:
         .agg(F.sum("rating").alias("past_sum"), F.count("*").alias("past_count"))
         .where(F.col("past_count") > BASELINE_RATINGS)
     )
-    return replace_parquet(past, settings.table_folder("rating_baselines"))
+    return replace_table(past, settings.table_folder("rating_baselines"))
 
 
 def _departs_from_baseline() -> Column:
@@ -170,7 +202,7 @@ def stream_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and estimated distinct users per hour of arrival."""
     settings = replay_settings(spark, data_dir)
     wait_for(start_hourly_users(spark, settings))
-    return HOURLY_USERS.read(spark, settings)
+    return HOURLY_USERS.read(spark, settings).drop("users")
 
 
 @dataset_job

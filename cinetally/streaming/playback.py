@@ -4,22 +4,20 @@ Events may be arbitrarily late, so nothing here has a watermark, and every table
 however the stream is ordered or cut into batches.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from cinetally.config import Settings
-from cinetally.functions.clock import HOUR, SECOND, floor_div, micros_between
+from cinetally.functions.clock import SECOND, floor_div, micros_between
 from cinetally.functions.events import COMPLETION_WAIT, has, is_type, timed, type_name, type_step
 from cinetally.functions.selections import COMPLETES, VIEWS
 from cinetally.operators.sequences import time_stretch, with_next_match
 from cinetally.operators.sessions import SESSION_GAP, as_spans, span_totals, with_session_number
 from cinetally.registry import dataset_job
 from cinetally.schema import PLAYBACK_TYPES, struct_of
+from cinetally.streaming.reach import Reach
 from cinetally.streaming.runner import KeyedTable, StreamJob, replay_settings, wait_for
 
 _PAIR = {"user_id": IntegerType(), "movie_id": IntegerType()}
@@ -57,11 +55,11 @@ def start_sessions(spark: SparkSession, settings: Settings) -> StreamingQuery:
     sessions = LIVE_SESSIONS.log(spark, settings)
 
     def extend_sessions(events: DataFrame, batch_id: int) -> None:
-        in_reach = _overlaps(_times_in_reach(events, SESSION_GAP), "session_start", "session_end")
+        in_reach = Reach.of(events, "event_ts", SESSION_GAP).touches("session_start", "session_end")
         stored = sessions.read_touched(events.select("user_id"), before=batch_id, within=in_reach)
         sessions.write(session_changes(stored, events), batch_id)
 
-    events = timed(job.events().where(has("user_id"))).select("user_id", "event_type", "event_ts", "broker_ts")
+    events = timed(job.events().where(has("user_id"))).select("user_id", "event_type", "event_ts")
     return job.on_each_batch(events, extend_sessions)
 
 
@@ -114,14 +112,14 @@ def start_view_completions(spark: SparkSession, settings: Settings) -> Streaming
     matches, completes = VIEW_COMPLETIONS.log(spark, settings), SEEN_COMPLETES.log(spark, settings)
 
     def match_batch(events: DataFrame, batch_id: int) -> None:
-        reach, pairs, marks = _times_in_reach(events, COMPLETION_WAIT), events.select(*_PAIR), events.drop("broker_ts")
-        stored_matches = matches.read_touched(pairs, batch_id, within=_overlaps(reach, "view_time", "view_time"))
-        stored_completes = completes.read_touched(pairs, batch_id, within=_overlaps(reach, "event_ts", "event_ts"))
-        matches.write(match_changes(stored_matches, stored_completes, marks), batch_id)
-        completes.write(marks.where("is_complete").distinct(), batch_id)
+        reach, pairs = Reach.of(events, "event_ts", COMPLETION_WAIT), events.select(*_PAIR)
+        stored_matches = matches.read_touched(pairs, batch_id, within=reach.touches("view_time"))
+        stored_completes = completes.read_touched(pairs, batch_id, within=reach.touches("event_ts"))
+        matches.write(match_changes(stored_matches, stored_completes, events), batch_id)
+        completes.write(events.where("is_complete").distinct(), batch_id)
 
     events = timed(job.events(VIEWS, COMPLETES).where(has(*_PAIR))).withColumn("is_complete", is_type("complete"))
-    return job.on_each_batch(events.select(*_PAIR, "event_ts", "is_complete", "broker_ts"), match_batch)
+    return job.on_each_batch(events.select(*_PAIR, "event_ts", "is_complete"), match_batch)
 
 
 def match_changes(matches: DataFrame, completes: DataFrame, events: DataFrame) -> DataFrame:
@@ -151,28 +149,6 @@ def match_changes(matches: DataFrame, completes: DataFrame, events: DataFrame) -
     )
 
 
-def _times_in_reach(events: DataFrame, margin: int) -> list[tuple[int, int]]:
-    """A few ranges of microseconds that cover all times within `margin` of an event.
-
-    One wrong clock would stretch a single range over decades. There is one range per power of four of
-    the hours by which events are late or early, so at most about thirty.
-    """
-    hours_late = micros_between("event_ts", "broker_ts") / HOUR
-    magnitude = F.signum(hours_late) * F.floor(F.log(4.0, F.abs(hours_late) + 1))
-    time = F.unix_micros("event_ts")
-    ranges = events.groupBy(magnitude).agg(F.min(time) - margin, F.max(time) + margin)
-    return [(first, last) for _, first, last in ranges.collect()]
-
-
-def _overlaps(ranges: list[tuple[int, int]], start: str, end: str) -> Column:
-    """Whether the time from the column `start` to the column `end` touches one of the ranges."""
-    touches = [
-        (F.col(end) >= F.timestamp_micros(F.lit(first))) & (F.col(start) <= F.timestamp_micros(F.lit(last)))
-        for first, last in ranges
-    ]
-    return reduce(or_, touches, F.lit(False))
-
-
 @dataset_job
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewing sessions kept from the live stream; a late event may join two of them into one."""

@@ -2,19 +2,22 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from cinetally.config import Clock, Settings, StreamSettings, scratch_settings
 from cinetally.functions.codec import decode_messages
 from cinetally.functions.selections import Selection
-from cinetally.serving.update_log import UpdateLog
+from cinetally.schema import struct_of
+from cinetally.serving.update_log import UpdateLog, finish_compactions
 from cinetally.session import configured, task_count, unless_configured
 from cinetally.sources.dataset import recorded_topic
-from cinetally.sources.files import Folder, read_if_present
+from cinetally.sources.files import Folder, overwrite_parquet, read_if_present
 from cinetally.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -30,6 +33,11 @@ _STREAM_DEFAULTS = {
     # Timestamps are stored so that readers can skip by them.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# A stream may turn adaptive execution off, but what a batch is handed to is an ordinary batch plan.
+_WITHIN_BATCHES = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 # On a mounted file system Hadoop checksums every file already, and Spark's default way of renaming
 # starts several processes per file.
 _MOUNTED_FOLDER_DEFAULTS = {
@@ -52,16 +60,42 @@ class AppendedTable:
         return read_if_present(spark, self.schema, settings.table_folder(self.name))
 
 
+class BatchedTable(AppendedTable):
+    """An appended table with a folder per batch, for rows that are regrouped before they are written."""
+
+    def read(self, spark: SparkSession, settings: Settings) -> DataFrame:
+        folder = Folder(spark, settings.table_folder(self.name))
+        batches = sorted(int(name.removeprefix("batch_id=")) for name in folder.names() if name.startswith("batch_id="))
+        # A batch begins only after the one before it has been committed.
+        if batches and not folder.child(f"batch_id={batches[-1]}").is_committed():
+            batches.pop()
+        rows = read_if_present(spark, StructType([*self.schema, *struct_of(batch_id=LongType())]), folder.uri)
+        return rows.where(F.col("batch_id") <= max(batches, default=-1)).drop("batch_id")
+
+
+@dataclass(frozen=True)
+class TablePart:
+    """One of several outputs that are committed together, as partitions of one appended table."""
+
+    table: AppendedTable
+    condition: str
+    schema: StructType
+
+    def read(self, spark: SparkSession, settings: Settings) -> DataFrame:
+        return self.table.read(spark, settings).where(self.condition).select(*self.schema.names)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """An output whose rows are replaced and removed by key."""
+    """An output whose rows are replaced and removed by key, or added up by key if it is `additive`."""
 
     name: str
     schema: StructType
     keys: tuple[str, ...]
+    additive: bool = False
 
     def log(self, spark: SparkSession, settings: Settings) -> UpdateLog:
-        return UpdateLog(spark, settings.table_folder(self.name), self.schema, self.keys)
+        return UpdateLog(spark, settings.table_folder(self.name), self.schema, self.keys, self.additive)
 
     def read(self, spark: SparkSession, settings: Settings) -> DataFrame:
         return self.log(spark, settings).read()
@@ -84,15 +118,19 @@ class StreamJob:
         """The decoded messages: all of them, or those in any of the `wanted` selections."""
         return decode_messages(self.messages(), *wanted)
 
-    def events_by_arrival(self, *wanted: Selection) -> DataFrame:
-        """Events for windows of `broker_ts`, which leave the state after the allowed lateness if one is set."""
-        events, lateness = self.events(*wanted), self.settings.stream.allowed_lateness_minutes
-        return events if lateness is None else events.withWatermark("broker_ts", f"{lateness} minutes")
-
     def append_to(self, rows: DataFrame, table: AppendedTable) -> StreamingQuery:
         writer = rows.select(*table.schema.names).writeStream.format("parquet").partitionBy(*table.partition_by)
         return self._start(writer.option("path", self.settings.table_folder(table.name)))
 
+    def append_balanced(self, rows: DataFrame, table: BatchedTable) -> StreamingQuery:
+        """Append with one file per small partition and batch, where `append_to` would write one per task too."""
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            folder = f"{self.settings.table_folder(table.name)}/batch_id={batch_id}"
+            overwrite_parquet(batch.hint("rebalance", *table.partition_by), folder, *table.partition_by)
+
+        return self.on_each_batch(rows.select(*table.schema.names), store, reads_once=True)
+
     def upsert_into(self, rows: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Store the rows that each batch of an aggregation changes, in place of their earlier values."""
         log = table.log(self.spark, self.settings)
@@ -111,20 +149,13 @@ class StreamJob:
     ) -> StreamingQuery:
         """Hand each batch's new or changed rows to `apply`, which must tolerate a repeated batch.
 
-        The batch is computed and cached first, unless `apply` reads all of it exactly once. Errors are not
+        The batch is cached, unless `apply` reads all of it exactly once. Errors are not
         caught: they stop the query before the batch counts as done.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            # A stateful stream turns adaptive execution off, but what follows here is an ordinary batch plan.
-            with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                if reads_once:
-                    apply(batch, batch_id)
-                    return
-                with cached(batch):
-                    # Reading a batch is what saves its state, and the optimizer may find that `apply` need not.
-                    batch.count()
-                    apply(batch, batch_id)
+            with configured(batch.sparkSession, _WITHIN_BATCHES), nullcontext() if reads_once else cached(batch):
+                apply(batch, batch_id)
 
         return self._start(rows.writeStream.outputMode("update").foreachBatch(handle))
 
@@ -156,6 +187,7 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+        finish_compactions()
 
 
 def _report_progress(query: StreamingQuery, reported_batch: int | None) -> int | None:

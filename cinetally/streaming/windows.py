@@ -1,15 +1,18 @@
 """The live layer: views, user activity, event types and ratings in tumbling windows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinetally.config import Clock, Settings
 from cinetally.functions.events import with_time
-from cinetally.operators.summaries import summarise_together, table_rows
+from cinetally.operators.summaries import addressed, summarise_addressed, table_rows
 from cinetally.registry import dataset_job
 from cinetally.serving.store import ServingStore
 from cinetally.serving.tables import (
@@ -20,7 +23,9 @@ from cinetally.serving.tables import (
     USER_ACTIVITY,
     ServingTable,
 )
+from cinetally.streaming.reach import Reach
 from cinetally.streaming.runner import StreamJob, replay_settings, wait_for
+from cinetally.workspace import cached
 
 
 def start_window_tables(
@@ -33,43 +38,43 @@ def start_window_tables(
 
     One query feeds all tables, so the topic is read and decoded once, the tables advance together,
     and they stop together. The clock and the set of tables must stay the same across restarts.
+
+    The stored windows are the only state: a batch adds its counts to those that it touches. So memory does not
+    grow with time, no watermark is needed, and an event counts however late or early it is dated.
     """
     job = StreamJob(spark, settings, "window_tables")
     store = store or ServingStore(spark, settings)
     selections = [table.selection for table in tables]
     events = job.events(*selections) if all(selections) else job.events()
-    lateness = settings.stream.allowed_lateness_minutes
     match settings.stream.clock:
         case Clock.EVENT:
             events, clock = with_time(events), "event_ts"
         case Clock.ARRIVAL:
             clock = "broker_ts"
         case Clock.PROCESSING:
-            # Nothing is ever late by this clock, so past windows can always leave the state.
-            events, clock, lateness = events.withColumn("now", F.current_timestamp()), "now", lateness or 0
-
-    def update_tables(changed: DataFrame, batch_id: int) -> None:
-        for table in tables:
-            store.update(table, job.in_few_files(table_rows(changed, table)), batch_id)
-
-    summary = summarise_together(events, tables, clock, lateness)
-    return job.on_each_batch(summary, update_tables, reads_once=len(tables) == 1)
+            events, clock = events.withColumn("now", F.current_timestamp()), "now"
 
+    def add_to_tables(batch: DataFrame, batch_id: int) -> None:
+        summary, in_job_group = summarise_addressed(batch, tables), inheritable_thread_target(spark)
+        is_read_once = batch_id == 0 and len(tables) == 1
+        with nullcontext() if is_read_once else cached(summary), ThreadPoolExecutor(len(tables)) as writers:
+            within = (Reach.of(summary, "window_end") if batch_id else Reach()).touches("window_end")
+            # Each write joins the query's job group, so that stopping the query cancels it.
+            writes = [
+                writers.submit(in_job_group(store.add), table, table_rows(summary, table), batch_id, within)
+                for table in tables
+            ]
+            for write in writes:
+                write.result()
 
-def replay_into_store(spark: SparkSession, data_dir: str, clock: Clock, *tables: ServingTable) -> ServingStore:
-    """A scratch store whose windowed tables have been fed the whole recorded topic."""
-    settings = replay_settings(spark, data_dir, clock)
-    wait_for(start_window_tables(spark, settings, tables))
-    return ServingStore(spark, settings)
+    return job.on_each_batch(addressed(events, tables, clock), add_to_tables, reads_once=True)
 
 
-@dataset_job
-def stream_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming job by arrival time and list its four tables, one below the other."""
-    store = replay_into_store(spark, data_dir, Clock.ARRIVAL, *STREAM_TABLES)
+def list_window_tables(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The four window tables one below the other, given a function that reads a table by name."""
 
     def listed(table: ServingTable) -> DataFrame:
-        return store.read(table.name).select(
+        return read(table.name).select(
             F.lit(table.name).alias("table_name"),
             *table.window_columns,
             F.col(table.key).cast("string").alias("group_key"),
@@ -80,6 +85,19 @@ def stream_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(listed, STREAM_TABLES))
 
 
+def replay_into_store(spark: SparkSession, data_dir: str, clock: Clock, *tables: ServingTable) -> ServingStore:
+    """A scratch store whose windowed tables have been fed the whole recorded topic."""
+    settings = replay_settings(spark, data_dir, clock)
+    wait_for(start_window_tables(spark, settings, tables))
+    return ServingStore(spark, settings)
+
+
+@dataset_job
+def stream_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming job by arrival time and list its four tables, one below the other."""
+    return list_window_tables(replay_into_store(spark, data_dir, Clock.ARRIVAL, *STREAM_TABLES).read)
+
+
 @dataset_job
 def stream_movie_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live views per movie and minute of the events' own time, which a replay reproduces."""

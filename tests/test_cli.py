@@ -1,6 +1,8 @@
+import signal
 from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from cinetally import cli
 from cinetally.jobs import BATCH_JOBS, STREAM_JOBS
@@ -32,9 +34,11 @@ def test_events_travel_through_both_layers_to_the_dashboard(spark, tmp_path, cap
         ["stream", "--drain"],
         ["batch", "statistics", "validate", "rollup", "compact"],
         ["dashboard", "--as-of", "2025-03-10T12:30", "--output", output],
+        ["sql", "SELECT sum(view_count) FROM stream_movie_views", "--output", f"{output}-sql"],
     ):
         assert cli.main([*command, "--config", CONFIG]) == 0
     assert "window_tables batch 0: 2 rows" in caplog.text
+    assert_rows(spark.read.parquet(f"{output}-sql"), [[2]])
     assert_rows(
         spark.read.parquet(output).where("label = '5'").select("panel", "metric"),
         [("top_movies", 2.0), ("recent_movie_views", 2.0), ("recent_ratings", 4.0)],
@@ -54,6 +58,18 @@ def test_a_late_file_is_backfilled_into_the_daily_views_of_the_merged_history(sp
     assert_rows(daily_views.select("view_count", "late_views"), [(2, 1)])
 
 
+def test_an_interrupt_stops_every_running_output(spark, monkeypatch, caplog):
+    running = []
+
+    def interrupt(query, timeout):
+        running.extend(spark.streams.active)
+        signal.raise_signal(signal.SIGINT)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupt)
+    assert cli.main(["stream", "windows", "archive", "--config", CONFIG]) == 0
+    assert len(running) == 2 and not spark.streams.active and "interrupted" in caplog.text
+
+
 def test_run_passes_options_to_the_job(tmp_path, capsys):
     cli.main(["run", "daily_active_users", write_dataset(tmp_path, [event()]), "period=2025-03-10..2025-03-11"])
     assert capsys.readouterr().out.count("2025-03-") == 2

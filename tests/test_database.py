@@ -8,7 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cinetally.plans.batch import fill_batch_tables, serving_database_export
-from cinetally.serving.database import SESSION_PREFIX, Database
+from cinetally.plans.dashboard import Dashboard
+from cinetally.serving.database import SESSION_PREFIX, Database, DatabaseTables
 from cinetally.serving.store import ServingStore
 from cinetally.serving.tables import BATCH_TABLES, EVENT_DISTRIBUTION, LIVE_RATINGS, MOVIE_VIEWS, TABLES, USER_STATS
 from cinetally.session import unless_configured
@@ -19,7 +20,7 @@ from tests.support import NOON, assert_rows, at, deliver, event, frame, message,
 
 @pytest.fixture
 def database():
-    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=2, text_length=8000)
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=2)
 
 
 def user_stats(spark, *rows):
@@ -76,12 +77,11 @@ def test_text_keys_are_replaced_too_but_never_cut_short(spark, database):
         rows = [(NOON, at(minutes=1), *count) for count in counts]
         database.update(EVENT_DISTRIBUTION, table(spark, rows, EVENT_DISTRIBUTION.schema.toDDL()))
 
-    update(("view", 1), ("VIEW", 1), (None, 1))
-    update(("view", 2), (None, 3))
-    with pytest.raises(Exception, match="text_length"):
-        update(("x" * 8001, 1))
+    long = "再" * 40_000
+    update(("view", 1), ("view ", 1), ("VIEW", 1), ("", 1), (None, 1), (long, 1), (long + "!", 1))
+    update(*[("view", 2), (None, 3), (long, 4)] * 2)
     stored = database.read(spark, EVENT_DISTRIBUTION).select("event_type", "event_count")
-    assert_rows(stored, [("view", 2), ("VIEW", 1), (None, 3)])
+    assert_rows(stored, [("view", 2), ("view ", 1), ("VIEW", 1), ("", 1), (None, 3), (long, 4), (long + "!", 1)])
 
 
 def test_a_store_that_replaces_by_key_itself_only_gets_appends(spark, database):
@@ -95,7 +95,12 @@ def test_both_layers_copy_their_tables_to_a_configured_database(spark, settings,
     settings = replace(settings, database=database)
     store = ServingStore(spark, settings)
     store.create()
+    store.create()
     assert table_names(spark, database) == TABLES.keys()
+    indexes = spark.read.jdbc(database.url, "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES WHERE ISINDEX) AS t")
+    assert {name.lower() for (name,) in indexes.collect()} >= {f"{name}_key" for name in TABLES}
+    totals = [(panel, 1, None, 0, None, None) for panel in ("total_users", "total_movies")]
+    assert_rows(Dashboard(DatabaseTables(spark, database)).details(), totals)
 
     events = [event(rating=4), event(None, None, None, None)]
     fill_batch_tables(frame(spark, events), store)

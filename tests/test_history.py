@@ -76,10 +76,12 @@ def test_a_backfill_rewrites_only_dates_with_late_views_and_is_repeatable(spark,
     untouched = set(Path(daily_views.folder, "event_date=2025-03-10").iterdir())
 
     expected = [(10, 1, 1, 0), (11, 1, 2, 1), (11, 2, 1, 0), (12, None, 1, 1)]
+    files = []
     for _ in range(2):
         daily_views.backfill(history, lines)
+        files.append(set(Path(settings.storage_root).rglob("*")))
         assert_rows(daily_views.read(), [(date(2025, 3, day), *counts) for day, *counts in expected])
-    assert set(Path(daily_views.folder, "event_date=2025-03-10").iterdir()) == untouched
+    assert set(Path(daily_views.folder, "event_date=2025-03-10").iterdir()) == untouched and files[0] == files[1]
 
 
 def test_a_backfill_keeps_the_late_views_of_earlier_uploads(spark, settings):

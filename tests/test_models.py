@@ -17,7 +17,9 @@ from cinetally.models.embeddings import embeddings
 from cinetally.models.forecasts import forecast_hourly_load, forecast_movie_views, hourly_forecast, movie_forecasts
 from cinetally.models.outcomes import completion_predictions, predict_completion, predict_ratings, rating_predictions
 from cinetally.models.recommendations import recommend_movies
+from cinetally.models.up_next import stream_up_next_job
 from cinetally.periods import TRAINING_PERIOD
+from cinetally.session import configured
 from cinetally.sources.dataset import read_history
 from tests.support import assert_rows, at, event, frame, rows_of, run_sql
 
@@ -206,6 +208,32 @@ def test_embeddings_from_the_past_tell_a_viewers_next_movie_from_someone_elses(s
     assert area_under_curve(closeness.index < len(steps), closeness) >= 0.7
 
 
+def test_embeddings_do_not_depend_on_partitioning(spark, recorded_data):
+    history = read_history(spark, recorded_data)
+    vectors = dict(rows_of(embeddings(history)))
+    with configured(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+        again = dict(rows_of(embeddings(history.repartition(5))))
+    assert again == {movie: pytest.approx(vector, abs=1e-5) for movie, vector in vectors.items()}
+
+
+def test_suggestions_hit_the_next_live_view_more_often_than_popular_movies(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    views = "event_type = 'view' AND user_id IS NOT NULL AND movie_id IS NOT NULL"
+    trained = f"SELECT movie_id FROM history WHERE {views} AND event_ts < '2025-03-30' GROUP BY 1"
+    popular = [movie for (movie,) in query(f"{trained} ORDER BY count(*) DESC, 1 LIMIT 11", data_dir)]
+    steps = query(
+        f"""SELECT msg_partition, msg_offset, movie_id,
+                   lead(movie_id) OVER (PARTITION BY user_id ORDER BY broker_ts, msg_partition, msg_offset)
+            FROM message_events WHERE {views}""",
+        data_dir,
+    )
+    suggested = {row[:2]: row.suggestions for row in stream_up_next_job(spark, data_dir).collect()}
+    assert len(suggested) == len(steps) and all(len(set(suggested[step[:2]]) - {step[2]}) == 10 for step in steps)
+    hits = sum(following in suggested[tuple(position)] for *position, _, following in steps)
+    plain_hits = sum(following in [other for other in popular if other != movie][:10] for *_, movie, following in steps)
+    assert hits >= 1.3 * plain_hits
+
+
 def test_a_bot_and_a_shared_login_score_above_all_ordinary_viewers(spark):
     pick = random.Random(2)
 

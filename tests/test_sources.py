@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from cinetally.functions.codec import decode_messages
 from cinetally.plans.ingest import convert_landed_events, publish_events, publish_events_job
 from cinetally.schema import EVENT_COLUMNS, JSON_NAMES, LINE_SCHEMA, MESSAGE_SCHEMA
 from cinetally.session import unless_configured
@@ -87,3 +88,20 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert messages.schema == MESSAGE_SCHEMA
     assert rows_of(messages) == [(30, 2, NOON, b"1", b"{}")]
     assert to_kafka_records(messages).first().asDict() == {"key": b"1", "value": b"{}"}
+
+
+def test_a_users_messages_share_a_partition_and_keep_their_order(spark, settings):
+    for first in (0, 60):
+        publish_events(frame(spark, [event(turn % 6, duration=turn) for turn in range(first, first + 60)]), settings)
+    published = decode_messages(settings.topic.read(spark)).orderBy("msg_offset").collect()
+    assert len({(row.user_id, row.msg_partition) for row in published}) == 6
+    assert len({row.msg_partition for row in published}) > 1
+    assert [row.duration for row in published if row.user_id == 2] == list(range(2, 120, 6))
+
+
+def test_files_of_one_name_in_two_folders_are_numbered_apart(spark, tmp_path):
+    for collector in ("c1", "c2"):
+        (tmp_path / collector).mkdir()
+        (tmp_path / collector / "events.json").write_text("a\nb")
+    numbered = read_numbered_lines(spark, str(tmp_path)).select("file_name", "line_no")
+    assert_rows(numbered, [(f"{collector}/events.json", line) for collector in ("c1", "c2") for line in (1, 2)])

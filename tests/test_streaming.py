@@ -7,18 +7,21 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cinetally.config import Clock, StreamSettings
 from cinetally.equivalent_sql import sql_for
+from cinetally.models import up_next
 from cinetally.plans.history import UserStatistics, start_user_statistics
 from cinetally.serving.store import ServingStore
-from cinetally.serving.tables import MOVIE_VIEWS, STREAM_TABLES, USER_ACTIVITY
+from cinetally.serving.tables import EVENT_DISTRIBUTION, MOVIE_VIEWS, STREAM_TABLES, USER_ACTIVITY
+from cinetally.serving.update_log import UpdateLog
 from cinetally.sources.dataset import read_history
 from cinetally.sources.topic import FolderTopic
 from cinetally.streaming import ingest, monitors, playback, windows
 from cinetally.streaming.runner import StreamJob, wait_for
 from tests.odd_data import odd_messages
-from tests.support import NOON, as_json, assert_matches_sql, assert_rows, at, deliver, event, frame, message
+from tests.support import NOON, as_json, assert_matches_sql, assert_rows, at, deliver, event, frame, message, plan_of
 
 KEPT_TABLES = {
     playback.stream_viewing_sessions: (playback.start_sessions, playback.LIVE_SESSIONS),
@@ -29,6 +32,21 @@ KEPT_TABLES = {
 }
 
 
+@pytest.fixture
+def scans(monkeypatch):
+    """The plans by which batches have read stored rows."""
+    plans, read_touched = [], UpdateLog.read_touched
+
+    def watched(*arguments, **options):
+        rows = read_touched(*arguments, **options)
+        if arguments[0].folder.uri in plan_of(rows):
+            plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(UpdateLog, "read_touched", watched)
+    return plans
+
+
 def run(spark, settings, start, *contents, arrived=NOON):
     """Add events to the topic, and run a job until it has read them."""
     if contents:
@@ -61,10 +79,11 @@ def run_roughly(spark, settings, start):
 
 
 @pytest.mark.parametrize("job", KEPT_TABLES, ids=lambda job: job.__name__)
-def test_order_batching_and_crashes_do_not_change_a_table(spark, settings, odd_data, job):
+def test_order_batching_and_crashes_do_not_change_a_table(spark, settings, odd_data, scans, job):
     start, output = KEPT_TABLES[job]
     run_roughly(spark, settings, start)
     assert_matches_sql(output.read(spark, settings), sql_for(job), odd_data)
+    assert all("GreaterThanOrEqual(" in plan for plan in scans)
 
 
 def test_order_batching_and_crashes_do_not_change_the_window_tables(spark, settings, odd_data):
@@ -76,10 +95,11 @@ def test_order_batching_and_crashes_do_not_change_the_window_tables(spark, setti
         assert_matches_sql(stored, sql_for(getattr(windows, table.name)), odd_data)
 
 
-def test_order_batching_and_crashes_do_not_change_the_alerts(spark, settings, odd_data):
+def test_order_batching_and_crashes_do_not_change_the_alerts(spark, settings, odd_data, scans):
     history = read_history(spark, odd_data)
     run_roughly(spark, settings, lambda *context: monitors.start_rating_alerts(*context, history))
     assert_matches_sql(monitors.RATING_ALERTS.read(spark, settings), sql_for(monitors.stream_rating_alerts), odd_data)
+    assert scans and all("GreaterThanOrEqual(window_start" in plan for plan in scans)
 
 
 def test_archive_and_routes_hold_every_message_once_and_unchanged(spark, settings):
@@ -130,17 +150,34 @@ def test_one_failing_query_stops_the_others(spark, settings):
     assert not any(query.isActive for query in queries)
 
 
-def test_allowed_lateness_bounds_the_state_and_drops_only_older_events(spark, settings):
-    settings = replace(settings, stream=StreamSettings(drain=True, clock=Clock.EVENT, allowed_lateness_minutes=10))
+def test_an_event_dated_years_ahead_makes_no_later_one_too_late(spark, settings, scans):
+    settings = replace(settings, stream=StreamSettings(drain=True, clock=Clock.EVENT))
+    start, ahead, late = partial(windows.start_window_tables, tables=[MOVIE_VIEWS]), at(days=3650), at(days=-30)
+    run(spark, settings, start, event(time=ahead), event(time=late), event())
+    for _ in range(2):
+        query = run(spark, settings, start, event(), event(time=late))
+    views = ServingStore(spark, settings).read(MOVIE_VIEWS.name).select("window_start", "view_count")
+    assert_rows(views, [(ahead, 1), (late, 3), (NOON, 3)])
+    assert not query.lastProgress.stateOperators
+    assert len(scans) == 2 and all("GreaterThanOrEqual(window_end" in plan for plan in scans)
 
-    def start(*context):
-        return windows.start_window_tables(*context, [MOVIE_VIEWS])
 
-    run(spark, settings, start, event(time=at(minutes=-60)), event(time=at(minutes=-10)), event())
-    query = run(spark, settings, start, event(time=at(minutes=-60)), event(time=at(minutes=-10)))
-    views = ServingStore(spark, settings).read(MOVIE_VIEWS.name).select("window_start", "view_count")
-    assert_rows(views, [(at(minutes=-60), 1), (at(minutes=-10), 2), (NOON, 1)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_wall_clock_window_that_is_updated_twice_counts_once(spark, settings, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(NOON))
+    settings = replace(settings, stream=StreamSettings(drain=True, clock=Clock.PROCESSING))
+    for arrived in (at(days=1), at(days=2), at(days=3)):
+        start = partial(windows.start_window_tables, tables=[EVENT_DISTRIBUTION])
+        run(spark, settings, start, event(time="never"), None, arrived=arrived)
+    stored = ServingStore(spark, settings).log(EVENT_DISTRIBUTION).read_versions()
+    assert_rows(stored.drop("window_end", "batch_id"), [(NOON, "view", 3, 3), (NOON, None, 3, 3)])
+
+
+def test_a_replay_is_cut_into_batches_of_bounded_bytes(spark, settings):
+    settings = replace(settings, topic=replace(settings.topic, max_bytes_per_batch=1))
+    for offset in range(3):
+        deliver(settings.topic.folder, [message(offset, event())])
+    query = run(spark, settings, ingest.start_decoding)
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
 
 
 def test_closed_windows_are_final_and_a_clock_that_runs_ahead_closes_none(spark, settings):
@@ -180,14 +217,6 @@ def test_hourly_users_are_not_counted_again_after_a_restart(spark, settings):
     assert hour.event_count == 4000 and hour.active_users == pytest.approx(3000, rel=0.05)
 
 
-def test_allowed_lateness_also_bounds_the_state_of_arrival_windows(spark, settings):
-    settings = replace(settings, stream=StreamSettings(drain=True, allowed_lateness_minutes=10))
-    run(spark, settings, monitors.start_hourly_users, event())
-    query = run(spark, settings, monitors.start_hourly_users, event(), arrived=at(hours=5))
-    assert_rows(monitors.HOURLY_USERS.read(spark, settings).select("window_start"), [[NOON], [at(hours=5)]])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-
-
 def test_a_late_event_exactly_one_gap_from_two_sessions_joins_them(spark, settings):
     run(spark, settings, playback.start_sessions, *[event(time=at(minutes=minutes)) for minutes in (-50, -30, 30, 99)])
     run(spark, settings, playback.start_sessions, event(kind="pause"), arrived=at(days=400))
@@ -203,18 +232,20 @@ def test_a_view_keeps_a_completion_that_lies_beyond_a_later_batchs_reach(spark,
     assert_rows(matches, [(NOON, at(hours=4)), (at(hours=-3), None)])
 
 
-def test_user_totals_count_the_history_and_a_replayed_batch_once(spark, settings):
+def test_user_totals_count_the_history_and_a_replayed_batch_once(spark, settings, scans):
     start = partial(start_user_statistics, history=frame(spark, [event(duration=30)]))
     run(spark, settings, start, event(duration=60))
     forget_last_commit(settings)
     run(spark, settings, start, event(2))
     assert_rows(UserStatistics(spark, settings).read(), [(1, 2, 2, 45.0), (2, 1, 1, None)])
+    assert not scans
 
 
 def test_messages_without_an_event_id_are_set_aside(spark, settings):
-    run(spark, settings, ingest.start_deduplication, event(), event(), event(event_id=None), None)
+    query = run(spark, settings, ingest.start_deduplication, event(), event(), event(event_id=None), None, None)
+    assert query.lastProgress.numInputRows == 5
     assert ingest.UNIQUE_EVENTS.read(spark, settings).count() == 1
-    assert_rows(ingest.UNIDENTIFIED_MESSAGES.read(spark, settings).select("msg_offset"), [[2], [3]])
+    assert_rows(ingest.UNIDENTIFIED_MESSAGES.read(spark, settings).select("msg_offset"), [[2], [3], [4]])
 
 
 def test_a_new_job_skips_the_backlog_but_a_restarted_one_skips_nothing(spark, settings):
@@ -234,11 +265,21 @@ def test_saved_progress_wins_over_a_changed_starting_point(spark, settings):
 
 def test_the_folder_watcher_loads_each_file_once(spark, settings):
     landing = Path(settings.landing_folder)
-    landing.mkdir(parents=True)
-    for name in ("first.json", "first again.json"):
+    for name in ("c1/events.json", "c 2/events.json"):
+        (landing / name).parent.mkdir(parents=True)
         (landing / name).write_text(as_json(event()) + "\n\n")
         query = run(spark, settings, ingest.start_file_loading)
         assert sum(progress.numInputRows for progress in query.recentProgress) == 1
     loaded = ingest.LANDED_EVENTS.read(spark, settings)
-    assert_rows(loaded.select("source_file"), [["first.json"], ["first again.json"]])
+    assert_rows(loaded.select("source_file"), [["c1/events.json"], ["c 2/events.json"]])
     assert_rows(ingest.loaded_by_date(spark, settings), [(NOON.date(), 2, 2, NOON, NOON)])
+
+
+def test_every_view_gets_its_suggestions_once_across_a_crash(spark, settings):
+    paths = [(1, 2), (1, 2), (3, 1), (4,), (4,), (4,), (4,)]
+    history = [event(user, movie, time=at(hours=n)) for user, path in enumerate(paths) for n, movie in enumerate(path)]
+    up_next.train_up_next(frame(spark, history), settings)
+    run(spark, settings, up_next.start_up_next, event(99, 1), event(None), event(kind="pause"))
+    forget_last_commit(settings)
+    run(spark, settings, up_next.start_up_next, event(99, 77))
+    assert_rows(up_next.UP_NEXT.read(spark, settings), [(0, 0, 99, 1, [2, 3, 4]), (0, 3, 99, 77, [4, 1, 2, 3])])

@@ -1,3 +1,5 @@
+import threading
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -5,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinetally.serving import update_log
-from cinetally.serving.update_log import UpdateLog
+from cinetally.serving.update_log import UpdateLog, finish_compactions
 from cinetally.session import configured
+from cinetally.sources import files
 from tests.support import assert_rows, table
 
 COLUMNS = "key int, value string"
@@ -82,6 +85,8 @@ def test_compaction_shrinks_a_loaded_log_without_disturbing_readers(log):
     assert log.spark.read.parquet(f"{log.folder.uri}/compacted_10_30").count() == 2
     for rows in (opened_before, log.read_versions()):
         assert_rows(rows, [(1, "c", 30, 3), (None, "x", 20, 1)])
+    UpdateLog(log.spark, log.folder.uri, log.schema, log.keys).retire(grace=timedelta(0))
+    assert log.folder.names() == ["compacted_10_30"]
 
 
 def test_a_full_compaction_forgets_removed_keys(log):
@@ -94,11 +99,36 @@ def test_a_full_compaction_forgets_removed_keys(log):
 def test_a_long_run_compacts_itself_and_removes_only_its_own_folders(log, monkeypatch):
     monkeypatch.setattr(update_log, "FOLDERS_PER_COMPACTION", 2)
     write(log, 0, (0, "first"), (9, "removed later"))
-    restarted = UpdateLog(log.spark, log.folder.uri, log.schema, log.keys)
+    monkeypatch.setattr(files, "_made_in_this_run", set())
     for batch_id in range(1, 7):
-        write(restarted, batch_id, (9,) if batch_id == 5 else (1, str(batch_id)))
+        write(log, batch_id, (9,) if batch_id == 5 else (1, str(batch_id)))
+    finish_compactions()
 
-    assert folders_read(restarted.read()) == {"compacted_0_3", "compacted_4_5", "updates_6_6"}
-    assert_rows(restarted.read(), [(0, "first"), (1, "6")])
-    assert_rows(restarted.read_touched(keys(log, 0, 1, 9), before=6), [(0, "first"), (1, "4")])
-    assert "updates_0_0" in log.folder.names() and "updates_1_1" not in log.folder.names()
+    assert "updates_1_1" in log.folder.names()
+    log.retire(grace=timedelta(0))
+    current = {"compacted_0_3", "compacted_4_5", "updates_6_6"}
+    assert folders_read(log.read()) == current and set(log.folder.names()) == {"updates_0_0", *current}
+    assert [Path(folder.uri).name for folder in log.superseded(timedelta(0))] == ["updates_0_0"]
+    assert_rows(log.read(), [(0, "first"), (1, "6")])
+    assert_rows(log.read_touched(keys(log, 0, 1, 9), before=6), [(0, "first"), (1, "4")])
+
+
+def test_writes_go_on_while_a_compaction_runs(log, monkeypatch):
+    monkeypatch.setattr(update_log, "FOLDERS_PER_COMPACTION", 2)
+    may_finish, rewrite = threading.Event(), log._rewrite
+    monkeypatch.setattr(log, "_rewrite", lambda *arguments: may_finish.wait(60) and rewrite(*arguments))
+    for batch_id in range(4):
+        write(log, batch_id, (1, str(batch_id)))
+    assert len(folders_read(log.read())) == 4
+    may_finish.set()
+    finish_compactions()
+    assert folders_read(log.read()) == {"compacted_0_1", "updates_2_2", "updates_3_3"}
+
+
+def test_an_additive_table_sums_its_batches_and_counts_a_repeated_one_once(spark, tmp_path):
+    log = UpdateLog(spark, str(tmp_path), StructType.fromDDL("key int, total bigint"), ["key"], additive=True)
+    for batch_id, total in ((0, 1), (1, 10), (1, 10)):
+        log.write(table(spark, [(None, total)], "key int, total bigint"), batch_id)
+    assert_rows(log.read(), [(None, 11)])
+    log.compact()
+    assert_rows(log.read(), [(None, 11)])
