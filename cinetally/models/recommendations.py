@@ -30,7 +30,8 @@ from cinetally.workspace import materialize
 
 RECOMMENDATIONS = 10
 # A rule needs this share of a movie's viewers, over and above the other movie's share of all users.
-MIN_EXCESS = 0.08
+# It gave the most hits in the last week of the training period, with rules from the weeks before.
+MIN_EXCESS = 0.04
 # Added to a movie's audience, so that what two or three viewers happen to share counts for little.
 AUDIENCE_DAMPING = 10
 # Small enough that popularity only orders the movies that the rules leave tied.
