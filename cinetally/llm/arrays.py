@@ -78,4 +78,4 @@ def code_points(text: str, translate: Callable[[str], str]) -> np.ndarray:
     table = np.bincount(codes)
     present = np.flatnonzero(table)
     table[present] = [ord(translate(chr(code))) for code in present.tolist()]
-    return table[codes]
+    return table.astype(np.uint32)[codes]

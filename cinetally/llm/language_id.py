@@ -24,6 +24,7 @@ MAX_LANGUAGES = 500
 _BITS = 21
 _SPACE = ord(" ")
 _SLICE_BYTES = 1 << 18
+_LETTERS_AT_ONCE = 1 << 19
 _COUNTS_KEPT = 1 << 19
 
 
@@ -38,7 +39,7 @@ class LanguageProfiles:
 
     def nearest(self, letters: np.ndarray) -> tuple[str, float]:
         """The language at the least out-of-place distance, and how far that is below the greatest possible one."""
-        grams, counts = np.unique(_grams(letters), return_counts=True)
+        grams, counts = _gram_counts(letters)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
         profile = grams[np.argsort(-counts, kind="stable")[: self.size]]
@@ -90,7 +91,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, _SLICE_BYTES):
         for language, of_language in batch.to_pandas().groupby("lang")["text"]:
             [letters] = _letters([" ".join(of_language)])
-            grams, counts = np.unique(_grams(letters), return_counts=True)
+            grams, counts = _gram_counts(letters)
             waiting.append(pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams, "count": counts}))
             rows += len(grams)
         if rows > _COUNTS_KEPT:
@@ -106,14 +107,22 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
 
 
 def _letters(strings: Sequence[str]) -> list[np.ndarray]:
-    """Each string between two spaces, in lower case, with a space for everything but letters."""
-    joined = "".join(f" {string} " for string in strings)
-    letters = code_points(joined, lambda character: character.lower()[0] if character.isalpha() else " ")
-    return np.split(letters, np.cumsum([len(string) + 2 for string in strings[:-1]], dtype=np.int64))
-
-
-def _grams(letters: np.ndarray) -> np.ndarray:
-    is_letter = letters != _SPACE
-    pairs = letters[:-1] << _BITS | letters[1:]
-    triples = pairs[:-1] << _BITS | letters[2:]
-    return np.concatenate([letters[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]]])
+    """Each string between spaces, in lower case, with a space for everything but letters."""
+    padded = [f" {string}  " for string in strings]
+    letters = code_points("".join(padded), lambda character: character.lower()[0] if character.isalpha() else " ")
+    return np.split(letters, np.cumsum(list(map(len, padded[:-1])), dtype=np.int64))
+
+
+def _gram_counts(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending n-grams around every inner position, with their counts. A long text is counted in halves."""
+    if len(letters) > _LETTERS_AT_ONCE:
+        middle = len(letters) // 2
+        halves = _gram_counts(letters[: middle + 1]), _gram_counts(letters[middle - 1 :])
+        grams, counts = map(np.concatenate, zip(*halves))
+        distinct, rows = np.unique(grams, return_inverse=True)
+        return distinct, np.bincount(rows, counts).astype(np.int64)
+    is_letter, wide = letters != _SPACE, letters.astype(np.int64)
+    inner, pairs = is_letter[1:-1], wide[:-2] << _BITS | wide[1:-1]
+    triples = pairs << _BITS | wide[2:]
+    grams = np.concatenate([wide[1:-1][inner], pairs[is_letter[:-2] | inner], triples[inner]])
+    return np.unique(grams, return_counts=True)

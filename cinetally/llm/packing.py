@@ -15,7 +15,7 @@ from cinetally.llm.corpus import dealt_by, random_group, text_bytes, texts
 from cinetally.llm.subwords import BATCH_BYTES, Vocabulary
 
 _ID_BYTES = 4
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, is_repeat boolean"
 _SEQUENCES = """sequence_id bigint, n_tokens bigint, ids binary,
     pieces array<struct<doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint>>"""
 
@@ -44,7 +44,9 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     docs = texts(docs)
     groups = max(1, math.ceil(text_bytes(docs) / packing.group_bytes))
     pieces = docs.mapInArrow(partial(_cut, vocabulary, packing), _PIECES)
-    grouped = pieces.withColumn("group", random_group(groups, "doc_id", "start", "ids", F.lit(packing.seed)))
+    # Repeats of a row draw for themselves; they would otherwise crowd one group and end up side by side.
+    own_draw = F.when(F.col("is_repeat"), F.monotonically_increasing_id())
+    grouped = pieces.withColumn("group", random_group(groups, "doc_id", "start", own_draw, F.lit(packing.seed)))
     id_type = vocabulary.id_type
     return dealt_by(grouped, "group").applyInArrow(lambda group: _pack_group(group, id_type, packing), _SEQUENCES)
 
@@ -93,6 +95,7 @@ def _cut(vocabulary: Vocabulary, packing: Packing, batches: Iterator[pa.RecordBa
                 "length": lengths,
                 "doc_tokens": doc_tokens[owners],
                 "ids": Ragged(ids, bounds_of(lengths)).to_binary(),
+                "is_repeat": batch["doc_id"].to_pandas().duplicated().to_numpy()[owners],
             }
         )
 
@@ -106,7 +109,7 @@ def _pack_group(pieces: pa.Table, id_type: str, packing: Packing) -> pa.Table:
     first_pieces = bounds_of(np.bincount(bins))
     sequences = Ragged(ids.values, ids.bounds[first_pieces])
     offsets = ids.bounds[:-1] - sequences.bounds[bins]
-    placed = pieces.drop_columns(["ids", "group"]).append_column("offset", pa.array(offsets))
+    placed = pieces.drop_columns(["ids", "is_repeat", "group"]).append_column("offset", pa.array(offsets))
     return pa.table(
         {
             "sequence_id": (pieces["group"][0].as_py() << 32) + np.arange(bins[-1] + 1),

@@ -33,7 +33,10 @@ _COST = 10.0
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted to a random sample of whole texts: per label, at most `sample_rows` and `sample_bytes`."""
+    """The model is fitted to a random sample of whole texts: per label, at most `sample_rows` and `sample_bytes`.
+
+    No single text may take over a sixteenth of those bytes. Half of the `landmarks` are toxic words.
+    """
 
     sample_rows: int = 20_000
     sample_bytes: int = 6 << 20
@@ -110,7 +113,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     docs = texts(docs).withColumns({"draw": draw, "size": F.octet_length("text")})
     labelled = docs.drop("text").join(labels.select("doc_id", F.col("toxic").cast("boolean")).dropna(), "doc_id")
     distinct = labelled.groupBy("toxic", "draw", "size").agg(F.min("doc_id").alias("doc_id"))
-    with cached(distinct.where(F.col("size") <= training.sample_bytes)) as offered:
+    with cached(distinct.where(F.col("size") <= training.sample_bytes // 16)) as offered:
         chosen = (
             top_per_group(offered, ["toxic"], [F.col("draw")], training.sample_rows)
             .withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")))

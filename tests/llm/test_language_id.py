@@ -34,7 +34,7 @@ def test_scores_follow_from_the_out_of_place_distance(spark):
     size = 30
     profiles = {language: ranks(text, size) for _, text, language in LABELLED[:3]}
     rows = [*enumerate([*ODD_TEXTS, "123 ?!", "THE OTHER", "die Brücke", "ДРУГОЙ", "漢字"])]
-    rows += [(3, "x"), (None, "thing")]
+    rows += [(3, "x"), (None, "thing"), (99, "the other, " * 50_000 + "und " * 50_001)]
 
     def nearest(text: str | None) -> tuple[str, float]:
         own = ranks(text or "", size)

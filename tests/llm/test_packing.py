@@ -72,3 +72,8 @@ def test_odd_rows_come_back_from_sequences_of_several_groups(spark, vocabulary,
 
 def test_no_documents(spark, vocabulary):
     assert pack_documents(corpus(spark, []), vocabulary).isEmpty()
+
+
+def test_repeats_of_one_row_are_spread_over_the_groups(spark, vocabulary):
+    sequences = pack_documents(corpus(spark, [(1, "again")] * 400), vocabulary, Packing(group_bytes=2100)).collect()
+    assert len(sequences) == 4 and sum(len(sequence.pieces) for sequence in sequences) == 400
