@@ -42,13 +42,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute `rows` now into a scratch table and return that table.
 
     This cuts the lineage, lets several plans share the work, and tells the optimizer the true size.
+    Columns to partition by come last in the result.
     """
     folder = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
