@@ -20,8 +20,10 @@ from cinetally.llm.arrays import Ragged
 # The larger a batch, the fewer of its words are distinct.
 BATCH_BYTES = 16 << 20
 
-# How byte-level BPE cuts a text into pieces before merging, and the bytes that its files write as themselves.
-_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE cuts a text into pieces before merging. Long white space is crossed in strides, which keeps
+# the regex engine within its stack.
+_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{128}(?=\s\s))*\s+(?!\S)|\s+"""
+# The bytes that vocabulary files write as themselves.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 

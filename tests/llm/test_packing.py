@@ -29,6 +29,12 @@ def test_subword_ids_are_those_of_the_tokenizers_library(vocabulary, encode, tex
     assert [ids.tolist() for ids in vocabulary.encode(pa.array(texts)).rows()] == list(map(encode, texts))
 
 
+def test_runs_of_white_space_may_have_any_length(vocabulary, encode):
+    texts = ["\n" * length + end for length in (127, 128, 129, 130, 131, 258) for end in ("", "a", " a")]
+    texts.append("\n" * 1_100_000 + "a")
+    assert [ids.tolist() for ids in vocabulary.encode(pa.array(texts)).rows()] == list(map(encode, texts))
+
+
 @given(st.lists(st.integers(1, 20)))
 @settings(deadline=None, database=None)
 def test_the_tournament_tree_finds_the_first_bin_with_room(sizes):
