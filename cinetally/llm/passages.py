@@ -187,16 +187,17 @@ def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -
     A run that is dense throughout can still be too unlike as a whole. It is then searched for denser runs.
     """
     span, likeness = search.span, search.likeness
-    is_shared = _contains(source, own)
+    places = np.argsort(source)
+    ascending = source[places]
+    is_shared = ascending.take(np.searchsorted(ascending, own), mode="clip") == own
     density = _moving_sums(is_shared, span)
     runs = _chained(np.flatnonzero(likeness.holds(density, span, span)), span)
     while runs:
         starts = runs.pop()
         part = _trimmed(is_shared, starts[0], starts[-1] + span)
-        shingles = own[part.start : part.stop]
-        is_used = _contains(shingles, source)
-        source_start = _moving_sums(is_used, min(len(part), len(source))).argmax()
-        source_part = _trimmed(is_used, source_start, source_start + len(part))
+        shingles = np.unique(own[part.start : part.stop])
+        first, end = (np.searchsorted(ascending, shingles, side) for side in ("left", "right"))
+        source_part = _fullest(np.sort(places[ranges(first, end - first)]), len(part))
         ours, theirs = set(shingles.tolist()), set(source[source_part.start : source_part.stop].tolist())
         shared = len(ours & theirs)
         if len(part) >= span and likeness.holds(shared, len(ours), len(theirs)):
@@ -210,9 +211,11 @@ def _chained(starts: np.ndarray, span: int) -> list[np.ndarray]:
     return np.split(starts, np.flatnonzero(np.diff(starts) > span) + 1) if len(starts) else []
 
 
-def _contains(values: np.ndarray, sought: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values.take(np.searchsorted(values, sought), mode="clip") == sought
+def _fullest(positions: np.ndarray, length: int) -> range:
+    """The stretch of at most `length` that holds most of these ascending positions, from one of them to another."""
+    ends = np.searchsorted(positions, positions + length)
+    best = (ends - np.arange(len(positions))).argmax()
+    return range(positions[best], positions[ends[best] - 1] + 1)
 
 
 def _moving_sums(flags: np.ndarray, length: int) -> np.ndarray:
