@@ -94,12 +94,10 @@ class Database:
             new_window, new_key = (f"{staging}.{self._quoted(spark, column)}" for column in _key_columns(table))
             # The null key gets a statement of its own, so that the other one remains an equi-join.
             deletes = [
-                f"DELETE FROM {table.name} WHERE {window} IN (SELECT {new_window} FROM {staging}) "
+                f"DELETE FROM {table.name} WHERE {window} >= (SELECT MIN({new_window}) FROM {staging}) "
                 f"AND EXISTS (SELECT 1 FROM {staging} WHERE {new_window} = {window} AND {same_key})"
                 for same_key in (f"{new_key} = {key}", f"{new_key} IS NULL AND {key} IS NULL")
             ]
-            if not self.table_options:
-                self.execute(spark, self._index(spark, table, staging))
             self.execute(spark, *deletes, self._insert(spark, table, staging))
 
     def read(self, spark: SparkSession, table: ServingTable) -> DataFrame:
@@ -148,8 +146,10 @@ class Database:
             columns = self._quoted(spark, *table.schema.names)
             return f"INSERT INTO {table.name} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
         columns, copy = self._quoted(spark, *table.schema.names, _DIGEST), self._quoted(spark, _COPY)
-        firsts = f"SELECT MIN({copy}) FROM {staging} GROUP BY {self._quoted(spark, *_key_columns(table))}"
-        return f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging} WHERE {copy} IN ({firsts})"
+        keys = (self._quoted(spark, column) for column in _key_columns(table))
+        same_key = " AND ".join(f"twin.{key} = {staging}.{key}" for key in keys)
+        earlier = f"SELECT 1 FROM {staging} twin WHERE {same_key} AND twin.{copy} < {staging}.{copy}"
+        return f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging} WHERE NOT EXISTS ({earlier})"
 
     @contextmanager
     def _staged(self, table: ServingTable, rows: DataFrame) -> Iterator[str]:
@@ -163,6 +163,8 @@ class Database:
             rows = rows.withColumn(_COPY, F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
         try:
             self._save(table, rows, staging, mode="error")
+            if table.window_minutes and not self.table_options:
+                self.execute(spark, self._index(spark, table, staging))
             yield staging
         finally:
             # A write that failed early has created nothing, and its own error is the one to report.
