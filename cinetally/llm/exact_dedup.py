@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import slices
 from cinetally.llm.corpus import one_row_per_id, random_group, stores_result, texts
+from cinetally.operators.joins import join_lookup
 from cinetally.session import task_count
 
 _LOCAL_BYTES = 8 << 20
@@ -44,12 +45,12 @@ def find_copies(docs: DataFrame, digest: Callable[[bytes], bytes] = sha256) -> D
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that `find_copies` keeps, with all their columns. Rows that share an id count as one document."""
     docs = one_row_per_id(docs)
-    return docs.join(_kept_ids(docs), "doc_id", "left_semi").select(docs["*"])
+    return join_lookup(docs, _copy_ids(docs), ["doc_id"], "left_anti").select(docs["*"])
 
 
 @stores_result
-def _kept_ids(docs: DataFrame) -> DataFrame:
-    return find_copies(docs).where("kept").select("doc_id")
+def _copy_ids(docs: DataFrame) -> DataFrame:
+    return find_copies(docs).where(~F.col("kept")).select("doc_id")
 
 
 def _fold_batches(digest: Callable[[bytes], bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ from cinetally.llm.corpus import identified_texts, one_row_per_id, random_group,
 from cinetally.llm.set_tiles import Likeness, bitmap_of, partner_counts, screen, spanning_links
 from cinetally.llm.shingles import shingle_sets
 from cinetally.llm.tallies import ChunkedCorpus, Entries
+from cinetally.operators.joins import join_lookup
 from cinetally.workspace import materialize
 
 # A block has about so many documents, and fewer of long ones.
@@ -89,8 +90,8 @@ def count_links(docs: DataFrame, likeness: Likeness = Likeness(), block_document
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The document with the smallest id of each similarity class, with all its columns."""
     docs = one_row_per_id(docs)
-    firsts = similarity_classes(docs, likeness).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(firsts.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+    copies = similarity_classes(docs, likeness).where(F.col("doc_id") != F.col("component_id"))
+    return join_lookup(docs, copies.select("doc_id"), ["doc_id"], "left_anti").select(docs["*"])
 
 
 def _signed_sets(docs: DataFrame, likeness: Likeness) -> DataFrame:
