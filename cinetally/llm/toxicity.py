@@ -12,19 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import Ragged, bounds_of, ranges, slices
 from cinetally.llm.corpus import texts, whole_text
 from cinetally.llm.sentences import Sentences
 from cinetally.llm.string_kernel import SubsequenceKernel
-from cinetally.operators.ranking import top_per_group
 from cinetally.workspace import cached
 
 THRESHOLD = 0.3
 
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 8 << 20
 _EXPLAINING_STEPS = 8
 _MINING_ROUNDS = 3
 _SENTENCES_PER_ROUND = 3000
@@ -113,15 +112,15 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     docs = texts(docs).withColumns({"draw": draw, "size": F.octet_length("text")})
     labelled = docs.drop("text").join(labels.select("doc_id", F.col("toxic").cast("boolean")).dropna(), "doc_id")
     distinct = labelled.groupBy("toxic", "draw", "size").agg(F.min("doc_id").alias("doc_id"))
+    chosen = []
     with cached(distinct.where(F.col("size") <= training.sample_bytes // 16)) as offered:
-        chosen = (
-            top_per_group(offered, ["toxic"], [F.col("draw")], training.sample_rows)
-            .withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")))
-            .where(F.col("so_far") <= training.sample_bytes)
-            .join(F.broadcast(offered.groupBy("toxic").agg(F.count("*").alias("of_label"))), "toxic")
-        )
-        sample = docs.join(F.broadcast(chosen), ["doc_id", "draw"]).select("draw", "toxic", "of_label", "text")
-        return sample.distinct().toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
+        for of_label in (offered.where(~F.col("toxic")), offered.where("toxic")):
+            firsts = of_label.withColumn("of_label", F.lit(of_label.count()).cast("bigint")).orderBy("draw")
+            firsts = firsts.limit(training.sample_rows).toArrow()
+            chosen.append(firsts[: np.searchsorted(np.cumsum(firsts["size"]), training.sample_bytes, "right")])
+    wanted = docs.sparkSession.createDataFrame(pa.concat_tables(chosen))
+    sample = docs.join(F.broadcast(wanted), ["doc_id", "draw"]).select("draw", "toxic", "of_label", "text")
+    return sample.distinct().toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
 
 
 def _suspicion(sentences: Sentences, is_toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
