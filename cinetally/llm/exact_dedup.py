@@ -1,7 +1,7 @@
-"""Exact duplicates, found in three rounds so that no task meets all copies of a text.
+"""Exact duplicates, found in three stages so that no task meets all copies of a text.
 
 Copies are first folded within each input batch. The batch winners then meet in groups of digest and salt, and
-the salt winners in groups of digest. Each round groups by the full text too, so a digest only steers rows.
+the salt winners in groups of digest. Each stage groups by the full text too, so a digest only steers rows.
 """
 
 import hashlib

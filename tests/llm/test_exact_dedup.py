@@ -18,7 +18,7 @@ def test_only_runs_of_ascii_white_space_are_ignored(spark):
     assert found[1].digest == hashlib.sha256(b"a b").digest()
 
 
-def test_texts_with_the_same_digest_stay_apart_in_every_round(spark, tiny_batches):
+def test_texts_with_the_same_digest_stay_apart_in_every_stage(spark, tiny_batches):
     docs = corpus(spark, [(number, f"text {number % 3}") for number in range(300)])
     found = find_copies(docs, digest=lambda text: b"always the same").drop("digest")
     assert_rows(found, [(number, number % 3, 100, number < 3) for number in range(300)])
