@@ -140,9 +140,11 @@ def _with_texts(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     sides = F.array(side("doc_id", "start", "stop"), side("source_doc_id", "source_start", "source_stop"))
     wanted = candidates.select("*", F.inline(sides)).withColumn("segment", F.explode("segments")).drop("segments")
     needs = wanted.groupBy(F.col("holder").alias("doc_id")).agg(F.collect_set("segment").alias("segments"))
-    segments = docs.join(needs, "doc_id").mapInArrow(_cut_segments, "holder bigint, segment bigint, words string")
+    # The optimizer would broadcast both by the size of the stored candidates, of which they are a large multiple.
+    needed = docs.join(needs.hint("merge"), "doc_id")
+    segments = needed.mapInArrow(_cut_segments, "holder bigint, segment bigint, words string")
     return (
-        join_salted(wanted, materialize(segments, "passage-segments"), ["holder", "segment"])
+        join_salted(wanted, materialize(segments, "passage-segments").hint("merge"), ["holder", "segment"])
         .repartition("doc_id")
         .groupBy(*candidates.columns)
         .agg(text_of("doc_id").alias("text"), text_of("source_doc_id").alias("source_text"))
