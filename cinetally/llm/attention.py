@@ -5,6 +5,7 @@ subwords against their frequencies in the corpus, which is a proper distribution
 price of a softmax over the classes. The model is small so that it can learn from, and score, every token.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,14 +16,15 @@ from cinetally.llm.arrays import Ragged, bounds_of, ranges
 
 _BATCH_TOKENS = 4096
 _LEARNING_RATE = 0.04
-# With weights and scores within these limits no exponential overflows, so no softmax needs its maximum.
-_MAX_SCORE = 20.0
+# Scores and logits are in bits. Within these limits no power overflows, so no softmax needs its maximum.
+_MAX_SCORE = 30.0
 _MAX_LOGIT = 80.0
+_LN_2 = math.log(2)
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """Windows have `context` tokens. In scoring, the first `overlap` of them repeat the window before as context."""
+    """Windows have `context` tokens, of an even `width`. In scoring, the first `overlap` repeat the window before."""
 
     width: int = 16
     context: int = 32
@@ -42,10 +44,14 @@ class Weights(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """By window and token. `attention` sums to 1 only once it is multiplied by `attention_scale`."""
+
+    embedding_rows: np.ndarray
     inputs: np.ndarray
     keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    attention_scale: np.ndarray
     attended: np.ndarray
     gain: np.ndarray
     hidden: np.ndarray
@@ -73,6 +79,7 @@ class AttentionModel:
         self._embedding_of[frequent] = architecture.classes + np.arange(len(frequent))
         self._causal = np.tri(architecture.context, dtype=np.float32)
         width = architecture.width
+        self._embedding_cells = np.arange(architecture.embeddings * width // 2).reshape(-1, width // 2)
         rows = (architecture.embeddings, architecture.context, width, width)
         self._shapes = [*((count, width) for count in rows), (width, architecture.classes)]
         self._bounds = bounds_of([rows * columns for rows, columns in self._shapes])
@@ -90,13 +97,13 @@ class AttentionModel:
 
     def trained(self, parameters: np.ndarray, texts: Ragged, seed: int) -> np.ndarray:
         """The parameters after one pass of RMSProp over all tokens, in random order and with a falling rate."""
-        stream, starts, firsts, stops = self._windows(texts, overlap=0)
+        stream, starts, stops, _ = self._windows(texts, overlap=0)
         order = np.random.default_rng(seed).permutation(len(starts))
         batches = self._batches(order)
         parameters, squares = parameters.copy(), np.zeros_like(parameters)
         output, limit = self.weights(parameters).output, _MAX_LOGIT / self.architecture.width
         for step, batch in enumerate(batches):
-            gradient = self.gradient(parameters, *self._cut(stream, starts[batch], firsts[batch], stops[batch]))
+            gradient = self.gradient(parameters, *self._cut(stream, starts[batch], stops[batch]))
             squares += max(0.02, 1 / (step + 1)) * (gradient * gradient + 1e-14 - squares)
             parameters -= _LEARNING_RATE * (1 - step / len(batches)) * gradient / np.sqrt(squares)
             np.clip(output, -limit, limit, out=output)
@@ -104,84 +111,92 @@ class AttentionModel:
 
     def log10_probabilities(self, parameters: np.ndarray, texts: Ragged) -> np.ndarray:
         """Of each text: all its subwords and its end, each scored in exactly one of the overlapping windows."""
-        weights = self.weights(parameters)
-        stream, starts, firsts, stops = self._windows(texts, self.architecture.overlap)
+        weights, overlap = self.weights(parameters), self.architecture.overlap
+        stream, starts, stops, is_first = self._windows(texts, overlap)
         by_window = np.empty(len(starts))
-        for batch in self._batches(np.arange(len(starts))):
-            windows, is_scored = self._cut(stream, starts[batch], firsts[batch], stops[batch])
-            state, targets = self._forward(weights, windows[:, :-1]), windows[:, 1:].ravel()
-            boosts = state.boosts.take(np.arange(len(targets)) * self.architecture.classes + self.class_of[targets])
-            logs = np.log(boosts / state.normaliser) + self._log_frequencies[targets]
-            by_window[batch] = np.einsum("ij,ij->i", logs.reshape(is_scored.shape), is_scored)
-        first_windows = np.flatnonzero(np.diff(starts + stops, prepend=-1))
-        return np.add.reduceat(by_window, first_windows) / np.log(10)
+        for skipped, chosen in ((0, is_first), (overlap, ~is_first)):
+            for batch in self._batches(np.flatnonzero(chosen)):
+                windows, is_scored = self._cut(stream, starts[batch], stops[batch])
+                state, targets = self._forward(weights, windows[:, :-1], skipped), windows[:, skipped + 1 :].ravel()
+                boosts = state.boosts.take(self._cells(self.class_of.take(targets)))
+                logs = np.log(boosts / state.normaliser) + self._log_frequencies.take(targets)
+                by_window[batch] = _dots(logs.reshape(len(batch), -1), is_scored[:, skipped:]).ravel()
+        return np.add.reduceat(by_window, np.flatnonzero(is_first)) / np.log(10)
 
     def gradient(self, parameters: np.ndarray, windows: np.ndarray, is_scored: np.ndarray) -> np.ndarray:
         """Of the bits that the scored ids cost. Each window has one id more than the context."""
         weights, gradient = self.weights(parameters), np.zeros_like(parameters)
         change, state = self.weights(gradient), self._forward(weights, windows[:, :-1])
-        classes, shape = self.class_of[windows[:, 1:].ravel()], state.inputs.shape
+        classes, shares = self.class_of.take(windows[:, 1:].ravel()), self._class_shares
 
         # The softmax error is boosts * shares / normaliser - target. Both factors are applied on the narrow side.
-        errors, scale = state.boosts, (is_scored.ravel() / state.normaliser)[:, None]
-        errors[np.arange(len(classes)), classes] -= state.normaliser / self._class_shares[classes]
-        change.output[:] = (state.hidden * scale).T @ errors * self._class_shares
-        d_hidden = errors @ _transposed(weights.output * self._class_shares)
-        d_hidden -= state.hidden * (_row_sums(d_hidden * state.hidden) / shape[-1])
+        errors, scale = state.boosts, (is_scored / state.normaliser.reshape(is_scored.shape))[..., None]
+        errors.ravel()[self._cells(classes)] -= state.normaliser / shares.take(classes)
+        change.output[:] = _outer_sum(state.hidden * scale, errors) * shares
+        d_hidden = errors @ _transposed(weights.output * shares)
+        d_hidden -= state.hidden * (_dots(d_hidden, state.hidden) / self.architecture.width)
         d_hidden *= state.gain * scale
 
-        change.value[:] = state.attended.T @ d_hidden
-        d_attended = (d_hidden @ _transposed(weights.value)).reshape(shape)
+        change.value[:] = _outer_sum(state.attended, d_hidden)
+        d_attended = d_hidden @ _transposed(weights.value)
+        d_attended *= state.attention_scale
         d_scores = d_attended @ state.keys
-        d_scores -= _row_sums(d_scores * state.attention)
+        d_scores -= _dots(d_attended, state.attended)
         d_scores *= state.attention
-        d_queries = (d_scores @ state.inputs).reshape(d_hidden.shape)
-        change.query[:] = state.inputs.reshape(d_hidden.shape).T @ d_queries
+        d_queries = d_scores @ state.inputs
+        change.query[:] = _outer_sum(state.inputs, d_queries)
 
-        d_inputs = (d_queries @ _transposed(weights.query) + d_hidden).reshape(shape)
+        d_inputs = d_hidden
+        d_inputs += d_queries @ _transposed(weights.query)
         d_inputs += state.attention.mT @ d_attended
-        d_inputs += d_scores.mT @ state.queries
+        d_inputs += d_scores.mT @ np.multiply(state.queries, _LN_2, out=state.queries)
         change.position[:] = d_inputs.sum(axis=0)
-        cells = self._embedding_of[windows[:, :-1], None] * shape[-1] + np.arange(shape[-1])
-        np.add.at(change.embedding.ravel(), cells.ravel(), d_inputs.ravel())
+        # Seen as complex numbers, the values are scattered two at a time.
+        cells, pair = self._embedding_cells.take(state.embedding_rows, axis=0), np.result_type(gradient, 1j)
+        np.add.at(change.embedding.ravel().view(pair), cells.ravel(), d_inputs.ravel().view(pair))
         return gradient
 
-    def _forward(self, weights: Weights, ids: np.ndarray) -> _Activations:
-        inputs = weights.embedding.take(self._embedding_of[ids], axis=0)
+    def _forward(self, weights: Weights, ids: np.ndarray, skipped: int = 0) -> _Activations:
+        """Predictions after each id of each window, but for the first `skipped`, which only serve as context."""
+        rows = self._embedding_of.take(ids)
+        inputs = weights.embedding.take(rows, axis=0)
         inputs += weights.position
-        flat = inputs.reshape(-1, self.architecture.width)
-        queries = (flat @ weights.query).reshape(inputs.shape)
-        keys = _transposed(inputs)
+        keys, queries = _transposed(inputs), inputs[:, skipped:] @ (weights.query / _LN_2)
         attention = queries @ keys
-        np.exp(np.clip(attention, -_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
-        attention *= self._causal
-        attention *= 1 / _row_sums(attention)
-        attended = (attention @ inputs).reshape(flat.shape)
-        hidden = attended @ weights.value + flat
-        gain = 1 / np.sqrt(_row_sums(hidden * hidden) / hidden.shape[1] + 1e-6)
+        np.exp2(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
+        attention *= self._causal[skipped:]
+        scale = 1 / _weighted_sums(attention, self._causal[-1]).reshape(len(ids), -1, 1)
+        attended = attention @ inputs
+        attended *= scale
+        hidden = attended @ weights.value
+        hidden += inputs[:, skipped:]
+        gain = 1 / np.sqrt(_dots(hidden, hidden) / self.architecture.width + 1e-6)
         hidden *= gain
         boosts = hidden @ weights.output
-        np.exp2(boosts, out=boosts)
-        normaliser = boosts @ self._class_shares
-        return _Activations(inputs, keys, queries, attention, attended, gain, hidden, boosts, normaliser)
+        normaliser = _weighted_sums(np.exp2(boosts, out=boosts), self._class_shares)
+        return _Activations(rows, inputs, keys, queries, attention, scale, attended, gain, hidden, boosts, normaliser)
+
+    def _cells(self, classes: np.ndarray) -> np.ndarray:
+        """The flat index of each token's given class among the boosts."""
+        return np.arange(0, len(classes) * self.architecture.classes, self.architecture.classes) + classes
 
     def _windows(self, texts: Ragged, overlap: int) -> tuple[np.ndarray, ...]:
-        """All ids in one stream, and per window its start there and the slots from and before which it scores."""
+        """All ids in one stream, and per window: its start there, the ids its text has left, whether it opens it."""
         context, targets = self.architecture.context, texts.lengths + 1
         boundaries = np.append(texts.bounds, np.full(context, texts.bounds[-1]))
         stream = np.insert(texts.values.astype(np.int32), boundaries, self.boundary)
         counts = np.maximum(1, -(-(targets - overlap) // (context - overlap)))
         offsets = ranges(0, counts) * (context - overlap)
         starts = np.repeat(bounds_of(targets)[:-1], counts) + offsets
-        return stream, starts, np.where(offsets > 0, overlap, 0), np.repeat(targets, counts) - offsets
+        return stream, starts, np.repeat(targets, counts) - offsets, offsets == 0
 
-    def _cut(self, stream: np.ndarray, starts: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> tuple:
+    def _cut(self, stream: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         slots = np.arange(self.architecture.context + 1)
-        is_scored = (slots[:-1] >= firsts[:, None]) & (slots[:-1] < stops[:, None])
-        return stream[starts[:, None] + slots].astype(np.int64), is_scored.astype(np.float32)
+        return stream.take(starts[:, None] + slots), (slots[:-1] < stops[:, None]).astype(np.float32)
 
     def _batches(self, windows: np.ndarray) -> list[np.ndarray]:
-        return np.array_split(windows, -(-len(windows) * self.architecture.context // _BATCH_TOKENS))
+        size = max(1, _BATCH_TOKENS // self.architecture.context)
+        return [windows[start : start + size] for start in range(0, len(windows), size)]
 
 
 def _classes(tokens: Sequence[bytes], frequencies: np.ndarray, by_frequency: np.ndarray, count: int) -> np.ndarray:
@@ -204,10 +219,19 @@ def _shape(token: bytes) -> int:
     return 2 * kinds.index(True) + (body != token)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product takes far faster than `sum`."""
-    *leading, length = values.shape
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*leading, 1)
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _weighted_sums(left * right, np.ones(left.shape[-1], left.dtype)).reshape(*left.shape[:-1], 1)
+
+
+def _weighted_sums(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, len(weights)) @ weights
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of all tokens' outer products. Taking a few windows at a time, BLAS need not repack them."""
+    groups = len(left) // math.gcd(len(left), 8)
+    left, right = (side.reshape(groups, -1, side.shape[-1]) for side in (left, right))
+    return (left.mT @ right).sum(axis=0)
 
 
 def _transposed(matrix: np.ndarray) -> np.ndarray:

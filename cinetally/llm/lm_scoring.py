@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.llm.arrays import Ragged, slices
+from cinetally.llm.arrays import Ragged, bounds_of, slices
 from cinetally.llm.attention import Architecture, AttentionModel
 from cinetally.llm.corpus import dealt_by, identified_texts, random_group, stores_result
 from cinetally.llm.shingles import word_hashes
@@ -25,6 +25,7 @@ from cinetally.workspace import materialize
 
 # Parameters are averaged as integers, whose sum does not depend on the order of the tasks.
 _FIXED_POINT = 1 << 24
+_HASHED_BYTES = 1 << 17
 _SCORED_BYTES = 2 << 20
 _ENCODED = "doc_id bigint, held_out boolean, ids binary"
 _SCORES = "doc_id bigint, score double, n_subwords bigint"
@@ -52,24 +53,24 @@ def attention_scores(
     and no rows give no rows. The scores do not depend on how the input is partitioned.
     """
     encoded = _with_fold(docs, held_out).mapInArrow(partial(_encode, vocabulary), _ENCODED)
-    encoded, id_type = materialize(encoded, "subwords"), vocabulary.id_type
-    model, parameters = train_model(encoded.where(~F.col("held_out")), vocabulary, training)
-    return encoded.mapInArrow(partial(_score, model, parameters, id_type), _SCORES)
+    drawn = random_group(max(training.rounds, 1), "doc_id", F.lit(training.seed))
+    own_round = F.when(F.col("held_out"), -1).otherwise(drawn)
+    encoded = materialize(encoded.select("doc_id", "ids", own_round.alias("round")), "subwords", "round")
+    model, parameters = train_model(encoded.where(F.col("round") >= 0), vocabulary, training)
+    return encoded.mapInArrow(partial(_score, model, parameters, vocabulary.id_type), _SCORES)
 
 
 def train_model(encoded: DataFrame, vocabulary: Vocabulary, training: Training) -> tuple[AttentionModel, np.ndarray]:
-    """A model and its parameters, from one pass over rows of `doc_id` and packed subword `ids`."""
+    """A model and its parameters, from one pass over rows of `doc_id`, packed subword `ids` and their `round`."""
     id_type, size = vocabulary.id_type, len(vocabulary.tokens) + 1
     counts = _summed(encoded.select("ids").mapInArrow(partial(_count_ids, size, id_type), "sums array<bigint>"), size)
     model = AttentionModel(vocabulary.tokens, counts, training.architecture)
     parameters = model.initial_parameters(training.seed)
-    shards = max(1, math.ceil(counts.sum() / (max(training.rounds, 1) * training.shard_tokens)))
-    turn = random_group(training.rounds * shards, "doc_id", F.lit(training.seed))
     for number in range(training.rounds):
-        numbered = encoded.select("doc_id", "ids", (turn - number * shards).alias("shard"))
-        share = dealt_by(numbered.where(F.col("shard").between(0, shards - 1)), "shard")
+        shard = random_group(max(1, math.ceil(counts.sum() / (training.rounds * training.shard_tokens))), "doc_id")
+        shards = dealt_by(encoded.where(F.col("round") == number).withColumn("shard", shard), "shard")
         learn = _shard_trainer(model, parameters, id_type, training.seed + number)
-        sums = _summed(share.applyInArrow(learn, "sums array<bigint>"), len(parameters) + 1)
+        sums = _summed(shards.applyInArrow(learn, "sums array<bigint>"), len(parameters) + 1)
         if sums[-1]:
             parameters = (sums[:-1] / sums[-1]).astype(np.float32)
     return model, parameters
@@ -103,25 +104,28 @@ def _with_fold(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _read_words(chunk: pa.RecordBatch) -> tuple[Entries, Callable]:
-    """A held-out word counts for nothing and is never the first of its kind. Firsts add up to the distinct words."""
+    """One entry per distinct word. Each is the first of its kind in one training text, which counts the vocabulary."""
     chunk = chunk.sort_by("held_out")
-    words, held_out = word_hashes(chunk["text"]), chunk["held_out"].to_numpy(zero_copy_only=False)
-    holders = np.where(held_out, np.iinfo(np.int64).max, chunk["doc_id"].to_numpy())
-    keys, counts = words.values.view(np.int64), (~held_out).astype(np.int64)
-    entries = Entries(keys, counts.repeat(words.lengths), holders.repeat(words.lengths), np.zeros_like(keys))
+    parts = [word_hashes(batch["text"]) for batch in slices([chunk], _HASHED_BYTES)]
+    codes, keys = pd.factorize(np.concatenate([part.values for part in parts]).view(np.int64))
+    bounds = bounds_of(np.concatenate([part.lengths for part in parts]))
+    held_out = chunk["held_out"].to_numpy(zero_copy_only=False)
+    counts = np.bincount(codes[: bounds[np.count_nonzero(~held_out)]], minlength=len(keys))
+    # Codes are given out in order of appearance, so each text brings in one range of them.
+    codes_so_far = np.maximum.accumulate([0, *(own.max(initial=-1) + 1 for own in Ragged(codes, bounds).rows())])
+    holders = np.where(held_out, np.iinfo(np.int64).max, chunk["doc_id"].to_numpy()).repeat(np.diff(codes_so_far))
 
     def sums(totals: Entries) -> pa.Table:
-        at_first_holder = np.flatnonzero((totals.doc_id == entries.doc_id) & (entries.count > 0))
-        firsts = at_first_holder[~pd.Index(keys[at_first_holder]).duplicated()]
+        logs = list(Ragged(np.log10(totals.count + 1.0).take(codes), bounds).rows())
         columns = {
-            "n_words": words.lengths,
-            "n_known": np.diff(np.searchsorted(np.flatnonzero(totals.count), words.bounds)),
-            "n_first": np.diff(np.searchsorted(firsts, words.bounds)),
-            "log_counts": [logs.sum() for logs in Ragged(np.log10(totals.count + 1.0), words.bounds).rows()],
+            "n_words": np.diff(bounds),
+            "n_known": [np.count_nonzero(own) for own in logs],
+            "n_first": np.diff(bounds_of((totals.doc_id == holders) & (counts > 0))[codes_so_far]),
+            "log_counts": [own.sum() for own in logs],
         }
         return pa.table({"doc_id": chunk["doc_id"], "held_out": held_out} | columns)
 
-    return entries, sums
+    return Entries(keys, counts, holders, np.zeros_like(keys)), sums
 
 
 def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
