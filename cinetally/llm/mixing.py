@@ -109,7 +109,9 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, mixing: Mixing = Mixing())
     documents = materialize(_laid_end_to_end(sizes, sources, mixing.seed), "source-layout")
     length = F.least("length", F.col("words") - F.col("offset"))
     spans = (
+        # The optimizer takes the slots for as few as the sources that they come from, and would broadcast them.
         _slots(sources, mixing)
+        .hint("merge")
         .join(_blocks(documents, mixing.block_words), ["source_no", "block"])
         .where(length > 0)
         .select("shard", "slot", "offset", "source", "epoch", "doc_id", "size", "start", length.alias("length"))
