@@ -3,6 +3,9 @@
 One attention head, with a residual connection and RMS normalisation, reads a window of ids. It boosts *classes* of
 subwords against their frequencies in the corpus, which is a proper distribution over the whole vocabulary at the
 price of a softmax over the classes. The model is small so that it can learn from, and score, every token.
+
+Both softmaxes take powers of two that run straight between whole exponents (Schraudolph, 1999), which are several
+times cheaper than true ones. They are normalised and differentiated as they are, so probabilities still sum to one.
 """
 
 import math
@@ -44,14 +47,17 @@ class Weights(NamedTuple):
 
 
 class _Activations(NamedTuple):
-    """By window and token. `attention` sums to 1 only once it is multiplied by `attention_scale`."""
+    """A row per feature and a column per token; but `inputs` has a row per token, `attention` a matrix per window.
+
+    `values` ends with a row of ones, so `attended` ends with each token's total attention, by which it is divided.
+    """
 
     embedding_rows: np.ndarray
     inputs: np.ndarray
     keys: np.ndarray
     queries: np.ndarray
+    values: np.ndarray
     attention: np.ndarray
-    attention_scale: np.ndarray
     attended: np.ndarray
     gain: np.ndarray
     hidden: np.ndarray
@@ -77,7 +83,7 @@ class AttentionModel:
         frequent = by_frequency[: architecture.embeddings - architecture.classes]
         self._embedding_of = self.class_of.copy()
         self._embedding_of[frequent] = architecture.classes + np.arange(len(frequent))
-        self._causal = np.tri(architecture.context, dtype=np.float32)
+        self._causal = np.tri(architecture.context, dtype=np.float32).T
         width = architecture.width
         self._embedding_cells = np.arange(architecture.embeddings * width // 2).reshape(-1, width // 2)
         rows = (architecture.embeddings, architecture.context, width, width)
@@ -120,7 +126,7 @@ class AttentionModel:
                 state, targets = self._forward(weights, windows[:, :-1], skipped), windows[:, skipped + 1 :].ravel()
                 boosts = state.boosts.take(self._cells(self.class_of.take(targets)))
                 logs = np.log(boosts / state.normaliser) + self._log_frequencies.take(targets)
-                by_window[batch] = _dots(logs.reshape(len(batch), -1), is_scored[:, skipped:]).ravel()
+                by_window[batch] = np.vecdot(logs.reshape(len(windows), -1), is_scored[:, skipped:])[:-1]
         return np.add.reduceat(by_window, np.flatnonzero(is_first)) / np.log(10)
 
     def gradient(self, parameters: np.ndarray, windows: np.ndarray, is_scored: np.ndarray) -> np.ndarray:
@@ -128,29 +134,34 @@ class AttentionModel:
         weights, gradient = self.weights(parameters), np.zeros_like(parameters)
         change, state = self.weights(gradient), self._forward(weights, windows[:, :-1])
         classes, shares = self.class_of.take(windows[:, 1:].ravel()), self._class_shares
-
-        # The softmax error is boosts * shares / normaliser - target. Both factors are applied on the narrow side.
-        errors, scale = state.boosts, (is_scored / state.normaliser.reshape(is_scored.shape))[..., None]
-        errors.ravel()[self._cells(classes)] -= state.normaliser / shares.take(classes)
-        change.output[:] = _outer_sum(state.hidden * scale, errors) * shares
-        d_hidden = errors @ _transposed(weights.output * shares)
-        d_hidden -= state.hidden * (_dots(d_hidden, state.hidden) / self.architecture.width)
+        width, count = self.architecture.width, len(windows)
+
+        # The softmax error is slopes * (shares / normaliser - target / boosts), with factors on the narrow side.
+        targets = self._cells(classes)
+        chances = state.boosts.take(targets) * shares.take(classes) / state.normaliser
+        errors, scale = _to_slopes(state.boosts), is_scored.ravel() / (state.normaliser * _LN_2)
+        errors.ravel()[targets] *= 1 - 1 / chances
+        change.output[:] = (errors @ (state.hidden * scale).T).T * shares
+        d_hidden = (weights.output * shares) @ errors
+        d_hidden -= state.hidden * (_dots(d_hidden, state.hidden) / width)
         d_hidden *= state.gain * scale
 
-        change.value[:] = _outer_sum(state.attended, d_hidden)
-        d_attended = d_hidden @ _transposed(weights.value)
-        d_attended *= state.attention_scale
-        d_scores = d_attended @ state.keys
-        d_scores -= _dots(d_attended, state.attended)
-        d_scores *= state.attention
-        d_queries = d_scores @ state.inputs
-        change.query[:] = _outer_sum(state.inputs, d_queries)
-
-        d_inputs = d_hidden
-        d_inputs += d_queries @ _transposed(weights.query)
-        d_inputs += state.attention.mT @ d_attended
-        d_inputs += d_scores.mT @ np.multiply(state.queries, _LN_2, out=state.queries)
-        change.position[:] = d_inputs.sum(axis=0)
+        d_attended = _features(width + 1, d_hidden)
+        np.multiply(d_hidden, 1 / state.attended[-1], out=d_attended[:-1])
+        d_attended[-1] = -_dots(d_attended[:-1], state.attended[:-1])
+        d_projected = _features(3 * width, d_hidden)
+        d_keys, d_queries, d_values = d_projected.reshape(3, width, -1)
+        np.matmul(_by_window(d_attended[:-1], count), state.attention.mT, out=_by_window(d_values, count))
+        d_scores = _by_window(state.values, count).mT @ _by_window(d_attended, count)
+        d_scores *= _to_slopes(state.attention)
+        np.matmul(_by_window(state.keys, count), d_scores, out=_by_window(d_queries, count))
+        np.matmul(_by_window(state.queries, count), d_scores.mT, out=_by_window(d_keys, count))
+        d_keys += d_hidden
+
+        d_query, d_value = (d_projected[width:] @ state.inputs).reshape(2, width, width).mT
+        change.query[:], change.value[:] = d_query / _LN_2, d_value
+        d_inputs = d_projected.T @ _projection(weights)
+        change.position[:] = d_inputs.reshape(count, -1, width).sum(axis=0)
         # Seen as complex numbers, the values are scattered two at a time.
         cells, pair = self._embedding_cells.take(state.embedding_rows, axis=0), np.result_type(gradient, 1j)
         np.add.at(change.embedding.ravel().view(pair), cells.ravel(), d_inputs.ravel().view(pair))
@@ -158,27 +169,32 @@ class AttentionModel:
 
     def _forward(self, weights: Weights, ids: np.ndarray, skipped: int = 0) -> _Activations:
         """Predictions after each id of each window, but for the first `skipped`, which only serve as context."""
-        rows = self._embedding_of.take(ids)
+        width, count, rows = self.architecture.width, len(ids), self._embedding_of.take(ids)
         inputs = weights.embedding.take(rows, axis=0)
         inputs += weights.position
-        keys, queries = _transposed(inputs), inputs[:, skipped:] @ (weights.query / _LN_2)
-        attention = queries @ keys
-        np.exp2(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
-        attention *= self._causal[skipped:]
-        scale = 1 / _weighted_sums(attention, self._causal[-1]).reshape(len(ids), -1, 1)
-        attended = attention @ inputs
-        attended *= scale
-        hidden = attended @ weights.value
-        hidden += inputs[:, skipped:]
-        gain = 1 / np.sqrt(_dots(hidden, hidden) / self.architecture.width + 1e-6)
+        inputs = inputs.reshape(-1, width)
+        projected = _features(3 * width + 1, inputs.T)
+        np.matmul(_projection(weights), inputs.T, out=projected[:-1])
+        projected[-1] = 1
+        keys, queries, values = projected[:width], projected[width : 2 * width], projected[2 * width :]
+        hidden = keys.reshape(width, count, -1)[..., skipped:].copy().reshape(width, -1)
+
+        scores = _by_window(keys, count).mT @ _by_window(queries, count)[..., skipped:]
+        attention = _to_powers(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores))
+        attention *= self._causal[:, skipped:].copy()
+        attended = _features(width + 1, hidden)
+        np.matmul(_by_window(values, count), attention, out=_by_window(attended, count))
+        attended[:-1] *= 1 / attended[-1]
+        hidden += attended[:-1]
+        gain = 1 / np.sqrt(_dots(hidden, hidden) / width + 1e-6)
         hidden *= gain
-        boosts = hidden @ weights.output
-        normaliser = _weighted_sums(np.exp2(boosts, out=boosts), self._class_shares)
-        return _Activations(rows, inputs, keys, queries, attention, scale, attended, gain, hidden, boosts, normaliser)
+        boosts = _to_powers(weights.output.T @ hidden)
+        normaliser = self._class_shares @ boosts
+        return _Activations(rows, inputs, keys, queries, values, attention, attended, gain, hidden, boosts, normaliser)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
         """The flat index of each token's given class among the boosts."""
-        return np.arange(0, len(classes) * self.architecture.classes, self.architecture.classes) + classes
+        return classes * len(classes) + np.arange(len(classes))
 
     def _windows(self, texts: Ragged, overlap: int) -> tuple[np.ndarray, ...]:
         """All ids in one stream, and per window: its start there, the ids its text has left, whether it opens it."""
@@ -191,7 +207,8 @@ class AttentionModel:
         return stream, starts, np.repeat(targets, counts) - offsets, offsets == 0
 
     def _cut(self, stream: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots = np.arange(self.architecture.context + 1)
+        """The windows' ids, and which are scored. A last, unscored window breaks the strides that thrash the cache."""
+        slots, starts, stops = np.arange(self.architecture.context + 1), np.append(starts, 0), np.append(stops, 0)
         return stream.take(starts[:, None] + slots), (slots[:-1] < stops[:, None]).astype(np.float32)
 
     def _batches(self, windows: np.ndarray) -> list[np.ndarray]:
@@ -219,20 +236,38 @@ def _shape(token: bytes) -> int:
     return 2 * kinds.index(True) + (body != token)
 
 
-def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return _weighted_sums(left * right, np.ones(left.shape[-1], left.dtype)).reshape(*left.shape[:-1], 1)
+def _projection(weights: Weights) -> np.ndarray:
+    """The matrix that turns an input into its key, its query in bits, and its value."""
+    keys = np.eye(len(weights.query), dtype=weights.query.dtype)
+    return np.concatenate([keys, weights.query.T / _LN_2, weights.value.T])
 
 
-def _weighted_sums(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, len(weights)) @ weights
+def _to_powers(exponents: np.ndarray) -> np.ndarray:
+    """In place: the whole part of each number becomes the exponent of a float, and the rest its mantissa."""
+    layout, flat = np.finfo(exponents.dtype), exponents.ravel()
+    bits = flat.view(f"i{flat.itemsize}")
+    flat *= 1 << layout.nmant
+    np.copyto(bits, flat, casting="unsafe")
+    bits += (layout.maxexp - 1) << layout.nmant
+    return flat.reshape(exponents.shape)
 
 
-def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sum of all tokens' outer products. Taking a few windows at a time, BLAS need not repack them."""
-    groups = len(left) // math.gcd(len(left), 8)
-    left, right = (side.reshape(groups, -1, side.shape[-1]) for side in (left, right))
-    return (left.mT @ right).sum(axis=0)
+def _to_slopes(powers: np.ndarray) -> np.ndarray:
+    """In place: the derivative of `_to_powers`, which is its result without the mantissa."""
+    bits = powers.view(f"i{powers.itemsize}")
+    bits &= -1 << np.finfo(powers.dtype).nmant
+    return powers
 
 
-def _transposed(matrix: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrix.mT)
+def _features(count: int, like: np.ndarray) -> np.ndarray:
+    """Room for `count` features of the same tokens."""
+    return np.empty((count, like.shape[1]), like.dtype)
+
+
+def _by_window(features: np.ndarray, windows: int) -> np.ndarray:
+    """A view with one matrix of features by tokens for each window."""
+    return features.reshape(len(features), windows, -1).swapaxes(0, 1)
+
+
+def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ft,ft->t", left, right)

@@ -55,6 +55,24 @@ def test_overlapping_windows_score_each_token_once(length):
     assert model.log10_probabilities(model.initial_parameters(0), ragged([[1], text, []]))[1] == pytest.approx(expected)
 
 
+def test_a_score_equals_that_of_a_plain_model_that_normalises_over_the_whole_vocabulary(random_model):
+    def power(bits: np.ndarray) -> np.ndarray:
+        return 2 ** np.floor(bits) * (1 + bits % 1)
+
+    model, parameters = random_model
+    weights, text, frequencies = model.weights(parameters), [3, 0, 0, 6, 1, 2, 5, 4, 4, 1], np.arange(8, 0, -1) + 0.1
+    expected = 0.0
+    for place, target in enumerate([*text, 7]):
+        start = max(0, (place - SMALL.overlap) // 3 * 3)
+        rows = [SMALL.classes + seen if seen < 6 else model.class_of[seen] for seen in [7, *text][start : place + 1]]
+        inputs = weights.embedding[rows] + weights.position[: len(rows)]
+        attention = power(inputs @ (inputs[-1] @ weights.query) / math.log(2))
+        hidden = inputs[-1] + attention / attention.sum() @ inputs @ weights.value
+        chances = frequencies * power(hidden / np.sqrt(np.mean(hidden**2) + 1e-6) @ weights.output)[model.class_of]
+        expected += math.log10(chances[target] / chances.sum())
+    assert model.log10_probabilities(parameters, ragged([text]))[0] == pytest.approx(expected)
+
+
 def test_a_score_depends_on_no_other_text(random_model):
     model, parameters = random_model
     text = [1, 2, 3, 4, 5, 6, 0, 1, 2]
