@@ -1,21 +1,24 @@
 """Pack tokenised documents into training sequences by first-fit decreasing, in random groups of bounded size."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from cinetally.llm.arrays import Ragged, bounds_of, ranges, slices
 from cinetally.llm.corpus import dealt_by, random_group, text_bytes, texts
 from cinetally.llm.subwords import BATCH_BYTES, Vocabulary
 
 _ID_BYTES = 4
-_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, is_repeat boolean"
+_PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, draw bigint"
 _SEQUENCES = """sequence_id bigint, n_tokens bigint, ids binary,
     pieces array<struct<doc_id bigint, start bigint, length bigint, doc_tokens bigint, offset bigint>>"""
 
@@ -44,9 +47,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     docs = texts(docs)
     groups = max(1, math.ceil(text_bytes(docs) / packing.group_bytes))
     pieces = docs.mapInArrow(partial(_cut, vocabulary, packing), _PIECES)
-    # Repeats of a row draw for themselves; they would otherwise crowd one group and end up side by side.
-    own_draw = F.when(F.col("is_repeat"), F.monotonically_increasing_id())
-    grouped = pieces.withColumn("group", random_group(groups, "doc_id", "start", own_draw, F.lit(packing.seed)))
+    grouped = pieces.withColumn("group", random_group(groups, "doc_id", "start", "draw", F.lit(packing.seed)))
     id_type = vocabulary.id_type
     return dealt_by(grouped, "group").applyInArrow(lambda group: _pack_group(group, id_type, packing), _SEQUENCES)
 
@@ -80,6 +81,7 @@ def first_fit(sizes: Sequence[int], capacity: int) -> list[int]:
 
 
 def _cut(vocabulary: Vocabulary, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = Counter()
     for batch in slices(batches, BATCH_BYTES):
         subwords = vocabulary.encode(batch["text"])
         ids = np.insert(subwords.values, subwords.bounds[1:], packing.end_id)
@@ -95,11 +97,25 @@ def _cut(vocabulary: Vocabulary, packing: Packing, batches: Iterator[pa.RecordBa
                 "length": lengths,
                 "doc_tokens": doc_tokens[owners],
                 "ids": Ragged(ids, bounds_of(lengths)).to_binary(),
-                "is_repeat": batch["doc_id"].to_pandas().duplicated().to_numpy()[owners],
+                "draw": np.fromiter(_draws(batch["doc_id"], subwords, seen), np.uint64).view(np.int64)[owners],
             }
         )
 
 
+def _draws(doc_ids: pa.Array, subwords: Ragged, seen: Counter) -> Iterator[int]:
+    """A random number for each row, by its text. Repeats draw for themselves, or they would crowd one group.
+
+    Equal rows are numbered among each other only. A task that is run again thus sends the same pieces to the same
+    groups, even if its rows arrive in another order.
+    """
+    partition = TaskContext.get().partitionId()
+    for doc_id, ids in zip(doc_ids.to_pylist(), subwords.rows()):
+        draw = xxh3_64_intdigest(ids)
+        repeat = seen[doc_id, draw]
+        seen[doc_id, draw] += 1
+        yield xxh3_64_intdigest(ids, partition << 32 | repeat) if repeat else draw
+
+
 def _pack_group(pieces: pa.Table, id_type: str, packing: Packing) -> pa.Table:
     pieces = pieces.sort_by([("length", "descending"), *((tie, "ascending") for tie in ("doc_id", "start", "ids"))])
     bins = np.array(first_fit(pieces["length"].to_pylist(), packing.length))
@@ -109,7 +125,7 @@ def _pack_group(pieces: pa.Table, id_type: str, packing: Packing) -> pa.Table:
     first_pieces = bounds_of(np.bincount(bins))
     sequences = Ragged(ids.values, ids.bounds[first_pieces])
     offsets = ids.bounds[:-1] - sequences.bounds[bins]
-    placed = pieces.drop_columns(["ids", "is_repeat", "group"]).append_column("offset", pa.array(offsets))
+    placed = pieces.drop_columns(["ids", "draw", "group"]).append_column("offset", pa.array(offsets))
     return pa.table(
         {
             "sequence_id": (pieces["group"][0].as_py() << 32) + np.arange(bins[-1] + 1),

@@ -83,3 +83,12 @@ def test_no_documents(spark, vocabulary):
 def test_repeats_of_one_row_are_spread_over_the_groups(spark, vocabulary):
     sequences = pack_documents(corpus(spark, [(1, "again")] * 400), vocabulary, Packing(group_bytes=2100)).collect()
     assert len(sequences) == 4 and sum(len(sequence.pieces) for sequence in sequences) == 400
+
+
+def test_a_task_that_gets_its_rows_in_another_order_packs_them_alike(spark, vocabulary, tiny_batches):
+    docs = corpus(spark, [(number % 3 or None, "so " * (number % 7)) for number in range(200)])
+    forwards, backwards = (
+        pack_documents(docs.sortWithinPartitions("text", ascending=up), vocabulary, Packing(group_bytes=500)).collect()
+        for up in (True, False)
+    )
+    assert len(forwards) > 5 and sorted(forwards) == sorted(backwards)
