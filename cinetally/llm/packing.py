@@ -8,7 +8,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -108,12 +107,11 @@ def _draws(doc_ids: pa.Array, subwords: Ragged, seen: Counter) -> Iterator[int]:
     Equal rows are numbered among each other only. A task that is run again thus sends the same pieces to the same
     groups, even if its rows arrive in another order.
     """
-    partition = TaskContext.get().partitionId()
     for doc_id, ids in zip(doc_ids.to_pylist(), subwords.rows()):
         draw = xxh3_64_intdigest(ids)
         repeat = seen[doc_id, draw]
         seen[doc_id, draw] += 1
-        yield xxh3_64_intdigest(ids, partition << 32 | repeat) if repeat else draw
+        yield xxh3_64_intdigest(ids, repeat) if repeat else draw
 
 
 def _pack_group(pieces: pa.Table, id_type: str, packing: Packing) -> pa.Table:

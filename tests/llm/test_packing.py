@@ -92,3 +92,12 @@ def test_a_task_that_gets_its_rows_in_another_order_packs_them_alike(spark, voca
         for up in (True, False)
     )
     assert len(forwards) > 5 and sorted(forwards) == sorted(backwards)
+
+
+def test_the_order_of_the_partitions_does_not_change_the_sequences(spark, vocabulary):
+    one, other = (corpus(spark, [(doc_id, "so " * doc_id)] * 60) for doc_id in (1, 2))
+    forwards, backwards = (
+        pack_documents(docs, vocabulary, Packing(group_bytes=300)).collect()
+        for docs in (one.union(other), other.union(one))
+    )
+    assert sorted(forwards) == sorted(backwards)
