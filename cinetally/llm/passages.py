@@ -1,21 +1,27 @@
 """Find and remove passages that repeat, exactly or nearly, a passage of an earlier document.
 
-The tokens are word shingles. Compact windows give every passage one signature per band of min-hashes. A window is
-matched with the first window in the corpus that has its signature, not with all of them, so a passage that a third
-of the documents share costs one match each. Where the matches of enough bands with one source overlap, both
-stretches of text are fetched and compared.
+The tokens are word shingles. Compact windows give every passage one signature per band of min-hashes. To begin with,
+a window is matched with the first window in the corpus that has its signature, so a passage that a third of the
+documents share costs one match each. Where the matches of enough bands with one source overlap, both stretches of
+text are fetched and compared.
+
+That first holder may have only a part of the passage. So the shingles themselves are counted next, which shows the
+uncovered words that could still lie in a passage, and rare shingles of which its source must have one. The earlier
+holders of those are compared in growing waves, until the words are covered or no holder is left.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
+from xxhash import xxh3_128_digest
 
 from cinetally.llm.arrays import Ragged, bounds_of, ranges, slices
 from cinetally.llm.compact_windows import band_windows
@@ -25,13 +31,23 @@ from cinetally.llm.shingles import shingle_hashes, word_starts
 from cinetally.llm.tallies import ChunkedCorpus, Entries
 from cinetally.operators.joins import join_salted
 from cinetally.schema import struct_of
+from cinetally.session import task_count
 from cinetally.workspace import materialize
 
 # Texts are fetched in segments, so a long source is not copied whole for each passage taken from it.
 _SEGMENT_WORDS = 64
 _SLICE_BYTES = 1 << 18
+# Each wave tries about this many times as many holders of a shingle as the one before.
+_WAVE_GROWTH = 32
 
 _CANDIDATES = "doc_id bigint, source_doc_id bigint, start bigint, stop bigint, source_start bigint, source_stop bigint"
+# A shingle's mark is the first document that has it and its count. Neighbours mostly share theirs, hence the runs.
+_STRETCHES = struct_of(
+    **dict.fromkeys(("doc_id", "start"), LongType()),
+    **dict.fromkeys(("shingles", "digest"), BinaryType()),
+    **dict.fromkeys(("origins", "counts", "run_lengths"), ArrayType(LongType())),
+)
+_ANCHORS = "doc_id bigint, start bigint, origin bigint, count bigint"
 _PASSAGES = struct_of(
     **dict.fromkeys(("doc_id", "start", "length", "source_doc_id", "source_start", "source_length"), LongType()),
     similarity=DoubleType(),
@@ -40,7 +56,7 @@ _PASSAGES = struct_of(
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """Passages of `min_words` or more are verified where `min_bands` of the `bands` point to the same source."""
+    """Passages have `min_words` or more. A source that `min_bands` of the `bands` point to is tried first."""
 
     min_words: int = 50
     likeness: Likeness = Likeness()
@@ -60,20 +76,17 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
     The passage has `length` words from word `start` of `doc_id`, counted from 0; `source_doc_id`, `source_start` and
     `source_length` place the original. `similarity` is the exact Jaccard similarity of their shingles. Passages may
-    overlap, but none lies inside another. Being a min-hash search, it misses a few that barely reach the threshold,
-    and where a passage has several near sources, its outermost words may be those of only one.
+    overlap, but none lies inside another. Further sources are sought only for words that no passage covers yet, so
+    a passage with several sources names one of them, and not always the earliest.
 
     Null, empty and short texts have no passages, and repeats within one document are not reported. Rows without an
     id are left out, rows that share one count as one document, and no rows give no rows.
     """
     docs = identified_texts(docs)
     corpus = ChunkedCorpus(docs)
-    # Signatures keep enough bits that hardly one in ten thousand collides, which costs a passage one band.
-    key_bits = min(63, corpus.size.bit_length() + 10)
-    candidates = materialize(corpus.tally(partial(_read_chunk, search, key_bits), _CANDIDATES, 2), "passage-candidates")
-    verified = _with_texts(candidates, docs).mapInArrow(partial(_verify, search), _PASSAGES)
-    end = F.col("start") + F.col("length")
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("length"), F.desc("similarity"), "source_doc_id")
+    verified = _with_other_holders(_from_first_holders(docs, corpus, search), corpus, search)
+    end, source = F.col("start") + F.col("length"), ("source_doc_id", "source_start", "source_length")
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("length"), F.desc("similarity"), *source)
     reached = F.zeroifnull(F.max(end).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     return verified.withColumn("reached", reached).where(end > F.col("reached")).drop("reached")
 
@@ -85,6 +98,15 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return marked.mapInArrow(_cut_out, "doc_id bigint, text string, removed_words bigint")
 
 
+@stores_result
+def _from_first_holders(docs: DataFrame, corpus: ChunkedCorpus, search: PassageSearch) -> DataFrame:
+    """The passages whose source is the first document to have their signatures."""
+    # Signatures keep enough bits that hardly one in ten thousand collides, which costs a passage one band.
+    key_bits = min(63, corpus.size.bit_length() + 10)
+    candidates = materialize(corpus.tally(partial(_read_chunk, search, key_bits), _CANDIDATES, 2), "passage-candidates")
+    return _with_texts(candidates, docs).mapInArrow(partial(_verify, search), _PASSAGES)
+
+
 def _read_chunk(search: PassageSearch, key_bits: int, chunk: pa.RecordBatch) -> tuple[Entries, Callable]:
     windows = pd.concat([_windows_of(batch, search) for batch in slices([chunk], _SLICE_BYTES)])
     keys = (windows["signature"].to_numpy() >> (64 - key_bits)).view(np.int64)
@@ -175,18 +197,145 @@ def _verify(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterato
         for found, own, source in zip(batch.drop_columns(["text", "source_text"]).to_pylist(), owns, sources):
             own = own[found["start"] % _SEGMENT_WORDS :][: found["stop"] - found["start"] - extra_words]
             source_origin = found["source_start"] - found["source_start"] % _SEGMENT_WORDS
-            for part, source_part, similarity in _similar_parts(own, source, search):
-                place = (found["doc_id"], found["start"] + part.start, len(part) + extra_words)
-                origin = (found["source_doc_id"], source_origin + source_part.start, len(source_part) + extra_words)
-                passages.append(dict(zip(_PASSAGES.names, (*place, *origin, similarity))))
+            passages += _passages_of(found | {"source_start": source_origin}, own, source, search)
         if passages:
             yield pa.RecordBatch.from_pylist(passages)
 
 
+def _with_other_holders(passages: DataFrame, corpus: ChunkedCorpus, search: PassageSearch) -> DataFrame:
+    """`passages`, and those from any earlier document that cover further words. Whole stretches are compared."""
+    # Shingles are counted by so many leading bits that few collide. A collision only adds a holder to try.
+    key_bits = min(63, corpus.size.bit_length() + 2)
+    stretches = materialize(corpus.tally(partial(_read_shingles, search, key_bits), _STRETCHES, 2), "passage-stretches")
+    place, source_place, mark = ["doc_id", "start"], ["source_doc_id", "source_start"], ["origin", "count"]
+    anchors = materialize(_open_anchors(stretches, passages, search), "passage-anchors")
+    if anchors.isEmpty():
+        return passages
+
+    def among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+        return materialize(rows.join(wanted.select(*keys).distinct().hint("merge"), keys, "left_semi"), "passage-rest")
+
+    holders = among(_holders(stretches), anchors, mark)
+    sources = among(stretches.select(*place, "shingles").toDF(*source_place, "source_shingles"), holders, source_place)
+    stretches = among(stretches, anchors, place)
+    found, tried, turns = [passages], [], range(1)
+    while not anchors.isEmpty():
+        due = holders.where(F.col("turn").between(turns.start, turns.stop - 1))
+        pairs = join_salted(anchors, due.hint("merge"), mark).where(F.col("source_doc_id") < F.col("doc_id"))
+        pairs = pairs.select(*place, *source_place).distinct()
+        if tried:
+            pairs = pairs.join(reduce(DataFrame.union, tried).hint("merge"), pairs.columns, "left_anti")
+        tried.append(pairs := materialize(pairs, "passage-pairs"))
+        if not pairs.isEmpty():
+            compared = (
+                join_salted(pairs, sources.hint("merge"), source_place)
+                .repartition(task_count(pairs.sparkSession), *place)
+                .join(stretches.select(*place, "shingles").hint("merge"), place)
+            )
+            found.append(materialize(compared.mapInArrow(partial(_compare, search), _PASSAGES), "passages"))
+            anchors = materialize(_open_anchors(stretches, reduce(DataFrame.union, found), search), "passage-anchors")
+        turns = range(turns.stop, turns.stop * _WAVE_GROWTH)
+        anchors = anchors.where(F.col("count") > turns.start)
+    return reduce(DataFrame.union, found)
+
+
+def _read_shingles(search: PassageSearch, key_bits: int, chunk: pa.RecordBatch) -> tuple[Entries, Callable]:
+    """Count all shingles, then keep the stretches in which so many recur that they may hold a passage or a source."""
+    hashed = [shingle_hashes(batch["text"], search.likeness.words) for batch in slices([chunk], _SLICE_BYTES)]
+    shingles, sizes = np.concatenate([own.values for own in hashed]), np.concatenate([own.lengths for own in hashed])
+    keys, doc_ids, bounds = (shingles >> (64 - key_bits)).view(np.int64), chunk["doc_id"].to_numpy(), bounds_of(sizes)
+    span, enough = search.span, search.span * search.likeness.percent / 100
+
+    def stretches(totals: Entries) -> pa.Table:
+        recurs, rows = totals.count > 1, []
+        for row in np.flatnonzero(np.diff(bounds_of(recurs)[bounds]) >= enough):
+            density = _moving_sums(recurs[bounds[row] : bounds[row + 1]], span)
+            for starts in _chained(bounds[row] + np.flatnonzero(density >= enough), span):
+                own = slice(starts[0], starts[-1] + span)
+                core = _trimmed(recurs, own.start, own.stop)
+                content = (shingles[own].tobytes(), xxh3_128_digest(shingles[core.start : core.stop]))
+                origins, counts = totals.doc_id[own], totals.count[own]
+                runs = np.flatnonzero(np.append(True, (origins[1:] != origins[:-1]) | (counts[1:] != counts[:-1])))
+                marks = (origins[runs], counts[runs], np.diff(runs, append=len(counts)))
+                rows.append((doc_ids[row], own.start - bounds[row], *content, *marks))
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(to_arrow_schema(_STRETCHES))))
+
+    return Entries(keys, np.ones_like(keys), np.repeat(doc_ids, sizes), np.zeros_like(keys)), stretches
+
+
+def _holders(stretches: DataFrame) -> DataFrame:
+    """The stretches that have each mark, of equal ones the first. A `turn` is below the count, and 0 for the origin."""
+    firsts = stretches.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    marks = F.inline(F.array_distinct(F.arrays_zip("origins", "counts"))).alias("origin", "count")
+    holders = stretches.join(firsts.hint("merge"), ["doc_id", "start"]).select(
+        F.col("doc_id").alias("source_doc_id"), F.col("start").alias("source_start"), marks
+    )
+    draw = F.greatest(F.pmod(F.xxhash64("source_doc_id", "source_start"), "count"), F.lit(1))
+    turn = F.when(F.col("source_doc_id") == F.col("origin"), 0).otherwise(draw)
+    return holders.where(F.col("count") > 1).withColumn("turn", turn)
+
+
+def _open_anchors(stretches: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per stretch, the marks of which a source must have one to cover a word that `passages` leave out."""
+    spans = passages.groupBy("doc_id").agg(F.collect_set(F.array("start", "length")).alias("spans"))
+    marked = stretches.drop("shingles", "digest").join(spans.hint("merge"), "doc_id", "left")
+    return marked.mapInArrow(partial(_choose_anchors, search), _ANCHORS)
+
+
+def _choose_anchors(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        anchors = []
+        for stretch in batch.to_pylist():
+            doc_id, start = stretch["doc_id"], stretch["start"]
+            origins, counts = (np.repeat(stretch[name], stretch["run_lengths"]) for name in ("origins", "counts"))
+            is_covered = np.zeros(len(counts) + search.likeness.words - 1, bool)
+            for first, length in stretch["spans"] or ():
+                is_covered[max(first - start, 0) : max(first + length - start, 0)] = True
+            chosen = _rarest_needed(origins < doc_id, counts, is_covered, search)
+            marks = set(zip(origins[chosen].tolist(), counts[chosen].tolist()))
+            anchors += [{"doc_id": doc_id, "start": start, "origin": origin, "count": count} for origin, count in marks]
+        if anchors:
+            yield pa.RecordBatch.from_pylist(anchors)
+
+
+def _rarest_needed(is_old: np.ndarray, counts: np.ndarray, is_covered: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Of the shingles that earlier documents have, the rarest, until the rest make no passage with an uncovered word.
+
+    Covering more words never adds one, so an anchor of a later wave has met the holders of all waves before it.
+    """
+    span, extra_words, is_left = search.span, search.likeness.words - 1, is_old.copy()
+    while True:
+        dense = np.flatnonzero(search.likeness.holds(_moving_sums(is_left, span), span, span))
+        parts = (_trimmed(is_left, starts[0], starts[-1] + span) for starts in _chained(dense, span))
+        parts = [slice(part.start, part.stop) for part in parts if len(part) >= span]
+        if not (parts := [part for part in parts if not is_covered[part.start : part.stop + extra_words].all()]):
+            return is_old & ~is_left
+        for part in parts:
+            is_left[part] &= counts[part] > counts[part][is_left[part]].min()
+
+
+def _compare(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, _SLICE_BYTES, "source_shingles"):
+        owns, sources = (Ragged.of_bytes(batch[name], np.uint64).rows() for name in ("shingles", "source_shingles"))
+        pairs = zip(batch.drop_columns(["shingles", "source_shingles"]).to_pylist(), owns, sources)
+        if passages := [passage for pair in pairs for passage in _passages_of(*pair, search)]:
+            yield pa.RecordBatch.from_pylist(passages)
+
+
+def _passages_of(pair: dict, own: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[dict]:
+    """The result rows for two runs of shingles that begin at the pair's `start` and `source_start`."""
+    extra_words = search.likeness.words - 1
+    for part, source_part, similarity in _similar_parts(own, source, search):
+        place = (pair["doc_id"], pair["start"] + part.start, len(part) + extra_words)
+        origin = (pair["source_doc_id"], pair["source_start"] + source_part.start, len(source_part) + extra_words)
+        yield dict(zip(_PASSAGES.names, (*place, *origin, similarity)))
+
+
 def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -> Iterator[tuple[range, range, float]]:
     """The runs of `own` shingles that are dense in shingles of `source`, each with the part of it that it resembles.
 
-    A run that is dense throughout can still be too unlike as a whole. It is then searched for denser runs.
+    A run that is dense throughout can still be too unlike as a whole. It is then searched for denser runs, and
+    after them the rest; one that is equally dense everywhere is halved.
     """
     span, likeness = search.span, search.likeness
     places = np.argsort(source)
@@ -194,18 +343,29 @@ def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -
     is_shared = ascending.take(np.searchsorted(ascending, own), mode="clip") == own
     density = _moving_sums(is_shared, span)
     runs = _chained(np.flatnonzero(likeness.holds(density, span, span)), span)
+    is_found = np.zeros(len(own), bool)
     while runs:
         starts = runs.pop()
         part = _trimmed(is_shared, starts[0], starts[-1] + span)
-        shingles = np.unique(own[part.start : part.stop])
+        if len(part) < span or is_found[part.start : part.stop].all():
+            continue
+        shingles = _distinct(own[part.start : part.stop])
         first, end = (np.searchsorted(ascending, shingles, side) for side in ("left", "right"))
         source_part = _fullest(np.sort(places[ranges(first, end - first)]), len(part))
-        ours, theirs = set(shingles.tolist()), set(source[source_part.start : source_part.stop].tolist())
-        shared = len(ours & theirs)
-        if len(part) >= span and likeness.holds(shared, len(ours), len(theirs)):
-            yield part, source_part, shared / (len(ours) + len(theirs) - shared)
-        else:
-            runs += _chained(starts[density[starts] > density[starts].min()], span)
+        theirs = _distinct(source[source_part.start : source_part.stop])
+        shared = len(np.intersect1d(shingles, theirs, assume_unique=True))
+        if likeness.holds(shared, len(shingles), len(theirs)):
+            is_found[part.start : part.stop] = True
+            yield part, source_part, shared / (len(shingles) + len(theirs) - shared)
+        elif (is_denser := density[starts] > density[starts].min()).any():
+            runs += _chained(starts[~is_denser], span) + _chained(starts[is_denser], span)
+        elif len(starts) > 1:
+            runs += np.array_split(starts, 2)
+
+
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    ascending = np.sort(shingles)
+    return ascending[np.append(True, ascending[1:] != ascending[:-1])]
 
 
 def _chained(starts: np.ndarray, span: int) -> list[np.ndarray]:

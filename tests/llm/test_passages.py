@@ -43,6 +43,32 @@ def test_a_passage_in_many_documents_is_matched_with_the_first_only(spark, as_if
     assert_rows(find_repeated_passages(docs), [(number, number + 1, 55, 0, 1, 55, 1.0) for number in range(1, 80)])
 
 
+def test_a_repeat_is_found_whole_though_many_earlier_documents_have_most_of_it(spark, as_if_large):
+    line = PASSAGE[:40]
+    rows, expected = [(number, around(line, number + 1)) for number in range(60)], []
+    for number in range(150):
+        repeat = [*line, f"own{number}", *made_up_words(10, 5000 + number)]
+        rows += [(500 + number, around(repeat, 100 + number)), (900 + number, around(repeat, 300 + number))]
+        expected.append((900 + number, 300 + number, 51, 500 + number, 100 + number, 51, 1.0))
+    assert_rows(find_repeated_passages(corpus(spark, rows)), expected)
+
+
+def test_a_source_is_found_that_is_the_first_to_have_none_of_its_shingles(spark):
+    quotes = [PASSAGE[:47], PASSAGE[4:51]]
+    # A recurring word before each quote keeps the quotes from being folded into one holder.
+    rows = [(number, " ".join([f"before{number // 2}", *quotes[number // 2 % 2]])) for number in range(200)]
+    rows = [(number, around(text.split(), number + 1)) for number, text in rows]
+    rows += [(500, around(PASSAGE[:51], 300)), (900, around(PASSAGE[:51], 301))]
+    assert_rows(find_repeated_passages(corpus(spark, rows)), [(900, 301, 51, 500, 300, 51, 1.0)])
+
+
+def test_overlapping_repeats_from_two_places_of_one_source_are_both_covered(spark):
+    source = " ".join([*PASSAGE[55:], *made_up_words(200, 1), *PASSAGE[:65]])
+    found = find_repeated_passages(corpus(spark, [(1, source), (2, source), (3, around(PASSAGE, 10))]))
+    spans = [range(row.start, row.start + row.length) for row in found.where("doc_id = 3").collect()]
+    assert set().union(*spans) == set(range(10, 130))
+
+
 def test_recorded_repeats_are_covered_and_every_similarity_is_true(spark, recorded_data):
     words = {row["doc_id"]: words_of(row["text"]) for row in recorded_documents(recorded_data)}
     covered = set()
@@ -59,7 +85,7 @@ def test_recorded_repeats_are_covered_and_every_similarity_is_true(spark, record
                 repeated.append({(doc_id, start + offset) for offset in range(50)})
     assert repeated and all(len(passage & covered) >= 45 for passage in repeated)
     repeated_words = set().union(*repeated)
-    assert len(repeated_words - covered) < len(repeated_words) / 1000
+    assert repeated_words <= covered
 
 
 def test_removal_cuts_overlapping_passages_and_leaves_the_rest_as_it_is(spark):
