@@ -25,8 +25,8 @@ THRESHOLD = 0.3
 
 _BATCH_BYTES = 8 << 20
 _EXPLAINING_STEPS = 8
-_MINING_ROUNDS = 3
-_SENTENCES_PER_ROUND = 3000
+# Clean sentences join the fit so many at a time, until none is left that would change it.
+_SENTENCES_PER_STEP = 3000
 _COST = 10.0
 
 
@@ -34,7 +34,8 @@ _COST = 10.0
 class Training:
     """The model is fitted to a random sample of whole texts: per label, at most `sample_rows` and `sample_bytes`.
 
-    No single text may take over a sixteenth of those bytes. Half of the `landmarks` are toxic words.
+    No single text may take over a sixteenth of those bytes. All toxic and all clean sentences of the sample count in
+    the fit. Half of the `landmarks` are toxic words.
     """
 
     sample_rows: int = 20_000
@@ -75,7 +76,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     kernel = SubsequenceKernel(_choose_landmarks(sentences, is_clean, explained, training.landmarks))
     toxic = _witnesses(sentences.sums(suspicion), is_clean)
     random = np.random.default_rng(training.seed)
-    toxic_rows = _kernel_rows(kernel, sentences, random.permutation(toxic)[:_SENTENCES_PER_ROUND])
+    toxic_rows = _kernel_rows(kernel, sentences, random.permutation(toxic))
     disguised_rows = kernel.matrix(_disguised(sentences.vocabulary, explained, len(toxic_rows) // 4, random))
     clean = random.permutation(np.flatnonzero(is_clean))
     coefficients, bias = _fit_machine(kernel, np.concatenate([toxic_rows, disguised_rows]), sentences, clean)
@@ -172,18 +173,20 @@ def _disguised(vocabulary: pa.Array, explained: np.ndarray, count: int, random:
 def _fit_machine(
     kernel: SubsequenceKernel, toxic_rows: np.ndarray, sentences: Sentences, clean: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Fit to the toxic sentences and the first clean ones, then again with the clean ones that came out worst."""
+    """Fit to all toxic and all clean sentences, holding only those clean ones in memory that bear on the result.
+
+    The worst are added until all others lie beyond the margin, where they have no loss and so change nothing.
+    """
     whitening = kernel.whitening()
-    features = toxic_rows @ whitening
-    for rounds_left in reversed(range(_MINING_ROUNDS)):
-        added, clean = np.split(clean, [_SENTENCES_PER_ROUND])
+    features, within_margin = toxic_rows @ whitening, len(clean)
+    while within_margin:
+        added, clean = np.split(clean, [min(within_margin, _SENTENCES_PER_STEP)])
         features = np.concatenate([features, _kernel_rows(kernel, sentences, added) @ whitening])
         signs = np.where(np.arange(len(features)) < len(toxic_rows), 1.0, -1.0)
         weights, bias = support_vector_machine(features, signs, _COST)
         coefficients = (whitening @ weights).astype(np.float32)
-        if rounds_left:
-            margins = sentences.sums(kernel.combine(sentences.vocabulary, coefficients)).values
-            clean = clean[np.argsort(-margins[clean], kind="stable")]
+        margins = sentences.sums(kernel.combine(sentences.vocabulary, coefficients)).values[clean] + bias
+        clean, within_margin = clean[np.argsort(-margins, kind="stable")], np.count_nonzero(margins > -1)
     return coefficients, bias
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cinetally.llm import queries
+from cinetally.llm import queries, toxicity
 from cinetally.llm.sentences import Sentences
 from cinetally.llm.string_kernel import SubsequenceKernel
 from cinetally.llm.toxicity import THRESHOLD, Training, drop_toxic, learn_toxicity, score_toxicity
@@ -80,6 +80,20 @@ def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(model):
     assert (model.scores(pa.array([*clean, " ".join(clean)])) < THRESHOLD).all()
 
 
+def test_every_sentence_of_the_sample_counts_in_the_fit(spark, monkeypatch):
+    fit, fitted = toxicity.support_vector_machine, []
+
+    def recording(features, signs, cost):
+        fitted.append(Counter(signs))
+        return fit(features, signs, cost)
+
+    monkeypatch.setattr(toxicity, "support_vector_machine", recording)
+    # The same sentence under both labels keeps every clean one within the margin.
+    docs = corpus(spark, [(0, " ".join(["you halfwit."] * 10_000)), (1, " ".join(["you halfwit."] * 4000))])
+    learn_toxicity(docs, table(spark, [(0, 0), (1, 1)], LABEL_COLUMNS))
+    assert fitted[-1] == {1: 4000 + 4000 // 4, -1: 10_000}
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     clean = [*enumerate(ODD_TEXTS), (3, "x"), (None, "fine")]
     docs = corpus(spark, [*clean, (50, sentence(7, "halfwit"))])
