@@ -17,7 +17,7 @@ from cinetally.workspace import materialize
 
 # No array holds more of a user's movies than about this many.
 MOVIES_PER_BLOCK = 1 << 16
-# A task needs about 30 bytes of memory for each view in its shard.
+# No tile reads more than about so many views, even for a movie that everybody viewed.
 VIEWS_PER_SHARD = 10_000_000
 
 
@@ -63,7 +63,8 @@ class Audiences:
         """
         lists = self._movie_lists(self.sizes.where(F.col("viewers") >= min_shared))
         lists = lists.withColumns({"anchor": F.lit(0), "shards": F.lit(_parts(self.view_count, self.views_per_shard))})
-        return count_pairs(lists, min_shared, self.blocks, cut).drop("anchor").toDF("movie_a", "movie_b", "shared")
+        pairs = count_pairs(lists, min_shared, self.movie_count, self.blocks, cut)
+        return pairs.drop("anchor").toDF("movie_a", "movie_b", "shared")
 
     def triples(self, pairs: DataFrame, min_shared: int) -> DataFrame:
         """`movie_a` < `movie_b` < `movie_c` and their `shared` viewers, given the stored `pairs`.
@@ -92,7 +93,7 @@ class Audiences:
         )
         members = F.sort_array(F.array("anchor", "movie", "partner"))
         ascending = [members[index].alias(f"movie_{side}") for index, side in enumerate("abc")]
-        return count_pairs(lists, min_shared, self.blocks).select(*ascending, "shared")
+        return count_pairs(lists, min_shared, self.movie_count, self.blocks).select(*ascending, "shared")
 
     def _movie_lists(self, wanted: DataFrame) -> DataFrame:
         """Per user and block, the ascending `movies` that the user viewed among the wanted, and their `viewers`."""

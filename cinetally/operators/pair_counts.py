@@ -6,14 +6,17 @@ user's movies travel as one array, and a task counts pairs in NumPy and lets onl
 A task's share is a *tile*. Lists are cut into *shards*, which bounds a tile's input. A very large
 catalogue is cut into *blocks*, which bounds each array. A shard's work is the sum of its squared list
 lengths, and it is cut into as many *stripes*, which count for different movies, as that work needs.
+
+A tile is read in portions, and only its running totals are kept. There are stripes enough to bound those too.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import join_lookup
@@ -23,9 +26,12 @@ from cinetally.workspace import materialize
 # A tile visits about so many pairs: fewer where that keeps more tasks busy, but not too few to be worth starting.
 _MOST_PAIRS_PER_TILE = 200_000_000
 _FEWEST_PAIRS_PER_TILE = 50_000
+# A task holds about so many bytes of lists at a time, and so many totals of 20 bytes each.
+_PORTION_BYTES = 8 << 20
+_MOST_TOTALS_PER_TILE = 4_000_000
 
 _SHARD = ["anchor", "block", "other_block", "shard"]
-_LISTS = ("movies", "viewers", "owners", "others", "other_viewers")
+_LISTS = ("movies", "viewers", "others", "other_viewers")
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,7 @@ class Cut:
     best: int | None = None
 
 
-def count_pairs(lists: DataFrame, min_shared: int, blocks: int, cut: Cut | None = None) -> DataFrame:
+def count_pairs(lists: DataFrame, min_shared: int, movie_count: int, blocks: int, cut: Cut | None = None) -> DataFrame:
     """Per `anchor`: a `movie`, a `partner` and the users that they have `shared`, from `min_shared` on.
 
     Without a cut each pair comes once, with the larger id as partner; with one it comes from both sides.
@@ -51,21 +57,31 @@ def count_pairs(lists: DataFrame, min_shared: int, blocks: int, cut: Cut | None
     """
     rows = materialize(_distinct_rows(lists, blocks), "pair-lists")
     work = F.sum(F.size("movies").cast("bigint") * F.size("others")).alias("work")
+    totals = F.least("work", F.lit(math.ceil(movie_count / blocks) ** 2))
     shards = materialize(rows.groupBy(*_SHARD).agg(work), "pair-work")
-    shard_count, all_work = shards.agg(F.count("*"), F.zeroifnull(F.sum("work"))).first()
-    tasks = task_count(lists.sparkSession)
-    per_tile = min(max(all_work / tasks, _FEWEST_PAIRS_PER_TILE), _MOST_PAIRS_PER_TILE)
-    stripes = shards.select(*_SHARD, F.ceil(F.col("work") / per_tile).alias("stripes"))
+    sums = (F.zeroifnull(F.sum(column)) for column in ("work", totals))
+    shard_count, all_work, all_totals = shards.agg(F.count("*"), *sums).first()
+    full_tiles = math.ceil(max(all_work / _MOST_PAIRS_PER_TILE, all_totals / _MOST_TOTALS_PER_TILE))
+    tasks = max(task_count(lists.sparkSession), full_tiles)
+    per_tile = max(all_work / tasks, _FEWEST_PAIRS_PER_TILE)
+    needed = F.greatest(F.col("work") / per_tile, totals / _MOST_TOTALS_PER_TILE)
+    stripes = shards.select(*_SHARD, F.ceil(needed).alias("stripes"))
     # The stripes of a shard are dealt out in turn; a hash would let some share a task.
     task = F.pmod(F.hash(*_SHARD) + F.col("stripe"), F.lit(tasks)).cast("int")
+
+    def of_stripe(name: str) -> Column:
+        return F.filter(name, lambda _, index: F.col("owners")[index] == F.col("stripe"))
+
     return (
         join_lookup(rows, stripes, _SHARD, lookup_rows=shard_count)
         .withColumn("owners", F.transform("movies", lambda movie: F.pmod(F.hash(movie), "stripes")))
         .withColumn("stripe", F.explode(F.array_distinct("owners")))
-        .withColumn("task", task)
+        .withColumns({"task": task, "movies": of_stripe("movies"), "viewers": of_stripe("viewers")})
+        .drop("owners")
         .repartitionById(tasks, "task")
         .groupBy("task", *_SHARD, "stripe")
         .applyInArrow(_tile_counter(min_shared, cut), "anchor int, movie int, partner int, shared bigint")
+        .repartition(tasks, "anchor", "movie", "partner")
         .groupBy("anchor", "movie", "partner")
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
@@ -98,25 +114,47 @@ def _tile_counter(min_shared: int, cut: Cut | None) -> Callable[[Iterator[pa.Rec
         wanted[np.argsort(-scores, kind="stable")[:best]] = True
         return wanted & (scores >= at_least)
 
-    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        [tile] = rows.select(["anchor", "shards", "stripe"]).slice(0, 1).to_pylist()
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= _PORTION_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def add(rows: pa.Table, totals: dict[tuple[int, int], tuple[np.ndarray, ...]]) -> None:
+        """`totals` maps a movie and its audience to its ascending partners, their audiences and the shared users."""
         lists = {name: rows[name].combine_chunks() for name in _LISTS}
-        movies, viewers, owners, others, other_viewers = (column.flatten().to_numpy() for column in lists.values())
+        movies, viewers, others, other_viewers = (column.flatten().to_numpy() for column in lists.values())
+        if not score:
+            viewers, other_viewers = np.zeros_like(movies), np.zeros_like(others)
         row_of, lengths = lists["movies"].value_parent_indices().to_numpy(), lists["others"].value_lengths().to_numpy()
-        stops, weights, is_final = np.cumsum(lengths), rows["weight"].to_numpy(), tile["shards"] == 1
+        stops, weights, by_movie = np.cumsum(lengths), rows["weight"].to_numpy(), np.argsort(movies)
 
-        own = np.flatnonzero(owners == tile["stripe"])
-        own = own[np.argsort(movies[own])]
-        for entries in np.split(own, np.flatnonzero(np.diff(movies[own])) + 1):
-            movie, holders = movies[entries[0]], row_of[entries]
+        for entries in np.split(by_movie, np.flatnonzero(np.diff(movies[by_movie])) + 1):
+            key, holders = (movies[entries[0]], viewers[entries[0]]), row_of[entries]
             widths = lengths[holders]
             met = np.repeat(stops[holders] - np.cumsum(widths), widths) + np.arange(widths.sum())
-            partners, firsts, codes = np.unique(others[met], return_index=True, return_inverse=True)
-            shared = np.bincount(codes, np.repeat(weights[holders], widths)).astype(np.int64) * (partners != movie)
+            found = others[met], other_viewers[met], np.repeat(weights[holders], widths)
+            partners, audiences, shared = map(np.concatenate, zip(totals[key], found)) if key in totals else found
+            order = np.argsort(partners)
+            starts = np.append(0, np.flatnonzero(np.diff(partners[order])) + 1)
+            totals[key] = partners[order[starts]], audiences[order[starts]], np.add.reduceat(shared[order], starts)
+
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for rows in portions(batches):
+            [tile] = rows.select(["anchor", "shards"]).slice(0, 1).to_pylist()
+            add(rows, totals)
+        is_final = tile["shards"] == 1
+        for (movie, viewers), (partners, other_viewers, shared) in totals.items():
+            shared[partners == movie] = 0
             sent = shared >= (min_shared if is_final else 1)
             if score:
-                sent &= is_wanted(shared, viewers[entries[0]], other_viewers[met[firsts]], is_final)
+                sent &= is_wanted(shared, viewers, other_viewers, is_final)
             else:
                 sent &= partners > movie
             if sent.any():

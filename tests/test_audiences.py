@@ -6,9 +6,12 @@ from collections import Counter
 from dataclasses import replace
 from itertools import combinations, combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from cinetally.operators import pair_counts
 from cinetally.operators.minhash import MISS_RATE, banding, similar_users
 from cinetally.operators.pair_counts import Cut
 from cinetally.plans.audiences import approx_similar_viewers, audiences_of, movie_clusters, nearest_movies
@@ -75,6 +78,31 @@ def test_heavy_accounts_are_spread_over_all_tasks_and_only_the_best_pairs_leave_
     assert 0 < pairs < 2 * 600 * 1.5 / task_count(spark)
 
 
+def test_a_tile_is_counted_exactly_without_holding_all_its_lists():
+    users, batch_count, held = 2000, 60, []
+
+    def batches():
+        before = pa.total_allocated_bytes()
+        for number in range(batch_count):
+            held.append(pa.total_allocated_bytes() - before)
+            others = np.append(0, np.arange(1, 51) + number).astype(np.int32)
+            lists = {"movies": [0], "viewers": [1], "owners": [0], "others": others, "other_viewers": np.ones(51, int)}
+            row = {"anchor": 0, "shards": 1, "stripe": 0, "weight": 2} | lists
+            yield pa.RecordBatch.from_pylist([row] * users)
+
+    found = pa.Table.from_batches(pair_counts._tile_counter(3, None)(batches())).to_pydict()
+    met = Counter(partner + number for number in range(batch_count) for partner in range(1, 51))
+    assert list(zip(found["partner"], found["shared"])) == [(movie, 2 * users * met[movie]) for movie in sorted(met)]
+    assert max(held) < 24 << 20
+
+
+def test_many_distinct_pairs_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pair_counts, "_MOST_TOTALS_PER_TILE", 60**2 // (2 * task_count(spark)))
+    pairs = audiences(spark, {user: range(60) for user in range(3)}).pairs(3)
+    assert pairs.rdd.getNumPartitions() >= 2 * task_count(spark)
+    assert_rows(pairs, [(*movies, 3) for movies in combinations(range(60), 2)])
+
+
 def test_clusters_follow_chains_and_need_a_quarter_of_the_audience(spark):
     chained = {9: range(6), 5: range(3, 12), 7: range(9, 13)}
     viewers = chained | {2: range(20, 26), 3: range(23, 33), 4: range(40, 42), 6: range(40, 42)}
