@@ -6,8 +6,8 @@ weights from the movies they viewed. Popularity ranks all movies that no rule re
 full list without being paired with the whole catalogue.
 """
 
+import math
 from datetime import datetime
-from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinetally.config import Settings, scratch_settings
 from cinetally.functions.events import timed
 from cinetally.operators.cooccurrence import Audiences
-from cinetally.operators.joins import join_lookup
+from cinetally.operators.joins import fits_broadcast, join_salted
 from cinetally.operators.pair_counts import Cut
 from cinetally.operators.ranking import highest_first, top_per_group, with_place
 from cinetally.operators.skew import HotKeys
@@ -36,6 +36,10 @@ MIN_EXCESS = 0.04
 AUDIENCE_DAMPING = 10
 # Small enough that popularity only orders the movies that the rules leave tied.
 POPULARITY_WEIGHT = 1e-6
+# A task adds up about so many offers at most, which bounds the scores that it holds.
+OFFERS_PER_TASK = 1_500_000
+
+_PROMPT = ["by_place", "prompt"]
 
 Counts = Column | np.ndarray
 
@@ -43,20 +47,28 @@ Counts = Column | np.ndarray
 def recommendations(audiences: Audiences, count: int = RECOMMENDATIONS) -> DataFrame:
     """The `count` best movies that each user has not viewed, or all of them if there are fewer."""
     views = audiences.views
-    offers = materialize(_offers(audiences), "offers")
+    entries = F.collect_list(F.struct("movie_id", "weight"))
+    lists = (entries[name].alias(name) for name in ("movie_id", "weight"))
+    offers = materialize(_offers(audiences).groupBy(*_PROMPT, audiences.block()).agg(*lists).drop("block"), "offers")
     # Of the most popular movies, a user can have seen no more than they have viewed in all.
     depth = F.least(F.count("*") + count, F.lit(audiences.movie_count)).cast("int")
     places = views.groupBy("user_id").agg(depth.alias("depth"))
     prompts = views.select("user_id", *_prompt(F.col("movie_id"), by_place=False)).unionByName(
         places.select("user_id", *_prompt(F.explode(F.sequence(F.lit(1), "depth")), by_place=True))
     )
-    tasks, offer_count = task_count(views.sparkSession), offers.count()
+    tasks = max(task_count(views.sparkSession), math.ceil(_offers_made(audiences, offers, count) / OFFERS_PER_TASK))
+    is_small = fits_broadcast(offers)
+
+    def offered(some_prompts: DataFrame, *spread_by: str) -> DataFrame:
+        if is_small:
+            spread = some_prompts.repartition(tasks, *spread_by).join(F.broadcast(offers), _PROMPT)
+        else:
+            spread = join_salted(some_prompts, offers.hint("merge"), _PROMPT).repartition(tasks, *spread_by)
+        return spread.select("user_id", F.inline(F.arrays_zip("movie_id", "weight")))
 
-    def ranked(spread_by: list[str], some_prompts: DataFrame) -> DataFrame:
-        spread = some_prompts.repartition(tasks, *spread_by)
+    def ranked(made: DataFrame) -> DataFrame:
         scores = (
-            join_lookup(spread, offers, ["by_place", "prompt"], lookup_rows=offer_count)
-            .groupBy("user_id", "movie_id")
+            made.groupBy("user_id", "movie_id")
             .agg(F.sum("weight").alias("score"), F.bool_or(F.col("weight").isNull()).alias("seen"))
             .where(~F.col("seen"))
         )
@@ -64,8 +76,11 @@ def recommendations(audiences: Audiences, count: int = RECOMMENDATIONS) -> DataF
         return best.select("user_id", "place", "movie_id", "score")
 
     # An ordinary user's many offers are added up and ranked in one task. A hot user's are spread over all.
-    by_user, by_prompt = partial(ranked, ["user_id"]), partial(ranked, ["user_id", "prompt"])
-    return HotKeys.of(views, ["user_id"]).split(prompts, ordinary=by_user, hot=by_prompt)
+    return HotKeys.of(views, ["user_id"]).split(
+        prompts,
+        ordinary=lambda own: ranked(offered(own, "user_id")),
+        hot=lambda own: ranked(offered(own, "user_id", "prompt").repartition(tasks, "user_id", "movie_id")),
+    )
 
 
 def write_recommendations(events: DataFrame, settings: Settings) -> DataFrame:
@@ -96,6 +111,14 @@ def _offers(audiences: Audiences) -> DataFrame:
     )
 
 
+def _offers_made(audiences: Audiences, offers: DataFrame, count: int) -> int:
+    """At most how many offers all users get together, given the lists of `offers` per prompt. Computed now."""
+    lengths = offers.where(~F.col("by_place")).select("prompt", F.size("movie_id")).toDF("movie_a", "length")
+    per_movie = F.col("length") * F.col("viewers_a")
+    by_views = audiences.with_sizes(lengths, "a").agg(F.zeroifnull(F.sum(per_movie))).first()[0]
+    return by_views + audiences.view_count + min(count, audiences.movie_count) * audiences.user_count
+
+
 def _prompt(value: Column, by_place: bool) -> list[Column]:
     return [F.lit(by_place).alias("by_place"), value.alias("prompt")]
 
