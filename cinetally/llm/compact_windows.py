@@ -3,13 +3,15 @@
 Take the Cartesian tree of a text's token hashes: the smallest is the root, and the stretches on either side are
 its subtrees. A node and its stretch are a *compact window*. Every passage inside the stretch that covers the node
 has the node's hash as its min-hash. Only stretches as long as a passage matter, about two per passage length.
+Their nodes are the tokens that are the smallest of some passage, so a moving minimum finds them all at once.
 """
 
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-from cinetally.llm.arrays import Ragged, scramble
+from cinetally.llm.arrays import Ragged, ranges, scramble
 
 # A token's rank has its hash above and its position below, so a minimum also says where it is. The position is
 # shuffled by an odd factor, which keeps the tree of a text that repeats one token shallow.
@@ -31,28 +33,49 @@ class Windows(NamedTuple):
 def compact_windows(tokens: Ragged, span: int, hash_number: int) -> Windows:
     """The min-hash windows, in order, of all passages of `span` tokens. Positions count through all texts."""
     factor = scramble(np.array([hash_number + 1], np.uint64)) | 1
-    ranks = np.arange(0, (len(tokens.values) + 1) * _SHUFFLE, _SHUFFLE, dtype=np.uint64)
-    ranks &= _POSITION_MASK
-    ranks[:-1] |= (tokens.values * factor) & ~np.uint64(_POSITION_MASK)
-
-    # The trees of all texts grow together, one level per pass.
-    stretches, levels = np.column_stack([tokens.bounds[:-1], tokens.bounds[1:]]), [np.empty((0, 3), np.int64)]
-    while len(stretches := stretches[stretches[:, 1] - stretches[:, 0] >= span]):
-        least = np.minimum.reduceat(ranks, stretches.ravel())[::2]
-        nodes = (least * _UNSHUFFLE & _POSITION_MASK).astype(np.int64)
-        levels.append(np.column_stack([nodes, stretches]))
-        stretches = np.column_stack([stretches[:, 0], nodes, nodes + 1, stretches[:, 1]]).reshape(-1, 2)
-    found = np.concatenate(levels)
-    nodes, starts, stops = found[np.argsort(found[:, 0])].T
-    return Windows(tokens.values[nodes], np.maximum(starts, nodes - span + 1), np.minimum(nodes, stops - span), nodes)
+    ranks = tokens.values * factor
+    ranks &= ~np.uint64(_POSITION_MASK)
+    ranks |= _shuffled_positions(len(ranks))
+    least = _moving_minima(ranks, span)
+
+    # A window ends where the minimum changes, and where passages would reach into the next text.
+    is_long = tokens.lengths >= span
+    starts, stops = tokens.bounds[:-1][is_long], tokens.bounds[1:][is_long] - span + 1
+    is_edge = np.zeros(len(least) + 1, bool)
+    np.not_equal(least[1:], least[:-1], out=is_edge[1:-1])
+    is_edge[starts] = is_edge[stops] = True
+    edges = np.flatnonzero(is_edge)
+    opening, closing = np.searchsorted(edges, [starts, stops])
+    inside = ranges(opening, closing - opening)
+    first = edges[inside]
+    nodes = (least[first] * _UNSHUFFLE & _POSITION_MASK).view(np.int64)
+    return Windows(tokens.values[nodes], first, edges[inside + 1] - 1, nodes)
+
+
+@lru_cache(maxsize=1)
+def _shuffled_positions(count: int) -> np.ndarray:
+    return np.arange(0, count * _SHUFFLE, _SHUFFLE, dtype=np.uint64) & _POSITION_MASK
+
+
+def _moving_minima(values: np.ndarray, length: int) -> np.ndarray:
+    """The least of every `length` values in a row. Each pass doubles the length that is covered."""
+    covered = 1
+    while step := min(covered, length - covered):
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
 
 
 def band_windows(tokens: Ragged, span: int, band: int, hashes: int) -> Windows:
     """The passages that share all the min-hashes of a band: the interval join of those hashes' windows."""
     by_hash = [compact_windows(tokens, span, band * hashes + number) for number in range(hashes)]
-    first = np.sort(np.concatenate([windows.first for windows in by_hash]))
-    first = first[np.diff(first, prepend=-1) > 0]
-    covering = [np.searchsorted(windows.first, first, "right") - 1 for windows in by_hash]
+    # One sweep over all beginnings, each tagged with its hash, counts the windows that each hash has begun so far.
+    bits = hashes.bit_length()
+    tagged = np.sort(np.concatenate([windows.first << bits | number for number, windows in enumerate(by_hash)]))
+    begins, numbers = tagged >> bits, tagged & ((1 << bits) - 1)
+    settled = np.flatnonzero(np.diff(begins, append=-1) != 0)
+    first = begins[settled]
+    covering = [(numbers == number).cumsum()[settled] - 1 for number in range(hashes)]
     signature = np.full(len(first), band, np.uint64)
     for windows, rows in zip(by_hash, covering):
         signature = scramble(signature + windows.signature[rows])

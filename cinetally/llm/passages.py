@@ -10,9 +10,11 @@ uncovered words that could still lie in a passage, and rare shingles of which it
 holders of those are compared in growing waves, until the words are covered or no holder is left.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -69,6 +71,11 @@ class PassageSearch:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.likeness.words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """The fewest shingles that two runs of `span` different ones must share to be alike."""
+        return math.ceil(2 * self.span * self.likeness.percent / (100 + self.likeness.percent))
+
 
 @stores_result
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -108,28 +115,30 @@ def _from_first_holders(docs: DataFrame, corpus: ChunkedCorpus, search: PassageS
 
 
 def _read_chunk(search: PassageSearch, key_bits: int, chunk: pa.RecordBatch) -> tuple[Entries, Callable]:
-    windows = pd.concat([_windows_of(batch, search) for batch in slices([chunk], _SLICE_BYTES)])
-    keys = (windows["signature"].to_numpy() >> (64 - key_bits)).view(np.int64)
-    entries = Entries(keys, np.ones_like(keys), windows["doc_id"].to_numpy(), windows["pivot"].to_numpy())
+    parts = [_windows_of(batch, search) for batch in slices([chunk], _SLICE_BYTES)]
+    windows = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    keys = (windows.pop("signature") >> (64 - key_bits)).view(np.int64)
+    entries = Entries(keys, np.ones_like(keys), windows["doc_id"], windows.pop("pivot"))
 
     def candidates(totals: Entries) -> pa.Table:
-        is_repeat = totals.doc_id < entries.doc_id
-        shift = (totals.position - entries.position)[is_repeat]
-        return _overlapping(windows[is_repeat].assign(source_doc_id=totals.doc_id[is_repeat], shift=shift), search)
+        repeats = np.flatnonzero(totals.doc_id < entries.doc_id)
+        shift = totals.position[repeats] - entries.position[repeats]
+        matches = pd.DataFrame({name: column[repeats] for name, column in windows.items()})
+        return _overlapping(matches.assign(source_doc_id=totals.doc_id[repeats], shift=shift), search)
 
     return entries, candidates
 
 
-def _windows_of(batch: pa.RecordBatch, search: PassageSearch) -> pd.DataFrame:
+def _windows_of(batch: pa.RecordBatch, search: PassageSearch) -> dict[str, np.ndarray]:
     tokens = shingle_hashes(batch["text"], search.likeness.words)
     bands = [band_windows(tokens, search.span, band, search.hashes_per_band) for band in range(search.bands)]
     order = np.argsort(np.concatenate([windows.first for windows in bands]), kind="stable")
     signature, first, last, pivot = (np.concatenate(column)[order] for column in zip(*bands))
     band = np.repeat(np.arange(search.bands), [len(windows.first) for windows in bands])[order]
-    rows = np.searchsorted(tokens.bounds, first, "right") - 1
-    origin = tokens.bounds[rows]
+    counts = np.diff(np.searchsorted(first, tokens.bounds))
+    origin = tokens.bounds[:-1].repeat(counts)
     places = {"first": first - origin, "last": last - origin, "pivot": pivot - origin}
-    return pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "band": band, "signature": signature} | places)
+    return {"doc_id": batch["doc_id"].to_numpy().repeat(counts), "band": band, "signature": signature} | places
 
 
 def _overlapping(matches: pd.DataFrame, search: PassageSearch) -> pa.Table:
@@ -178,7 +187,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         owners, segments = batch["segments"].value_parent_indices().to_numpy(), batch["segments"].flatten()
         texts, words = Ragged.of_bytes(batch["text"]), segments.to_numpy() * _SEGMENT_WORDS
         start, stop = _byte_positions(texts, owners, np.stack([words, words + _SEGMENT_WORDS]))
-        cut = Ragged(texts.values[ranges(start, stop - start)], bounds_of(stop - start)).to_binary().cast("string")
+        data = texts.values.tobytes()
+        cut = pa.array([data[a:b] for a, b in zip(start.tolist(), stop.tolist())], pa.binary()).cast("string")
         yield pa.record_batch({"holder": batch["doc_id"].take(owners), "segment": segments, "words": cut})
 
 
@@ -277,19 +287,22 @@ def _holders(stretches: DataFrame) -> DataFrame:
 
 def _open_anchors(stretches: DataFrame, passages: DataFrame, search: PassageSearch) -> DataFrame:
     """Per stretch, the marks of which a source must have one to cover a word that `passages` leave out."""
-    spans = passages.groupBy("doc_id").agg(F.collect_set(F.array("start", "length")).alias("spans"))
+    spans = passages.groupBy("doc_id").agg(F.flatten(F.collect_set(F.array("start", "length"))).alias("spans"))
     marked = stretches.drop("shingles", "digest").join(spans.hint("merge"), "doc_id", "left")
     return marked.mapInArrow(partial(_choose_anchors, search), _ANCHORS)
 
 
 def _choose_anchors(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        places = (batch[name].to_numpy().tolist() for name in ("doc_id", "start"))
+        lists = (_numbers_of(batch[name]).rows() for name in ("origins", "counts", "run_lengths", "spans"))
         anchors = []
-        for stretch in batch.to_pylist():
-            doc_id, start = stretch["doc_id"], stretch["start"]
-            origins, counts = (np.repeat(stretch[name], stretch["run_lengths"]) for name in ("origins", "counts"))
+        for doc_id, start, origins, counts, run_lengths, spans in zip(*places, *lists):
+            if run_lengths[origins < doc_id].sum() < search.min_shared:
+                continue
+            origins, counts = origins.repeat(run_lengths), counts.repeat(run_lengths)
             is_covered = np.zeros(len(counts) + search.likeness.words - 1, bool)
-            for first, length in stretch["spans"] or ():
+            for first, length in spans.reshape(-1, 2).tolist():
                 is_covered[max(first - start, 0) : max(first + length - start, 0)] = True
             chosen = _rarest_needed(origins < doc_id, counts, is_covered, search)
             marks = set(zip(origins[chosen].tolist(), counts[chosen].tolist()))
@@ -298,6 +311,11 @@ def _choose_anchors(search: PassageSearch, batches: Iterator[pa.RecordBatch]) ->
             yield pa.RecordBatch.from_pylist(anchors)
 
 
+def _numbers_of(lists: pa.ListArray) -> Ragged:
+    """A column of lists of numbers, in which null counts as empty."""
+    return Ragged(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
+
+
 def _rarest_needed(is_old: np.ndarray, counts: np.ndarray, is_covered: np.ndarray, search: PassageSearch) -> np.ndarray:
     """Of the shingles that earlier documents have, the rarest, until the rest make no passage with an uncovered word.
 
@@ -305,7 +323,7 @@ def _rarest_needed(is_old: np.ndarray, counts: np.ndarray, is_covered: np.ndarra
     """
     span, extra_words, is_left = search.span, search.likeness.words - 1, is_old.copy()
     while True:
-        dense = np.flatnonzero(search.likeness.holds(_moving_sums(is_left, span), span, span))
+        [dense] = (_moving_sums(is_left, span) >= search.min_shared).nonzero()
         parts = (_trimmed(is_left, starts[0], starts[-1] + span) for starts in _chained(dense, span))
         parts = [slice(part.start, part.stop) for part in parts if len(part) >= span]
         if not (parts := [part for part in parts if not is_covered[part.start : part.stop + extra_words].all()]):
@@ -338,57 +356,86 @@ def _similar_parts(own: np.ndarray, source: np.ndarray, search: PassageSearch) -
     after them the rest; one that is equally dense everywhere is halved.
     """
     span, likeness = search.span, search.likeness
-    places = np.argsort(source)
+    places = source.argsort()
     ascending = source[places]
-    is_shared = ascending.take(np.searchsorted(ascending, own), mode="clip") == own
+    is_shared = _is_among(own, ascending)
     density = _moving_sums(is_shared, span)
-    runs = _chained(np.flatnonzero(likeness.holds(density, span, span)), span)
+
+    # A text that repeats itself has the same shingles in many parts.
+    @cache
+    def match_of(distinct: bytes, length: int) -> tuple[range, float] | None:
+        shingles = np.frombuffer(distinct, own.dtype)
+        first = ascending.searchsorted(shingles)
+        copies = ascending.searchsorted(shingles, "right") - first
+        # No part of the source shares more than all of it does.
+        most_shared = np.count_nonzero(copies)
+        if not likeness.holds(most_shared, len(shingles), most_shared):
+            return None
+        held = first[copies > 0] if copies.max() == 1 else ranges(first, copies)
+        source_part = _fullest(np.sort(places[held]), length)
+        theirs = _distinct(source[source_part.start : source_part.stop])
+        shared = np.count_nonzero(_is_among(shingles, theirs))
+        if not likeness.holds(shared, len(shingles), len(theirs)):
+            return None
+        return source_part, shared / (len(shingles) + len(theirs) - shared)
+
+    runs = _chained((density >= search.min_shared).nonzero()[0], span)
     is_found = np.zeros(len(own), bool)
     while runs:
         starts = runs.pop()
         part = _trimmed(is_shared, starts[0], starts[-1] + span)
         if len(part) < span or is_found[part.start : part.stop].all():
             continue
-        shingles = _distinct(own[part.start : part.stop])
-        first, end = (np.searchsorted(ascending, shingles, side) for side in ("left", "right"))
-        source_part = _fullest(np.sort(places[ranges(first, end - first)]), len(part))
-        theirs = _distinct(source[source_part.start : source_part.stop])
-        shared = len(np.intersect1d(shingles, theirs, assume_unique=True))
-        if likeness.holds(shared, len(shingles), len(theirs)):
+        if match := match_of(_distinct(own[part.start : part.stop]).tobytes(), len(part)):
             is_found[part.start : part.stop] = True
-            yield part, source_part, shared / (len(shingles) + len(theirs) - shared)
-        elif (is_denser := density[starts] > density[starts].min()).any():
-            runs += _chained(starts[~is_denser], span) + _chained(starts[is_denser], span)
+            yield part, *match
         elif len(starts) > 1:
-            runs += np.array_split(starts, 2)
+            densities, half = density[starts], (len(starts) + 1) // 2
+            if (is_denser := densities > densities.min()).any():
+                runs += _chained(starts[~is_denser], span) + _chained(starts[is_denser], span)
+            else:
+                runs += [starts[:half], starts[half:]]
+
+
+def _is_among(shingles: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(ascending.searchsorted(shingles), mode="clip") == shingles
 
 
 def _distinct(shingles: np.ndarray) -> np.ndarray:
-    ascending = np.sort(shingles)
-    return ascending[np.append(True, ascending[1:] != ascending[:-1])]
+    ascending, is_new = np.sort(shingles), np.empty(len(shingles), bool)
+    is_new[0], is_new[1:] = True, ascending[1:] != ascending[:-1]
+    return ascending[is_new]
 
 
 def _chained(starts: np.ndarray, span: int) -> list[np.ndarray]:
     """Ascending window starts, in groups whose windows leave no gap."""
-    return np.split(starts, np.flatnonzero(np.diff(starts) > span) + 1) if len(starts) else []
+    if not len(starts):
+        return []
+    if starts[-1] - starts[0] + 1 - len(starts) < span:
+        return [starts]
+    [gaps] = (starts[1:] - starts[:-1] > span).nonzero()
+    return [starts[before + 1 : last + 1] for before, last in pairwise([-1, *gaps.tolist(), len(starts) - 1])]
 
 
 def _fullest(positions: np.ndarray, length: int) -> range:
     """The stretch of at most `length` that holds most of these ascending positions, from one of them to another."""
-    ends = np.searchsorted(positions, positions + length)
+    if positions[-1] - positions[0] < length:
+        return range(positions[0], positions[-1] + 1)
+    ends = positions.searchsorted(positions + length)
     best = (ends - np.arange(len(positions))).argmax()
     return range(positions[best], positions[ends[best] - 1] + 1)
 
 
 def _moving_sums(flags: np.ndarray, length: int) -> np.ndarray:
-    running = bounds_of(flags)
+    running = np.zeros(len(flags) + 1, np.int64)
+    flags.cumsum(out=running[1:])
     return running[length:] - running[:-length]
 
 
 def _trimmed(flags: np.ndarray, start: int, stop: int) -> range:
     """From the first to the last set flag within a stretch."""
-    inside = start + np.flatnonzero(flags[start:stop])
-    return range(inside[0], inside[-1] + 1)
+    inside = flags[start:stop].tobytes()
+    return range(start + inside.index(1), start + inside.rindex(1) + 1)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

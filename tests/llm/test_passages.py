@@ -1,10 +1,14 @@
+import cProfile
+import pstats
+
 import numpy as np
 import pytest
 
 from cinetally.llm import queries
 from cinetally.llm.arrays import Ragged, bounds_of, scramble
-from cinetally.llm.compact_windows import band_windows
-from cinetally.llm.passages import find_repeated_passages, remove_passages
+from cinetally.llm.compact_windows import band_windows, compact_windows
+from cinetally.llm.passages import PassageSearch, find_repeated_passages, remove_passages
+from cinetally.llm.set_tiles import Likeness
 from tests.llm.support import ODD_TEXTS, corpus, made_up_words, recorded_documents, shingles_of, words_of
 from tests.support import assert_rows, table
 
@@ -26,6 +30,45 @@ def test_windows_give_every_passage_the_signature_that_it_has_by_itself(alphabet
     assert found == [(start, own.signature[0]) for start, own in zip(starts, alone)]
 
 
+def first_hash(tokens: np.ndarray) -> np.ndarray:
+    return tokens * (scramble(np.ones(1, np.uint64)) | 1)
+
+
+@pytest.mark.parametrize("span", [1, 8, 46, 500])
+def test_windows_are_the_long_subtrees_of_the_cartesian_tree(span):
+    values, bounds = scramble(np.arange(1, 401, dtype=np.uint64)), [0, 46, 46, 91, 400]
+
+    def subtrees(start, stop):
+        if stop - start < span:
+            return []
+        node = start + first_hash(values[start:stop]).argmin()
+        own = (values[node], max(start, node - span + 1), min(node, stop - span), node)
+        return [*subtrees(start, node), own, *subtrees(node + 1, stop)]
+
+    windows = compact_windows(Ragged(values, np.array(bounds)), span, 0)
+    assert list(zip(*windows)) == sum(map(subtrees, bounds, bounds[1:]), [])
+
+
+def test_a_deep_tree_takes_no_more_passes_than_a_shallow_one():
+    def calls(length):
+        values = scramble(np.arange(1, length + 1, dtype=np.uint64))
+        chain = Ragged(values[first_hash(values).argsort()], bounds_of([length]))
+        # The first call also loads modules.
+        compact_windows(chain, 46, 0)
+        with cProfile.Profile() as profile:
+            windows = compact_windows(chain, 46, 0)
+        assert windows.pivot.tolist() == list(range(length - 45))
+        return pstats.Stats(profile).total_calls
+
+    assert calls(2000) < 2 * calls(50)
+
+
+@pytest.mark.parametrize("percent", [1, 50, 80, 84, 100])
+def test_the_fewest_shared_shingles_are_those_that_the_likeness_asks_for(percent):
+    search = PassageSearch(likeness=Likeness(percent=percent))
+    assert search.min_shared == search.likeness.holds(np.arange(47), 46, 46).argmax()
+
+
 def test_exact_and_near_repeats_are_found_and_shorter_or_looser_ones_are_not(spark):
     near = [*PASSAGE[:60], "inserted", *PASSAGE[60:]]
     loose = [word if number % 12 else "changed" for number, word in enumerate(PASSAGE)]
