@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cinetally.llm.arrays import Ragged, bounds_of, ranges
 
@@ -49,20 +50,17 @@ class Weights(NamedTuple):
 class _Activations(NamedTuple):
     """A row per feature and a column per token; but `inputs` has a row per token, `attention` a matrix per window.
 
-    `values` ends with a row of ones, so `attended` ends with each token's total attention, by which it is divided.
+    `projected` has the keys, queries and values. They end with a row of ones, so `attended` ends with each token's
+    total attention, by which it is divided.
     """
 
     embedding_rows: np.ndarray
     inputs: np.ndarray
-    keys: np.ndarray
-    queries: np.ndarray
-    values: np.ndarray
+    projected: np.ndarray
     attention: np.ndarray
     attended: np.ndarray
     gain: np.ndarray
     hidden: np.ndarray
-    boosts: np.ndarray
-    normaliser: np.ndarray
 
 
 class AttentionModel:
@@ -83,7 +81,8 @@ class AttentionModel:
         frequent = by_frequency[: architecture.embeddings - architecture.classes]
         self._embedding_of = self.class_of.copy()
         self._embedding_of[frequent] = architecture.classes + np.arange(len(frequent))
-        self._causal = np.tri(architecture.context, dtype=np.float32).T
+        self._causal = np.tri(architecture.context, dtype=np.float32).T.copy()
+        self._scored = np.tri(architecture.context + 1, architecture.context, -1, dtype=np.float32)
         width = architecture.width
         self._embedding_cells = np.arange(architecture.embeddings * width // 2).reshape(-1, width // 2)
         rows = (architecture.embeddings, architecture.context, width, width)
@@ -103,113 +102,132 @@ class AttentionModel:
 
     def trained(self, parameters: np.ndarray, texts: Ragged, seed: int) -> np.ndarray:
         """The parameters after one pass of RMSProp over all tokens, in random order and with a falling rate."""
-        stream, starts, stops, _ = self._windows(texts, overlap=0)
+        windows, starts, stops, _ = self._windows(texts, overlap=0)
         order = np.random.default_rng(seed).permutation(len(starts))
         batches = self._batches(order)
-        parameters, squares = parameters.copy(), np.zeros_like(parameters)
-        output, limit = self.weights(parameters).output, _MAX_LOGIT / self.architecture.width
+        parameters, squares, gradient = parameters.copy(), np.zeros_like(parameters), np.empty_like(parameters)
+        weights, change, limit = self.weights(parameters), self.weights(gradient), _MAX_LOGIT / self.architecture.width
         for step, batch in enumerate(batches):
-            gradient = self.gradient(parameters, *self._cut(stream, starts[batch], stops[batch]))
+            self._backward(weights, change, *self._cut(windows, starts[batch], stops[batch]))
             squares += max(0.02, 1 / (step + 1)) * (gradient * gradient + 1e-14 - squares)
             parameters -= _LEARNING_RATE * (1 - step / len(batches)) * gradient / np.sqrt(squares)
-            np.clip(output, -limit, limit, out=output)
+            weights.output.clip(-limit, limit, out=weights.output)
         return parameters
 
     def log10_probabilities(self, parameters: np.ndarray, texts: Ragged) -> np.ndarray:
         """Of each text: all its subwords and its end, each scored in exactly one of the overlapping windows."""
         weights, overlap = self.weights(parameters), self.architecture.overlap
-        stream, starts, stops, is_first = self._windows(texts, overlap)
-        by_window = np.empty(len(starts))
+        windows, starts, stops, is_first = self._windows(texts, overlap)
+        by_window, projection = np.empty(len(starts)), _projection(weights, _unit(parameters))
         for skipped, chosen in ((0, is_first), (overlap, ~is_first)):
             for batch in self._batches(np.flatnonzero(chosen)):
-                windows, is_scored = self._cut(stream, starts[batch], stops[batch])
-                state, targets = self._forward(weights, windows[:, :-1], skipped), windows[:, skipped + 1 :].ravel()
-                boosts = state.boosts.take(self._cells(self.class_of.take(targets)))
-                logs = np.log(boosts / state.normaliser) + self._log_frequencies.take(targets)
-                by_window[batch] = np.vecdot(logs.reshape(len(windows), -1), is_scored[:, skipped:])[:-1]
+                ids, is_scored = self._cut(windows, starts[batch], stops[batch])
+                logs = self._log_probabilities(weights, projection, ids, skipped)
+                by_window[batch] = np.vecdot(logs.reshape(len(ids), -1), is_scored[:, skipped:])[:-1]
         return np.add.reduceat(by_window, np.flatnonzero(is_first)) / np.log(10)
 
     def gradient(self, parameters: np.ndarray, windows: np.ndarray, is_scored: np.ndarray) -> np.ndarray:
         """Of the bits that the scored ids cost. Each window has one id more than the context."""
-        weights, gradient = self.weights(parameters), np.zeros_like(parameters)
-        change, state = self.weights(gradient), self._forward(weights, windows[:, :-1])
-        classes, shares = self.class_of.take(windows[:, 1:].ravel()), self._class_shares
-        width, count = self.architecture.width, len(windows)
+        gradient = np.empty_like(parameters)
+        self._backward(self.weights(parameters), self.weights(gradient), windows, is_scored)
+        return gradient
 
-        # The softmax error is slopes * (shares / normaliser - target / boosts), with factors on the narrow side.
-        targets = self._cells(classes)
-        chances = state.boosts.take(targets) * shares.take(classes) / state.normaliser
-        errors, scale = _to_slopes(state.boosts), is_scored.ravel() / (state.normaliser * _LN_2)
-        errors.ravel()[targets] *= 1 - 1 / chances
-        change.output[:] = (errors @ (state.hidden * scale).T).T * shares
-        d_hidden = (weights.output * shares) @ errors
-        d_hidden -= state.hidden * (_dots(d_hidden, state.hidden) / width)
-        d_hidden *= state.gain * scale
+    def _log_probabilities(self, weights: Weights, projection: np.ndarray, ids: np.ndarray, skipped: int) -> np.ndarray:
+        """Of the ids that windows predict. Only the hidden state is kept, so the boosts reuse memory in the cache."""
+        boosts = _boosts(weights, self._forward(weights, projection, ids[:, :-1], skipped).hidden)
+        targets, normaliser = ids[:, skipped + 1 :].astype(np.intp).ravel(), self._class_shares @ boosts
+        own = boosts.take(self._cells(self.class_of.take(targets)))
+        return np.log(own / normaliser) + self._log_frequencies.take(targets)
+
+    def _backward(self, weights: Weights, change: Weights, windows: np.ndarray, is_scored: np.ndarray) -> None:
+        """Write the gradient to `change`. Errors overwrite spent activations, which are still in the cache."""
+        width, count, unit = self.architecture.width, len(windows), _unit(weights.query)
+        state = self._forward(weights, _projection(weights, unit), windows[:, :-1])
+        d_hidden = self._output_errors(weights, change, state, self.class_of.take(windows[:, 1:].ravel()), is_scored)
 
         d_attended = _features(width + 1, d_hidden)
         np.multiply(d_hidden, 1 / state.attended[-1], out=d_attended[:-1])
         d_attended[-1] = -_dots(d_attended[:-1], state.attended[:-1])
-        d_projected = _features(3 * width, d_hidden)
-        d_keys, d_queries, d_values = d_projected.reshape(3, width, -1)
-        np.matmul(_by_window(d_attended[:-1], count), state.attention.mT, out=_by_window(d_values, count))
-        d_scores = _by_window(state.values, count).mT @ _by_window(d_attended, count)
+        keys, queries, values = _parts(state.projected, count)
+        d_projected = state.projected[:-1]
+        _, d_queries, d_values = _parts(d_projected, count)
+        d_scores = values.mT @ _by_window(d_attended, count)
+        np.matmul(_by_window(d_attended[:-1], count), state.attention.mT, out=d_values)
         d_scores *= _to_slopes(state.attention)
-        np.matmul(_by_window(state.keys, count), d_scores, out=_by_window(d_queries, count))
-        np.matmul(_by_window(state.queries, count), d_scores.mT, out=_by_window(d_keys, count))
-        d_keys += d_hidden
+        d_keys = d_attended[:-1]
+        np.matmul(queries, d_scores.mT, out=_by_window(d_keys, count))
+        np.matmul(keys, d_scores, out=d_queries)
+        d_keys *= 1 / unit
+        np.add(d_keys, d_hidden, out=d_projected[:width])
 
         d_query, d_value = (d_projected[width:] @ state.inputs).reshape(2, width, width).mT
         change.query[:], change.value[:] = d_query / _LN_2, d_value
-        d_inputs = d_projected.T @ _projection(weights)
-        change.position[:] = d_inputs.reshape(count, -1, width).sum(axis=0)
+        d_inputs = np.matmul(d_projected.T, _projection(weights), out=state.inputs)
+        d_inputs.reshape(count, -1, width).sum(axis=0, out=change.position)
         # Seen as complex numbers, the values are scattered two at a time.
-        cells, pair = self._embedding_cells.take(state.embedding_rows, axis=0), np.result_type(gradient, 1j)
+        cells, pair = self._embedding_cells.take(state.embedding_rows, axis=0), np.result_type(d_inputs, 1j)
+        change.embedding[:] = 0
         np.add.at(change.embedding.ravel().view(pair), cells.ravel(), d_inputs.ravel().view(pair))
-        return gradient
 
-    def _forward(self, weights: Weights, ids: np.ndarray, skipped: int = 0) -> _Activations:
-        """Predictions after each id of each window, but for the first `skipped`, which only serve as context."""
+    def _forward(self, weights: Weights, projection: np.ndarray, ids: np.ndarray, skipped: int = 0) -> _Activations:
+        """The state after each id of each window, but for the first `skipped`, which only serve as context."""
         width, count, rows = self.architecture.width, len(ids), self._embedding_of.take(ids)
         inputs = weights.embedding.take(rows, axis=0)
         inputs += weights.position
         inputs = inputs.reshape(-1, width)
         projected = _features(3 * width + 1, inputs.T)
-        np.matmul(_projection(weights), inputs.T, out=projected[:-1])
+        np.matmul(projection, inputs.T, out=projected[:-1])
         projected[-1] = 1
-        keys, queries, values = projected[:width], projected[width : 2 * width], projected[2 * width :]
-        hidden = keys.reshape(width, count, -1)[..., skipped:].copy().reshape(width, -1)
+        keys, queries, values = _parts(projected, count)
 
-        scores = _by_window(keys, count).mT @ _by_window(queries, count)[..., skipped:]
-        attention = _to_powers(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores))
+        scores, limit = keys.mT @ queries[..., skipped:], _MAX_SCORE * _unit(inputs)
+        attention = _to_powers(scores.clip(-limit, limit, out=scores))
         attention *= self._causal[:, skipped:].copy()
+        hidden = keys.swapaxes(0, 1)[..., skipped:].copy().reshape(width, -1)
         attended = _features(width + 1, hidden)
-        np.matmul(_by_window(values, count), attention, out=_by_window(attended, count))
+        np.matmul(values, attention, out=_by_window(attended, count))
         attended[:-1] *= 1 / attended[-1]
         hidden += attended[:-1]
         gain = 1 / np.sqrt(_dots(hidden, hidden) / width + 1e-6)
         hidden *= gain
-        boosts = _to_powers(weights.output.T @ hidden)
-        normaliser = self._class_shares @ boosts
-        return _Activations(rows, inputs, keys, queries, values, attention, attended, gain, hidden, boosts, normaliser)
+        return _Activations(rows, inputs, projected, attention, attended, gain, hidden)
+
+    def _output_errors(
+        self, weights: Weights, change: Weights, state: _Activations, classes: np.ndarray, is_scored: np.ndarray
+    ) -> np.ndarray:
+        """Write the output's gradient, and return that of the hidden state before its normalisation."""
+        hidden, shares, targets = state.hidden, self._class_shares, self._cells(classes)
+        boosts = _boosts(weights, hidden)
+        normaliser = shares @ boosts
+        # The softmax error is slopes * (shares / normaliser - target / boosts), with factors on the narrow side.
+        chances = boosts.take(targets) * shares.take(classes) / normaliser
+        errors, scale = _to_slopes(boosts), is_scored.ravel() / (normaliser * _LN_2)
+        errors.ravel()[targets] *= 1 - 1 / chances
+        scaled = hidden * scale
+        change.output[:] = (errors @ scaled.T).T * shares
+        d_hidden = np.matmul(weights.output * shares, errors, out=scaled)
+        d_hidden -= np.multiply(hidden, _dots(d_hidden, hidden) / len(hidden), out=hidden)
+        d_hidden *= state.gain * scale
+        return d_hidden
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
         """The flat index of each token's given class among the boosts."""
         return classes * len(classes) + np.arange(len(classes))
 
     def _windows(self, texts: Ragged, overlap: int) -> tuple[np.ndarray, ...]:
-        """All ids in one stream, and per window: its start there, the ids its text has left, whether it opens it."""
+        """A view of every run of ids, and per window: its run, the ids its text has left, whether it opens it."""
         context, targets = self.architecture.context, texts.lengths + 1
-        boundaries = np.append(texts.bounds, np.full(context, texts.bounds[-1]))
-        stream = np.insert(texts.values.astype(np.int32), boundaries, self.boundary)
+        end = np.array([self.boundary], np.min_scalar_type(self.boundary))
+        parts = [part for text in texts.rows() for part in (end, text)]
+        stream = np.concatenate([*parts, end.repeat(context + 1)])
         counts = np.maximum(1, -(-(targets - overlap) // (context - overlap)))
         offsets = ranges(0, counts) * (context - overlap)
         starts = np.repeat(bounds_of(targets)[:-1], counts) + offsets
-        return stream, starts, np.repeat(targets, counts) - offsets, offsets == 0
+        return sliding_window_view(stream, context + 1), starts, np.repeat(targets, counts) - offsets, offsets == 0
 
-    def _cut(self, stream: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _cut(self, windows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows' ids, and which are scored. A last, unscored window breaks the strides that thrash the cache."""
-        slots, starts, stops = np.arange(self.architecture.context + 1), np.append(starts, 0), np.append(stops, 0)
-        return stream.take(starts[:, None] + slots), (slots[:-1] < stops[:, None]).astype(np.float32)
+        return windows[np.append(starts, 0)], self._scored.take(np.append(stops, 0), axis=0, mode="clip")
 
     def _batches(self, windows: np.ndarray) -> list[np.ndarray]:
         size = max(1, _BATCH_TOKENS // self.architecture.context)
@@ -236,17 +254,26 @@ def _shape(token: bytes) -> int:
     return 2 * kinds.index(True) + (body != token)
 
 
-def _projection(weights: Weights) -> np.ndarray:
-    """The matrix that turns an input into its key, its query in bits, and its value."""
+def _projection(weights: Weights, unit: int = 1) -> np.ndarray:
+    """The matrix that turns an input into its key, its query in bits times `unit`, and its value."""
     keys = np.eye(len(weights.query), dtype=weights.query.dtype)
-    return np.concatenate([keys, weights.query.T / _LN_2, weights.value.T])
+    return np.concatenate([keys, weights.query.T / _LN_2 * unit, weights.value.T])
+
+
+def _boosts(weights: Weights, hidden: np.ndarray) -> np.ndarray:
+    """A row per class and a column per token."""
+    return _to_powers((weights.output * _unit(hidden)).T @ hidden)
+
+
+def _unit(numbers: np.ndarray) -> int:
+    """The scale of `_to_powers`. As a power of two, it can go into the weights without changing a product's digits."""
+    return 1 << np.finfo(numbers.dtype).nmant
 
 
 def _to_powers(exponents: np.ndarray) -> np.ndarray:
-    """In place: the whole part of each number becomes the exponent of a float, and the rest its mantissa."""
+    """In place: the whole `_unit`s of each number become the exponent of a float, and the rest its mantissa."""
     layout, flat = np.finfo(exponents.dtype), exponents.ravel()
     bits = flat.view(f"i{flat.itemsize}")
-    flat *= 1 << layout.nmant
     np.copyto(bits, flat, casting="unsafe")
     bits += (layout.maxexp - 1) << layout.nmant
     return flat.reshape(exponents.shape)
@@ -269,5 +296,11 @@ def _by_window(features: np.ndarray, windows: int) -> np.ndarray:
     return features.reshape(len(features), windows, -1).swapaxes(0, 1)
 
 
+def _parts(projected: np.ndarray, windows: int) -> tuple[np.ndarray, ...]:
+    """Views of the keys, queries and values, by window."""
+    width, features = len(projected) // 3, _by_window(projected, windows)
+    return features[:, :width], features[:, width : 2 * width], features[:, 2 * width :]
+
+
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ft,ft->t", left, right)

@@ -107,12 +107,14 @@ def _read_words(chunk: pa.RecordBatch) -> tuple[Entries, Callable]:
     """One entry per distinct word. Each is the first of its kind in one training text, which counts the vocabulary."""
     chunk = chunk.sort_by("held_out")
     parts = [word_hashes(batch["text"]) for batch in slices([chunk], _HASHED_BYTES)]
-    codes, keys = pd.factorize(np.concatenate([part.values for part in parts]).view(np.int64))
+    hashes = np.concatenate([part.values for part in parts]).view(np.int64)
+    # Most words are repeats, so the hash table starts small and grows if it must.
+    codes, keys = pd.factorize(hashes, size_hint=len(hashes) // 4)
     bounds = bounds_of(np.concatenate([part.lengths for part in parts]))
     held_out = chunk["held_out"].to_numpy(zero_copy_only=False)
     counts = np.bincount(codes[: bounds[np.count_nonzero(~held_out)]], minlength=len(keys))
     # Codes are given out in order of appearance, so each text brings in one range of them.
-    codes_so_far = np.maximum.accumulate([0, *(own.max(initial=-1) + 1 for own in Ragged(codes, bounds).rows())])
+    codes_so_far = np.maximum.accumulate(np.append(-1, codes))[bounds] + 1
     holders = np.where(held_out, np.iinfo(np.int64).max, chunk["doc_id"].to_numpy()).repeat(np.diff(codes_so_far))
 
     def sums(totals: Entries) -> pa.Table:

@@ -1,6 +1,8 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pytest
@@ -33,6 +35,23 @@ def count_scores(texts: dict[int, str | None], held_out: set[int]) -> list[tuple
     ]
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.fixture
+def full_size_model() -> tuple[AttentionModel, np.ndarray, Ragged]:
+    """With texts that fill several batches."""
+    model, draws = AttentionModel(TOKENS, np.arange(8, 0, -1), Architecture()), np.random.default_rng(0)
+    texts = ragged([draws.integers(0, 7, length).tolist() for length in (0, 1, 31, 32, 33, 56, 12_000)])
+    return model, draws.normal(0, 1, len(model.initial_parameters(0))).astype(np.float32), texts
+
+
 @pytest.fixture
 def random_model() -> tuple[AttentionModel, np.ndarray]:
     model = AttentionModel(TOKENS, np.arange(8, 0, -1), SMALL)
@@ -80,6 +99,22 @@ def test_a_score_depends_on_no_other_text(random_model):
     assert alone[0] == pytest.approx(among[1], rel=1e-12)
 
 
+def test_single_precision_scores_equal_those_in_double_precision(full_size_model):
+    model, parameters, texts = full_size_model
+    precise = model.log10_probabilities(parameters.astype(np.float64), texts)
+    assert model.log10_probabilities(parameters, texts) == pytest.approx(precise, rel=1e-5)
+
+
+def test_the_arrays_of_training_stay_small_enough_for_the_cache(full_size_model):
+    model, parameters, texts = full_size_model
+    assert peak_bytes(lambda: model.trained(parameters, texts, 0)) < 4 << 20
+
+
+def test_scoring_holds_the_activations_of_one_batch_at_a_time(full_size_model):
+    model, parameters, texts = full_size_model
+    assert peak_bytes(lambda: model.log10_probabilities(parameters, texts)) < 3 << 20
+
+
 def test_attention_learns_what_the_last_token_alone_cannot_tell():
     choices = random.Random(0)
     texts = [[first, 4, first] for first in choices.choices([0, 1, 2, 3], k=60_000)]
