edited_text_fingerprints: sort fewer and narrower term rows

Symptom: Fingerprinting 0.51 GB of documents spilled 1,872 MB to disk, in 48 of the last stage's 51 tasks.
Evidence: Collecting each text's terms falls back to a sort, which took 157 million rows: one per term, in the lexicon or not, each with the text's length and 64-character digest in both its key and its value.
Fix: fingerprint_texts drops terms outside the lexicon before regrouping, and can carry descriptive columns on one row per text instead of in the grouping key. Fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1142 -> 976 s, shuffle 0.77 -> 0.77 GB, spill 2.59 -> 1.36 GB, read 1.22 -> 1.22 GB, longest task 68 -> 56 s, peak JVM execution memory of a task 178 -> 145 MB; at 6 GB of input CPU 7669 -> 6656 s, shuffle 7.46 -> 7.46 GB, spill 23.53 -> 14.87 GB, read 12.17 -> 12.17 GB, longest task 198 -> 156 s, peak JVM execution memory of a task 523 -> 490 MB; with hot keys, at 0.6 GB of input CPU 605 -> 470 s, shuffle 0.24 -> 0.24 GB, spill 0.81 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 74 -> 74 MB.

@@ -40,6 +40,7 @@ def fingerprint_texts(
     keys: Sequence[str] = ("doc_id",),
     thinnings: Sequence[int] = THINNINGS,
     seed: int = 0,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The `keys` of each text with its `fingerprint`: hexadecimal signatures between colons.
 
@@ -47,19 +48,31 @@ def fingerprint_texts(
     left empty, but for the first, which then hashes the text itself; so a text without any lexicon term, such as
     a null or empty one, resembles only its copies. Equal texts have equal fingerprints. Rows that are equal in keys
     and text give one row, null keys included. Input that is partitioned by some of the keys is not shuffled.
+
+    A task sorts the keys once for each lexicon term of a text, so they should be narrow. Columns that follow from
+    the keys and the text can be `carried` into the result instead, and are then held only once per text.
     """
-    rows = docs.select(*keys, "text", F.xxhash64(whole_text()).alias("_text_hash"))
+    rows = docs.select(*keys, *carried, "text", F.xxhash64(whole_text()).alias("_text_hash"))
+    is_first = F.zeroifnull("_place") == 0
+    term_rows = rows.select(*keys, *carried, "_text_hash", _terms()).withColumns(
+        {"_is_first": is_first} | {name: F.when(is_first, F.col(name)) for name in carried}
+    )
     known = lexicon.select("term", F.col("term").alias("_known"))
     selected = (
-        join_lookup(rows.select(*keys, "_text_hash", _terms()), known, ["term"], "left")
+        join_lookup(term_rows, known, ["term"], "left")
+        # The first row stands for its text, which may have no lexicon term at all.
+        .where(F.col("_is_first") | F.col("_known").isNotNull())
         .groupBy(*keys, "_text_hash")
-        .agg(F.sort_array(F.collect_list("_known")).alias("_terms"))
+        .agg(
+            F.sort_array(F.collect_list("_known")).alias("_terms"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in carried),
+        )
     )
     terms, choices = F.col("_terms"), random.Random(seed)
     subsets = F.array(*(_random_part(terms, thinning, choices) for thinning in thinnings))
     first = F.hex(F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.col("_text_hash")))
     others = F.transform(subsets, lambda subset: F.when(F.size(subset) > 0, F.hex(F.xxhash64(subset))).otherwise(""))
-    return selected.select(*keys, F.concat_ws(_SEPARATOR, first, others).alias("fingerprint"))
+    return selected.select(*keys, *carried, F.concat_ws(_SEPARATOR, first, others).alias("fingerprint"))
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -70,9 +83,10 @@ def likeness(fingerprint: Column | str, other: Column | str) -> Column:
 
 
 def _terms() -> Column:
-    """One row per distinct `term` of a text, or one null if it has none."""
+    """One row per distinct `term` of a text with its `_place` among them, or one row of nulls if it has none."""
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.explode_outer(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))).alias("term")
+    terms = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.posexplode_outer(terms).alias("_place", "term")
 
 
 def _random_part(terms: Column, thinning: int, choices: random.Random) -> Column:

@@ -1,5 +1,7 @@
 import math
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinetally.llm.fingerprints import fingerprint_texts, learn_lexicon, likeness
@@ -45,5 +47,26 @@ def test_odd_rows_get_the_same_fingerprints_without_a_broadcast_and_without_pyth
         assert_rows(fingerprint_texts(docs, lexicon), prints.items())
 
 
+def test_only_lexicon_terms_and_the_first_row_of_each_text_are_regrouped(spark, monkeypatch):
+    unknown = " ".join(f"word{n}" for n in range(50))
+    docs = corpus(spark, [(1, f"{unknown} red green", "en", "web"), (2, unknown, "en", "books"), (3, None, "en", "")])
+    grouped, group_by = [], type(docs).groupBy
+    monkeypatch.setattr(type(docs), "groupBy", lambda rows, *keys: grouped.append(rows) or group_by(rows, *keys))
+    result = fingerprint_texts(docs, terms(spark, "red", "green"), carried=["source"])
+    assert_rows(grouped[-1].select("doc_id", "source"), [(1, "web"), (1, None), (1, None), (2, "books"), (3, "")])
+    assert not re.search(r"keys=\[[^]]*source", plan_of(result))
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_carried_columns_give_the_same_rows_as_keys_on_odd_and_repeated_rows(spark, options):
+    rows = [(n, text, None, f"site{n}") for n, text in enumerate(ODD_TEXTS)]
+    docs = corpus(spark, [*rows, rows[4], (3, "other two", "en", None), (None, "two", "de", "web"), (None, None)])
+    lexicon, columns = terms(spark, "two", "so"), ["doc_id", "lang", "source"]
+    with configured(spark, options):
+        result = fingerprint_texts(docs, lexicon, carried=columns[1:])
+        assert_rows(result, rows_of(fingerprint_texts(docs, lexicon, columns)))
+        assert_rows(result.select(*columns), rows_of(docs.distinct().select(*columns)))
+
+
 def test_no_documents(spark):
     assert fingerprint_texts(corpus(spark, []), learn_lexicon(corpus(spark, []))).isEmpty()
