@@ -27,6 +27,14 @@ logger = logging.getLogger(__name__)
 SCHEMAS = {"history": EVENT_SCHEMA, "files": LINE_SCHEMA, "archive": MESSAGE_SCHEMA}
 
 
+@dataclass(frozen=True)
+class _Listed:
+    """The distinct accounts to purge, with their number so that no join has to count them again."""
+
+    accounts: DataFrame
+    count: int
+
+
 @dataclass(frozen=True)
 class Records:
     """An installation's long-term copies of its decoded `history`, its landed `files` and its topic `archive`."""
@@ -41,17 +49,15 @@ class Records:
         """Remove the rows of every listed `user_id`, and recompute the batch tables from the remaining files.
 
         Each store is rewritten beside itself and then switched, so an interrupted purge loses nothing and can be
-        run again; a store without listed rows is not touched. Old versions that this process wrote are deleted.
+        run again; a store without listed rows keeps its version. Old versions that this process wrote are deleted.
         Any others still hold purged rows: they are logged and returned, for their owner to delete.
         """
         with temporary_scratch(self.spark):
-            listed = materialize(accounts.select("user_id").distinct(), "listed-accounts")
+            ids = materialize(accounts.select("user_id").distinct(), "listed-accounts")
+            listed = _Listed(ids, ids.count())
             for name in SCHEMAS:
                 store = self.store(name)
-                unlisted = _unlisted(_with_events(name, store.read()), listed)
-                kept = materialize(unlisted.select(*store.schema.names), "kept-records")
-                if kept.count() < store.read().count():
-                    store.replace(kept)
+                store.retain(lambda rows, name=name: _unlisted(_with_events(name, rows), listed))
                 for old in store.superseded(grace=timedelta(0)):
                     old.discard_if_own()
             fill_batch_tables(decode_lines(self.store("files").read()), ServingStore(self.spark, self.settings))
@@ -73,14 +79,14 @@ def _with_events(name: str, rows: DataFrame) -> DataFrame:
     return decode_messages(rows) if name == "archive" else rows
 
 
-def _unlisted(rows: DataFrame, listed: DataFrame) -> DataFrame:
+def _unlisted(rows: DataFrame, listed: _Listed) -> DataFrame:
     """The rows whose user is not listed, nor the id that their message key spells exactly."""
-    rows = join_lookup(rows, listed, ["user_id"], "left_anti")
+    rows = join_lookup(rows, listed.accounts, ["user_id"], "left_anti", listed.count)
     if "msg_key" not in rows.columns:
         return rows
     key = F.col("msg_key").cast("string")
     key_id = F.when(key.try_cast("int").cast("string") == key, key.try_cast("int"))
-    return join_lookup(rows.withColumn("user_id", key_id), listed, ["user_id"], "left_anti")
+    return join_lookup(rows.withColumn("user_id", key_id), listed.accounts, ["user_id"], "left_anti", listed.count)
 
 
 @dataset_job

@@ -5,9 +5,11 @@ fails, or is still running, therefore leaves the old rows in place.
 """
 
 import re
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinetally.sources.files import READER_GRACE, Folder, read_parquet
@@ -38,6 +40,23 @@ class VersionedTable:
             old.discard_if_own()
         return read_parquet(self.spark, self.schema, version.uri)
 
+    def retain(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Remove the rows that the filter `keep` leaves out. If there are none, the current version stays.
+
+        The rows are counted while the next version is written, so the table is read only once.
+        """
+        rows, offered, written = self.read(), Observation(), Observation()
+        count = F.count("*").alias("rows")
+        number = max((number for number, _ in self._newest_first()), default=0) + 1
+        version = self.folder.child(f"version_{number}")
+        version.draft(keep(rows.observe(offered, count)).select(*self.schema.names).observe(written, count))
+        # Spark may drop an empty input from the plan, and its count with it.
+        is_unchanged = written.get == offered.get if written.get["rows"] else rows.isEmpty()
+        if is_unchanged:
+            version.discard_if_own()
+        else:
+            version.commit()
+
     def superseded(self, grace: timedelta = READER_GRACE) -> list[Folder]:
         """The versions that were replaced at least `grace` ago."""
         versions = [version for _, version in self._newest_first()]

@@ -59,8 +59,17 @@ class Folder:
             _made_in_this_run.add(self.uri)
         overwrite_parquet(rows, self.uri, *partition_by)
 
+    def draft(self, rows: DataFrame) -> None:
+        """Make a new folder of `rows`, which readers pass over until `commit` is called."""
+        if not self.exists():
+            _made_in_this_run.add(self.uri)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self.uri)
+
+    def commit(self) -> None:
+        self.file_system.create(self.path.suffix("/_SUCCESS")).close()
+
     def discard_if_own(self) -> None:
-        """Remove the folder if `store` made it in this process. Any other folder is its owner's to remove."""
+        """Remove the folder if `store` or `draft` made it in this process. Any other is its owner's to remove."""
         if self.uri in _made_in_this_run:
             self.file_system.delete(self.path, True)
             _made_in_this_run.discard(self.uri)

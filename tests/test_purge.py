@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cinetally.plans import purge
 from cinetally.plans.purge import SCHEMAS, Records
 from cinetally.serving.store import ServingStore
+from cinetally.session import configured
 from cinetally.sources import files
-from tests.support import assert_rows, event, file_lines, frame, message, table
+from tests.support import AS_IF_LARGE, assert_rows, event, file_lines, frame, message, table
 
 KEYED = [(b"7", event(1)), (None, event(7)), (b"07", event(1)), (b"\xff", b"\xfe")]
 STORED = {
@@ -45,3 +47,48 @@ def test_versions_from_an_earlier_run_are_reported_instead_of_deleted(spark, rec
     remaining = records.purge(table(spark, [[7]], "user_id int"))
     assert len(remaining) == 3 and all(Path(folder).name == "version_1" for folder in remaining)
     assert all(records.store(name).read().count() == len(rows) - 2 for name, rows in STORED.items())
+
+
+def test_each_store_is_written_once_and_only_the_list_is_read_for_a_count(spark, records, monkeypatch):
+    accounts, written, counted = table(spark, [[7]], "user_id int"), [], []
+    write, count = DataFrameWriter.parquet, type(accounts).count
+
+    def watched(writer, *arguments, **options):
+        written.append(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(type(accounts), "count", lambda rows: counted.append(rows.columns) or count(rows))
+    records.purge(accounts)
+    assert [written.count(schema.names) for schema in SCHEMAS.values()] == [1, 1, 1] and counted == [["user_id"]]
+
+
+def test_a_purge_that_stops_before_the_switch_shows_the_old_rows_until_it_is_repeated(spark, records, monkeypatch):
+    accounts, history = table(spark, [[7]], "user_id int"), records.store("history")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files.Folder, "commit", lambda folder: 1 / 0)
+        records.purge(accounts)
+    assert_rows(history.read(), [row.values() for row in STORED["history"]])
+    assert records.purge(accounts) == [] and history.folder.names() == ["version_3"]
+    assert_rows(history.read(), [row.values() for row in STORED["history"][2:]])
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("ids", [[], [None, 99, 99]], ids=["empty", "unknown"])
+def test_a_list_that_matches_nothing_changes_no_store(spark, records, options, ids):
+    with configured(spark, options):
+        assert records.purge(table(spark, zip(ids), "user_id int")) == []
+    for name, rows in STORED.items():
+        assert_rows(records.store(name).read(), [row.values() for row in rows])
+        assert records.store(name).folder.names() == ["version_1"]
+
+
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_stores_may_be_missing_or_empty_or_lose_every_row(spark, settings, options):
+    records = Records(spark, settings)
+    records.store("files").replace(frame(spark, [], SCHEMAS["files"]))
+    records.store("archive").replace(frame(spark, STORED["archive"][:3], SCHEMAS["archive"]))
+    with configured(spark, options):
+        assert records.purge(table(spark, [[7], [1]], "user_id int")) == []
+    assert [records.store(name).folder.names() for name in SCHEMAS] == [[], ["version_1"], ["version_2"]]
+    assert all(records.store(name).read().isEmpty() for name in SCHEMAS)
