@@ -8,12 +8,13 @@ from pyspark.errors import AnalysisException
 
 from cinetally.plans.handover import LayeredViews
 from cinetally.plans.installation import catch_up, run_setup
-from cinetally.plans.serving import query_tables
+from cinetally.plans.serving import query_tables, table_overview
 from cinetally.schema import LINE_SCHEMA
-from cinetally.serving.tables import MOVIE_VIEWS, POPULAR_MOVIES
+from cinetally.serving.store import ServingStore
+from cinetally.serving.tables import EVENT_DISTRIBUTION, MOVIE_VIEWS, POPULAR_MOVIES, TABLES, USER_STATS
 from cinetally.serving.versions import VersionedTable
 from cinetally.streaming.runner import wait_for
-from tests.support import NOON, assert_rows, at, deliver, event, file_lines, frame, message, rows_of, table
+from tests.support import NOON, assert_rows, at, deliver, event, file_lines, frame, message, plan_of, rows_of, table
 
 
 def test_a_failed_replacement_keeps_the_old_rows_and_a_good_one_spares_open_readers(spark, settings):
@@ -74,6 +75,35 @@ def test_a_reader_with_only_the_location_answers_the_dashboards_questions(spark,
     assert not spark.catalog.tableExists("batch_user_stats")
 
 
+def test_the_overview_reads_each_table_once_and_joins_nothing(spark, settings):
+    deliver(settings.topic.folder, [message(0, event(rating=4))])
+    catch_up(spark, settings, frame(spark, file_lines("a.json", [event(rating=4)]), LINE_SCHEMA))
+    plan = plan_of(table_overview(spark, settings.storage_root))
+    assert plan.count("FileScan") == len(TABLES) and "Join" not in plan
+
+
+def test_the_overview_copes_with_null_keys_replaced_windows_and_empty_tables(spark, settings):
+    store, first, second = ServingStore(spark, settings), (NOON, at(minutes=1)), (at(minutes=1), at(minutes=2))
+    store.replace(POPULAR_MOVIES, table(spark, [(1, 5), (2, 6), (None, 7)], POPULAR_MOVIES.schema.toDDL()))
+    store.replace(USER_STATS, table(spark, [(1, None, 0, None)] * 2, USER_STATS.schema.toDDL()))
+    batches = [(*first, 1, 1), (*first, 3, 4)], [(*first, 1, 2), (*second, 1, 8), (*second, None, 16)]
+    for batch_id, rows in enumerate(batches):
+        store.update(MOVIE_VIEWS, table(spark, rows, MOVIE_VIEWS.schema.toDDL()), batch_id)
+    kinds = [(*first, kind, 1) for kind in ("view", "View", "view ", "", None)]
+    store.update(EVENT_DISTRIBUTION, table(spark, kinds, EVENT_DISTRIBUTION.schema.toDDL()), 0)
+    expected = [
+        ("batch_popular_movies", 3, 2, 18, 1, None),
+        ("stream_movie_views", 4, 2, 30, 1, second[0]),
+        ("batch_user_stats", 2, 1, 0, 0, None),
+        ("stream_user_activity", 0, 0, 0, 0, None),
+        ("batch_ratings_stats", 0, 0, 0, 0, None),
+        ("stream_ratings", 0, 0, 0, 0, None),
+        ("batch_hourly_stats", 0, 0, 0, None, None),
+        ("stream_event_distribution", 5, 4, 5, None, NOON),
+    ]
+    assert_rows(table_overview(spark, settings.storage_root), expected)
+
+
 @pytest.mark.parametrize("statement", ["SELEC 1", "SELECT * FROM batch_unknown"])
 def test_invalid_sql_is_an_error(spark, settings, statement):
     with pytest.raises(AnalysisException):
