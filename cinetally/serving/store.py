@@ -60,10 +60,10 @@ class ServingStore:
             self.settings.database.replace(table, stored)
 
     def add(self, table: ServingTable, rows: DataFrame, batch_id: int, within: Column) -> None:
-        """Add one batch's share to the windows of a streaming table. Only stored rows `within` reach are read."""
+        """Add a batch's share, a row per window and key, to a streaming table. Only rows `within` reach are read."""
         log = self.log(table)
         if log.has_batches(before=batch_id):
-            stored = log.read_touched(rows.select(*table.row_key), batch_id, within)
+            stored = log.read_touched(rows.select(*table.row_key), batch_id, within, distinct_rows=rows.count())
             rows = rows.unionByName(stored).groupBy(*table.window_columns, table.key).agg(*table.merged_measures())
         self.update(table, rows, batch_id)
 

@@ -92,20 +92,25 @@ class UpdateLog:
         parts = self._parts()
         return self._latest(self._scan(parts), parts).where(~F.col("deleted")).drop("deleted")
 
-    def read_touched(self, touched: DataFrame, before: int, within: Column | None = None) -> DataFrame:
+    def read_touched(
+        self, touched: DataFrame, before: int, within: Column | None = None, distinct_rows: int | None = None
+    ) -> DataFrame:
         """The rows that a batch may change, as they stood when that batch, `before`, began.
 
         `touched` holds some of the key columns. Rows that match none of its rows are skipped ahead of
         the shuffle; the match is by hash, so in rare cases one of them remains. `within` is pushed into
         the scan, and must never hold for a row without holding for its later versions too.
+
+        If `touched` has no repeats, giving its size as `distinct_rows` spares the shuffles that would remove them.
         """
         parts = self._parts(before)
         rows = self._scan(parts)
         if parts:
             key_hash = F.xxhash64(*touched.columns).alias("_touched")
             rows = rows if within is None else rows.where(within)
-            wanted = touched.select(key_hash).distinct()
-            rows = join_lookup(rows.select("*", key_hash), wanted, ["_touched"], "left_semi")
+            wanted = touched.select(key_hash)
+            wanted = wanted.distinct() if distinct_rows is None else wanted
+            rows = join_lookup(rows.select("*", key_hash), wanted, ["_touched"], "left_semi", distinct_rows)
         return self._latest(rows, parts).where(~F.col("deleted")).select(*self.schema.names)
 
     def current_names(self) -> list[str]:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cinetally.plans.handover import LayeredViews
 from cinetally.plans.installation import catch_up, run_setup
@@ -13,8 +14,22 @@ from cinetally.schema import LINE_SCHEMA
 from cinetally.serving.store import ServingStore
 from cinetally.serving.tables import EVENT_DISTRIBUTION, MOVIE_VIEWS, POPULAR_MOVIES, TABLES, USER_STATS
 from cinetally.serving.versions import VersionedTable
+from cinetally.session import configured
 from cinetally.streaming.runner import wait_for
-from tests.support import NOON, assert_rows, at, deliver, event, file_lines, frame, message, plan_of, rows_of, table
+from tests.support import (
+    AS_IF_LARGE,
+    NOON,
+    assert_rows,
+    at,
+    deliver,
+    event,
+    file_lines,
+    frame,
+    message,
+    plan_of,
+    rows_of,
+    table,
+)
 
 
 def test_a_failed_replacement_keeps_the_old_rows_and_a_good_one_spares_open_readers(spark, settings):
@@ -54,6 +69,23 @@ def test_sql_sees_neither_unfinished_batches_nor_superseded_values(spark, settin
             assert_rows(rows, [(*window, 3)])
 
 
+@pytest.mark.parametrize("options", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_a_share_is_added_to_its_windows_without_regrouping_its_keys(spark, settings, monkeypatch, options):
+    store, window, plans = ServingStore(spark, settings), (NOON, at(minutes=1)), []
+
+    def watched(serving_table, rows, batch_id):
+        plans.append(plan_of(rows))
+        ServingStore.update(store, serving_table, rows, batch_id)
+
+    monkeypatch.setattr(store, "update", watched)
+    with configured(spark, options):
+        for batch_id, share in enumerate(([(1, 1), (2, 2), (None, 4)], [(1, 8), (1, 8), (None, 32), (3, 64)], [])):
+            rows = table(spark, [(*window, *views) for views in share], MOVIE_VIEWS.schema.toDDL())
+            store.add(MOVIE_VIEWS, rows, batch_id, F.lit(True))
+    assert_rows(store.read(MOVIE_VIEWS.name).select("movie_id", "view_count"), [(1, 17), (2, 2), (3, 64), (None, 36)])
+    assert "LeftSemi" in plans[1] and "keys=[_touched" not in plans[1]
+
+
 def test_a_reader_with_only_the_location_answers_the_dashboards_questions(spark, settings):
     events = [event(7, 5, duration=60, rating=4)] * 11
     deliver(settings.topic.folder, [message(offset, item) for offset, item in enumerate(events[:2])])
